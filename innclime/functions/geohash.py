@@ -18,7 +18,7 @@ NO_CELL = -1
 
 def in_range(lat: str, lng: str) -> Column:
     """Whether the point is on the map. False for NaN, and null or false for null."""
-    return F.col(lat).between(-90.0, 90.0) & F.col(lng).between(-180.0, 180.0)
+    return F.expr(_on_the_map(lat, lng))
 
 
 def cell_of_point(lat: str, lng: str, length: int = CELL_LENGTH) -> Column:
@@ -27,8 +27,8 @@ def cell_of_point(lat: str, lng: str, length: int = CELL_LENGTH) -> Column:
     Borders belong to the northern or eastern cell, and the map's far edges to the last one.
     """
     row_bits, column_bits = _grid_bits(length)
-    number = _step(lat, 180, row_bits) * (1 << column_bits) + _step(lng, 360, column_bits)
-    return F.coalesce(F.when(in_range(lat, lng), number), F.lit(NO_CELL))
+    number = f"{_step(lat, 180, row_bits)} * {1 << column_bits} + {_step(lng, 360, column_bits)}"
+    return F.expr(f"coalesce(if({_on_the_map(lat, lng)}, {number}, null), {NO_CELL})")
 
 
 def cell_of_geohash(geohash: str, length: int = CELL_LENGTH) -> Column:
@@ -86,17 +86,20 @@ def _grid_bits(length: int) -> tuple[int, int]:
     return 5 * length // 2, (5 * length + 1) // 2
 
 
-def _step(degrees: str, span: int, bits: int) -> Column:
+def _on_the_map(lat: str, lng: str) -> str:
+    return f"{lat} >= -90D and {lat} <= 90D and {lng} >= -180D and {lng} <= 180D"
+
+
+def _step(degrees: str, span: int, bits: int) -> str:
     """The index of the grid step along one axis.
 
     The step size is exact in binary, but the quotient can round up to a border from just below
     it. Multiplying back is exact and finds those cases.
     """
-    value, steps = F.col(degrees), 1 << bits
-    size = span / steps
-    guess = F.floor(value / size)
-    index = guess - (guess * size > value).cast("int") + steps // 2
-    return F.least(index, F.lit(steps - 1))
+    steps = 1 << bits
+    size = f"{span / steps!r}D"
+    guess = f"floor({degrees} / {size})"
+    return f"least({guess} - int({guess} * {size} > {degrees}) + {steps // 2}, {steps - 1})"
 
 
 def _bit_positions(length: int) -> list[list[int]]:

@@ -1,7 +1,5 @@
 """Temperature values: which ones count, their means and their units."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +13,7 @@ def is_finite(column: str) -> Column:
 
     Spark orders NaN above infinity, so the upper bound excludes both.
     """
-    value = F.col(column)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return F.expr(f"{column} is not null and {column} > double('-inf') and {column} < double('inf')")
 
 
 def finite(column: str) -> Column:

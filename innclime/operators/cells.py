@@ -49,7 +49,7 @@ def as_totals(readings: DataFrame) -> DataFrame:
 
 def added_up(columns: Sequence[str] = TOTALS) -> list[Column]:
     """Aggregates that sum the columns under their own names."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) as {column}") for column in columns]
 
 
 def cell_day_totals(readings: DataFrame, places: DataFrame | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """The main result in batch: the mean temperature of every hotel on every listed day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.functions.temperature import finite, mean_c, mean_f
-from innclime.operators.cells import TOTALS, added_up, cell_day_totals
+from innclime.operators.cells import CELL_DAY, TOTALS, cell_day_totals
 from innclime.operators.hotels import repair_geohash, with_cell
 from innclime.operators.joins import fan_out, join_null_safe, repeat_for_each
 from innclime.operators.records import first_by_key
@@ -36,20 +36,14 @@ def hotel_day_means(
         readings = readings.withColumns({c: F.coalesce(finite(c), F.lit(0.0)) for c in numbers})
     records = with_cell(repair_geohash(hotel_records) if recompute_geohash else hotel_records)
     days = first_by_key(day_records, ["wthr_date"], FOLDER_COLUMNS, F.count("*").alias("n_listed"))
+    hotels, site_cells = _sites(records)
 
-    pooled = F.min("cell_id") != F.max("cell_id")
-    hotels = first_by_key(
-        records,
-        ["hotel_id"],
-        HOTEL_ATTRIBUTES,
-        pooled.alias("pooled"),
-        F.when(pooled, F.col("hotel_id")).otherwise(F.min("cell_id")).alias("site_id"),
-        F.when(pooled, 1).otherwise(F.count("*")).alias("n_copies"),
+    cell_days = repeat_for_each(site_cells, days, _SITE)
+    site_days = (
+        join_null_safe(cell_days, cell_day_totals(readings, records), CELL_DAY, "left")
+        .groupBy(*_SITE, *days.columns)
+        .agg(*(F.expr(f"sum({total} * weight) as {total}") for total in TOTALS))
     )
-    totals = _site_totals(records, hotels, cell_day_totals(readings, records))
-    calendar = repeat_for_each(hotels.select(*_SITE).distinct(), days, _SITE)
-    site_days = join_null_safe(calendar, totals, [*_SITE, "wthr_date"], "left")
-
     n_matches = F.coalesce("n", F.lit(0)) * F.col("n_copies") * F.col("n_listed")
     return fan_out(hotels, site_days, _SITE, left_id=["hotel_id"]).select(
         *HOTEL_COLUMNS, *DAY_COLUMNS, mean_f(), mean_c(), n_matches.alias("n")
@@ -82,14 +76,22 @@ def verify_complete(hotel_days: DataFrame, hotels: DataFrame, days: DataFrame) -
         )
 
 
-def _site_totals(records: DataFrame, hotels: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals per site and date. In a pool, each cell counts as often as it was sent."""
-    sent = records.groupBy("hotel_id", "cell_id").count()
-    weight = F.when(F.col("pooled"), F.col("count")).otherwise(1).alias("weight")
-    members = sent.join(hotels, "hotel_id").select(*_SITE, "cell_id", weight).distinct()
-    return (
-        fan_out(members, totals, ["cell_id"], left_id=_SITE)
-        .withColumns({total: F.col(total) * F.col("weight") for total in TOTALS})
-        .groupBy(*_SITE, "wthr_date")
-        .agg(*added_up())
+def _sites(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per hotel with its site, and one per site and cell with the cell's ``weight``.
+
+    In a pool, each cell weighs as often as it was sent. Repeats in a single cell leave the mean
+    alone and only multiply the count, by ``n_copies``.
+    """
+    sent = first_by_key(
+        records, ["hotel_id", "cell_id"], ["msg_id", *HOTEL_ATTRIBUTES], F.count("*").alias("n_sent")
+    )
+    # The window holds one row per cell, however often a hotel was sent.
+    pooled = F.count("*").over(Window.partitionBy("hotel_id")) > 1
+    members = sent.withColumn("pooled", pooled).selectExpr(
+        "*",
+        "if(pooled, hotel_id, cell_id) as site_id",
+        "if(pooled, n_sent, 1) as weight",
+        "if(pooled, 1, n_sent) as n_copies",
     )
+    hotels = first_by_key(members, ["hotel_id"], [*HOTEL_ATTRIBUTES, *_SITE, "n_copies"])
+    return hotels, members.select(*_SITE, "cell_id", "weight").distinct()

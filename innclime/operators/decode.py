@@ -84,10 +84,11 @@ def is_rejected() -> Column:
     return ~F.col("status").isin(OK, EMPTY)
 
 
-def fail_on_rejected(decoded: DataFrame) -> DataFrame:
-    """The same rows, but computing them raises an error that names the first bad message."""
+def fail_on_unreadable(decoded: DataFrame) -> DataFrame:
+    """The same rows, but computing them fails at a malformed or out-of-range message."""
     complaint = F.format_string("Message %d is %s", "msg_id", "status")
-    return decoded.where(F.assert_true(~is_rejected(), complaint).isNull())
+    readable = ~F.col("status").isin(MALFORMED, OUT_OF_RANGE)
+    return decoded.where(F.assert_true(readable, complaint).isNull())
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def versions(records: DataFrame) -> DataFrame:
     numbered = running_totals(flagged, hotel, order, {"number": "starts"})
 
     # A version's first record also tells the version before it when that ended.
-    number, starts = F.col("number").cast("int"), F.col("starts")
+    number, starts = F.col("number").cast("int"), F.col("starts").cast("int")
     addressed = numbered.withColumn("version", F.explode(F.sequence(number - starts, number)))
     own = F.col("version") == number
     return (

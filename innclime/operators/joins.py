@@ -1,23 +1,26 @@
 """Joins whose work stays evenly spread when one key holds much of the data.
 
 Adaptive execution splits a join partition by the size of its input. The joins here are heavy
-because of their output: a crowded cell multiplies its hotels by its days or readings. So they
-count their keys and salt the crowded ones, which then run in several *lanes*. A row's lane is a
-hash of its own columns, so a task that is run again sends every row the same way.
+because of their output: a crowded cell multiplies its hotels by its days or readings. Each of
+them checks the size of its smaller side and then takes one of two ways.
+
+* A small side is broadcast, and the other is spread without regard to the key.
+* Otherwise the keys are counted, and the crowded ones are salted to run in several *lanes*. A
+  row's lane is a hash of its own columns, so a task that runs again sends it the same way.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innclime.session import ROWS_PER_LANE, task_count
+from innclime.session import BROADCAST_BYTES, ROWS_PER_LANE, task_count
 
-# Bounds the broadcast list of salted keys. A key outside it has under 1/4096 of the rows.
+# Bounds the list of salted keys. A key that is not on it has under 1/4096 of the rows.
 _MAX_SALTED_KEYS = 4096
 _LANES_PER_TASK = 8
+# Spark's usual split size. A table with one split per task needs no further spreading.
+_SPLIT_BYTES = 128 << 20
 
 
 def join_null_safe(
@@ -29,24 +32,24 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner, left, semi or anti join on columns of equal name, in which null equals null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    terms = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    if condition is not None:
-        terms.append(condition)
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, terms), how)
-    return joined.drop(*aliases.values())
+    equal = F.expr(" and ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    matching = equal if condition is None else equal & condition
+    return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
 def repeat_for_each(rows: DataFrame, periods: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Each row once for every period (day, month), for results that must list them all.
 
-    The rows are dealt into lanes by ``row_id`` and the short list of periods is copied to each
-    lane. An equi-join on the lane gives every task the same share of the result, and neither
-    side has to fit in memory.
+    The rows are dealt into lanes by ``row_id``, the periods are copied to every lane, and the two
+    are joined on the lane. A list of periods that is small enough to broadcast needs only one.
     """
     tasks = task_count(rows.sparkSession)
-    lanes = _LANES_PER_TASK * tasks
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(*row_id), F.lit(lanes)))
-    copied = periods.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    short_list = _is_small(periods)
+    lanes = 1 if short_list else _LANES_PER_TASK * tasks
+    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(row_id)}), {lanes}) as _lane")
+    copied = periods.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as _lane")
+    if short_list:
+        return dealt.repartition(tasks, *row_id).join(F.broadcast(copied), "_lane").drop("_lane")
     return _join_on_all_tasks(dealt, copied, ["_lane"]).drop("_lane")
 
 
@@ -62,14 +65,16 @@ def fan_out(
     Crowded keys of the left side are salted by ``left_id``. Give ``right_id`` too if the right
     side can also have any number of rows per key.
     """
-    salted_left, salted_right = _salt(left, right, keys, _lanes(left, keys), left_id, "_left_lane")
-    lanes = ["_left_lane"]
-    if right_id:
-        salted_right, salted_left = _salt(
-            salted_right, salted_left, keys, _lanes(right, keys), right_id, "_right_lane"
-        )
-        lanes.append("_right_lane")
-    return _join_on_all_tasks(salted_left, salted_right, [*keys, *lanes]).drop(*lanes)
+    if _is_small(left):
+        tasks = task_count(left.sparkSession)
+        well_spread = right_id and _size_in_bytes(right) >= tasks * _SPLIT_BYTES
+        return F.broadcast(left).join(right if well_spread else right.repartition(tasks), list(keys))
+
+    left_lanes, right_lanes = _lanes(left, keys), _lanes(right, keys) if right_id else None
+    left, right = _salt(left, right, keys, left_lanes, left_id, "_left_lane")
+    right, left = _salt(right, left, keys, right_lanes, right_id, "_right_lane")
+    lanes = ["_left_lane", "_right_lane"]
+    return _join_on_all_tasks(left, right, [*keys, *lanes]).drop(*lanes)
 
 
 def look_up(
@@ -85,33 +90,51 @@ def look_up(
     Crowded keys are salted by ``row_id``. If a column of ``values`` already says how many rows
     have each key, name it in ``size`` to save counting them.
     """
+    if _is_small(values):
+        return join_null_safe(rows, F.broadcast(values), keys, how)
     lanes = _lanes(values, keys, size) if size else _lanes(rows, keys)
     dealt, copied = _salt(rows, values, keys, lanes, row_id, "_lane")
     return join_null_safe(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def _lanes(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> DataFrame:
-    """The most crowded keys, with the number of ``_lanes`` that each needs."""
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The planner's size for the rows: that of their files, as if no filter or aggregate cut it."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return _size_in_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _lanes(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> DataFrame | None:
+    """The most crowded keys with the number of ``_lanes`` that each needs, if there are any.
+
+    The short list is fixed here once, so that both sides of the join are salted alike.
+    """
     spark = rows.sparkSession
     per_lane, most = ROWS_PER_LANE.of(spark), _LANES_PER_TASK * task_count(spark)
     sizes, n_rows = (rows, F.col(size)) if size else (rows.groupBy(*keys).count(), F.col("count"))
-    return (
+    crowded = (
         sizes.where(n_rows > per_lane)
-        .orderBy(n_rows.desc(), *keys)
+        .orderBy(n_rows.desc())
         .limit(_MAX_SALTED_KEYS)
         .select(*keys, F.least(F.ceil(n_rows / per_lane), F.lit(most)).alias("_lanes"))
+        .toArrow()
     )
+    return spark.createDataFrame(crowded) if crowded.num_rows else None
 
 
 def _salt(
     dealt: DataFrame,
     copied: DataFrame,
     keys: Sequence[str],
-    lanes: DataFrame,
+    lanes: DataFrame | None,
     row_id: Sequence[str],
     lane: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row of ``dealt`` in one lane of its key, and each row of ``copied`` in all."""
+    if lanes is None:
+        return dealt.withColumn(lane, F.lit(0)), copied.withColumn(lane, F.lit(0))
     n_lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(rows: DataFrame, value: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from innclime.operators.decode import (
     decode_readings,
     encode_days,
     encode_readings,
-    fail_on_rejected,
+    fail_on_unreadable,
     is_ok,
 )
 from innclime.operators.joins import look_up
@@ -56,7 +56,7 @@ def weather_decode(
     """
     decoded = decode_readings(read_table_widely(spark, data_dir, "weather_messages"))
     if strict:
-        decoded = fail_on_rejected(decoded)
+        decoded = fail_on_unreadable(decoded)
     stored = sort_out(decoded, output_folder(spark, out_dir) / "decoded_weather")
     return stored.select("msg_id", "status", *READING_COLUMNS, "n_defaulted")
 
@@ -70,7 +70,7 @@ def hotel_decode(
     """
     decoded = decode_hotels(read_table(spark, data_dir, "hotel_messages"))
     if strict:
-        decoded = fail_on_rejected(decoded)
+        decoded = fail_on_unreadable(decoded)
     stored = sort_out(decoded, output_folder(spark, out_dir) / "decoded_hotels")
     return stored.select("msg_id", "status", *HOTEL_COLUMNS)
 

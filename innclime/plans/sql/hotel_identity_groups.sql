@@ -4,7 +4,8 @@ WITH RECURSIVE traits AS (
     FROM hotel_feed
 ), links AS (
     SELECT a.hotel_id AS a, b.hotel_id AS b FROM traits a JOIN traits b USING (latitude, longitude)
-    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+      AND (latitude <> 0 OR longitude <> 0)
     UNION SELECT a.hotel_id, b.hotel_id FROM traits a JOIN traits b USING (name, cell)
 ), reached(hotel_id, other) AS (
     SELECT hotel_id, hotel_id FROM hotels

@@ -1,5 +1,5 @@
 -- Terms that the other statements share. This WITH clause is put in front of each of them.
-WITH RECURSIVE
+WITH
 points AS (
     SELECT lat, lng FROM weather_archive
     UNION SELECT lat, lng FROM weather_feed
@@ -10,28 +10,30 @@ points AS (
                 FROM weather_messages)
 ),
 -- The textbook geohash: halve the ranges in turn, longitude first.
-halving(lat, lng, step, south, north, west, east, bits) AS (
-    SELECT lat, lng, 0, -90::DOUBLE, 90::DOUBLE, -180::DOUBLE, 180::DOUBLE, 0::BIGINT
-    FROM points WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180
-    UNION ALL
-    SELECT lat, lng, step + 1,
-           if(step % 2 = 1 AND upper_half, (south + north) / 2, south),
-           if(step % 2 = 1 AND NOT upper_half, (south + north) / 2, north),
-           if(step % 2 = 0 AND upper_half, (west + east) / 2, west),
-           if(step % 2 = 0 AND NOT upper_half, (west + east) / 2, east),
-           bits * 2 + upper_half::INT
-    FROM (SELECT *, if(step % 2 = 0, lng >= (west + east) / 2, lat >= (south + north) / 2)
-                    AS upper_half
-          FROM halving WHERE step < 25)
+halved AS (
+    SELECT lat, lng,
+           list_reduce(
+               range(25),
+               lambda box, step: CASE
+                   WHEN step % 2 = 0 AND lng >= box.west + 180 / 2 ** (step // 2)
+                       THEN {west: box.west + 180 / 2 ** (step // 2), south: box.south,
+                             bits: box.bits * 2 + 1}
+                   WHEN step % 2 = 1 AND lat >= box.south + 90 / 2 ** (step // 2)
+                       THEN {west: box.west, south: box.south + 90 / 2 ** (step // 2),
+                             bits: box.bits * 2 + 1}
+                   ELSE {west: box.west, south: box.south, bits: box.bits * 2} END,
+               {west: -180::DOUBLE, south: -90::DOUBLE, bits: 0::BIGINT}
+           ).bits AS bits
+    FROM points WHERE isfinite(lat + lng) AND abs(lat) <= 90 AND abs(lng) <= 180
 ),
 geohashes AS (
     SELECT lat, lng, cell5, left(cell5, 4) AS cell
     FROM (SELECT lat, lng,
                  array_to_string([substr('0123456789bcdefghjkmnpqrstuvwxyz', (bits >> s & 31) + 1, 1)
                                   FOR s IN [20, 15, 10, 5, 0]], '') AS cell5
-          FROM halving WHERE step = 25)
+          FROM halved)
 ),
-archive AS MATERIALIZED (
+archive AS (
     SELECT w.*, g.cell, g.cell5,
            if(isfinite(avg_tmpr_c), avg_tmpr_c, NULL) AS c,
            if(isfinite(avg_tmpr_c) AND isfinite(avg_tmpr_f), avg_tmpr_f, NULL) AS f,
@@ -39,7 +41,7 @@ archive AS MATERIALIZED (
                AS real_date
     FROM weather_archive w LEFT JOIN geohashes g ON w.lat = g.lat AND w.lng = g.lng
 ),
-feed AS MATERIALIZED (
+feed AS (
     SELECT w.*, g.cell, epoch_us(arrived_at) AS us,
            if(isfinite(avg_tmpr_c), avg_tmpr_c, NULL) AS c,
            if(isfinite(avg_tmpr_c) AND isfinite(avg_tmpr_f), avg_tmpr_f, NULL) AS f
@@ -155,6 +157,6 @@ distances AS (
                sin(radians(lat - latitude) / 2) ** 2
                + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(lng - longitude) / 2) ** 2
            ))) AS km
-    FROM (FROM hotels WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+    FROM (FROM hotels SEMI JOIN geohashes ON lat = latitude AND lng = longitude),
          (SELECT DISTINCT lat, lng, cell FROM archive WHERE cell IS NOT NULL AND c IS NOT NULL)
 )

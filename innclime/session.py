@@ -20,6 +20,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# A join side whose files take no more bytes than this is broadcast.
+BROADCAST_BYTES = Setting("spark.innclime.broadcastBytes", 4 << 20)
 # A join key with more rows than this is salted.
 ROWS_PER_LANE = Setting("spark.innclime.rowsPerLane", 2_000)
 # An ordered group is never cut into pieces smaller than this.
@@ -48,6 +50,9 @@ def build_session(
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Micro-batches repeat the same plans, so their compiled code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.codegen.useIdInClassName": "false",
             **(conf or {}),
         }
     )

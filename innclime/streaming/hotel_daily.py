@@ -1,6 +1,6 @@
 """The main application: three streams in, an updating mean per hotel and date out."""
 
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from innclime.operators.decode import (
     decode_hotels,
     decode_readings,
     encode_hotel_days,
+    fail_on_unreadable,
     is_rejected,
 )
 from innclime.operators.joins import join_null_safe
@@ -85,10 +86,22 @@ class HotelDailyJob(BatchedJob):
 
     @classmethod
     def from_messages(
-        cls, folder: Folder, hotels: DataFrame, days: DataFrame, readings: DataFrame, **options
+        cls,
+        folder: Folder,
+        hotels: DataFrame,
+        days: DataFrame,
+        readings: DataFrame,
+        *,
+        strict: bool = False,
+        **options: Any,
     ) -> Self:
-        """The job on three streams of raw JSON messages. Bad ones go to ``quarantine``."""
-        decoded = (decode_hotels(hotels), decode_days(days), decode_readings(readings))
+        """The job on three streams of raw JSON messages.
+
+        Bad messages go to ``quarantine``, or with ``strict`` stop the job.
+        """
+        decoded = [decode_hotels(hotels), decode_days(days), decode_readings(readings)]
+        if strict:
+            decoded = [fail_on_unreadable(stream) for stream in decoded]
         streams = (
             stream.where(F.col("status") != EMPTY).withColumn("msg_value", rejected_text())
             for stream in decoded

@@ -2,15 +2,18 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from threading import Event
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from innclime.sources.folders import Folder, scratch_scope
+from innclime.sources.folders import Folder, materialize, scratch_scope
 
 PUBLISH_INTERVAL = timedelta(seconds=400)
 
+_POLL_SECONDS = 1
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint. A job made again on the same folder resumes."""
@@ -31,6 +34,19 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def run_until(self, stop: Event, every: timedelta = PUBLISH_INTERVAL) -> None:
+        """Run until the event is set, let the batch in progress end, and stop."""
+        query = self.start(every)
+        try:
+            while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
+                continue
+            last_done = _last_batch(query)
+            while query.status["isTriggerActive"] and _last_batch(query) == last_done:
+                if query.awaitTermination(_POLL_SECONDS):
+                    break
+        finally:
+            query.stop()
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as it stands."""
@@ -63,7 +79,15 @@ class BatchedJob(StreamJob):
     def _writer(self) -> DataStreamWriter:
         def apply_and_tidy_up(rows: DataFrame, batch: int) -> None:
             with scratch_scope():
+                # An aggregate commits its state only if its batch is read, once and in full.
+                if self._output_mode != "append":
+                    rows = materialize(rows, self._checkpoint.spark)
                 self.apply(rows, batch)
 
         writer = self._stream.writeStream.outputMode(self._output_mode)
         return writer.foreachBatch(apply_and_tidy_up)
+
+
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress.batchId if progress else None

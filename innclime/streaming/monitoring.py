@@ -80,10 +80,9 @@ class CellSilenceJob(BatchedJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store the alerts. One stays open, with a null end, until its cell is heard again."""
-        spans = materialize(rows, self._watched.sparkSession)
-        now_us = spans.agg(F.max("last_us")).scalar()
+        now_us = rows.agg(F.max("last_us")).scalar()
         heard_again = F.lead("first_us").over(Window.partitionBy("cell_id").orderBy("period"))
-        silences = spans.withColumn("until_us", heard_again).where(
+        silences = rows.withColumn("until_us", heard_again).where(
             F.coalesce("until_us", now_us) - F.col("last_us") > self._limit_us
         )
         alerts = silences.join(self._watched, "cell_id").select(

@@ -44,8 +44,7 @@ class StaticHotelMeansJob(BatchedJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Upsert the hotels of the changed cells. The table's batch 0 is the null rows."""
-        changed = materialize(rows, self._hotels.sparkSession)
-        wanted = join_null_safe(changed, self._dates, ["wthr_date"], "left_semi")
+        wanted = join_null_safe(rows, self._dates, ["wthr_date"], "left_semi")
         self.table.upsert(to_hotels(self._hotels, wanted).select("*", mean_f(), mean_c()), batch + 1)
 
     def result(self) -> DataFrame:

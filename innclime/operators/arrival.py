@@ -17,6 +17,7 @@ from innclime.functions.dates import micros, period_start
 from innclime.operators.cells import CELL_DAY, TOTALS, as_totals
 from innclime.operators.joins import fan_out, join_null_safe, repeat_for_each
 from innclime.operators.ordered import running_totals, split_hot_groups
+from innclime.operators.sizes import is_small
 from innclime.sources.folders import materialize
 
 WINDOW = timedelta(days=10)
@@ -100,17 +101,21 @@ def match_totals(
     candidates = timely(fan_out(hotels, reported, ["cell_id"], ["hotel_msg_id"]))
     if condition is not None:
         candidates = candidates.where(condition)
-    halves = _half_window_totals(candidates, as_totals(readings), keys)
+    halves = _half_window_totals(candidates, as_totals(readings), keys, is_small(hotels))
     return halves.where(F.col("n") > 0).select("hotel_id", "wthr_date", *TOTALS)
 
 
-def _half_window_totals(probes: DataFrame, readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _half_window_totals(
+    probes: DataFrame, readings: DataFrame, keys: Sequence[str], few_hotels: bool
+) -> DataFrame:
     """Sum the readings in each pair's window by sorting, without joining pairs to readings.
 
     Time is cut into periods as long as a window, so that every window is the tail of one period
     and the head of the next. Running totals forwards through a period give its heads, and
     backwards its tails. Each pair is sorted in at its two window ends and picks them up there.
     Nothing is subtracted, so a spike outside the window cannot cost any precision.
+
+    With ``few_hotels``, only readings can make a sweep too long for one task.
     """
     length = 2 * WINDOW_US + 1
 
@@ -137,7 +142,10 @@ def _half_window_totals(probes: DataFrame, readings: DataFrame, keys: Sequence[s
         sweeps(period_start(opens, length) + length, closes, opens),
     )
     sweep, order = [*keys, "period", "forwards"], ["at", "is_probe", "msg_id"]
-    events = materialize(amounts.unionByName(stops, allowMissingColumns=True))
-    events = split_hot_groups(events, sweep, order)
+    events = amounts.unionByName(stops, allowMissingColumns=True)
+    if few_hotels:
+        events = split_hot_groups(events, sweep, order, like=amounts)
+    else:
+        events = split_hot_groups(materialize(events), sweep, order)
     summed = running_totals(events, sweep, order, {total: total for total in TOTALS})
     return summed.where(F.col("is_probe") == 1)

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innclime.session import BROADCAST_BYTES, ROWS_PER_LANE, task_count
+from innclime.operators.sizes import is_small, size_in_bytes
+from innclime.session import ROWS_PER_LANE, task_count
 
 # Bounds the list of salted keys. A key that is not on it has under 1/4096 of the rows.
 _MAX_SALTED_KEYS = 4096
@@ -44,7 +45,7 @@ def repeat_for_each(rows: DataFrame, periods: DataFrame, row_id: Sequence[str])
     are joined on the lane. A list of periods that is small enough to broadcast needs only one.
     """
     tasks = task_count(rows.sparkSession)
-    short_list = _is_small(periods)
+    short_list = is_small(periods)
     lanes = 1 if short_list else _LANES_PER_TASK * tasks
     dealt = rows.selectExpr("*", f"pmod(hash({', '.join(row_id)}), {lanes}) as _lane")
     copied = periods.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as _lane")
@@ -65,9 +66,9 @@ def fan_out(
     Crowded keys of the left side are salted by ``left_id``. Give ``right_id`` too if the right
     side can also have any number of rows per key.
     """
-    if _is_small(left):
+    if is_small(left):
         tasks = task_count(left.sparkSession)
-        well_spread = right_id and _size_in_bytes(right) >= tasks * _SPLIT_BYTES
+        well_spread = right_id and size_in_bytes(right) >= tasks * _SPLIT_BYTES
         return F.broadcast(left).join(right if well_spread else right.repartition(tasks), list(keys))
 
     left_lanes, right_lanes = _lanes(left, keys), _lanes(right, keys) if right_id else None
@@ -90,22 +91,13 @@ def look_up(
     Crowded keys are salted by ``row_id``. If a column of ``values`` already says how many rows
     have each key, name it in ``size`` to save counting them.
     """
-    if _is_small(values):
+    if is_small(values):
         return join_null_safe(rows, F.broadcast(values), keys, how)
     lanes = _lanes(values, keys, size) if size else _lanes(rows, keys)
     dealt, copied = _salt(rows, values, keys, lanes, row_id, "_lane")
     return join_null_safe(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The planner's size for the rows: that of their files, as if no filter or aggregate cut it."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return _size_in_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
-
-
 def _lanes(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> DataFrame | None:
     """The most crowded keys with the number of ``_lanes`` that each needs, if there are any.
 

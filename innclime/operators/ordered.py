@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from innclime.operators.sizes import is_small
 from innclime.session import ROWS_PER_PIECE, task_count
 
 _PIECE = "_piece"
@@ -34,8 +35,9 @@ def split_hot_groups(
     group, so a scan may use more keys than these.
     """
     group = F.xxhash64(F.lit(0), *keys).alias("group")
-    positions = (rows if like is None else like).select(group, *order)
-    cuts = _choose_cuts(positions)
+    sampled = rows if like is None else like
+    positions = sampled.select(group, *order)
+    cuts = [] if is_small(sampled) else _choose_cuts(positions)
     if not cuts:
         return rows
     as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))

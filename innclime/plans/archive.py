@@ -15,7 +15,7 @@ from innclime.operators.merges import unseen_rows
 from innclime.schemas import FOLDER_COLUMNS, READING_COLUMNS
 from innclime.sources.archive import FOLDER_NAMES, Archive, as_filed
 from innclime.sources.folders import materialize, output_folder
-from innclime.sources.outputs import by_folder, save_table
+from innclime.sources.outputs import save_table
 from innclime.sources.tables import read_table
 
 
@@ -82,7 +82,7 @@ def archive_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None
         {name: F.col(column) for name, column in zip(FOLDER_NAMES, FOLDER_COLUMNS)}
     )
     target = output_folder(spark, out_dir) / "distinct_archive"
-    return save_table(by_folder(rows, FOLDER_NAMES), target, FOLDER_NAMES).drop(*FOLDER_NAMES)
+    return save_table(rows, target, FOLDER_NAMES, gather=True).drop(*FOLDER_NAMES)
 
 
 def cell_day_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

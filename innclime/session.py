@@ -3,7 +3,8 @@
 No setting here changes a result. All can be given with ``--conf`` or ``spark.conf.set``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A join side whose files take no more bytes than this is broadcast.
-BROADCAST_BYTES = Setting("spark.innclime.broadcastBytes", 4 << 20)
+# Rows whose files take no more bytes than this are broadcast, and not searched for hot keys.
+SMALL_BYTES = Setting("spark.innclime.smallBytes", 4 << 20)
 # A join key with more rows than this is salted.
 ROWS_PER_LANE = Setting("spark.innclime.rowsPerLane", 2_000)
 # An ordered group is never cut into pieces smaller than this.
@@ -38,6 +39,24 @@ def task_count(spark: SparkSession) -> int:
     return int(partitions or spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def on_all_cores(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark does not merge small partitions into fewer tasks than cores.
+
+    This is for writes to many folders, whose cost lies in the number of files and not their size.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "1k")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def build_session(
     master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from innclime.schemas import FOLDER_COLUMNS, READING, READING_COLUMNS
 from innclime.sources.folders import Folder
-from innclime.sources.outputs import add_partitions, by_folder
+from innclime.sources.outputs import add_partitions, write_gathered
 
 FOLDER_NAMES = ("year", "month", "day")
 
@@ -40,8 +40,7 @@ class Archive:
 
     def insert(self, readings: DataFrame) -> None:
         """Add single readings as new files. Folders that get none are not touched."""
-        arranged = by_folder(self._stored(readings), FOLDER_NAMES)
-        arranged.write.partitionBy(*FOLDER_NAMES).parquet(self.folder.path, mode="append")
+        write_gathered(self._stored(readings), self.folder, FOLDER_NAMES)
 
     def read(self) -> DataFrame:
         """The readings filed at this moment. Filters on the folder columns skip folders."""

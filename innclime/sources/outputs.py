@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innclime.operators.joins import join_null_safe
-from innclime.session import task_count
+from innclime.session import on_all_cores, task_count
 from innclime.sources.folders import Folder, materialize, scratch_scope
 
 
-def save_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table by a new ``version=N`` folder, and return the rows as stored."""
+def save_table(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), gather: bool = False
+) -> DataFrame:
+    """Replace the table by a new ``version=N`` folder, and return the rows as stored.
+
+    ``gather`` shuffles the rows by partition first, which pays off if there are many partitions.
+    """
     version = folder.next_numbered("version")
-    _stage(rows, folder, partition_by).move_to(version)
+    _stage(rows, folder, partition_by, gather).move_to(version)
     return folder.spark.read.schema(rows.schema).parquet(version.path).select(rows.columns)
 
 
@@ -41,12 +46,14 @@ def add_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str])
             elif levels[1:]:
                 move_missing(staged / name, target / name, levels[1:])
 
-    move_missing(_stage(by_folder(rows, partition_by), folder, partition_by), folder, partition_by)
+    move_missing(_stage(rows, folder, partition_by, gather=True), folder, partition_by)
 
 
-def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per folder, several tasks for a large one."""
-    return rows.hint("rebalance", *partition_by)
+def write_gathered(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
+    """Add rows to many partition folders: one file for a small one, several tasks for a large one."""
+    with on_all_cores(rows.sparkSession):
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer.parquet(folder.path, mode="append")
 
 
 class BatchLog:
@@ -157,8 +164,8 @@ class KeyedTable:
                 touched = rows.agg(F.collect_set(bucket)).first()[0]
                 stored = self._log.read_folders([current[b] for b in touched if b in current])
                 rows = _conform(combine(stored, rows), self._log.schema)
-            arranged = by_folder(rows.withColumn("bucket", bucket), ["bucket"])
-            _stage(arranged, folder, ["bucket"]).move_to(self._log.batch_folder(batch))
+            staged = _stage(rows.withColumn("bucket", bucket), folder, ["bucket"], gather=True)
+        staged.move_to(self._log.batch_folder(batch))
 
     def superseded(self) -> list[str]:
         """The paths of old bucket copies, which a retention job may clear away."""
@@ -179,9 +186,14 @@ class KeyedTable:
         return {bucket: folder / f"bucket={bucket}" for bucket in self._buckets_in[batch]}
 
 
-def _stage(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> Folder:
+def _stage(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], gather: bool = False
+) -> Folder:
     staged = folder.staging()
-    rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
+    if gather:
+        write_gathered(rows, staged, partition_by)
+    else:
+        rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
     return staged
 
 

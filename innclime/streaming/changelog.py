@@ -14,7 +14,8 @@ from innclime.operators.joins import join_null_safe, repeat_for_each
 from innclime.operators.ordered import running_totals, split_hot_groups
 from innclime.sources.folders import Folder, materialize
 from innclime.sources.outputs import BatchLog, KeyedTable
-from innclime.streaming.inbox import ALLOWED_DELAY, LONG_AGO, OrderedJob, Release, interleave
+from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
+from innclime.streaming.inbox import LONG_AGO, interleave
 from innclime.streaming.jobs import PUBLISH_INTERVAL
 from innclime.streaming.partners import Partners
 
@@ -55,9 +56,11 @@ class EagerChangelogJob(OrderedJob):
 
     def _release(self, release: Release) -> None:
         def passed(records: DataFrame, role: str) -> DataFrame:
-            arrival = F.col(f"{role}_us")
-            due = release.is_due(arrival, F.col(f"new_{role}"))
-            return records.where(release.has_passed(arrival)).withColumn(f"{role}_due", due)
+            return release.passed(records, F.col(f"{role}_us"), f"new_{role}", f"{role}_due")
+
+        if previous := release.number - 1:
+            appended = self._log.read([previous]).where(F.col("n") > 0)
+            self._totals.upsert(_last_totals(appended, *_ENTRY, "cell_id"), previous)
 
         partners = Partners(self.inbox, release.delivery, release.since_us)
         hotels = passed(partners.hotels(), "hotel")
@@ -72,10 +75,7 @@ class EagerChangelogJob(OrderedJob):
         empty = without_readings(entries, "hotel_us", readings, ahead_us=0).withColumn("n", F.lit(0))
         versions = self._corrections(hotels, readings).unionByName(empty, allowMissingColumns=True)
         emitted = versions.withColumn("emitted_us", F.greatest("hotel_us", "weather_us"))
-        self._log.append(emitted, release.batch)
-
-        appended = self._log.read([release.batch]).where(F.col("n") > 0)
-        self._totals.upsert(_last_totals(appended, *_ENTRY, "cell_id"), release.batch)
+        self._log.append(emitted, release.number)
 
     def _corrections(self, hotels: DataFrame, readings: DataFrame) -> DataFrame:
         """One version per new match, continuing from the stored totals of its entry."""
@@ -145,15 +145,15 @@ class ThrottledUpdatesJob(OrderedJob):
         )
         flushed_at = F.timestamp_micros("flushed_us").alias("flushed_at")
         per_hotel = to_hotels(self._hotels, updates).select("*", flushed_at, mean_c())
-        self._log.append(per_hotel, release.batch)
-        self._totals.upsert(_last_totals(updates, *CELL_DAY), release.batch)
+        self._log.append(per_hotel, release.number)
+        self._totals.upsert(_last_totals(updates, *CELL_DAY), release.number)
 
     def _flushed_intervals(self, release: Release) -> DataFrame:
         """The totals of the new readings per cell, date and interval that ends now."""
         length = self._interval_us
-        waiting = measured(self.inbox.read("weather", release.since_us - length))
+        waiting = measured(self.inbox.read("weather", release.delivery, release.since_us - length))
         ends = period_start(arrived_us(), length) + length
-        due = waiting.where(release.is_due(ends - 1, release.delivery.holds()))
+        due = release.passed(waiting, ends - 1, "is_new", "due").where("due")
         totals = (
             as_totals(in_cells_of(due, self._hotels))
             .groupBy(*CELL_DAY, ends.alias("flushed_us"))

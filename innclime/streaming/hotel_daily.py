@@ -25,7 +25,7 @@ from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog, KeyedTable
 from innclime.sources.quarantine import QUARANTINE_SCHEMA, rejected_text
 from innclime.sources.topics import FolderTopic, Topic
-from innclime.streaming.inbox import NEVER, Delivery, Inbox, interleave
+from innclime.streaming.inbox import Delivery, Inbox, interleave
 from innclime.streaming.jobs import BatchedJob
 from innclime.streaming.partners import Partners
 
@@ -112,8 +112,8 @@ class HotelDailyJob(BatchedJob):
         """Land the batch, merge its effect into the table and publish the keys that it changed."""
         delivery = self.inbox.receive(rows, batch)
         number = self.run_number * _BATCHES_PER_RUN + batch
-        if "rejected" in delivery.spans:
-            self.quarantine.append(self.inbox.read("rejected", NEVER, delivery), number)
+        if any(span.kind == "rejected" for span in delivery.spans):
+            self.quarantine.append(self.inbox.read("rejected", delivery), number)
 
         stamp = {"run_number": F.lit(self.run_number), "changed_in": F.lit(number)}
         self.table.merge(_per_key(self._effects(delivery).withColumns(stamp)), self._add, number)

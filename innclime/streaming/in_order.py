@@ -1,0 +1,119 @@
+"""Jobs whose appended output depends on the order of arrival."""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from datetime import timedelta
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from innclime.functions.dates import micros
+from innclime.sources.folders import Folder, scratch_scope
+from innclime.streaming.inbox import LONG_AGO, Delivery, Inbox
+from innclime.streaming.jobs import BatchedJob
+
+ALLOWED_DELAY = timedelta(hours=1)
+
+
+class _Mark(NamedTuple):
+    """How far a release goes: through which batch of the inbox, and up to which arrival."""
+
+    last_batch: int = -1
+    watermark_us: int = LONG_AGO
+
+
+@dataclass(frozen=True)
+class Release:
+    """One move of the watermark. What was there and due by ``previous_us`` is done already."""
+
+    number: int
+    delivery: Delivery
+    previous_us: int
+    watermark_us: int
+
+    @property
+    def since_us(self) -> int:
+        """No instant before this one can be due."""
+        return min(self.previous_us, self.delivery.earliest())
+
+    def passed(self, rows: DataFrame, instant_us: Column, is_new: str, due: str) -> DataFrame:
+        """The rows whose instant is behind the watermark, with a flag named ``due``.
+
+        A row is due if the watermark has only just passed it, or if it is new and came late.
+        """
+        waited = instant_us > self.previous_us
+        return rows.where(instant_us <= self.watermark_us).withColumn(due, waited | F.col(is_new))
+
+
+class OrderedJob(BatchedJob):
+    """Holds rows back until the watermark, the latest arrival less ``allowed_delay``, passes them.
+
+    As long as no row is further out of order than that, batching has no effect on the output. A
+    row that is, is not dropped: it is handled at once, as the next in line.
+
+    Each release is noted before it starts and after it ends. One that was interrupted is repeated
+    with the same bounds, so every row is due exactly once.
+    """
+
+    # How far beyond the last arrival the watermark must go for nothing to be left waiting.
+    _closing_us = 0
+
+    def __init__(self, folder: Folder, stream: DataFrame, allowed_delay: timedelta):
+        super().__init__(folder / "checkpoint", stream)
+        self.inbox = Inbox(folder / "inbox", stream.schema)
+        self._releases = folder / "releases"
+        self._delay_us = micros(allowed_delay)
+        self._finishing = False
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Land the batch and move the watermark."""
+        watermark_us = self._mark(self._last_started()).watermark_us
+        self.inbox.receive(self._on_arrival(rows, watermark_us), batch)
+        if not self._finishing:
+            self._advance(-self._delay_us)
+
+    def finish(self) -> Self:
+        """Read the remaining input, in whatever order it comes, then release all that waits."""
+        self._finishing = True
+        try:
+            self.catch_up()
+        finally:
+            self._finishing = False
+        with scratch_scope():
+            self._advance(self._closing_us)
+        return self
+
+    def _on_arrival(self, rows: DataFrame, watermark_us: int) -> DataFrame:
+        """The rows as they are to be stored, given the watermark that they find."""
+        return rows
+
+    @abstractmethod
+    def _release(self, release: Release) -> None:
+        """Append the output of the rows that are due, under the release's number."""
+
+    def _advance(self, beyond_latest_us: int) -> None:
+        number = self._last_started()
+        self._complete(number)
+        if spans := self.inbox.spans():
+            previous = self._mark(number)
+            wanted_us = max(span.last_us for span in spans) + beyond_latest_us
+            mark = _Mark(spans[-1].batch, max(previous.watermark_us, wanted_us))
+            if mark != previous:
+                self._releases.remember(f"started={number + 1}", mark)
+                self._complete(number + 1)
+
+    def _complete(self, number: int) -> None:
+        if number == 0 or self._releases.recall(f"ended={number}"):
+            return
+        previous, mark = self._mark(number - 1), self._mark(number)
+        new = [s for s in self.inbox.spans() if previous.last_batch < s.batch <= mark.last_batch]
+        delivery = Delivery(new, mark.last_batch)
+        self._release(Release(number, delivery, previous.watermark_us, mark.watermark_us))
+        self._releases.remember(f"ended={number}", True)
+
+    def _last_started(self) -> int:
+        return max(self._releases.numbers("started"), default=0)
+
+    def _mark(self, number: int) -> _Mark:
+        return _Mark(*self._releases.recall(f"started={number}") or ())

@@ -6,23 +6,18 @@ So the jobs land each micro-batch in a Parquet inbox and join it with the earlie
 tables, where hot keys can be salted.
 """
 
-from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
-from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innclime.functions.dates import arrived_us, micros
-from innclime.sources.folders import Folder, scratch_scope
+from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
-from innclime.streaming.jobs import BatchedJob
-
-ALLOWED_DELAY = timedelta(hours=1)
 
 # Instants before and after every arrival, with room to add a window.
 LONG_AGO = -(1 << 62)
@@ -36,55 +31,57 @@ def interleave(**streams: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """A batch in the inbox, with the first and last arrival of each kind of row in it."""
+class Span:
+    """The first and last arrival among one batch's rows of one kind."""
 
     batch: int
-    spans: Mapping[str, tuple[int, int]]
+    kind: str
+    first_us: int
+    last_us: int
 
-    def earliest(self, *kinds: str) -> int:
-        """The first arrival among rows of these kinds, or of any; ``NEVER`` without such rows."""
-        chosen = (span for kind, span in self.spans.items() if kind in kinds or not kinds)
-        return min((first for first, _ in chosen), default=NEVER)
 
-    def latest(self, *kinds: str) -> int:
-        """The last arrival among rows of these kinds, or of any; ``LONG_AGO`` without such rows."""
-        chosen = (span for kind, span in self.spans.items() if kind in kinds or not kinds)
-        return max((last for _, last in chosen), default=LONG_AGO)
+@dataclass(frozen=True)
+class Delivery:
+    """The rows that a job deals with in one step, which looks no further than ``last_batch``."""
 
-    def holds(self) -> Column:
-        """Whether a row of the inbox came with this delivery."""
-        return F.col("landed_in") == self.batch
+    spans: Sequence[Span]
+    last_batch: int
+
+    def earliest(self, *kinds: str) -> int:
+        """The first arrival among rows of these kinds, or of any; ``NEVER`` without such rows."""
+        arrivals = (span.first_us for span in self.spans if span.kind in kinds or not kinds)
+        return min(arrivals, default=NEVER)
 
 
 class Inbox:
     """The batches received so far. Reads skip those that are too old to matter."""
 
     def __init__(self, folder: Folder, schema: StructType):
-        self._log = BatchLog(folder, StructType(list(schema)).add("landed_in", "long"))
-        self._spans = folder / "_spans"
-        self._deliveries: dict[int, Delivery] = {}
+        self._log = BatchLog(folder, schema)
+        self._notes = folder / "_spans"
+        self._spans: dict[int, list[Span]] = {}
 
     def receive(self, rows: DataFrame, batch: int) -> Delivery:
         """Store a batch of rows with ``kind`` and ``arrived_at``, unless it is stored already."""
-        self._log.append(rows.withColumn("landed_in", F.lit(batch)), batch, ["kind"])
-        return self._delivery(batch)
-
-    def deliveries(self) -> list[Delivery]:
-        """All stored batches."""
-        return [self._delivery(batch) for batch in self._log.batches()]
-
-    def read(self, kind: str, since_us: int, delivery: Delivery | None = None) -> DataFrame:
-        """The rows of a kind that arrived at or after the instant, and all of the delivery."""
-        folders = [
-            self._log.batch_folder(stored.batch) / f"kind={kind}"
-            for stored in self.deliveries()
-            if kind in stored.spans and (stored.latest(kind) >= since_us or stored == delivery)
-        ]
-        wanted = arrived_us() >= since_us
-        if delivery is not None:
-            wanted |= delivery.holds()
-        return self._log.read_folders(folders).where(wanted)
+        self._log.append(rows, batch, ["kind"])
+        return Delivery(self._spans_of(batch), batch)
+
+    def spans(self) -> list[Span]:
+        """What the inbox holds, in the order of the batches."""
+        return [span for batch in self._log.batches() for span in self._spans_of(batch)]
+
+    def read(self, kind: str, delivery: Delivery, since_us: int = NEVER) -> DataFrame:
+        """The delivery's rows of a kind, marked ``is_new``, and older ones from the instant on."""
+
+        def rows_of(spans: Sequence[Span], is_new: bool) -> DataFrame:
+            batches = (self._log.batch_folder(span.batch) for span in spans if span.kind == kind)
+            rows = self._log.read_folders([batch / f"kind={kind}" for batch in batches])
+            return rows.withColumn("is_new", F.lit(is_new))
+
+        new = rows_of(delivery.spans, True)
+        seen = (s for s in self.spans() if s.kind == kind and s.batch <= delivery.last_batch)
+        older = [span for span in seen if span.last_us >= since_us and span not in delivery.spans]
+        return new.union(rows_of(older, False).where(arrived_us() >= since_us)) if older else new
 
     def expired(self, keep: timedelta) -> list[str]:
         """The paths of batches that ended longer than ``keep`` before the latest arrival.
@@ -92,94 +89,18 @@ class Inbox:
         A retention job may clear them away. That only affects rows that come late enough to reach
         back to them.
         """
-        deliveries = self.deliveries()
-        cutoff = max((stored.latest() for stored in deliveries), default=LONG_AGO) - micros(keep)
-        return [self._log.batch_folder(d.batch).path for d in deliveries if d.latest() < cutoff]
-
-    def _delivery(self, batch: int) -> Delivery:
-        if batch not in self._deliveries:
-            spans = self._spans.recall(str(batch))
-            if spans is None:
+        spans = self.spans()
+        cutoff = max((span.last_us for span in spans), default=LONG_AGO) - micros(keep)
+        needed = {span.batch for span in spans if span.last_us >= cutoff}
+        settled = self._log.batches()[:-1]
+        return [self._log.batch_folder(batch).path for batch in settled if batch not in needed]
+
+    def _spans_of(self, batch: int) -> list[Span]:
+        if batch not in self._spans:
+            noted = self._notes.recall(str(batch))
+            if noted is None:
                 by_kind = self._log.read([batch]).groupBy("kind")
                 found = by_kind.agg(F.min(arrived_us()), F.max(arrived_us())).collect()
-                spans = self._spans.remember(str(batch), {kind: span for kind, *span in found})
-            self._deliveries[batch] = Delivery(batch, spans)
-        return self._deliveries[batch]
-
-
-@dataclass(frozen=True)
-class Release:
-    """One move of the watermark: all that was due by ``previous_us`` is done, the rest follows."""
-
-    delivery: Delivery
-    previous_us: int
-    watermark_us: int
-
-    @property
-    def batch(self) -> int:
-        """The number under which to write this release's output."""
-        return self.delivery.batch
-
-    @property
-    def since_us(self) -> int:
-        """No instant before this one can be due."""
-        return min(self.previous_us, self.delivery.earliest())
-
-    def has_passed(self, instant_us: Column) -> Column:
-        """Whether a row's instant is done or due now."""
-        return instant_us <= self.watermark_us
-
-    def is_due(self, instant_us: Column, is_new: Column) -> Column:
-        """Whether the watermark has just passed a row's instant, or the row is new and late."""
-        return self.has_passed(instant_us) & ((instant_us > self.previous_us) | is_new)
-
-
-class OrderedJob(BatchedJob):
-    """A job whose appended output depends on the order of arrival.
-
-    Rows wait until the watermark, the latest arrival less ``allowed_delay``, has passed them. As
-    long as no row is further out of order than that, batching has no effect on the output. A row
-    that is, is not dropped: it is handled at once, as the next in line.
-    """
-
-    # How far beyond the last arrival the watermark must go for nothing to be left waiting.
-    _closing_us = 0
-
-    def __init__(self, folder: Folder, stream: DataFrame, allowed_delay: timedelta):
-        super().__init__(folder / "checkpoint", stream)
-        self.inbox = Inbox(folder / "inbox", stream.schema)
-        self._watermarks = folder / "watermarks"
-        self._delay_us = micros(allowed_delay)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Micro-batches take the even release numbers, which leaves the odd ones to ``finish``."""
-        number = 2 * batch
-        delivery = self.inbox.receive(self._on_arrival(rows, self._watermark_before(number)), number)
-        self._advance(delivery, delivery.latest() - self._delay_us)
-
-    def finish(self) -> Self:
-        """Catch up, then treat the input as ended and release everything that still waits."""
-        self.catch_up()
-        if deliveries := self.inbox.deliveries():
-            closing = Delivery(deliveries[-1].batch + 1, {})
-            reached = max(self._watermark_before(closing.batch), *(d.latest() for d in deliveries))
-            with scratch_scope():
-                self._advance(closing, reached + self._closing_us)
-        return self
-
-    def _on_arrival(self, rows: DataFrame, watermark_us: int) -> DataFrame:
-        """The rows as they are to be stored, given the watermark that they find."""
-        return rows
-
-    @abstractmethod
-    def _release(self, release: Release) -> None:
-        """Append the output of the rows that are due."""
-
-    def _advance(self, delivery: Delivery, wanted_us: int) -> None:
-        previous = self._watermark_before(delivery.batch)
-        watermark = self._watermarks.remember(f"release={delivery.batch}", max(previous, wanted_us))
-        self._release(Release(delivery, previous, watermark))
-
-    def _watermark_before(self, release: int) -> int:
-        earlier = [n for n in self._watermarks.numbers("release") if n < release]
-        return self._watermarks.recall(f"release={earlier[-1]}") if earlier else LONG_AGO
+                noted = self._notes.remember(str(batch), found)
+            self._spans[batch] = [Span(batch, *span) for span in noted]
+        return self._spans[batch]

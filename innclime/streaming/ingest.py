@@ -14,10 +14,11 @@ from innclime.operators.joins import join_null_safe
 from innclime.schemas import DAY, DAY_COLUMNS, FOLDER_COLUMNS, READING, READING_COLUMNS, ddl_of
 from innclime.sources.archive import FOLDER_NAMES, as_filed, from_folder_names, to_folder_names
 from innclime.sources.folders import Folder
-from innclime.sources.outputs import BatchLog, by_folder
+from innclime.sources.outputs import BatchLog
 from innclime.sources.quarantine import rejected_text
 from innclime.sources.topics import FolderTopic, Topic
-from innclime.streaming.inbox import ALLOWED_DELAY, OrderedJob, Release, interleave
+from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
+from innclime.streaming.inbox import interleave
 from innclime.streaming.jobs import BatchedJob, StreamJob
 
 
@@ -46,7 +47,7 @@ class ArchiveSinkJob(StreamJob):
         return from_folder_names(reader.parquet(self._output.path))
 
     def _writer(self) -> DataStreamWriter:
-        writer = by_folder(self._rows, self._PARTITIONS).writeStream.format("parquet")
+        writer = self._rows.hint("rebalance", *self._PARTITIONS).writeStream.format("parquet")
         return writer.partitionBy(*self._PARTITIONS).option("path", self._output.path)
 
 
@@ -100,11 +101,9 @@ class ReadingDedupJob(OrderedJob):
         So copies are reduced to one row per period before the shuffle, and then compared with the
         periods next to theirs. The following one matters for a late row whose copy is out already.
         """
-        memory, arrival = self._memory_us, arrived_us()
-        due = release.is_due(arrival, release.delivery.holds())
-        passed = self.inbox.read("weather", release.since_us - memory).where(
-            release.has_passed(arrival)
-        )
+        memory, arrival, due = self._memory_us, arrived_us(), F.col("due")
+        remembered = self.inbox.read("weather", release.delivery, release.since_us - memory)
+        passed = release.passed(remembered, arrival, "is_new", "due")
         due_dates = passed.where(due).select("wthr_date").distinct()
         numbers = [column for column in READING_COLUMNS if column not in DAY_COLUMNS]
         periods = (
@@ -124,4 +123,4 @@ class ReadingDedupJob(OrderedJob):
             F.lead("handled_us").over(copies) - first_us,
         )
         kept = periods.withColumn("is_copy", F.coalesce(nearest_copy <= memory, F.lit(False)))
-        self._output.append(kept.where("not is_copy").select("first.*", *DAY_COLUMNS), release.batch)
+        self._output.append(kept.where("not is_copy").select("first.*", *DAY_COLUMNS), release.number)

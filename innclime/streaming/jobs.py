@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from innclime.session import on_all_cores
 from innclime.sources.folders import Folder, materialize, scratch_scope
 
 PUBLISH_INTERVAL = timedelta(seconds=400)
@@ -57,7 +58,8 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self._checkpoint.path)
-        return writer.trigger(**trigger).start()
+        with on_all_cores(self._checkpoint.spark):
+            return writer.trigger(**trigger).start()
 
 
 class BatchedJob(StreamJob):

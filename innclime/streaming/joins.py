@@ -22,7 +22,8 @@ from innclime.operators.joins import join_null_safe
 from innclime.session import task_count
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
-from innclime.streaming.inbox import ALLOWED_DELAY, OrderedJob, Release, interleave
+from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
+from innclime.streaming.inbox import interleave
 from innclime.streaming.jobs import StreamJob
 from innclime.streaming.partners import Partners
 
@@ -117,7 +118,7 @@ class HotelDayReadingsJob(OrderedJob):
     def _release(self, release: Release) -> None:
         rows = self._unmatched_pairs(release)
         rows = self._new_matches(release).unionByName(rows, allowMissingColumns=True)
-        self._output.append(rows, release.batch)
+        self._output.append(rows, release.number)
 
     def _new_matches(self, release: Release) -> DataFrame:
         partners = Partners(self.inbox, release.delivery)
@@ -134,8 +135,7 @@ class HotelDayReadingsJob(OrderedJob):
 
         def closed(records: DataFrame, role: str) -> DataFrame:
             window_end = F.col(f"{role}_us") + WINDOW_US
-            due = release.is_due(window_end, F.col(f"new_{role}"))
-            return records.where(release.has_passed(window_end)).withColumn(f"{role}_due", due)
+            return release.passed(records, window_end, f"new_{role}", f"{role}_due")
 
         hotels, days = closed(partners.hotels(), "hotel"), closed(partners.days(), "day")
         closing = pairs(hotels.where("hotel_due"), days).unionByName(

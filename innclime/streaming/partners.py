@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innclime.operators.arrival import WINDOW_US, in_role
 from innclime.operators.cells import in_cells_of
@@ -31,19 +32,19 @@ class Partners:
 
     def hotels(self, *columns: str) -> DataFrame:
         """Hotel records with their id and cell."""
-        records = with_cell(self._inbox.read("hotel", self._pairs_since))
+        records = with_cell(self._inbox.read("hotel", self._delivery, self._pairs_since))
         return self._in_role(records, "hotel", "hotel_id", "cell_id", *columns)
 
     def days(self, *columns: str) -> DataFrame:
         """Listed day records with their date."""
-        records = listed(self._inbox.read("day", self._pairs_since))
+        records = listed(self._inbox.read("day", self._delivery, self._pairs_since))
         return self._in_role(records, "day", "wthr_date", *columns)
 
     def readings(self, usable: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
         """The readings that ``usable`` keeps and locates, in the cells of the hotels."""
-        records = usable(self._inbox.read("weather", self._readings_since, self._delivery))
+        records = usable(self._inbox.read("weather", self._delivery, self._readings_since))
         wanted = in_cells_of(records, self.hotels())
         return self._in_role(wanted, "weather", "cell_id", "wthr_date", *columns)
 
     def _in_role(self, records: DataFrame, role: str, *columns: str) -> DataFrame:
-        return in_role(records, role, self._delivery.holds().alias(f"new_{role}"), *columns)
+        return in_role(records, role, F.col("is_new").alias(f"new_{role}"), *columns)

@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -33,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the ways of huge ones: no broadcast, and hot keys are split."""
     limits = {
-        session.BROADCAST_BYTES: -1,
+        session.SMALL_BYTES: -1,
         session.ROWS_PER_LANE: 3,
         session.ROWS_PER_PIECE: 2,
         session.POINTS_PER_CUBE: 4,

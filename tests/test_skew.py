@@ -15,6 +15,14 @@ from innclime.operators.proximity import nearest, within_radius
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+@pytest.fixture
+def eight_tasks(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def largest_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -25,7 +33,7 @@ def keyed(spark, count, name):
     return spark.range(count).selectExpr(f"id as {name}", "if(id % 2 = 0, 0, id % 20) as key")
 
 
-def test_a_key_that_is_hot_on_both_sides_is_joined_by_all_tasks(spark):
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_all_tasks(spark, eight_tasks):
     left, right = keyed(spark, 120, "a"), keyed(spark, 90, "b")
     joined = fan_out(left, right, ["key"], ["a"], ["b"])
     assert sorted(joined.collect()) == sorted(left.join(right, "key").collect())
@@ -39,13 +47,13 @@ def test_a_look_up_keeps_rows_without_a_value_and_matches_null(spark):
     assert sorted(found.collect()) == [(i, ["none", "one", None][i % 3]) for i in range(60)]
 
 
-def test_every_row_is_repeated_for_every_period(spark):
+def test_every_row_is_repeated_for_every_period(spark, eight_tasks):
     repeated = repeat_for_each(spark.range(200), spark.range(7).toDF("day"), ["id"])
     assert sorted(repeated.collect()) == [(i, day) for i in range(200) for day in range(7)]
     assert largest_share(repeated) < 0.3
 
 
-def test_scans_over_split_groups_equal_plain_ones(spark):
+def test_scans_over_split_groups_equal_plain_ones(spark, eight_tasks):
     random = Random(0)
     keys, amounts = ["hot"] * 5 + [None] * 3 + list("abc"), [None, 1, 5, -3]
     rows = [(random.choice(keys), i % 3, 2**62 - i, random.choice(amounts)) for i in range(600)]

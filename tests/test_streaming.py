@@ -17,7 +17,7 @@ from innclime.sources.tables import read_table, stream_table
 from innclime.sources.topics import FolderTopic
 from innclime.streaming.changelog import EagerChangelogJob, ThrottledUpdatesJob
 from innclime.streaming.hotel_daily import HotelDailyJob
-from innclime.streaming.inbox import OrderedJob
+from innclime.streaming.in_order import OrderedJob
 from innclime.streaming.ingest import ReadingDedupJob
 from innclime.streaming.joins import HotelDayReadingsJob, HotelDaySpineJob
 from tests.awkward import awkward_tables

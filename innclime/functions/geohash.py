@@ -73,10 +73,9 @@ def parent_cell(cell: str, length: int, parent_length: int) -> Column:
 def shifted_cell(cell: str, north: str, east: str) -> Column:
     """The cell so many steps north and east, across longitude 180; null beyond a pole."""
     row_bits, column_bits = _grid_bits(CELL_LENGTH)
-    row = F.shiftright(cell, column_bits) + F.col(north)
-    column = F.pmod(F.col(cell) + F.col(east), F.lit(1 << column_bits))
-    on_map = (F.col(cell) != NO_CELL) & row.between(0, (1 << row_bits) - 1)
-    return F.when(on_map, row * (1 << column_bits) + column)
+    row = f"(shiftright({cell}, {column_bits}) + {north})"
+    number = f"{row} * {1 << column_bits} + pmod({cell} + {east}, {1 << column_bits})"
+    return F.expr(f"if({cell} != {NO_CELL} and {row} >= 0 and {row} < {1 << row_bits}, {number}, null)")
 
 
 def _grid_bits(length: int) -> tuple[int, int]:

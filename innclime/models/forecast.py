@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from innclime.models.linear import LinearModel
 from innclime.operators.cells import CELL_DAY, in_cells_of
-from innclime.operators.neighbours import offered_around
+from innclime.operators.neighbours import daily_maps, offered_around
 from innclime.operators.series import by_date
 from innclime.sources.folders import materialize
 
@@ -39,7 +39,7 @@ def describe(means: DataFrame) -> DataFrame:
             }
         )
     )
-    offers = in_cells_of(offered_around(own.select(*CELL_DAY, "anomaly"), _REACH), own)
+    offers = in_cells_of(offered_around(daily_maps(own), _REACH), own)
     nearby = offers.groupBy(*CELL_DAY).agg(_trimmed_mean("anomaly").alias("nearby_anomaly"))
     return own.join(nearby, list(CELL_DAY)).fillna(0.0, FEATURES)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from innclime.models.linear import LinearModel
 from innclime.operators.cells import CELL_DAY, in_cells_of
-from innclime.operators.neighbours import offered_around
+from innclime.operators.neighbours import daily_maps, offered_around
 from innclime.operators.series import interpolated, with_measured_neighbours
 from innclime.sources.folders import materialize
 
@@ -47,7 +47,8 @@ def _describe(days: DataFrame) -> DataFrame:
     )
 
     weight = F.least("n", F.lit(_FULL_WEIGHT_READINGS))
-    offers = offered_around(own.dropna(subset="known_c"), _REACH).where(F.col("steps") > 0)
+    known = daily_maps(own.dropna(subset="known_c"))
+    offers = offered_around(known, _REACH).where(F.col("steps") > 0)
     nearby = (
         in_cells_of(offers, own)
         .groupBy(*CELL_DAY)

@@ -23,6 +23,9 @@ from innclime.sources.folders import materialize
 WINDOW = timedelta(days=10)
 WINDOW_US = micros(WINDOW)
 
+# What identifies a pair, in the order that decides which is the earliest.
+PAIR = ("paired_us", "hotel_msg_id", "day_msg_id")
+
 
 def in_role(records: DataFrame, role: str, *columns: Column | str) -> DataFrame:
     """The columns, with position and arrival as ``<role>_msg_id`` and ``<role>_us``."""
@@ -49,6 +52,12 @@ def pairs(hotels: DataFrame, days: DataFrame) -> DataFrame:
     return timely(repeat_for_each(hotels, days, ["hotel_msg_id"]))
 
 
+def new_pairs(hotels: DataFrame, hotel_is_new: str, days: DataFrame, day_is_new: str) -> DataFrame:
+    """The ``pairs`` in which either record carries its flag."""
+    old_hotels = hotels.where(~F.col(hotel_is_new))
+    return pairs(hotels.where(hotel_is_new), days).union(pairs(old_hotels, days.where(day_is_new)))
+
+
 def cell_readings(
     hotels: DataFrame, readings: DataFrame, keys: Sequence[str] = ("cell_id",)
 ) -> DataFrame:
@@ -57,11 +66,11 @@ def cell_readings(
 
 
 def new_cell_readings(
-    hotels: DataFrame, hotel_is_new: Column, readings: DataFrame, reading_is_new: Column
+    hotels: DataFrame, hotel_is_new: str, readings: DataFrame, reading_is_new: str
 ) -> DataFrame:
-    """The ``cell_readings`` with a new row on either side. Two old rows never meet in the join."""
-    accepted = F.explode(F.array_distinct(F.array(F.lit(True), ~hotel_is_new)))
-    sides = hotels.withColumn("_new", accepted), readings.withColumn("_new", reading_is_new)
+    """The ``cell_readings`` in which either row carries its flag. The others never meet."""
+    accepted = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col(hotel_is_new))))
+    sides = hotels.withColumn("_new", accepted), readings.withColumn("_new", F.col(reading_is_new))
     return cell_readings(*sides, keys=["cell_id", "_new"]).drop("_new")
 
 
@@ -92,7 +101,7 @@ def match_totals(
     keys: Sequence[str] = CELL_DAY,
     condition: Column | None = None,
 ) -> DataFrame:
-    """Rows of ``hotel_id``, ``wthr_date`` and ``TOTALS`` that add up to those of all matches.
+    """Rows of ``hotel_id``, ``wthr_date``, ``PAIR`` and ``TOTALS`` that add up to all matches.
 
     ``readings`` are measured ones. ``keys`` may add columns of theirs to cell and date, and
     ``condition`` may choose by those which pairs to match with which readings.
@@ -102,7 +111,7 @@ def match_totals(
     if condition is not None:
         candidates = candidates.where(condition)
     halves = _half_window_totals(candidates, as_totals(readings), keys, is_small(hotels))
-    return halves.where(F.col("n") > 0).select("hotel_id", "wthr_date", *TOTALS)
+    return halves.where(F.col("n") > 0).select("hotel_id", "wthr_date", *PAIR, *TOTALS)
 
 
 def _half_window_totals(
@@ -137,6 +146,7 @@ def _half_window_totals(
     stops = probes.select(
         *keys,
         "hotel_id",
+        *PAIR,
         F.lit(1).alias("is_probe"),
         F.xxhash64("hotel_msg_id", "day_msg_id").alias("msg_id"),
         sweeps(period_start(opens, length) + length, closes, opens),

@@ -72,19 +72,20 @@ def daily_means(readings: DataFrame, places: DataFrame | None = None) -> DataFra
     return on_calendar(cell_day_totals(readings, places)).select(*CELL_DAY, "n", mean_c())
 
 
-def around(rows: DataFrame, reach: Column | int = 1) -> DataFrame:
+def around(rows: DataFrame, reach: str | int = 1) -> DataFrame:
     """Each row once for every cell within ``reach`` steps of its own, which is included.
 
     ``near_id`` is that cell and ``steps`` its distance, where a step crosses a side or a corner.
+    ``reach`` is a number, or an SQL expression that gives one for each row.
     """
-    offsets = F.sequence(-F.lit(reach), F.lit(reach))
+    offsets = F.explode(F.expr(f"sequence(-({reach}), {reach})"))
     return (
-        rows.withColumn("_north", F.explode(offsets))
-        .withColumn("_east", F.explode(offsets))
+        rows.withColumn("_north", offsets)
+        .withColumn("_east", offsets)
         .select(
             *rows.columns,
             shifted_cell("cell_id", "_north", "_east").alias("near_id"),
-            F.greatest(F.abs("_north"), F.abs("_east")).alias("steps"),
+            F.expr("greatest(abs(_north), abs(_east)) as steps"),
         )
-        .where(F.col("near_id").isNotNull())
+        .where("near_id is not null")
     )

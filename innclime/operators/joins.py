@@ -50,7 +50,9 @@ def repeat_for_each(rows: DataFrame, periods: DataFrame, row_id: Sequence[str])
     dealt = rows.selectExpr("*", f"pmod(hash({', '.join(row_id)}), {lanes}) as _lane")
     copied = periods.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as _lane")
     if short_list:
-        return dealt.repartition(tasks, *row_id).join(F.broadcast(copied), "_lane").drop("_lane")
+        # By a hash of the id, or Spark would reuse an earlier shuffle that it has since merged.
+        spread = dealt.repartition(tasks, F.xxhash64(*row_id))
+        return spread.join(F.broadcast(copied), "_lane").drop("_lane")
     return _join_on_all_tasks(dealt, copied, ["_lane"]).drop("_lane")
 
 

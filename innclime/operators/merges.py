@@ -5,31 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innclime.operators.joins import join_null_safe
+from innclime.operators.sizes import is_small
 
-def side_by_side(
-    target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]
-) -> DataFrame:
-    """One row per key of either side, with its columns as the structs ``old`` and ``new``.
 
-    Both sides have at most one row per key. ``action`` is what an upsert does with the key:
-    ``insert``, ``update`` or ``keep``, and ``merged`` is the struct that it leaves.
+def side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of either side, with the two sides' rows as the structs ``old`` and ``new``.
+
+    Both sides have the same columns and at most one row per key; null equals null. ``action`` is
+    what an upsert does with the key, ``insert``, ``update`` or ``keep``, and ``merged`` is the row
+    that it leaves.
     """
-    old = target.select(key, F.struct(*columns).alias("old"))
-    new = source.select(key, F.struct(*columns).alias("new"))
+    row = F.struct(*target.columns)
+    old, new = target.select(row.alias("old")), source.select(row.alias("new"))
     action = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "keep")
         .otherwise("update")
     )
-    compared = old.join(new, key, "full")
+    compared = old.join(new, F.expr(" and ".join(f"old.{k} <=> new.{k}" for k in keys)), "full")
     return compared.withColumns({"action": action, "merged": F.coalesce("new", "old")})
 
 
 def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct offered rows that equal no stored row. Null equals null, and NaN equals NaN.
 
-    Unlike an anti join, the aggregate reduces a row with countless copies before the shuffle.
+    Unlike an anti join, the aggregate reduces a row with countless copies before the shuffle. If
+    few rows are offered, only their copies among the stored ones are shuffled at all.
     """
+    if is_small(offered):
+        wanted = F.broadcast(offered.distinct())
+        stored = join_null_safe(stored, wanted, offered.columns, "left_semi")
     both = offered.withColumn("_stored", F.lit(False)).unionByName(
         stored.withColumn("_stored", F.lit(True))
     )

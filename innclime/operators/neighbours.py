@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innclime.operators.cells import CELL_DAY, around, in_cells_of
+from innclime.session import task_count
 
 
 def surroundings(places: DataFrame, reach: int) -> DataFrame:
@@ -12,7 +13,15 @@ def surroundings(places: DataFrame, reach: int) -> DataFrame:
     return near.groupBy(F.col("near_id").alias("cell_id")).agg(F.min("steps").alias("steps"))
 
 
-def offered_around(rows: DataFrame, reach: Column | int = 1) -> DataFrame:
+def daily_maps(cell_days: DataFrame) -> DataFrame:
+    """Bring each date's cells together, so that work between neighbours needs no further shuffle.
+
+    A date has at most one row for each of the grid's 2^20 cells, however many readings it has.
+    """
+    return cell_days.repartition(task_count(cell_days.sparkSession), "wthr_date")
+
+
+def offered_around(rows: DataFrame, reach: str | int = 1) -> DataFrame:
     """Each row under the ``cell_id`` of every cell within reach, with the ``steps`` it went."""
     return around(rows, reach).drop("cell_id").withColumnRenamed("near_id", "cell_id")
 
@@ -25,7 +34,7 @@ def own_or_neighbours(totals: DataFrame, places: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(own, F.col(total))), F.sum(total)).alias(total)
 
     origin = F.when(F.bool_or(own), "own").otherwise("neighbours").alias("origin")
-    offers = in_cells_of(offered_around(totals), places)
+    offers = in_cells_of(offered_around(daily_maps(totals)), places)
     return offers.groupBy(*CELL_DAY).agg(origin, preferring_own("n"), preferring_own("sum_c"))
 
 
@@ -34,16 +43,16 @@ def spread_outward(means: DataFrame, reachable: DataFrame, max_hops: int) -> Dat
 
     ``reachable`` holds the ``surroundings`` of the cells of interest. After each hop only cells
     that can still influence one of those are kept. Only the cells filled last need to offer their
-    value, since all neighbours of the others are filled already. A hop is one shuffle.
+    value, since all neighbours of the others are filled already.
     """
 
     def still_relevant(rows: DataFrame, hop: int) -> DataFrame:
         return in_cells_of(rows, reachable.where(F.col("steps") <= max_hops - hop))
 
-    filled = still_relevant(means, 0).select(*CELL_DAY, F.lit(0).alias("hops"), "avg_tmpr_c")
+    filled = daily_maps(still_relevant(means, 0)).withColumn("hops", F.lit(0))
     kept = F.max(F.when(F.col("steps") == 0, F.col("avg_tmpr_c")))
     for hop in range(1, max_hops + 1):
-        offers = offered_around(filled, reach=(F.col("hops") == hop - 1).cast("int"))
+        offers = offered_around(filled, reach=f"if(hops = {hop - 1}, 1, 0)")
         filled = (
             still_relevant(offers, hop)
             .groupBy(*CELL_DAY)

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from innclime.operators.sizes import is_small
 from innclime.session import ROWS_PER_PIECE, task_count
 
+_SPLIT = "_is_split"
 _PIECE = "_piece"
 _PIECES_PER_TASK = 4
 # Their product bounds the sample from which the cuts are chosen.
@@ -42,8 +43,14 @@ def split_hot_groups(
         return rows
     as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
     sorted_cuts = F.from_json(as_json, ArrayType(positions.schema))
-    piece = _rank(F.struct(group, *order), sorted_cuts, len(cuts))
-    return rows.withColumn(_PIECE, F.when(group.isin({cut.group for cut in cuts}), piece))
+    is_split = group.isin({cut.group for cut in cuts})
+    marked = rows.withColumns({_SPLIT: is_split, _PIECE: F.lit(0), "_at": F.struct(group, *order)})
+    # A row's piece is the number of cuts at or before it, found by binary search.
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(_PIECE) + (1 << bit)
+        reached = F.col(_SPLIT) & (F.get(sorted_cuts, further - 1) <= F.col("_at"))
+        marked = marked.withColumn(_PIECE, F.when(reached, further).otherwise(F.col(_PIECE)))
+    return marked.drop("_at")
 
 
 def running_totals(
@@ -97,16 +104,6 @@ def _with_lead_ins(
     """The rows to scan and their window. Lead-in rows have null order columns and sort first."""
     if _PIECE not in rows.columns:
         return rows, Window.partitionBy(*keys).orderBy(*order)
-    lead_ins = rows.where(F.col(_PIECE).isNotNull()).groupBy(*keys, _PIECE).agg(*lead_in)
+    lead_ins = rows.where(_SPLIT).groupBy(*keys, _PIECE).agg(*lead_in)
     window = Window.partitionBy(*keys, _PIECE).orderBy(*order)
     return rows.unionByName(lead_ins, allowMissingColumns=True), window
-
-
-def _rank(value: Column, cuts: Column, n_cuts: int) -> Column:
-    """How many of the sorted cuts are at or below the value, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-
-    def advance(rank: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, rank + stride - 1) <= value, rank + stride).otherwise(rank)
-
-    return F.aggregate(strides, F.lit(0), advance)

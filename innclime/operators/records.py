@@ -8,19 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp")
+
 
 def first_by_key(
     records: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
 ) -> DataFrame:
     """Per key, the columns of the record with the lowest ``msg_id``, and any further aggregates."""
-    return _one_per_key(records, keys, F.min_by(F.struct(*columns), "msg_id"), totals)
+    return _one_per_key(records, keys, columns, "min_by", totals)
 
 
 def latest_by_key(
     records: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
 ) -> DataFrame:
     """Per key, the columns of the record with the highest ``msg_id``, and any further aggregates."""
-    return _one_per_key(records, keys, F.max_by(F.struct(*columns), "msg_id"), totals)
+    return _one_per_key(records, keys, columns, "max_by", totals)
 
 
 def compact(messages: DataFrame) -> DataFrame:
@@ -34,7 +36,16 @@ def compact(messages: DataFrame) -> DataFrame:
 
 
 def _one_per_key(
-    records: DataFrame, keys: Sequence[str], chosen: Column, totals: Sequence[Column]
+    records: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    choose: str,
+    totals: Sequence[Column],
 ) -> DataFrame:
-    grouped = records.groupBy(*keys).agg(chosen.alias("_chosen"), *totals)
+    """Numbers are chosen one by one, which lets Spark hash. A struct would make it sort."""
+    groups, types = records.groupBy(*keys), dict(records.dtypes)
+    if all(types[column] in _FIXED_WIDTH for column in columns):
+        return groups.agg(*(F.expr(f"{choose}({c}, msg_id) as {c}") for c in columns), *totals)
+    chosen = F.expr(f"{choose}(struct({', '.join(columns)}), msg_id) as _chosen")
+    grouped = groups.agg(chosen, *totals)
     return grouped.select(*keys, "_chosen.*", *grouped.columns[len(keys) + 1 :])

@@ -51,17 +51,23 @@ def archive_merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     archive = Archive(output_folder(spark, out_dir) / "archive")
     archive.land(read_table(spark, data_dir, "weather_archive"))
-    before = archive.read()
     offered = as_filed(read_table(spark, data_dir, "weather_feed").select(*READING_COLUMNS))
     offered_folders = offered.select(*FOLDER_COLUMNS).distinct()
-    rivals = join_null_safe(before, offered_folders, FOLDER_COLUMNS, "left_semi")
+    rivals = join_null_safe(archive.read(), offered_folders, FOLDER_COLUMNS, "left_semi")
     inserted = materialize(unseen_rows(offered, rivals))
     archive.insert(inserted)
 
-    stages = {"before": before, "offered": offered, "inserted": inserted, "after": archive.read()}
-    tagged = [rows.select(*FOLDER_COLUMNS, F.lit(n).alias("stage")) for n, rows in stages.items()]
-    counts = (F.count_if(F.col("stage") == name).alias(f"n_{name}") for name in stages)
-    return reduce(DataFrame.unionByName, tagged).groupBy(*FOLDER_COLUMNS).agg(*counts)
+    stages = {"n_offered": offered, "n_inserted": inserted, "n_after": archive.read()}
+    counted = [
+        rows.groupBy(*FOLDER_COLUMNS).count().withColumn("stage", F.lit(name))
+        for name, rows in stages.items()
+    ]
+    return (
+        reduce(DataFrame.unionByName, counted)
+        .groupBy(*FOLDER_COLUMNS)
+        .agg(*(weighted_count("count", F.col("stage") == name).alias(name) for name in stages))
+        .select(*FOLDER_COLUMNS, F.expr("n_after - n_inserted as n_before"), *stages)
+    )
 
 
 def archive_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,9 +36,9 @@ def hotel_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     action = F.when(F.col("old") == F.col("new"), "same").otherwise(F.col("action"))
     moved = (F.col("action") == "update") & ~F.col("old.geohash").eqNullSafe(F.col("new.geohash"))
-    compared = side_by_side(target, source, "hotel_id", HOTEL_ATTRIBUTES)
+    compared = side_by_side(target, source, ["hotel_id"])
     report = save_table(
-        compared.select("hotel_id", "merged.*", action.alias("action"), moved.alias("moved")),
+        compared.select("merged.*", action.alias("action"), moved.alias("moved")),
         folder / "hotel_changes",
     )
     save_table(report.select(*HOTEL_COLUMNS), folder / "hotels")

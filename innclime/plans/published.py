@@ -9,7 +9,7 @@ from innclime.functions.keys import composite_key, key_date_text, key_prefix
 from innclime.operators.decode import EMPTY, MALFORMED, decode, is_ok
 from innclime.operators.joins import repeat_for_each
 from innclime.operators.ordered import split_hot_groups, with_previous
-from innclime.operators.records import compact
+from innclime.operators.records import compact, latest_by_key
 from innclime.schemas import HOTEL_DAY, HOTEL_DAY_COLUMNS
 from innclime.sources.folders import materialize, output_folder
 from innclime.sources.outputs import save_table
@@ -71,14 +71,8 @@ def published_compaction(
 
 def published_hotel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each hotel's live keys by their prefix, and how many of them carry a temperature."""
-    keys = (
-        _decoded(spark, data_dir, "avg_tmpr_c")
-        .groupBy("msg_key")
-        .agg(
-            F.max_by(F.col("status") != EMPTY, "msg_id").alias("live"),
-            F.max_by("avg_tmpr_c", "msg_id").alias("avg_tmpr_c"),
-        )
-    )
+    messages = _decoded(spark, data_dir, "avg_tmpr_c").withColumn("live", F.col("status") != EMPTY)
+    keys = latest_by_key(messages, ["msg_key"], ["live", "avg_tmpr_c"])
     per_prefix = (
         keys.where("live")
         .groupBy(key_prefix("msg_key").alias("prefix"))
@@ -95,15 +89,9 @@ def published_hotel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hotel/date keys without a live record, and live keys that nobody expects."""
-    keys = (
-        read_table(spark, data_dir, "published_messages")
-        .groupBy("msg_key")
-        .agg(
-            F.max_by(F.col("msg_value").isNotNull(), "msg_id").alias("live"),
-            F.count("*").alias("n_messages"),
-        )
-    )
     messages = read_table(spark, data_dir, "published_messages")
+    marked = messages.withColumn("live", F.col("msg_value").isNotNull())
+    keys = latest_by_key(marked, ["msg_key"], ["live"], F.count("*").alias("n_messages"))
     dates = messages.select(key_date_text("msg_key").alias("date_text")).distinct().dropna()
     expected = repeat_for_each(_hotel_ids(spark, data_dir), dates, ["hotel_id"]).select(
         composite_key("hotel_id", "date_text").alias("msg_key"), F.lit(True).alias("expected")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innclime.functions.counts import or_zero
-from innclime.functions.geohash import cell_of_point, geohash_of_cell, in_range, parent_cell
+from innclime.functions.geohash import cell_of_point, in_range
 from innclime.functions.temperature import mean_c
 from innclime.operators.cells import (
-    CELL_DAY,
     added_up,
     as_totals,
     cell_day_totals,
@@ -16,6 +15,7 @@ from innclime.operators.cells import (
     on_calendar,
 )
 from innclime.operators.days import listed_dates
+from innclime.operators.finest import FINE, finest_means
 from innclime.operators.hotels import cell_calendar, first_hotels, in_every_period, to_hotels
 from innclime.operators.joins import fan_out, look_up
 from innclime.operators.neighbours import own_or_neighbours, spread_outward, surroundings
@@ -23,9 +23,6 @@ from innclime.operators.proximity import PLACE, POINT, nearest, within_radius
 from innclime.sources.folders import materialize
 from innclime.sources.tables import read_table
 
-# The geohash lengths that are tried in turn, from the smallest cell to the largest.
-_LENGTHS = (5, 4, 3)
-
 
 def hotel_neighbour_cell_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give hotel-days without weather in their own cell the mean of the surrounding cells."""
@@ -48,34 +45,13 @@ def cell_gap_spreading(spark: SparkSession, data_dir: str, max_hops: int = 5) ->
 
 
 def hotel_finest_cell_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match weather by the hotel's coordinates, in the smallest cell that has readings that day.
-
-    The archive is read once, into the smallest cells. The larger ones are summed from those.
-    """
-    finest, coarsest = _LENGTHS[0], _LENGTHS[-1]
+    """Match weather by the hotel's coordinates, in the smallest cell that has readings that day."""
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"), PLACE).select(
-        "hotel_id", cell_of_point(*PLACE, finest).alias("cell_id")
+        "hotel_id", cell_of_point(*PLACE, FINE).alias("cell_id")
     )
-    # There are at most 2^15 of the largest cells to broadcast.
-    area = parent_cell("cell_id", finest, coarsest)
-    areas = F.broadcast(hotels.select(area.alias("area")).distinct())
-    readings = measured(read_table(spark, data_dir, "weather_archive"), finest)
-    nearby = as_totals(readings.join(areas, area == F.col("area"), "left_semi"))
-    totals = materialize(on_calendar(nearby.groupBy(*CELL_DAY).agg(*added_up(["n", "sum_c"]))))
-
     calendar = cell_calendar(hotels, listed_dates(read_table(spark, data_dir, "day_feed")))
-    for length in _LENGTHS:
-        parent = parent_cell("cell_id", finest, length).alias("parent")
-        found = F.struct(geohash_of_cell("parent", length).alias("cell"), "n", mean_c())
-        level = totals.groupBy(parent, "wthr_date").agg(*added_up(["n", "sum_c"]))
-        calendar = calendar.withColumn("parent", parent).join(
-            level.select("parent", "wthr_date", found.alias(f"found_{length}")),
-            ["parent", "wthr_date"],
-            "left",
-        )
-    best = F.coalesce(*(f"found_{length}" for length in _LENGTHS))
-    per_cell = calendar.withColumn("best", best).select(*CELL_DAY, "best.*")
-    hotel_days = to_hotels(hotels, per_cell)
+    readings = read_table(spark, data_dir, "weather_archive")
+    hotel_days = to_hotels(hotels, finest_means(hotels, calendar, readings))
     return hotel_days.select("hotel_id", "wthr_date", "cell", or_zero("n"), "avg_tmpr_c")
 
 

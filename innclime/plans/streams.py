@@ -17,7 +17,7 @@ from innclime.operators.records import compact, latest_by_key
 from innclime.schemas import FOLDER_COLUMNS, HOTEL_DAY, HOTEL_DAY_COLUMNS, TABLE_SCHEMAS
 from innclime.sources.folders import Folder, output_folder
 from innclime.sources.outputs import BatchLog, save_table
-from innclime.sources.tables import read_table, stream_table
+from innclime.sources.tables import read_table, stream_table, stream_table_widely
 from innclime.sources.topics import FolderTopic
 from innclime.streaming.changelog import EagerChangelogJob, ThrottledUpdatesJob
 from innclime.streaming.hotel_daily import HotelDailyJob
@@ -37,7 +37,7 @@ def hotel_daily_stream(
 
     Resumes where the last run stopped, or with ``reset`` discards its state and replays everything.
     """
-    streams = (stream_table(spark, data_dir, name) for name in _MESSAGES)
+    streams = (stream_table_widely(spark, data_dir, name) for name in _MESSAGES)
     job = HotelDailyJob.from_messages(_home(spark, out_dir, "application"), *streams, reset=reset)
     return job.catch_up().result()
 
@@ -191,7 +191,7 @@ def stream_reading_dedup(
 
 def stream_archive_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw weather stream in day folders and a quarantine, and count what each holds."""
-    messages = stream_table(spark, data_dir, "weather_messages")
+    messages = stream_table_widely(spark, data_dir, "weather_messages")
     landed = ArchiveSinkJob(_home(spark, out_dir, "archive_sink"), messages).catch_up().result()
     archived_c = F.when(F.col("destination") == "archive", F.col("avg_tmpr_c"))
     return landed.groupBy("destination", *FOLDER_COLUMNS).agg(
@@ -205,7 +205,7 @@ def stream_published_serving_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Consume the output topic into a table with one current, typed row per key."""
-    messages = stream_table(spark, data_dir, "published_messages")
+    messages = stream_table_widely(spark, data_dir, "published_messages")
     table = PublishedServingJob(_home(spark, out_dir, "serving"), messages).catch_up().result()
     return table.select(
         "msg_key", "msg_id", "hotel_id", "hotel_name", "wthr_date", "avg_tmpr_f", "avg_tmpr_c"

@@ -40,21 +40,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def on_all_cores(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, Spark does not merge small partitions into fewer tasks than cores.
-
-    This is for writes to many folders, whose cost lies in the number of files and not their size.
-    """
-    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "1k")
+def tuned(spark: SparkSession, conf: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply Spark settings inside the block, except those that the user has set."""
+    unset = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, conf[key])
     try:
         yield
     finally:
-        if before is None:
+        for key in unset:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def build_session(

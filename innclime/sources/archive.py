@@ -40,7 +40,7 @@ class Archive:
 
     def insert(self, readings: DataFrame) -> None:
         """Add single readings as new files. Folders that get none are not touched."""
-        write_gathered(self._stored(readings), self.folder, FOLDER_NAMES)
+        write_gathered(self._stored(readings), self.folder, FOLDER_NAMES, FOLDER_NAMES)
 
     def read(self) -> DataFrame:
         """The readings filed at this moment. Filters on the folder columns skip folders."""

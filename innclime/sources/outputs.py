@@ -7,14 +7,21 @@ Each output has one writer at a time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innclime.operators.joins import join_null_safe
-from innclime.session import on_all_cores, task_count
+from innclime.operators.sizes import size_in_bytes
+from innclime.session import task_count, tuned
 from innclime.sources.folders import Folder, materialize, scratch_scope
 
+# Opening many files takes time however small they are, so it should be shared by all cores.
+ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task can keep a few files open at once, instead of sorting its rows by folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+_BYTES_PER_WRITER = (1 << 20, 64 << 20)
+
 
 def save_table(
     rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), gather: bool = False
@@ -24,7 +31,7 @@ def save_table(
     ``gather`` shuffles the rows by partition first, which pays off if there are many partitions.
     """
     version = folder.next_numbered("version")
-    _stage(rows, folder, partition_by, gather).move_to(version)
+    _stage(rows, folder, partition_by, partition_by if gather else ()).move_to(version)
     return folder.spark.read.schema(rows.schema).parquet(version.path).select(rows.columns)
 
 
@@ -46,13 +53,20 @@ def add_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str])
             elif levels[1:]:
                 move_missing(staged / name, target / name, levels[1:])
 
-    move_missing(_stage(rows, folder, partition_by, gather=True), folder, partition_by)
+    move_missing(_stage(rows, folder, partition_by, partition_by), folder, partition_by)
+
 
+def write_gathered(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], gather_by: Sequence[str]
+) -> None:
+    """Add rows to many partition folders: one file to a small one, several to a large one.
 
-def write_gathered(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
-    """Add rows to many partition folders: one file for a small one, several tasks for a large one."""
-    with on_all_cores(rows.sparkSession):
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    The rows are shuffled by ``gather_by``, which must determine their folder.
+    """
+    spark, (least, most) = rows.sparkSession, _BYTES_PER_WRITER
+    share = min(max(size_in_bytes(rows) // task_count(spark), least), most)
+    with tuned(spark, {**ALL_CORES_WRITE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": share}):
+        writer = rows.hint("rebalance", *gather_by).write.partitionBy(*partition_by)
         writer.parquet(folder.path, mode="append")
 
 
@@ -108,12 +122,12 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, into which changes are merged batch by batch.
 
-    Rows are kept in buckets by ``cluster_by``, a function of the key that changes tend to share,
-    such as the date. A merge writes new copies of only the buckets that it touches, as
-    ``batch=N/bucket=B``, and the table is the newest copy of each bucket.
+    Rows are kept in buckets by ``cluster_by``, a column that follows from the key and that changes
+    tend to share, such as the date. A merge writes new copies of only the buckets that it touches,
+    as ``batch=N/bucket=B``, and the table is the newest copy of each bucket.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], cluster_by: Column | str):
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], cluster_by: str):
         self._log = BatchLog(folder, schema)
         self._keys = keys
         self._cluster_by = cluster_by
@@ -156,7 +170,8 @@ class KeyedTable:
             return
         folder = self._log.folder
         n_buckets = folder.remember("_buckets", task_count(folder.spark))
-        bucket = F.pmod(F.xxhash64(self._cluster_by), F.lit(n_buckets))
+        # The hash that Spark shuffles by, so that each writing task gets a bucket of its own.
+        bucket = F.pmod(F.hash(self._cluster_by), F.lit(n_buckets))
         with scratch_scope():
             rows = _conform(changes, self._log.schema)
             if current := self._current_buckets():
@@ -164,7 +179,7 @@ class KeyedTable:
                 touched = rows.agg(F.collect_set(bucket)).first()[0]
                 stored = self._log.read_folders([current[b] for b in touched if b in current])
                 rows = _conform(combine(stored, rows), self._log.schema)
-            staged = _stage(rows.withColumn("bucket", bucket), folder, ["bucket"], gather=True)
+            staged = _stage(rows.withColumn("bucket", bucket), folder, ["bucket"], [self._cluster_by])
         staged.move_to(self._log.batch_folder(batch))
 
     def superseded(self) -> list[str]:
@@ -187,13 +202,14 @@ class KeyedTable:
 
 
 def _stage(
-    rows: DataFrame, folder: Folder, partition_by: Sequence[str], gather: bool = False
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], gather_by: Sequence[str] = ()
 ) -> Folder:
     staged = folder.staging()
-    if gather:
-        write_gathered(rows, staged, partition_by)
+    if gather_by:
+        write_gathered(rows, staged, partition_by, gather_by)
     else:
-        rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
+        with tuned(rows.sparkSession, _UNSORTED_WRITE):
+            rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
     return staged
 
 

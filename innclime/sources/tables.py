@@ -4,8 +4,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innclime.operators.sizes import size_in_bytes
 from innclime.schemas import TABLE_SCHEMAS
 
+_WORTH_SPREADING_BYTES = 256 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with its fixed schema."""
@@ -13,13 +16,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table spread over all cores, for work like JSON coding that dwarfs the scan.
-
-    Only a table with too few splits to keep half of the cores busy is shuffled for this.
-    """
+    """The table spread over all cores, for work like JSON coding that dwarfs the scan."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return _widened(table, table)
 
 
 def stream_table(
@@ -32,6 +31,19 @@ def stream_table(
     return reader.parquet(_pattern(data_dir, name))
 
 
+def stream_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream that is spread over all cores."""
+    return _widened(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
+
+
+def _widened(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Shuffle the rows only if their table has too few splits to keep half of the cores busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if size_in_bytes(table) < _WORTH_SPREADING_BYTES or 2 * table.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, "msg_id") if "msg_id" in rows.columns else rows.repartition(cores)
+
+
 def _pattern(data_dir: str, name: str) -> str:
     """A glob for exactly this table. A file stream takes a single file only through a glob."""
     literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))

@@ -79,7 +79,7 @@ class EagerChangelogJob(OrderedJob):
 
     def _corrections(self, hotels: DataFrame, readings: DataFrame) -> DataFrame:
         """One version per new match, continuing from the stored totals of its entry."""
-        matches = new_cell_readings(hotels, F.col("hotel_due"), readings, F.col("weather_due"))
+        matches = new_cell_readings(hotels, "hotel_due", readings, "weather_due")
         steps = as_totals(matches.where(within_window("hotel_us", "weather_us")))
         touched = readings.select(*CELL_DAY).distinct()
         stored = join_null_safe(self._totals.read(), touched, CELL_DAY, "left_semi")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from innclime.functions.counts import or_zero
 from innclime.functions.keys import composite_key
 from innclime.functions.temperature import mean_c, mean_f
-from innclime.operators.arrival import match_totals, pairs
-from innclime.operators.cells import CELL_DAY, TOTALS_SCHEMA, added_up, measured
+from innclime.operators.arrival import PAIR, match_totals, new_pairs
+from innclime.operators.cells import CELL_DAY, TOTALS, TOTALS_SCHEMA, added_up, measured
 from innclime.operators.decode import (
     EMPTY,
     decode_days,
@@ -19,8 +19,16 @@ from innclime.operators.decode import (
     fail_on_unreadable,
     is_rejected,
 )
-from innclime.operators.joins import join_null_safe
-from innclime.schemas import DAY, FOLDER_COLUMNS, HOTEL, HOTEL_ATTRIBUTES, ddl_of
+from innclime.operators.merges import side_by_side
+from innclime.schemas import (
+    DAY,
+    DAY_COLUMNS,
+    FOLDER_COLUMNS,
+    HOTEL,
+    HOTEL_ATTRIBUTES,
+    HOTEL_COLUMNS,
+    ddl_of,
+)
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog, KeyedTable
 from innclime.sources.quarantine import QUARANTINE_SCHEMA, rejected_text
@@ -30,12 +38,9 @@ from innclime.streaming.jobs import BatchedJob
 from innclime.streaming.partners import Partners
 
 _KEY = ("hotel_id", "wthr_date")
-_PAIR_ORDER = ("paired_us", "hotel_msg_id", "day_msg_id")
+# A row has the names of its key's earliest pair, the totals of all its matches, and its origin.
 _TABLE_SCHEMA = f"""
-    hotel_id bigint, wthr_date string,
-    first_pair struct<
-        paired_us bigint, hotel_msg_id bigint, day_msg_id bigint, {ddl_of(HOTEL[1:] + DAY[1:])}
-    >,
+    {ddl_of(HOTEL + DAY)}, paired_us bigint, hotel_msg_id bigint, day_msg_id bigint,
     {TOTALS_SCHEMA}, run_number int, changed_in bigint
 """
 # Output batches are numbered across runs, as the run's number followed by nine digits.
@@ -116,56 +121,59 @@ class HotelDailyJob(BatchedJob):
             self.quarantine.append(self.inbox.read("rejected", delivery), number)
 
         stamp = {"run_number": F.lit(self.run_number), "changed_in": F.lit(number)}
-        self.table.merge(_per_key(self._effects(delivery).withColumns(stamp)), self._add, number)
+        self.table.merge(self._changes(delivery).withColumns(stamp), _add, number)
         changed = self.table.read_rewritten(number).where(F.col("changed_in") == number)
-        self.topic.append(encode_hotel_days(_flat(changed), headers=["n", "run_number"]), number)
+        self.topic.append(encode_hotel_days(_with_means(changed), headers=["n", "run_number"]), number)
 
     def result(self) -> DataFrame:
         """The current row of every hotel and date."""
-        return _flat(self.table.read()).drop("run_number")
+        return _with_means(self.table.read()).drop("run_number")
 
-    def _effects(self, delivery: Delivery) -> DataFrame:
-        """The pairs and the totals of the matches in which a row of the delivery takes part."""
+    def _changes(self, delivery: Delivery) -> DataFrame:
+        """Per key, the earliest pair and the totals among all that involve a delivered row."""
         partners = Partners(self.inbox, delivery)
-        hotels, days = partners.hotels(*HOTEL_ATTRIBUTES), partners.days(*FOLDER_COLUMNS)
-        new_pairs = pairs(hotels.where("new_hotel"), days).unionByName(
-            pairs(hotels.where("not new_hotel"), days.where("new_day"))
-        )
-        first_pair = F.struct(*_PAIR_ORDER, *HOTEL_ATTRIBUTES, *FOLDER_COLUMNS).alias("first_pair")
+        hotels, days = partners.hotels(), partners.days()
         totals = match_totals(
             hotels,
             days,
             partners.readings(measured, "avg_tmpr_f", "avg_tmpr_c"),
             keys=[*CELL_DAY, "new_weather"],
-            condition=F.col("new_hotel") | F.col("new_day") | F.col("new_weather"),
+            condition=F.expr("new_hotel or new_day or new_weather"),
+        )
+        per_key = (
+            new_pairs(hotels, "new_hotel", days, "new_day")
+            .unionByName(totals, allowMissingColumns=True)
+            .groupBy(*_KEY)
+            .agg(F.min(F.struct(*PAIR)).alias("earliest"), *added_up())
+            .select(*_KEY, "earliest.*", *TOTALS)
+        )
+        names = partners.hotels(*HOTEL_ATTRIBUTES).select("hotel_msg_id", *HOTEL_ATTRIBUTES)
+        folders = partners.days(*FOLDER_COLUMNS).select("day_msg_id", *FOLDER_COLUMNS)
+        return per_key.join(names, "hotel_msg_id").join(folders, "day_msg_id")
+
+
+def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the changes to the rows of their own run. Those of earlier runs are replaced instead."""
+    same_run = "old.run_number = new.run_number"
+    old_pair, new_pair = (", ".join(f"{side}.{c}" for c in PAIR) for side in ("old", "new"))
+    names = F.expr(f"if({same_run} and ({old_pair}) <= ({new_pair}), old, merged)")
+    totals = (
+        f"coalesce(if({same_run}, old.{total}, 0), 0) + coalesce(merged.{total}, 0) as {total}"
+        for total in TOTALS
+    )
+    return (
+        side_by_side(stored, changes, _KEY)
+        .withColumn("earliest", names)
+        .selectExpr(
+            *(f"earliest.{column}" for column in (*HOTEL_COLUMNS, *DAY_COLUMNS, *PAIR)),
+            *totals,
+            "merged.run_number",
+            "merged.changed_in",
         )
-        return new_pairs.select(*_KEY, first_pair).unionByName(totals, allowMissingColumns=True)
-
-    def _add(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Add the changes to this run's rows. Those of earlier runs are replaced instead."""
-        own = F.col("run_number") == self.run_number
-        left_over = join_null_safe(stored.where(~own), changes, _KEY, "left_anti")
-        return _per_key(stored.where(own).unionByName(changes)).unionByName(left_over)
-
-
-def _per_key(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_KEY).agg(
-        F.min("first_pair").alias("first_pair"),
-        *added_up(),
-        F.max("run_number").alias("run_number"),
-        F.max("changed_in").alias("changed_in"),
     )
 
 
-def _flat(stored: DataFrame) -> DataFrame:
-    return stored.select(
-        composite_key(*_KEY).alias("msg_key"),
-        "hotel_id",
-        *(f"first_pair.{column}" for column in HOTEL_ATTRIBUTES),
-        "wthr_date",
-        *(f"first_pair.{column}" for column in FOLDER_COLUMNS),
-        mean_f(),
-        mean_c(),
-        or_zero("n"),
-        "run_number",
-    )
+def _with_means(stored: DataFrame) -> DataFrame:
+    key = composite_key(*_KEY).alias("msg_key")
+    means = (mean_f(), mean_c(), or_zero("n"))
+    return stored.select(key, *HOTEL_COLUMNS, *DAY_COLUMNS, *means, "run_number")

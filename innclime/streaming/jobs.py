@@ -8,8 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from innclime.session import on_all_cores
+from innclime.session import tuned
 from innclime.sources.folders import Folder, materialize, scratch_scope
+from innclime.sources.outputs import ALL_CORES_WRITE
 
 PUBLISH_INTERVAL = timedelta(seconds=400)
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self._checkpoint.path)
-        with on_all_cores(self._checkpoint.spark):
+        with tuned(self._checkpoint.spark, ALL_CORES_WRITE):
             return writer.trigger(**trigger).start()
 
 

@@ -11,7 +11,7 @@ from innclime.operators.arrival import (
     WINDOW_US,
     in_role,
     new_cell_readings,
-    pairs,
+    new_pairs,
     timely,
     within_window,
     without_readings,
@@ -27,7 +27,7 @@ from innclime.streaming.inbox import interleave
 from innclime.streaming.jobs import StreamJob
 from innclime.streaming.partners import Partners
 
-_LANES_PER_TASK = 4
+_LANES_PER_TASK = 8
 
 
 class HotelDaySpineJob(StreamJob):
@@ -124,9 +124,8 @@ class HotelDayReadingsJob(OrderedJob):
         partners = Partners(self.inbox, release.delivery)
         readings = partners.readings(located, "avg_tmpr_c")
         dated = join_null_safe(readings, partners.days(), ["wthr_date"])
-        matches = new_cell_readings(
-            partners.hotels(), F.col("new_hotel"), dated, F.col("new_day") | F.col("new_weather")
-        )
+        flagged = dated.withColumn("is_new", F.col("new_day") | F.col("new_weather"))
+        matches = new_cell_readings(partners.hotels(), "new_hotel", flagged, "is_new")
         return timely(matches).where(within_window("paired_us", "weather_us"))
 
     def _unmatched_pairs(self, release: Release) -> DataFrame:
@@ -138,7 +137,5 @@ class HotelDayReadingsJob(OrderedJob):
             return release.passed(records, window_end, f"new_{role}", f"{role}_due")
 
         hotels, days = closed(partners.hotels(), "hotel"), closed(partners.days(), "day")
-        closing = pairs(hotels.where("hotel_due"), days).unionByName(
-            pairs(hotels.where("not hotel_due"), days.where("day_due"))
-        )
+        closing = new_pairs(hotels, "hotel_due", days, "day_due")
         return without_readings(closing, "paired_us", partners.readings(located))

@@ -72,9 +72,9 @@ class PublishedServingJob(BatchedJob):
         self.quarantine = BatchLog(folder / "quarantine", QUARANTINE_SCHEMA)
         self.table = KeyedTable(
             folder / "table",
-            f"msg_key string, msg_id bigint, deleted boolean, {ddl_of(HOTEL_DAY)}",
+            f"msg_key string, date_text string, msg_id bigint, deleted boolean, {ddl_of(HOTEL_DAY)}",
             ["msg_key"],
-            cluster_by=key_date_text("msg_key"),
+            cluster_by="date_text",
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -90,4 +90,5 @@ class PublishedServingJob(BatchedJob):
 
 
 def _newest(records: DataFrame) -> DataFrame:
-    return latest_by_key(records, ["msg_key"], ["msg_id", "deleted", *HOTEL_DAY_COLUMNS])
+    newest = latest_by_key(records, ["msg_key"], ["msg_id", "deleted", *HOTEL_DAY_COLUMNS])
+    return newest.withColumn("date_text", key_date_text("msg_key"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def or_zero(column: str) -> Column:
     """The column under its own name, with 0 where an outer join left it null."""
-    return F.coalesce(column, F.lit(0)).alias(column)
+    return F.expr(f"coalesce({column}, 0) as {column}")
 
 
 def weighted_count(weight: str, condition: Column | None = None) -> Column:

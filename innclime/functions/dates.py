@@ -30,7 +30,7 @@ def micros(duration: timedelta) -> int:
 
 def arrived_us() -> Column:
     """``arrived_at`` in microseconds since 1970."""
-    return F.unix_micros("arrived_at").alias("arrived_us")
+    return F.expr("unix_micros(arrived_at) as arrived_us")
 
 
 def period_start(instant_us: Column, length_us: int) -> Column:

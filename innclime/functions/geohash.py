@@ -75,7 +75,8 @@ def shifted_cell(cell: str, north: str, east: str) -> Column:
     row_bits, column_bits = _grid_bits(CELL_LENGTH)
     row = f"(shiftright({cell}, {column_bits}) + {north})"
     number = f"{row} * {1 << column_bits} + pmod({cell} + {east}, {1 << column_bits})"
-    return F.expr(f"if({cell} != {NO_CELL} and {row} >= 0 and {row} < {1 << row_bits}, {number}, null)")
+    on_the_grid = f"{cell} != {NO_CELL} and {row} >= 0 and {row} < {1 << row_bits}"
+    return F.expr(f"if({on_the_grid}, {number}, null)")
 
 
 def _grid_bits(length: int) -> tuple[int, int]:

@@ -16,7 +16,7 @@ def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
 
 
 def position_km(lat: str, lng: str) -> tuple[Column, Column, Column]:
-    """The point's place in space, from the Earth's centre. Poles and date line are no edges here."""
+    """The point's x, y and z in space, measured from the Earth's centre."""
     north, east = F.radians(lat), F.radians(lng)
     from_axis = EARTH_RADIUS_KM * F.cos(north)
     return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_KM * F.sin(north)

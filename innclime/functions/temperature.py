@@ -13,7 +13,8 @@ def is_finite(column: str) -> Column:
 
     Spark orders NaN above infinity, so the upper bound excludes both.
     """
-    return F.expr(f"{column} is not null and {column} > double('-inf') and {column} < double('inf')")
+    bounded = f"{column} > double('-inf') and {column} < double('inf')"
+    return F.expr(f"{column} is not null and {bounded}")
 
 
 def finite(column: str) -> Column:
@@ -23,12 +24,12 @@ def finite(column: str) -> Column:
 
 def mean_c() -> Column:
     """``avg_tmpr_c`` from the totals ``sum_c`` and ``n``; null if nothing was counted."""
-    return F.try_divide("sum_c", "n").alias("avg_tmpr_c")
+    return F.expr("try_divide(sum_c, n) as avg_tmpr_c")
 
 
 def mean_f() -> Column:
     """``avg_tmpr_f`` from the totals ``sum_f`` and ``n_f``; null if nothing was counted."""
-    return F.try_divide("sum_f", "n_f").alias("avg_tmpr_f")
+    return F.expr("try_divide(sum_f, n_f) as avg_tmpr_f")
 
 
 def to_fahrenheit(celsius: Column) -> Column:

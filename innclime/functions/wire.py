@@ -26,7 +26,7 @@ _TOKENS = {
 
 
 def is_well_formed(value: str, fields: WireFormat) -> Column:
-    """Whether the text is exactly one JSON object with only these fields, each of its type or null."""
+    """Whether the text is just one JSON object of only these fields, each of its type or null."""
     member = rf"(?:{_members(fields, str)}|{_members(fields, _escaped_spellings)}){_SPACE}"
     members = rf"(?:{member}(?:,{_SPACE}{member})*+)?+"
     return F.col(value).rlike(rf"\A{_SPACE}\{{{_SPACE}{members}\}}{_SPACE}\z")

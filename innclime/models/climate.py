@@ -1,5 +1,6 @@
 """Climate groups of hotels, by k-means on the mean and extremes of their daily temperatures."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -51,20 +52,18 @@ class ClimateGroups:
     def save(self, folder: Folder) -> None:
         """Store one row per group, so that new hotels can be assigned later."""
         one_row = folder.spark.range(1, numPartitions=1)
-        rows = one_row.select(F.posexplode(self._as_array()).alias("cluster", "centre"))
+        rows = one_row.selectExpr(f"posexplode({self._as_array()}) as (cluster, centre)")
         coordinates = (F.col("centre")[i].alias(name) for i, name in enumerate(FEATURES))
         save_table(rows.select("cluster", *coordinates), folder)
 
     def assign(self) -> Column:
         """The number of the group whose centre is nearest to a row's features."""
-        distances = F.transform(
-            self._as_array(),
-            lambda centre: sum(F.pow(centre[i] - F.col(name), 2) for i, name in enumerate(FEATURES)),
-        )
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        squares = " + ".join(f"pow(centre[{i}] - {name}, 2)" for i, name in enumerate(FEATURES))
+        ranked = f"transform({self._as_array()}, (centre, i) -> ({squares} as cost, i as number))"
+        return F.expr(f"array_min({ranked}).number")
 
-    def _as_array(self) -> Column:
-        return F.lit([list(centre) for centre in self.centres]).cast("array<array<double>>")
+    def _as_array(self) -> str:
+        return f"from_json('{json.dumps(self.centres)}', 'array<array<double>>')"
 
 
 def _in_bands(hotels: DataFrame, groups: int) -> DataFrame:
@@ -77,5 +76,6 @@ def _in_bands(hotels: DataFrame, groups: int) -> DataFrame:
 
 def _means(rows: DataFrame) -> dict[int, list[float]]:
     """The weighted mean of each cluster that has rows, in the order of their numbers."""
-    means = (F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in FEATURES)
-    return {cluster: mean for cluster, *mean in sorted(rows.groupBy("cluster").agg(*means).collect())}
+    means = (F.expr(f"sum({name} * weight) / sum(weight)") for name in FEATURES)
+    clusters = rows.groupBy("cluster").agg(*means).collect()
+    return {cluster: mean for cluster, *mean in sorted(clusters)}

@@ -22,7 +22,7 @@ _SEASON_DAYS = 90
 
 
 def describe(means: DataFrame) -> DataFrame:
-    """Add to each daily mean the features known on that day, and ``next_c``, the next day's mean."""
+    """Add the features known on each day, and ``next_c``, the next day's mean."""
 
     def mean_of_days(first: int, last: int) -> Column:
         return F.avg("avg_tmpr_c").over(by_date().rangeBetween(first, last))

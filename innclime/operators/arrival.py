@@ -27,18 +27,15 @@ WINDOW_US = micros(WINDOW)
 PAIR = ("paired_us", "hotel_msg_id", "day_msg_id")
 
 
-def in_role(records: DataFrame, role: str, *columns: Column | str) -> DataFrame:
+def in_role(records: DataFrame, role: str, *columns: str) -> DataFrame:
     """The columns, with position and arrival as ``<role>_msg_id`` and ``<role>_us``."""
-    return records.select(
-        F.col("msg_id").alias(f"{role}_msg_id"),
-        F.unix_micros("arrived_at").alias(f"{role}_us"),
-        *columns,
-    )
+    position, arrival = f"msg_id as {role}_msg_id", f"unix_micros(arrived_at) as {role}_us"
+    return records.selectExpr(position, arrival, *columns)
 
 
 def within_window(first_us: str, second_us: str) -> Column:
     """Whether two instants are at most the window apart, in either direction."""
-    return F.abs(F.col(first_us) - F.col(second_us)) <= WINDOW_US
+    return F.expr(f"abs({first_us} - {second_us}) <= {WINDOW_US}")
 
 
 def timely(hotel_days: DataFrame) -> DataFrame:
@@ -128,28 +125,29 @@ def _half_window_totals(
     """
     length = 2 * WINDOW_US + 1
 
-    def sweeps(head_period: Column, head_us: Column, tail_us: Column) -> Column:
-        place = "struct<period:bigint,forwards:boolean,at:bigint>"
-        head = F.struct(head_period, F.lit(True), head_us).cast(place)
-        tail = F.struct(period_start(tail_us, length), F.lit(False), -tail_us).cast(place)
-        return F.inline(F.array(head, tail))
+    def period(instant: str) -> str:
+        return f"{instant} - pmod({instant}, {length})"
+
+    def both_ways(head_period: str, head_end: str, tail_start: str) -> str:
+        head = f"({head_period} as period, true as forwards, {head_end} as at)"
+        tail = f"({period(tail_start)} as period, false as forwards, -{tail_start} as at)"
+        return f"inline(array({head}, {tail}))"
 
-    arrived = F.col("weather_us")
-    opens, closes = F.col("paired_us") - WINDOW_US, F.col("paired_us") + WINDOW_US
-    amounts = readings.select(
+    opens, closes = f"(paired_us - {WINDOW_US})", f"(paired_us + {WINDOW_US})"
+    amounts = readings.selectExpr(
         *keys,
         *TOTALS,
-        F.lit(0).alias("is_probe"),
-        F.col("weather_msg_id").alias("msg_id"),
-        sweeps(period_start(arrived, length), arrived, arrived),
+        "0 as is_probe",
+        "weather_msg_id as msg_id",
+        both_ways(period("weather_us"), "weather_us", "weather_us"),
     )
-    stops = probes.select(
+    stops = probes.selectExpr(
         *keys,
         "hotel_id",
         *PAIR,
-        F.lit(1).alias("is_probe"),
-        F.xxhash64("hotel_msg_id", "day_msg_id").alias("msg_id"),
-        sweeps(period_start(opens, length) + length, closes, opens),
+        "1 as is_probe",
+        "xxhash64(hotel_msg_id, day_msg_id) as msg_id",
+        both_ways(f"{period(opens)} + {length}", closes, opens),
     )
     sweep, order = [*keys, "period", "forwards"], ["at", "is_probe", "msg_id"]
     events = amounts.unionByName(stops, allowMissingColumns=True)

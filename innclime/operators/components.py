@@ -27,7 +27,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         leaders = materialize(_choose_leaders(remaining, seed))
-        remaining = materialize(_simplified(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+        between_leaders = _follow(_follow(remaining, "a", leaders), "b", leaders)
+        remaining = materialize(_simplified(between_leaders))
         passes.append(leaders)
         if remaining.count() <= LINKS_PER_TASK.of(rows.sparkSession):
             break

@@ -82,9 +82,8 @@ def _sites(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     In a pool, each cell weighs as often as it was sent. Repeats in a single cell leave the mean
     alone and only multiply the count, by ``n_copies``.
     """
-    sent = first_by_key(
-        records, ["hotel_id", "cell_id"], ["msg_id", *HOTEL_ATTRIBUTES], F.count("*").alias("n_sent")
-    )
+    n_sent = F.count("*").alias("n_sent")
+    sent = first_by_key(records, ["hotel_id", "cell_id"], ["msg_id", *HOTEL_ATTRIBUTES], n_sent)
     # The window holds one row per cell, however often a hotel was sent.
     pooled = F.count("*").over(Window.partitionBy("hotel_id")) > 1
     members = sent.withColumn("pooled", pooled).selectExpr(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innclime.functions.counts import or_zero
 from innclime.functions.geohash import in_range
 from innclime.functions.keys import composite_key, day_partition
 from innclime.functions.wire import UNREADABLE, from_wire, is_well_formed, to_wire
@@ -39,13 +40,12 @@ def decode(
     parsed = from_wire("msg_value", converted)
     if not trusted:
         parsed = F.when(is_well_formed("msg_value", fields), parsed)
-    readable = F.col("_parsed").isNotNull() & F.col(f"_parsed.{UNREADABLE}").isNull()
-    status = F.when(F.col("msg_value").isNull(), EMPTY).when(readable, OK).otherwise(MALFORMED)
+    readable = f"_parsed is not null and _parsed.{UNREADABLE} is null"
     # Behind a generator, later filters reuse the parsed value instead of parsing the text again.
-    return messages.withColumn("_parsed", F.explode(F.array(parsed))).select(
+    return messages.withColumn("_parsed", F.explode(F.array(parsed))).selectExpr(
         *messages.columns,
-        status.alias("status"),
-        *(F.when(readable, F.col(f"_parsed.{field.name}")).alias(field.column) for field in wanted),
+        f"if(msg_value is null, '{EMPTY}', if({readable}, '{OK}', '{MALFORMED}')) as status",
+        *(f"if({readable}, _parsed.{field.name}, null) as {field.column}" for field in wanted),
     )
 
 
@@ -59,7 +59,8 @@ def decode_readings(messages: DataFrame, trusted: bool = False) -> DataFrame:
         {"n_defaulted": F.when(is_ok(), n_missing), **_missing_as_zero(READING)}
     )
     off_the_map = is_ok() & ~in_range("lat", "lng")
-    return decoded.withColumn("status", F.when(off_the_map, OUT_OF_RANGE).otherwise(F.col("status")))
+    status = F.when(off_the_map, OUT_OF_RANGE).otherwise(F.col("status"))
+    return decoded.withColumn("status", status)
 
 
 def decode_hotels(messages: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def decode_days(messages: DataFrame) -> DataFrame:
 
 def is_ok() -> Column:
     """Whether a decoded message can be used."""
-    return F.col("status") == OK
+    return F.expr(f"status = '{OK}'")
 
 
 def is_rejected() -> Column:
@@ -128,4 +129,4 @@ def _numbers(fields: WireFormat) -> list[str]:
 
 
 def _missing_as_zero(fields: WireFormat) -> dict[str, Column]:
-    return {column: F.when(is_ok(), F.coalesce(column, F.lit(0))) for column in _numbers(fields)}
+    return {column: F.when(is_ok(), or_zero(column)) for column in _numbers(fields)}

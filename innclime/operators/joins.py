@@ -71,7 +71,8 @@ def fan_out(
     if is_small(left):
         tasks = task_count(left.sparkSession)
         well_spread = right_id and size_in_bytes(right) >= tasks * _SPLIT_BYTES
-        return F.broadcast(left).join(right if well_spread else right.repartition(tasks), list(keys))
+        spread = right if well_spread else right.repartition(tasks)
+        return F.broadcast(left).join(spread, list(keys))
 
     left_lanes, right_lanes = _lanes(left, keys), _lanes(right, keys) if right_id else None
     left, right = _salt(left, right, keys, left_lanes, left_id, "_left_lane")

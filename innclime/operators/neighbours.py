@@ -27,7 +27,7 @@ def offered_around(rows: DataFrame, reach: str | int = 1) -> DataFrame:
 
 
 def own_or_neighbours(totals: DataFrame, places: DataFrame) -> DataFrame:
-    """For the places' cells, each date's own ``n`` and ``sum_c``, or else those of the cells around."""
+    """For the places' cells, each date's own totals, or else those of the cells around."""
     own = F.col("steps") == 0
 
     def preferring_own(total: str) -> Column:

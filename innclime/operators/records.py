@@ -14,14 +14,14 @@ _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp")
 def first_by_key(
     records: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
 ) -> DataFrame:
-    """Per key, the columns of the record with the lowest ``msg_id``, and any further aggregates."""
+    """Per key, the columns of the record with the lowest ``msg_id``, and further aggregates."""
     return _one_per_key(records, keys, columns, "min_by", totals)
 
 
 def latest_by_key(
     records: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
 ) -> DataFrame:
-    """Per key, the columns of the record with the highest ``msg_id``, and any further aggregates."""
+    """Per key, the columns of the record with the highest ``msg_id``, and further aggregates."""
     return _one_per_key(records, keys, columns, "max_by", totals)
 
 

@@ -28,7 +28,7 @@ def rolling_mean(means: DataFrame, days: int) -> DataFrame:
 
 
 def with_measured_neighbours(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``before`` and ``after``: the ``date`` and ``value`` of the nearest other rows with one."""
+    """Add ``before`` and ``after``: ``date`` and ``value`` of the nearest other rows with one."""
     known = F.struct(F.col("wthr_date").alias("date"), F.col(value).alias("value"))
     last_known = F.last(F.when(F.col(value).isNotNull(), known), ignorenulls=True)
 

@@ -6,12 +6,14 @@ from innclime.session import SMALL_BYTES
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """The planner's cautious size for the rows.
+    """A cautious size for the rows: that of all files behind them, or the planner's if larger.
 
-    It starts from the size of their files, assumes that no filter or aggregate removes a row, and
-    multiplies the sides of a join.
+    The planner assumes that no filter or aggregate removes a row, and multiplies a join's sides.
     """
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    files = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return max(files, int(plan.stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:

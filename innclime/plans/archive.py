@@ -70,7 +70,9 @@ def archive_merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def archive_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_deduplicate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite the archive without repeated rows, which would shift the means.
 
     ``n_copies`` says how often a row occurred, and ``n_versions`` how many different rows its

@@ -8,19 +8,19 @@ from innclime.functions.keys import key_text
 from innclime.functions.temperature import mean_c, mean_f
 from innclime.operators.cells import cell_day_totals
 from innclime.operators.daily import hotel_day_means, verify_complete
-from innclime.operators.days import listed, unique_days
+from innclime.operators.days import listed
 from innclime.operators.decode import (
     decode,
     decode_hotels,
     decode_readings,
-    encode_days,
     encode_hotel_days,
     encode_readings,
     header,
 )
 from innclime.operators.hotels import first_hotels, in_every_period
-from innclime.operators.records import first_by_key
-from innclime.schemas import DAY, FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_DAY
+from innclime.operators.records import compact, first_by_key
+from innclime.schemas import FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_DAY
+from innclime.sources.days_topic import announce_days, announced_days
 from innclime.sources.folders import output_folder
 from innclime.sources.outputs import save_table
 from innclime.sources.quarantine import accept
@@ -55,7 +55,7 @@ def hotel_daily_publish(
     """Publish one flat JSON record per hotel and listed date, and read the records back.
 
     Hotels and days are taken from their first records. Dates are matched as they are written in
-    the key, so that no key is published twice.
+    the key, so that a run publishes no key twice. A rerun's records supersede the earlier ones.
     """
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"), HOTEL_ATTRIBUTES)
     day_records = listed(read_table(spark, data_dir, "day_feed")).withColumns(
@@ -69,10 +69,11 @@ def hotel_daily_publish(
     )
 
     output = open_topic(spark, topic or (output_folder(spark, out_dir) / "published").path)
-    output.append(encode_hotel_days(hotel_days), batch=0)
+    is_first_run = output.read().isEmpty()
+    output.append(encode_hotel_days(hotel_days))
+    current = output.read() if is_first_run else compact(output.read())
     shown = ["hotel_id", "hotel_name", "avg_tmpr_f", "avg_tmpr_c"]
-    records = decode(output.read(), HOTEL_DAY, shown, trusted=True)
-    return records.select("msg_key", "msg_value", *shown)
+    return decode(current, HOTEL_DAY, shown, trusted=True).select("msg_key", "msg_value", *shown)
 
 
 def archive_to_hotel_daily(
@@ -89,12 +90,13 @@ def archive_to_hotel_daily(
         FolderTopic(folder / name) for name in ("weather", "days", "published")
     )
     weather_topic.append(encode_readings(read_table_widely(spark, data_dir, "weather_archive")))
-    days_topic.append(encode_days(unique_days(read_table(spark, data_dir, "weather_archive"))))
+    announce_days(days_topic, read_table(spark, data_dir, "weather_archive"))
 
     hotel_messages = read_table(spark, data_dir, "hotel_messages")
     hotels = accept(decode_hotels(hotel_messages), folder / "decoded_hotels")
-    readings = accept(decode_readings(weather_topic.read(), trusted=True), folder / "decoded_weather")
-    days = decode(days_topic.read(), DAY, trusted=True)
+    decoded_readings = decode_readings(weather_topic.read(), trusted=True)
+    readings = accept(decoded_readings, folder / "decoded_weather")
+    days = announced_days(days_topic)
     output_topic.append(encode_hotel_days(hotel_day_means(hotels, days, readings), headers=["n"]))
 
     names, means = ["hotel_id", "hotel_name", "geohash", "wthr_date"], ["avg_tmpr_f", "avg_tmpr_c"]

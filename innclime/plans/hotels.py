@@ -70,7 +70,9 @@ def hotel_first_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.join(variants, "hotel_id")
 
 
-def hotel_geohash_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hotel_geohash_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Check each record's geohash against its coordinates, and store a repaired copy of the feed.
 
     A hotel with a wrong geohash silently gets no weather, or the weather of another place.

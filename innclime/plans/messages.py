@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innclime.operators.days import unique_days
 from innclime.operators.decode import (
     decode,
     decode_days,
     decode_hotels,
     decode_readings,
-    encode_days,
     encode_readings,
     fail_on_unreadable,
     is_ok,
 )
 from innclime.operators.joins import look_up
-from innclime.schemas import DAY, DAY_COLUMNS, HOTEL_COLUMNS, READING, READING_COLUMNS
+from innclime.schemas import DAY_COLUMNS, HOTEL_COLUMNS, READING, READING_COLUMNS
+from innclime.sources.days_topic import announce_days, announced_days
 from innclime.sources.folders import output_folder
 from innclime.sources.quarantine import sort_out
 from innclime.sources.tables import read_table, read_table_widely
@@ -41,10 +40,9 @@ def unique_days_load(
 ) -> DataFrame:
     """Load the archive's unique days into the days topic, and read them back with their count."""
     days = open_topic(spark, topic or (output_folder(spark, out_dir) / "days").path)
-    days.append(encode_days(unique_days(read_table(spark, data_dir, "weather_archive"))), batch=0)
-    records = days.read()
-    n_loaded = records.agg(F.count("*")).scalar().alias("n_loaded")
-    return decode(records, DAY).select("msg_key", *DAY_COLUMNS, n_loaded)
+    announce_days(days, read_table(spark, data_dir, "weather_archive"))
+    n_loaded = days.read().agg(F.count("*")).scalar().alias("n_loaded")
+    return announced_days(days).select("msg_key", *DAY_COLUMNS, n_loaded)
 
 
 def weather_decode(

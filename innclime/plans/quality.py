@@ -36,7 +36,7 @@ def date_parts_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_unit_repair(
     spark: SparkSession, data_dir: str, tolerance_f: float = 1.0
 ) -> DataFrame:
-    """Fill a missing temperature unit from the other one, and flag readings whose units disagree."""
+    """Fill a missing temperature unit from the other, and flag readings whose units disagree."""
     fahrenheit, celsius = finite("avg_tmpr_f"), finite("avg_tmpr_c")
     status = (
         F.when(fahrenheit.isNull() & celsius.isNull(), "missing")

@@ -16,7 +16,7 @@ _QUANTILE_ACCURACY = 1000
 
 
 def approx_points_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many points and cells report on each date and overall, to spot short deliveries."""
+    """Estimate the points and cells reporting per date and overall, to spot short deliveries."""
     # Adding zero turns -0 into 0.
     point = F.xxhash64(F.col("lat") + 0.0, F.col("lng") + 0.0)
     per_date = (
@@ -78,7 +78,7 @@ def approx_hot_cells(spark: SparkSession, data_dir: str, min_percent: float = 1.
 
 
 def approx_published_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per date how many keys the output topic holds, and how much compaction would save."""
+    """Estimate per date how many keys the output topic holds, and what compaction would save."""
     messages = read_table(spark, data_dir, "published_messages")
     per_date = (
         messages.where(F.col("msg_value").isNotNull())

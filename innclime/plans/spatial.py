@@ -36,7 +36,7 @@ def hotel_neighbour_cell_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_gap_spreading(spark: SparkSession, data_dir: str, max_hops: int = 5) -> DataFrame:
-    """Spread each day's temperatures outward, cell by cell, to reach hotels far from any reading."""
+    """Spread each day's temperatures outward, cell by cell, to hotels far from any reading."""
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"))
     means = materialize(daily_means(read_table(spark, data_dir, "weather_archive")))
     filled = spread_outward(means, materialize(surroundings(hotels, max_hops)), max_hops)

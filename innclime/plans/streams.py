@@ -4,6 +4,7 @@ To keep one running instead, build the job from ``innclime.streaming`` and call
 """
 
 from datetime import UTC, datetime, timedelta
+from threading import Event, Timer
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from innclime.schemas import FOLDER_COLUMNS, HOTEL_DAY, HOTEL_DAY_COLUMNS, TABLE
 from innclime.sources.folders import Folder, output_folder
 from innclime.sources.outputs import BatchLog, save_table
 from innclime.sources.tables import read_table, stream_table, stream_table_widely
-from innclime.sources.topics import FolderTopic
 from innclime.streaming.changelog import EagerChangelogJob, ThrottledUpdatesJob
 from innclime.streaming.hotel_daily import HotelDailyJob
 from innclime.streaming.ingest import ArchiveSinkJob, ReadingDedupJob, UniqueDaysJob
+from innclime.streaming.jobs import PUBLISH_INTERVAL
 from innclime.streaming.joins import HotelDayReadingsJob, HotelDaySpineJob
 from innclime.streaming.monitoring import CellSilenceJob, IngestMonitorJob
 from innclime.streaming.serving import PublishedServingJob, StaticHotelMeansJob
@@ -90,32 +91,27 @@ def stream_live_publication(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    every: timedelta = timedelta(milliseconds=200),
+    every: timedelta = PUBLISH_INTERVAL,
+    run_for: timedelta = timedelta(0),
 ) -> DataFrame:
-    """Run the application by the wall clock while its topics are filled, and compact its output.
+    """Run the application by the wall clock on message tables that keep growing.
 
-    Hotels and days are sent first and published with nulls. The weather follows while the job
-    runs, and corrects them. ``n_superseded`` counts the intermediate records of each key.
+    Windows count from the moment a record is read. Once per interval, the means so far are
+    published for the keys that changed. After ``run_for``, and at least one publication, the job
+    stops and compacts its output topic; ``n_superseded`` counts a key's intermediate records.
     """
-    folder = _home(spark, out_dir, "live").next_numbered("session")
-    topics = {name: FolderTopic(folder / name) for name in _MESSAGES}
-    streams = (topic.stream() for topic in topics.values())
+    folder = _home(spark, out_dir, "live")
+    streams = (stream_table_widely(spark, data_dir, name) for name in _MESSAGES)
     job = HotelDailyJob.from_messages(folder, *streams, wall_clock=True)
-
-    def send(name: str) -> None:
-        topics[name].append(read_table(spark, data_dir, name).orderBy("msg_id"))
-
-    send("hotel_messages")
-    send("day_messages")
-    query = job.start(every)
+    stop = Event()
+    alarm = Timer(run_for.total_seconds(), stop.set)
+    alarm.start()
     try:
-        query.processAllAvailable()
-        send("weather_messages")
-        query.processAllAvailable()
+        job.run_until(stop, every)
     finally:
-        query.stop()
+        alarm.cancel()
 
-    compacted = save_table(compact(job.catch_up().topic.read()), folder / "compacted")
+    compacted = save_table(compact(job.topic.read()), folder / "compacted")
     records = decode(compacted, HOTEL_DAY, trusted=True)
     return records.select("msg_key", *HOTEL_DAY_COLUMNS, header("n", "bigint"), "n_superseded")
 
@@ -189,7 +185,9 @@ def stream_reading_dedup(
     return ReadingDedupJob(_home(spark, out_dir, "reading_dedup"), readings).finish().result()
 
 
-def stream_archive_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_archive_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Land the raw weather stream in day folders and a quarantine, and count what each holds."""
     messages = stream_table_widely(spark, data_dir, "weather_messages")
     landed = ArchiveSinkJob(_home(spark, out_dir, "archive_sink"), messages).catch_up().result()
@@ -220,7 +218,9 @@ def stream_ingest_monitor(
     return IngestMonitorJob(_home(spark, out_dir, "ingest_monitor"), messages).catch_up().result()
 
 
-def stream_cell_silence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cell_silence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Alert when a cell that has hotels delivers no temperature for more than a day."""
     job = CellSilenceJob(
         _home(spark, out_dir, "cell_silence"),

@@ -79,7 +79,8 @@ def late_readings_refresh(
     before = state.read()
 
     ledger = BatchLog(folder / "applied_readings", TABLE_SCHEMAS["weather_feed"])
-    unapplied = read_table(spark, data_dir, "weather_feed").join(ledger.read(), "msg_id", "left_anti")
+    delivery = read_table(spark, data_dir, "weather_feed")
+    unapplied = delivery.join(ledger.read(), "msg_id", "left_anti")
     ledger.append(unapplied, max(ledger.next_batch(), state.next_batch()))
     # More than one batch is pending if an earlier run stopped between ledger and state.
     pending = range(state.next_batch(), ledger.next_batch())

@@ -56,6 +56,7 @@ def ddl_of(fields: WireFormat) -> str:
     return ", ".join(f"{field.column} {field.type}" for field in fields)
 
 
+POSITION = ("msg_id", "arrived_at")
 HOTEL_COLUMNS = columns_of(HOTEL)
 HOTEL_ATTRIBUTES = HOTEL_COLUMNS[1:]
 DAY_COLUMNS = columns_of(DAY)
@@ -63,16 +64,16 @@ FOLDER_COLUMNS = DAY_COLUMNS[1:]
 READING_COLUMNS = columns_of(READING)
 HOTEL_DAY_COLUMNS = columns_of(HOTEL_DAY)
 
-_POSITION = "msg_id bigint, arrived_at timestamp"
-_PAYLOAD = "msg_key string, msg_value string"
+_POSITION_DDL = "msg_id bigint, arrived_at timestamp"
+_PAYLOAD_DDL = "msg_key string, msg_value string"
 
 TABLE_SCHEMAS = {
     "weather_archive": ddl_of(READING),
-    "weather_feed": f"{_POSITION}, msg_partition int, {ddl_of(READING)}",
-    "hotel_feed": f"{_POSITION}, {ddl_of(HOTEL)}",
-    "day_feed": f"{_POSITION}, msg_key string, {ddl_of(DAY)}",
-    "weather_messages": f"{_POSITION}, msg_partition int, {_PAYLOAD}",
-    "hotel_messages": f"{_POSITION}, {_PAYLOAD}",
-    "day_messages": f"{_POSITION}, {_PAYLOAD}",
-    "published_messages": f"{_POSITION}, {_PAYLOAD}",
+    "weather_feed": f"{_POSITION_DDL}, msg_partition int, {ddl_of(READING)}",
+    "hotel_feed": f"{_POSITION_DDL}, {ddl_of(HOTEL)}",
+    "day_feed": f"{_POSITION_DDL}, msg_key string, {ddl_of(DAY)}",
+    "weather_messages": f"{_POSITION_DDL}, msg_partition int, {_PAYLOAD_DDL}",
+    "hotel_messages": f"{_POSITION_DDL}, {_PAYLOAD_DDL}",
+    "day_messages": f"{_POSITION_DDL}, {_PAYLOAD_DDL}",
+    "published_messages": f"{_POSITION_DDL}, {_PAYLOAD_DDL}",
 }

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Setting(NamedTuple):
     """An integer in the session's configuration."""
@@ -34,9 +36,19 @@ LINKS_PER_TASK = Setting("spark.innclime.linksPerTask", 100_000)
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step should use: the shuffle partitions if set, else the cores."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(partitions or spark.sparkContext.defaultParallelism)
+    """How many tasks a wide step should use: the shuffle partitions if set, else the cores.
+
+    A cluster may still grow, so there Spark's default number of partitions is the minimum.
+    """
+    if partitions := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(partitions)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innclime.operators.joins import join_null_safe
 from innclime.schemas import FOLDER_COLUMNS, READING, READING_COLUMNS
-from innclime.sources.folders import Folder
+from innclime.sources.folders import Folder, materialize
 from innclime.sources.outputs import add_partitions, write_gathered
 
 FOLDER_NAMES = ("year", "month", "day")
@@ -36,6 +37,9 @@ class Archive:
 
     def land(self, readings: DataFrame) -> None:
         """Add the days that the archive lacks. Landing the same days again changes nothing."""
+        if self.folder.names(f"{FOLDER_NAMES[0]}="):
+            landed = materialize(self.read().select(*FOLDER_COLUMNS).distinct())
+            readings = join_null_safe(as_filed(readings), landed, FOLDER_COLUMNS, "left_anti")
         add_partitions(self._stored(readings), self.folder, FOLDER_NAMES)
 
     def insert(self, readings: DataFrame) -> None:

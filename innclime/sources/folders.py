@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innclime.session import is_local
+
 
 class Folder:
     """A path on any file system that Spark can reach. It need not exist yet."""
@@ -128,7 +130,7 @@ def _fresh_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="innclime-"))
         shared = context.getCheckpointDir()

@@ -65,7 +65,8 @@ def write_gathered(
     """
     spark, (least, most) = rows.sparkSession, _BYTES_PER_WRITER
     share = min(max(size_in_bytes(rows) // task_count(spark), least), most)
-    with tuned(spark, {**ALL_CORES_WRITE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": share}):
+    even_shares = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": share}
+    with tuned(spark, ALL_CORES_WRITE | even_shares):
         writer = rows.hint("rebalance", *gather_by).write.partitionBy(*partition_by)
         writer.parquet(folder.path, mode="append")
 
@@ -179,14 +180,19 @@ class KeyedTable:
                 touched = rows.agg(F.collect_set(bucket)).first()[0]
                 stored = self._log.read_folders([current[b] for b in touched if b in current])
                 rows = _conform(combine(stored, rows), self._log.schema)
-            staged = _stage(rows.withColumn("bucket", bucket), folder, ["bucket"], [self._cluster_by])
+            addressed = rows.withColumn("bucket", bucket)
+            staged = _stage(addressed, folder, ["bucket"], [self._cluster_by])
         staged.move_to(self._log.batch_folder(batch))
 
     def superseded(self) -> list[str]:
-        """The paths of old bucket copies, which a retention job may clear away."""
+        """The paths of old batches and bucket copies, which a retention job may clear away."""
         current = {copy.path for copy in self._current_buckets().values()}
-        copies = (copy for batch in self._log.batches() for copy in self._copies(batch).values())
-        return [copy.path for copy in copies if copy.path not in current]
+        paths = []
+        for batch in self._log.batches()[:-1]:
+            copies = {copy.path for copy in self._copies(batch).values()}
+            whole = {self._log.batch_folder(batch).path}
+            paths += sorted(copies - current if copies & current else whole)
+        return paths
 
     def _current_buckets(self) -> dict[int, Folder]:
         current = {}

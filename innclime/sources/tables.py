@@ -41,7 +41,8 @@ def _widened(rows: DataFrame, table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     if size_in_bytes(table) < _WORTH_SPREADING_BYTES or 2 * table.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, "msg_id") if "msg_id" in rows.columns else rows.repartition(cores)
+    unique = ["msg_id"] if "msg_id" in rows.columns else []
+    return rows.repartition(cores, *unique)
 
 
 def _pattern(data_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
 
-_OPTIONAL_COLUMNS = {
+_OPTIONAL_TYPES = {
     "msg_partition": "int",
     "msg_key": "string",
     "msg_headers": "map<string,string>",
@@ -139,14 +139,15 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """The connector's rows from records."""
+    headers = F.map_entries("msg_headers").cast("array<struct<key:string,value:binary>>")
     return _completed(records).select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
         F.col("msg_partition").alias("partition"),
-        F.map_entries("msg_headers").cast("array<struct<key:string,value:binary>>").alias("headers"),
+        headers.alias("headers"),
     )
 
 
 def _completed(records: DataFrame) -> DataFrame:
-    missing = {name: kind for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
-    return records.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+    missing = [name for name in _OPTIONAL_TYPES if name not in records.columns]
+    return records.withColumns({name: F.lit(None).cast(_OPTIONAL_TYPES[name]) for name in missing})

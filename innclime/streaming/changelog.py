@@ -12,6 +12,7 @@ from innclime.operators.cells import CELL_DAY, added_up, as_totals, in_cells_of,
 from innclime.operators.hotels import to_hotels
 from innclime.operators.joins import join_null_safe, repeat_for_each
 from innclime.operators.ordered import running_totals, split_hot_groups
+from innclime.schemas import POSITION
 from innclime.sources.folders import Folder, materialize
 from innclime.sources.outputs import BatchLog, KeyedTable
 from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
@@ -20,7 +21,7 @@ from innclime.streaming.jobs import PUBLISH_INTERVAL
 from innclime.streaming.partners import Partners
 
 _ENTRY = ("hotel_msg_id", "wthr_date")
-_READING_COLUMNS = ("msg_id", "arrived_at", "lat", "lng", "wthr_date", "avg_tmpr_c")
+_READING_COLUMNS = (*POSITION, "lat", "lng", "wthr_date", "avg_tmpr_c")
 
 
 class EagerChangelogJob(OrderedJob):
@@ -39,7 +40,7 @@ class EagerChangelogJob(OrderedJob):
         allowed_delay: timedelta = ALLOWED_DELAY,
     ):
         stream = interleave(
-            hotel=hotels.select("msg_id", "arrived_at", "hotel_id", "geohash"),
+            hotel=hotels.select(*POSITION, "hotel_id", "geohash"),
             weather=readings.select(*_READING_COLUMNS),
         )
         super().__init__(folder, stream, allowed_delay)
@@ -72,7 +73,8 @@ class EagerChangelogJob(OrderedJob):
         readings = materialize(join_null_safe(needed, self._dates, ["wthr_date"], "left_semi"))
 
         entries = repeat_for_each(opening, self._dates, ["hotel_msg_id"])
-        empty = without_readings(entries, "hotel_us", readings, ahead_us=0).withColumn("n", F.lit(0))
+        unheard = without_readings(entries, "hotel_us", readings, ahead_us=0)
+        empty = unheard.withColumn("n", F.lit(0))
         versions = self._corrections(hotels, readings).unionByName(empty, allowMissingColumns=True)
         emitted = versions.withColumn("emitted_us", F.greatest("hotel_us", "weather_us"))
         self._log.append(emitted, release.number)

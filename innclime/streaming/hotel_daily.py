@@ -123,7 +123,8 @@ class HotelDailyJob(BatchedJob):
         stamp = {"run_number": F.lit(self.run_number), "changed_in": F.lit(number)}
         self.table.merge(self._changes(delivery).withColumns(stamp), _add, number)
         changed = self.table.read_rewritten(number).where(F.col("changed_in") == number)
-        self.topic.append(encode_hotel_days(_with_means(changed), headers=["n", "run_number"]), number)
+        records = encode_hotel_days(_with_means(changed), headers=["n", "run_number"])
+        self.topic.append(records, number)
 
     def result(self) -> DataFrame:
         """The current row of every hotel and date."""

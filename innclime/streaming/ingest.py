@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from innclime.functions.dates import arrived_us, micros, period_start
 from innclime.operators.arrival import WINDOW
-from innclime.operators.days import unique_days
-from innclime.operators.decode import EMPTY, decode, decode_readings, encode_days, is_ok
+from innclime.operators.decode import EMPTY, decode_readings, is_ok
 from innclime.operators.joins import join_null_safe
-from innclime.schemas import DAY, DAY_COLUMNS, FOLDER_COLUMNS, READING, READING_COLUMNS, ddl_of
+from innclime.schemas import DAY_COLUMNS, FOLDER_COLUMNS, READING, READING_COLUMNS, ddl_of
 from innclime.sources.archive import FOLDER_NAMES, as_filed, from_folder_names, to_folder_names
+from innclime.sources.days_topic import announce_days, announced_days
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
 from innclime.sources.quarantine import rejected_text
@@ -64,12 +64,11 @@ class UniqueDaysJob(BatchedJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Append the days of this batch that the topic lacks."""
-        new_days = join_null_safe(unique_days(rows), self.result(), DAY_COLUMNS, "left_anti")
-        self.topic.append(encode_days(new_days))
+        announce_days(self.topic, rows)
 
     def result(self) -> DataFrame:
         """Every day record of the topic."""
-        return decode(self.topic.read(), DAY).where(is_ok()).select("msg_key", *DAY_COLUMNS)
+        return announced_days(self.topic).drop("msg_id")
 
 
 class ReadingDedupJob(OrderedJob):
@@ -122,5 +121,6 @@ class ReadingDedupJob(OrderedJob):
             F.col("handled_us") - first_us,
             F.lead("handled_us").over(copies) - first_us,
         )
-        kept = periods.withColumn("is_copy", F.coalesce(nearest_copy <= memory, F.lit(False)))
-        self._output.append(kept.where("not is_copy").select("first.*", *DAY_COLUMNS), release.number)
+        judged = periods.withColumn("is_copy", F.coalesce(nearest_copy <= memory, F.lit(False)))
+        kept = judged.where("not is_copy").select("first.*", *DAY_COLUMNS)
+        self._output.append(kept, release.number)

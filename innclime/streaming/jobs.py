@@ -8,13 +8,13 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from innclime.session import tuned
+from innclime.session import SHUFFLE_PARTITIONS, task_count, tuned
 from innclime.sources.folders import Folder, materialize, scratch_scope
 from innclime.sources.outputs import ALL_CORES_WRITE
 
 PUBLISH_INTERVAL = timedelta(seconds=400)
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.2
 
 
 class StreamJob(ABC):
@@ -43,7 +43,7 @@ class StreamJob(ABC):
             while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
                 continue
             last_done = _last_batch(query)
-            while query.status["isTriggerActive"] and _last_batch(query) == last_done:
+            while _is_busy(query) and _last_batch(query) == last_done:
                 if query.awaitTermination(_POLL_SECONDS):
                     break
         finally:
@@ -59,7 +59,9 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self._checkpoint.path)
-        with tuned(self._checkpoint.spark, ALL_CORES_WRITE):
+        spark = self._checkpoint.spark
+        # State stores are never merged at run time, so their number has to fit from the start.
+        with tuned(spark, {**ALL_CORES_WRITE, SHUFFLE_PARTITIONS: task_count(spark)}):
             return writer.trigger(**trigger).start()
 
 
@@ -91,6 +93,11 @@ class BatchedJob(StreamJob):
         return writer.foreachBatch(apply_and_tidy_up)
 
 
+def _is_busy(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["isTriggerActive"] or status["message"].startswith("Initializing")
+
+
 def _last_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
     return progress.batchId if progress else None

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +19,7 @@ from innclime.operators.arrival import (
 from innclime.operators.cells import located
 from innclime.operators.days import listed
 from innclime.operators.joins import join_null_safe
+from innclime.schemas import POSITION
 from innclime.session import task_count
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
@@ -49,15 +50,13 @@ class HotelDaySpineJob(StreamJob):
         self._output = folder / "pairs"
         lanes = folder.remember("_lanes", _LANES_PER_TASK * task_count(folder.spark))
 
-        def side(records: DataFrame, role: str, lane: Column, *columns: str) -> DataFrame:
-            arrival = F.col("arrived_at").alias(f"{role}_at")
-            rows = in_role(records, role, arrival, lane.alias("lane"), *columns)
+        def side(records: DataFrame, role: str, lane: str, *columns: str) -> DataFrame:
+            rows = in_role(records, role, f"arrived_at as {role}_at", f"{lane} as lane", *columns)
             if forget_after is None:
                 return rows
             return rows.withWatermark(f"{role}_at", f"{forget_after.total_seconds()} seconds")
 
-        own_lane = F.pmod(F.hash("msg_id"), F.lit(lanes))
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        own_lane, every_lane = f"pmod(hash(msg_id), {lanes})", f"explode(sequence(0, {lanes - 1}))"
         joined = side(hotels, "hotel", own_lane, "hotel_id", "geohash").join(
             side(listed(days), "day", every_lane, "wthr_date"), "lane"
         )
@@ -100,9 +99,9 @@ class HotelDayReadingsJob(OrderedJob):
         allowed_delay: timedelta = ALLOWED_DELAY,
     ):
         stream = interleave(
-            hotel=hotels.select("msg_id", "arrived_at", "hotel_id", "geohash"),
-            day=days.select("msg_id", "arrived_at", "msg_key", "wthr_date"),
-            weather=readings.select("msg_id", "arrived_at", "lat", "lng", "wthr_date", "avg_tmpr_c"),
+            hotel=hotels.select(*POSITION, "hotel_id", "geohash"),
+            day=days.select(*POSITION, "msg_key", "wthr_date"),
+            weather=readings.select(*POSITION, "lat", "lng", "wthr_date", "avg_tmpr_c"),
         )
         super().__init__(folder, stream, allowed_delay)
         self._output = BatchLog(

@@ -61,7 +61,8 @@ class CellSilenceJob(BatchedJob):
     ):
         self._limit_us = folder.remember("_limit", micros(limit))
         placed = with_cell(hotel_records).where(F.col("cell_id") != NO_CELL)
-        self._watched = placed.groupBy("cell_id").agg(F.count_distinct("hotel_id").alias("n_hotels"))
+        n_hotels = F.count_distinct("hotel_id").alias("n_hotels")
+        self._watched = placed.groupBy("cell_id").agg(n_hotels)
 
         # Readings that no watched cell hears still move the clock, under a null cell.
         # There are at most 2^20 cells to broadcast.

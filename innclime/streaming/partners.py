@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from innclime.operators.arrival import WINDOW_US, in_role
 from innclime.operators.cells import in_cells_of
@@ -22,29 +21,28 @@ class Partners:
 
     def __init__(self, inbox: Inbox, delivery: Delivery, since_us: int | None = None):
         """With ``since_us``, take all that is needed to judge anything from that instant on."""
-        self._inbox = inbox
-        self._delivery = delivery
         if since_us is None:
-            self._pairs_since = delivery.earliest() - 2 * WINDOW_US
-            self._readings_since = delivery.earliest("hotel", "day") - WINDOW_US
+            pairs_since = delivery.earliest() - 2 * WINDOW_US
+            readings_since = delivery.earliest("hotel", "day") - WINDOW_US
         else:
-            self._pairs_since = self._readings_since = since_us - 2 * WINDOW_US
+            pairs_since = readings_since = since_us - 2 * WINDOW_US
+        self._hotels = with_cell(inbox.read("hotel", delivery, pairs_since))
+        self._days = inbox.read("day", delivery, pairs_since)
+        self._readings = inbox.read("weather", delivery, readings_since)
 
     def hotels(self, *columns: str) -> DataFrame:
         """Hotel records with their id and cell."""
-        records = with_cell(self._inbox.read("hotel", self._delivery, self._pairs_since))
-        return self._in_role(records, "hotel", "hotel_id", "cell_id", *columns)
+        return _in_role(self._hotels, "hotel", "hotel_id", "cell_id", *columns)
 
     def days(self, *columns: str) -> DataFrame:
         """Listed day records with their date."""
-        records = listed(self._inbox.read("day", self._delivery, self._pairs_since))
-        return self._in_role(records, "day", "wthr_date", *columns)
+        return _in_role(listed(self._days), "day", "wthr_date", *columns)
 
     def readings(self, usable: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
         """The readings that ``usable`` keeps and locates, in the cells of the hotels."""
-        records = usable(self._inbox.read("weather", self._delivery, self._readings_since))
-        wanted = in_cells_of(records, self.hotels())
-        return self._in_role(wanted, "weather", "cell_id", "wthr_date", *columns)
+        wanted = in_cells_of(usable(self._readings), self._hotels)
+        return _in_role(wanted, "weather", "cell_id", "wthr_date", *columns)
 
-    def _in_role(self, records: DataFrame, role: str, *columns: str) -> DataFrame:
-        return in_role(records, role, F.col("is_new").alias(f"new_{role}"), *columns)
+
+def _in_role(records: DataFrame, role: str, *columns: str) -> DataFrame:
+    return in_role(records, role, f"is_new as new_{role}", *columns)

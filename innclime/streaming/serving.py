@@ -45,7 +45,8 @@ class StaticHotelMeansJob(BatchedJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Upsert the hotels of the changed cells. The table's batch 0 is the null rows."""
         wanted = join_null_safe(rows, self._dates, ["wthr_date"], "left_semi")
-        self.table.upsert(to_hotels(self._hotels, wanted).select("*", mean_f(), mean_c()), batch + 1)
+        means = to_hotels(self._hotels, wanted.select("*", mean_f(), mean_c()))
+        self.table.upsert(means, batch + 1)
 
     def result(self) -> DataFrame:
         """The serving table."""
@@ -72,7 +73,8 @@ class PublishedServingJob(BatchedJob):
         self.quarantine = BatchLog(folder / "quarantine", QUARANTINE_SCHEMA)
         self.table = KeyedTable(
             folder / "table",
-            f"msg_key string, date_text string, msg_id bigint, deleted boolean, {ddl_of(HOTEL_DAY)}",
+            f"msg_key string, msg_id bigint, {ddl_of(HOTEL_DAY)}, "
+            "deleted boolean, date_text string",
             ["msg_key"],
             cluster_by="date_text",
         )
@@ -86,7 +88,7 @@ class PublishedServingJob(BatchedJob):
 
     def result(self) -> DataFrame:
         """The serving table, without deleted keys."""
-        return self.table.read().where(~F.col("deleted")).drop("deleted")
+        return self.table.read().where(~F.col("deleted")).drop("deleted", "date_text")
 
 
 def _newest(records: DataFrame) -> DataFrame:

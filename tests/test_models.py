@@ -68,7 +68,8 @@ def test_imputation_halves_the_error_of_the_cell_mean(spark, data_dir, folder):
         CROSS JOIN (SELECT DISTINCT real_date FROM cell_days)
         ANTI JOIN cell_days USING (cell, real_date)
     """
-    assert_same_rows(rows_of(estimates.dropna().drop("avg_tmpr_c", "version")), query(data_dir, unmeasured))
+    marked = estimates.dropna().select("cell", "wthr_date", "is_estimate")
+    assert_same_rows(rows_of(marked), query(data_dir, unmeasured))
 
 
 def test_imputation_ignores_held_out_temperatures(spark, sample_dir, tmp_path):
@@ -110,7 +111,7 @@ def test_the_forecast_ignores_its_own_and_later_days(spark, sample_dir, tmp_path
 
 def test_climate_groups_are_settled_and_beat_equal_bands(spark, data_dir, folder):
     result = hotel_climate_clusters(spark, data_dir, folder.path)
-    sql = "SELECT hotel_id, avg(c), min(c), max(c) FROM hotel_means GROUP BY 1 HAVING count(*) >= 30"
+    sql = "SELECT hotel_id, avg(c), min(c), max(c) FROM hotel_means GROUP BY 1 HAVING count() >= 30"
     assert_same_rows(rows_of(result.drop("cluster")), query(data_dir, sql))
 
     hotels = result.orderBy("mean_c", "hotel_id").toPandas()

@@ -4,7 +4,9 @@ from datetime import date
 from pathlib import Path
 
 from innclime.plans.archive import archive_merge_feed, archive_partitioned_table
+from innclime.plans.hotel_daily import hotel_daily_publish
 from innclime.plans.hotels import hotel_master_merge
+from innclime.plans.messages import unique_days_load
 from innclime.plans.published import published_table_view
 from innclime.plans.upkeep import (
     hotel_daily_upsert,
@@ -105,6 +107,22 @@ def test_catching_up_adds_missing_dates_and_leaves_the_others(spark, tmp_path, f
     assert files_under(folder, f"wthr_date={FIRST}") == first_files
 
 
+def test_loading_days_again_adds_only_new_ones(spark, tmp_path, folder):
+    data = small_tables(tmp_path)
+    unique_days_load(spark, data, folder.path)
+    write_tables(tmp_path, weather_archive=[reading(PLACE, None, 5.0)])
+    loaded = unique_days_load(spark, data, folder.path).select("wthr_date", "n_loaded")
+    assert dict(loaded.collect()) == {FIRST: 3, SECOND: 3, None: 3}
+
+
+def test_publishing_again_supersedes_the_earlier_records(spark, tmp_path, folder):
+    data = small_tables(tmp_path)
+    hotel_daily_publish(spark, data, folder.path)
+    write_tables(tmp_path, weather_archive=[reading(PLACE, FIRST, 4.0)])
+    current = hotel_daily_publish(spark, data, folder.path).select("msg_key", "avg_tmpr_c")
+    assert current.collect() == [(f"1/{FIRST}", 3.0)]
+
+
 def test_the_published_view_answers_sql(spark, sample_dir):
     records = published_table_view(spark, sample_dir)
     dated = spark.sql("select * from published_hotel_days where wthr_date >= date '2000-01-01'")

@@ -121,7 +121,8 @@ def test_the_nearest_point_is_that_of_a_full_comparison(spark, scattered):
     places, points = scattered
     best = {place: min(points, key=lambda point: kilometres(place, point)) for place in places}
     found = nearest(*frames(spark, places, points), 50).drop("distance_km")
-    assert sorted(found.collect()) == sorted(a + b for a, b in best.items() if kilometres(a, b) <= 50)
+    expected = [a + b for a, b in best.items() if kilometres(a, b) <= 50]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_points_within_a_radius_are_those_of_a_full_comparison(spark, scattered):

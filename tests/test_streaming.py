@@ -194,10 +194,12 @@ def test_a_stop_request_lets_the_batch_in_progress_end(spark, tmp_path, folder):
     assert not spark.streams.active
 
 
-def test_by_the_wall_clock_everything_sent_together_matches(spark, awkward_dir):
-    result = streams.stream_live_publication(spark, awkward_dir)
+def test_by_the_wall_clock_everything_read_today_matches(spark, tmp_path, folder):
+    for names in (MESSAGES[:2], MESSAGES[2:]):
+        data = write_tables(tmp_path, **{name: awkward_tables()[name] for name in names})
+        result = streams.stream_live_publication(spark, data, folder.path)
     expected = query(
-        awkward_dir,
+        data,
         """
         SELECT h.hotel_id, d.wthr_date, avg(w.avg_tmpr_c), count(w.msg_id), sign(count(w.msg_id))
         FROM sent_hotels h CROSS JOIN messages d
@@ -251,6 +253,22 @@ def test_a_late_reading_is_kept_unless_its_copy_is_out(spark, tmp_path, folder,
     assert sorted(row.msg_id for row in result.collect()) == kept
 
 
+def test_an_interrupted_release_is_repeated_before_the_next(spark, tmp_path, folder):
+    class FailingJob(ReadingDedupJob):
+        def _release(self, release):
+            raise ConnectionError("storage is down")
+
+    data = write_tables(tmp_path, weather_feed=numbered([reading(PLACE, DATE, 1.0)]))
+    readings = stream_table(spark, data, "weather_feed")
+    with pytest.raises(ConnectionError):
+        FailingJob(folder, readings).finish()
+    again = reading(PLACE, DATE, 1.0, arrived_at=later(days=30))
+    write_tables(tmp_path, weather_feed=numbered([again], 2))
+    job = ReadingDedupJob(folder, readings).finish()
+    assert sorted(row.msg_id for row in job.result().collect()) == [1, 2]
+    assert job.inbox.expired(keep=timedelta(days=11)) == [(folder / "inbox" / "batch=0").path]
+
+
 def test_the_spine_evicts_old_rows_when_asked_to(spark, tmp_path, folder):
     arrivals = (START, later(days=40))
     data = write_tables(

@@ -49,10 +49,10 @@ def pairs(hotels: DataFrame, days: DataFrame) -> DataFrame:
     return timely(repeat_for_each(hotels, days, ["hotel_msg_id"]))
 
 
-def new_pairs(hotels: DataFrame, hotel_is_new: str, days: DataFrame, day_is_new: str) -> DataFrame:
-    """The ``pairs`` in which either record carries its flag."""
-    old_hotels = hotels.where(~F.col(hotel_is_new))
-    return pairs(hotels.where(hotel_is_new), days).union(pairs(old_hotels, days.where(day_is_new)))
+def new_pairs(hotels: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``pairs`` with a record that is flagged ``new_hotel`` or ``new_day``."""
+    of_old_hotels = pairs(hotels.where("not new_hotel"), days.where("new_day"))
+    return pairs(hotels.where("new_hotel"), days).union(of_old_hotels)
 
 
 def cell_readings(
@@ -62,13 +62,14 @@ def cell_readings(
     return fan_out(hotels, readings, keys, ["hotel_msg_id"], ["weather_msg_id"])
 
 
-def new_cell_readings(
-    hotels: DataFrame, hotel_is_new: str, readings: DataFrame, reading_is_new: str
-) -> DataFrame:
-    """The ``cell_readings`` in which either row carries its flag. The others never meet."""
-    accepted = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col(hotel_is_new))))
-    sides = hotels.withColumn("_new", accepted), readings.withColumn("_new", F.col(reading_is_new))
-    return cell_readings(*sides, keys=["cell_id", "_new"]).drop("_new")
+def new_cell_readings(hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ``cell_readings`` with a row flagged ``new_hotel`` or ``new_weather``.
+
+    The flag is part of the join key, so two old rows never meet.
+    """
+    accepted = F.expr("explode(if(new_hotel, array(true, false), array(true)))")
+    seeking = hotels.withColumn("new_weather", accepted)
+    return cell_readings(seeking, readings, keys=["cell_id", "new_weather"])
 
 
 def without_readings(

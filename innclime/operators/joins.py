@@ -20,6 +20,7 @@ from innclime.session import ROWS_PER_LANE, task_count
 # Bounds the list of salted keys. A key that is not on it has under 1/4096 of the rows.
 _MAX_SALTED_KEYS = 4096
 _LANES_PER_TASK = 8
+_SLOTS = 1 << 22
 # Spark's usual split size. A table with one split per task needs no further spreading.
 _SPLIT_BYTES = 128 << 20
 
@@ -38,6 +39,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
+def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out, without a shuffle, most rows whose key is not among the others'. Keeps the rest.
+
+    Keys are hashed into a fixed number of slots, which bounds the broadcast of those in use.
+    """
+    slot = F.pmod(F.hash(*keys), F.lit(_SLOTS))
+    used = F.broadcast(others.select(slot.alias("_slot")).distinct())
+    return rows.join(used, slot == F.col("_slot"), "left_semi")
+
+
 def repeat_for_each(rows: DataFrame, periods: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Each row once for every period (day, month), for results that must list them all.
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innclime.operators.joins import join_null_safe
-from innclime.operators.sizes import is_small
+from innclime.operators.joins import possibly_in
 
 
 def side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,12 +29,9 @@ def side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct offered rows that equal no stored row. Null equals null, and NaN equals NaN.
 
-    Unlike an anti join, the aggregate reduces a row with countless copies before the shuffle. If
-    few rows are offered, only their copies among the stored ones are shuffled at all.
+    Unlike an anti join, the aggregate reduces a row with countless copies before the shuffle.
     """
-    if is_small(offered):
-        wanted = F.broadcast(offered.distinct())
-        stored = join_null_safe(stored, wanted, offered.columns, "left_semi")
+    stored = possibly_in(stored, offered, offered.columns)
     both = offered.withColumn("_stored", F.lit(False)).unionByName(
         stored.withColumn("_stored", F.lit(True))
     )

@@ -20,7 +20,7 @@ from innclime.session import ROWS_PER_PIECE, task_count
 
 _SPLIT = "_is_split"
 _PIECE = "_piece"
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
 # Their product bounds the sample from which the cuts are chosen.
 _MAX_PIECES = 8192
 _SAMPLES_PER_PIECE = 16

@@ -87,12 +87,16 @@ def _close_enough(candidates: DataFrame, radius_km: float) -> DataFrame:
 
 def _cube_sides(points: DataFrame, coarsest_km: float) -> list[float]:
     """The sides of the cubes to search, down to the first at which none is crowded."""
-    sides = [coarsest_km / _REFINEMENT**level for level in range(_FINEST_LEVEL + 1)]
-    at_each_level = points.withColumn("side", F.explode(F.lit(sides[:-1])))
-    populations = at_each_level.groupBy("side", _cube_of_point(F.col("side"))).count()
-    crowded = populations.where(F.col("count") > POINTS_PER_CUBE.of(points.sparkSession))
-    finest_crowded = crowded.agg(F.min("side")).first()[0]
-    return sides[:1] if finest_crowded is None else sides[: sides.index(finest_crowded) + 2]
+    limit = POINTS_PER_CUBE.of(points.sparkSession)
+
+    def is_crowded(side_km: float) -> bool:
+        populations = points.groupBy(_cube_of_point(side_km)).count()
+        return not populations.where(F.col("count") > limit).isEmpty()
+
+    sides = [coarsest_km]
+    while len(sides) <= _FINEST_LEVEL and is_crowded(sides[-1]):
+        sides.append(sides[-1] / _REFINEMENT)
+    return sides
 
 
 def _refine(

@@ -4,7 +4,6 @@ To keep one running instead, build the job from ``innclime.streaming`` and call
 """
 
 from datetime import UTC, datetime, timedelta
-from threading import Event, Timer
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +31,21 @@ _MESSAGES = ("hotel_messages", "day_messages", "weather_messages")
 
 
 def hotel_daily_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reset: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reset: bool = False,
+    every: timedelta = PUBLISH_INTERVAL,
+    run_for: timedelta = timedelta(0),
 ) -> DataFrame:
     """Turn the three JSON streams into an updating table of mean temperature per hotel and date.
 
     Resumes where the last run stopped, or with ``reset`` discards its state and replays everything.
+    It stops when it has caught up, or keeps publishing once per ``every`` for ``run_for``.
     """
     streams = (stream_table_widely(spark, data_dir, name) for name in _MESSAGES)
     job = HotelDailyJob.from_messages(_home(spark, out_dir, "application"), *streams, reset=reset)
-    return job.catch_up().result()
+    return (job.run_for(run_for, every) if run_for else job.catch_up()).result()
 
 
 def hotel_daily_restart(
@@ -102,15 +107,7 @@ def stream_live_publication(
     """
     folder = _home(spark, out_dir, "live")
     streams = (stream_table_widely(spark, data_dir, name) for name in _MESSAGES)
-    job = HotelDailyJob.from_messages(folder, *streams, wall_clock=True)
-    stop = Event()
-    alarm = Timer(run_for.total_seconds(), stop.set)
-    alarm.start()
-    try:
-        job.run_until(stop, every)
-    finally:
-        alarm.cancel()
-
+    job = HotelDailyJob.from_messages(folder, *streams, wall_clock=True).run_for(run_for, every)
     compacted = save_table(compact(job.topic.read()), folder / "compacted")
     records = decode(compacted, HOTEL_DAY, trusted=True)
     return records.select("msg_key", *HOTEL_DAY_COLUMNS, header("n", "bigint"), "n_superseded")

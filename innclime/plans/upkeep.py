@@ -28,19 +28,16 @@ def hotel_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     table = KeyedTable(
         output_folder(spark, out_dir) / "published_state",
-        "msg_key string, date_text string, avg_tmpr_c double, merged_in int",
+        "msg_key string, date_text string, avg_tmpr_c double",
         ["msg_key"],
         cluster_by="date_text",
     )
-
-    def upsert(rows: DataFrame, batch: int) -> None:
-        stamp = {"date_text": key_date_text("msg_key"), "merged_in": F.lit(batch)}
-        table.upsert(rows.withColumns(stamp), batch)
-
+    date_text = key_date_text("msg_key").alias("date_text")
     messages = read_table_widely(spark, data_dir, "published_messages")
     decoded = decode(messages, HOTEL_DAY, ["avg_tmpr_c"]).withColumn("readable", is_ok())
-    upsert(latest_by_key(decoded, ["msg_key"], ["readable", "avg_tmpr_c"]).where("readable"), 0)
-    before, batch = table.read(), table.next_batch()
+    newest = latest_by_key(decoded, ["msg_key"], ["readable", "avg_tmpr_c"])
+    table.upsert(newest.where("readable").select("*", date_text), batch=0)
+    target = table.read()
 
     as_in_key = {"wthr_date": key_text("wthr_date")}
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"))
@@ -48,15 +45,11 @@ def hotel_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     readings = read_table(spark, data_dir, "weather_archive").withColumns(as_in_key)
     means = in_every_period(hotels, dates, cell_day_totals(readings, hotels))
     key = composite_key("hotel_id", "wthr_date").alias("msg_key")
-    upsert(means.select(key, mean_c()), batch)
-
-    action = F.when(F.col("new.merged_in") != batch, "keep").otherwise(F.col("action"))
-    return side_by_side(before, table.read(), ["msg_key"]).select(
-        "new.msg_key",
-        action.alias("action"),
-        "new.avg_tmpr_c",
-        F.col("old.avg_tmpr_c").alias("previous_tmpr_c"),
-    )
+    source = table.upsert(means.select(key, mean_c()).select("*", date_text))
+
+    previous = F.col("old.avg_tmpr_c").alias("previous_tmpr_c")
+    compared = side_by_side(target, source, ["msg_key"])
+    return compared.select("merged.msg_key", "action", "merged.avg_tmpr_c", previous)
 
 
 def late_readings_refresh(

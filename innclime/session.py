@@ -28,7 +28,7 @@ SMALL_BYTES = Setting("spark.innclime.smallBytes", 4 << 20)
 # A join key with more rows than this is salted.
 ROWS_PER_LANE = Setting("spark.innclime.rowsPerLane", 2_000)
 # An ordered group is never cut into pieces smaller than this.
-ROWS_PER_PIECE = Setting("spark.innclime.rowsPerPiece", 50_000)
+ROWS_PER_PIECE = Setting("spark.innclime.rowsPerPiece", 10_000)
 # A nearest-point search refines its grid until no cube holds more points than this.
 POINTS_PER_CUBE = Setting("spark.innclime.pointsPerCube", 256)
 # A graph is contracted across the cluster until no more links than this remain.
@@ -72,6 +72,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -79,6 +80,7 @@ def build_session(
             # Micro-batches repeat the same plans, so their compiled code is worth keeping.
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(conf or {}),
         }
     )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from innclime.operators.joins import join_null_safe
 from innclime.operators.sizes import size_in_bytes
 from innclime.session import task_count, tuned
-from innclime.sources.folders import Folder, materialize, scratch_scope
+from innclime.sources.folders import Folder, materialize
 
 # Opening many files takes time however small they are, so it should be shared by all cores.
 ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -146,43 +146,43 @@ class KeyedTable:
         """The buckets that a batch touched, as it left them."""
         return self._log.read_folders(list(self._copies(batch).values()))
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Insert the rows, one per key, in place of any stored rows of their keys."""
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
+        """``merge`` the rows in, in place of any stored rows of their keys."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return join_null_safe(stored, new, self._keys, "left_anti").unionByName(new)
 
-        self.merge(changes, replace, batch)
+        return self.merge(changes, replace, batch)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: int | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Replace the touched buckets by ``combine(their rows, changes)``.
 
-        ``changes`` has the table's columns and one row per key. A batch that was merged before
-        is skipped.
+        ``changes`` has the table's columns and one row per key. A batch that was merged before is
+        skipped. Returns the changes, from their scratch table if the merge needed one.
         """
-        upcoming = self.next_batch()
+        changes, upcoming = _conform(changes, self._log.schema), self.next_batch()
         batch = upcoming if batch is None else batch
         if batch < upcoming:
-            return
+            return changes
         folder = self._log.folder
         n_buckets = folder.remember("_buckets", task_count(folder.spark))
         # The hash that Spark shuffles by, so that each writing task gets a bucket of its own.
         bucket = F.pmod(F.hash(self._cluster_by), F.lit(n_buckets))
-        with scratch_scope():
-            rows = _conform(changes, self._log.schema)
-            if current := self._current_buckets():
-                rows = materialize(rows, folder.spark)
-                touched = rows.agg(F.collect_set(bucket)).first()[0]
-                stored = self._log.read_folders([current[b] for b in touched if b in current])
-                rows = _conform(combine(stored, rows), self._log.schema)
-            addressed = rows.withColumn("bucket", bucket)
-            staged = _stage(addressed, folder, ["bucket"], [self._cluster_by])
+
+        rows = changes
+        if current := self._current_buckets():
+            changes = materialize(changes, folder.spark)
+            touched = changes.agg(F.collect_set(bucket)).first()[0]
+            stored = self._log.read_folders([current[b] for b in touched if b in current])
+            rows = _conform(combine(stored, changes), self._log.schema)
+        staged = _stage(rows.withColumn("bucket", bucket), folder, ["bucket"], [self._cluster_by])
         staged.move_to(self._log.batch_folder(batch))
+        return changes
 
     def superseded(self) -> list[str]:
         """The paths of old batches and bucket copies, which a retention job may clear away."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innclime.functions.dates import arrived_us, micros, period_start
 from innclime.functions.temperature import mean_c
-from innclime.operators.arrival import new_cell_readings, within_window, without_readings
+from innclime.operators.arrival import WINDOW_US, new_cell_readings, within_window, without_readings
 from innclime.operators.cells import CELL_DAY, added_up, as_totals, in_cells_of, measured
 from innclime.operators.hotels import to_hotels
 from innclime.operators.joins import join_null_safe, repeat_for_each
@@ -56,23 +56,22 @@ class EagerChangelogJob(OrderedJob):
         return versions.select("hotel_msg_id", "hotel_id", "wthr_date", "n", mean_c(), emitted_at)
 
     def _release(self, release: Release) -> None:
-        def passed(records: DataFrame, role: str) -> DataFrame:
-            return release.passed(records, F.col(f"{role}_us"), f"new_{role}", f"{role}_due")
-
+        """Bring the stored totals up to the last release, and continue the versions from them."""
         if previous := release.number - 1:
             appended = self._log.read([previous]).where(F.col("n") > 0)
             self._totals.upsert(_last_totals(appended, *_ENTRY, "cell_id"), previous)
 
-        partners = Partners(self.inbox, release.delivery, release.since_us)
-        hotels = passed(partners.hotels(), "hotel")
-        opening = hotels.where("hotel_due")
-        known = passed(partners.readings(measured, "avg_tmpr_c"), "weather")
-        needed = known.where("weather_due").unionByName(
-            in_cells_of(known.where("not weather_due"), opening)
+        partners = Partners(
+            release.read("hotel", release.earliest_due("hotel", "weather") - WINDOW_US),
+            release.read(
+                "weather",
+                min(release.earliest_due("hotel") - WINDOW_US, release.earliest_due("weather")),
+            ),
         )
+        hotels, needed = partners.hotels(), partners.readings(measured, "avg_tmpr_c")
         readings = materialize(join_null_safe(needed, self._dates, ["wthr_date"], "left_semi"))
 
-        entries = repeat_for_each(opening, self._dates, ["hotel_msg_id"])
+        entries = repeat_for_each(hotels.where("new_hotel"), self._dates, ["hotel_msg_id"])
         unheard = without_readings(entries, "hotel_us", readings, ahead_us=0)
         empty = unheard.withColumn("n", F.lit(0))
         versions = self._corrections(hotels, readings).unionByName(empty, allowMissingColumns=True)
@@ -81,7 +80,7 @@ class EagerChangelogJob(OrderedJob):
 
     def _corrections(self, hotels: DataFrame, readings: DataFrame) -> DataFrame:
         """One version per new match, continuing from the stored totals of its entry."""
-        matches = new_cell_readings(hotels, "hotel_due", readings, "weather_due")
+        matches = new_cell_readings(hotels, readings)
         steps = as_totals(matches.where(within_window("hotel_us", "weather_us")))
         touched = readings.select(*CELL_DAY).distinct()
         stored = join_null_safe(self._totals.read(), touched, CELL_DAY, "left_semi")
@@ -153,9 +152,9 @@ class ThrottledUpdatesJob(OrderedJob):
     def _flushed_intervals(self, release: Release) -> DataFrame:
         """The totals of the new readings per cell, date and interval that ends now."""
         length = self._interval_us
-        waiting = measured(self.inbox.read("weather", release.delivery, release.since_us - length))
         ends = period_start(arrived_us(), length) + length
-        due = release.passed(waiting, ends - 1, "is_new", "due").where("due")
+        passed = release.read("weather", release.previous_us - length, turn_us=ends - 1)
+        due = measured(passed.where("is_new"))
         totals = (
             as_totals(in_cells_of(due, self._hotels))
             .groupBy(*CELL_DAY, ends.alias("flushed_us"))

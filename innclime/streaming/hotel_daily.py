@@ -132,7 +132,7 @@ class HotelDailyJob(BatchedJob):
 
     def _changes(self, delivery: Delivery) -> DataFrame:
         """Per key, the earliest pair and the totals among all that involve a delivered row."""
-        partners = Partners(self.inbox, delivery)
+        partners = Partners.of(self.inbox, delivery)
         hotels, days = partners.hotels(), partners.days()
         totals = match_totals(
             hotels,
@@ -142,7 +142,7 @@ class HotelDailyJob(BatchedJob):
             condition=F.expr("new_hotel or new_day or new_weather"),
         )
         per_key = (
-            new_pairs(hotels, "new_hotel", days, "new_day")
+            new_pairs(hotels, days)
             .unionByName(totals, allowMissingColumns=True)
             .groupBy(*_KEY)
             .agg(F.min(F.struct(*PAIR)).alias("earliest"), *added_up())

@@ -8,9 +8,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innclime.functions.dates import micros
+from innclime.functions.dates import arrived_us, micros
 from innclime.sources.folders import Folder, scratch_scope
-from innclime.streaming.inbox import LONG_AGO, Delivery, Inbox
+from innclime.streaming.inbox import LONG_AGO, NEVER, Delivery, Inbox
 from innclime.streaming.jobs import BatchedJob
 
 ALLOWED_DELAY = timedelta(hours=1)
@@ -28,22 +28,32 @@ class Release:
     """One move of the watermark. What was there and due by ``previous_us`` is done already."""
 
     number: int
+    inbox: Inbox
     delivery: Delivery
     previous_us: int
     watermark_us: int
 
-    @property
-    def since_us(self) -> int:
-        """No instant before this one can be due."""
-        return min(self.previous_us, self.delivery.earliest())
+    def earliest_due(self, *kinds: str, wait_us: int = 0) -> int:
+        """No due row of these kinds arrived before this, if each waits so long after its arrival.
 
-    def passed(self, rows: DataFrame, instant_us: Column, is_new: str, due: str) -> DataFrame:
-        """The rows whose instant is behind the watermark, with a flag named ``due``.
-
-        A row is due if the watermark has only just passed it, or if it is new and came late.
+        ``NEVER`` if none is due.
+        """
+        arrivals = []
+        for span in self.inbox.spans():
+            done_until = LONG_AGO if span in self.delivery.spans else self.previous_us - wait_us
+            first = max(span.first_us, done_until + 1)
+            if span.kind in kinds and first <= min(span.last_us, self.watermark_us - wait_us):
+                arrivals.append(first)
+        return min(arrivals, default=NEVER)
+
+    def read(self, kind: str, since_us: int, turn_us: Column | None = None) -> DataFrame:
+        """The inbox's rows whose turn, by default their arrival, is behind the watermark.
+
+        ``is_new`` marks those that are due: the watermark just passed them, or they came late.
         """
-        waited = instant_us > self.previous_us
-        return rows.where(instant_us <= self.watermark_us).withColumn(due, waited | F.col(is_new))
+        turn_us = arrived_us() if turn_us is None else turn_us
+        passed = self.inbox.read(kind, self.delivery, since_us).where(turn_us <= self.watermark_us)
+        return passed.withColumn("is_new", F.col("is_new") | (turn_us > self.previous_us))
 
 
 class OrderedJob(BatchedJob):
@@ -109,7 +119,8 @@ class OrderedJob(BatchedJob):
         previous, mark = self._mark(number - 1), self._mark(number)
         new = [s for s in self.inbox.spans() if previous.last_batch < s.batch <= mark.last_batch]
         delivery = Delivery(new, mark.last_batch)
-        self._release(Release(number, delivery, previous.watermark_us, mark.watermark_us))
+        release = Release(number, self.inbox, delivery, previous.watermark_us, mark.watermark_us)
+        self._release(release)
         self._releases.remember(f"ended={number}", True)
 
     def _last_started(self) -> int:

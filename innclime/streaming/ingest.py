@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from innclime.functions.dates import arrived_us, micros, period_start
 from innclime.operators.arrival import WINDOW
 from innclime.operators.decode import EMPTY, decode_readings, is_ok
-from innclime.operators.joins import join_null_safe
+from innclime.operators.joins import possibly_in
 from innclime.schemas import DAY_COLUMNS, FOLDER_COLUMNS, READING, READING_COLUMNS, ddl_of
 from innclime.sources.archive import FOLDER_NAMES, as_filed, from_folder_names, to_folder_names
 from innclime.sources.days_topic import announce_days, announced_days
@@ -100,13 +100,15 @@ class ReadingDedupJob(OrderedJob):
         So copies are reduced to one row per period before the shuffle, and then compared with the
         periods next to theirs. The following one matters for a late row whose copy is out already.
         """
-        memory, arrival, due = self._memory_us, arrived_us(), F.col("due")
-        remembered = self.inbox.read("weather", release.delivery, release.since_us - memory)
-        passed = release.passed(remembered, arrival, "is_new", "due")
-        due_dates = passed.where(due).select("wthr_date").distinct()
+        memory, arrival, due = self._memory_us, arrived_us(), F.col("is_new")
+        passed = release.read("weather", release.earliest_due("weather") - memory)
+        handled = passed.where(~due)
+        for columns in (DAY_COLUMNS, READING_COLUMNS):
+            handled = possibly_in(handled, passed.where(due), columns)
         numbers = [column for column in READING_COLUMNS if column not in DAY_COLUMNS]
         periods = (
-            join_null_safe(passed, due_dates, ["wthr_date"], "left_semi")
+            passed.where(due)
+            .union(handled)
             .groupBy(*READING_COLUMNS, period_start(arrival, memory).alias("period"))
             .agg(
                 F.min(F.struct("arrived_at", "msg_id", *numbers)).alias("first"),

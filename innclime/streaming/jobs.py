@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
-from threading import Event
+from threading import Event, Timer
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,17 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def run_for(self, duration: timedelta, every: timedelta = PUBLISH_INTERVAL) -> Self:
+        """Run for so long, and for at least one batch."""
+        stop = Event()
+        alarm = Timer(duration.total_seconds(), stop.set)
+        alarm.start()
+        try:
+            self.run_until(stop, every)
+        finally:
+            alarm.cancel()
+        return self
+
     def run_until(self, stop: Event, every: timedelta = PUBLISH_INTERVAL) -> None:
         """Run until the event is set, let the batch in progress end, and stop."""
         query = self.start(every)

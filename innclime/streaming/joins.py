@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from innclime.functions.dates import arrived_us
 from innclime.operators.arrival import (
     WINDOW,
     WINDOW_US,
@@ -120,21 +121,21 @@ class HotelDayReadingsJob(OrderedJob):
         self._output.append(rows, release.number)
 
     def _new_matches(self, release: Release) -> DataFrame:
-        partners = Partners(self.inbox, release.delivery)
+        partners = Partners.of(self.inbox, release.delivery)
         readings = partners.readings(located, "avg_tmpr_c")
         dated = join_null_safe(readings, partners.days(), ["wthr_date"])
-        flagged = dated.withColumn("is_new", F.col("new_day") | F.col("new_weather"))
-        matches = new_cell_readings(partners.hotels(), "new_hotel", flagged, "is_new")
+        flagged = dated.withColumn("new_weather", F.col("new_day") | F.col("new_weather"))
+        matches = new_cell_readings(partners.hotels(), flagged)
         return timely(matches).where(within_window("paired_us", "weather_us"))
 
     def _unmatched_pairs(self, release: Release) -> DataFrame:
         """A pair's window ends with that of its later half."""
-        partners = Partners(self.inbox, release.delivery, release.since_us)
-
-        def closed(records: DataFrame, role: str) -> DataFrame:
-            window_end = F.col(f"{role}_us") + WINDOW_US
-            return release.passed(records, window_end, f"new_{role}", f"{role}_due")
-
-        hotels, days = closed(partners.hotels(), "hotel"), closed(partners.days(), "day")
-        closing = new_pairs(hotels, "hotel_due", days, "day_due")
+        since = release.earliest_due("hotel", "day", wait_us=WINDOW_US) - WINDOW_US
+        window_end = arrived_us() + WINDOW_US
+        partners = Partners(
+            release.read("hotel", since, window_end),
+            release.read("weather", since).withColumn("is_new", F.lit(False)),
+            release.read("day", since, window_end),
+        )
+        closing = new_pairs(partners.hotels(), partners.days())
         return without_readings(closing, "paired_us", partners.readings(located))

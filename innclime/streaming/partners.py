@@ -1,34 +1,44 @@
-"""The part of the inbox that a delivery of hotels, days and readings can join with."""
+"""The part of the inbox that one step of a stream join has to look at."""
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innclime.operators.arrival import WINDOW_US, in_role
-from innclime.operators.cells import in_cells_of
 from innclime.operators.days import listed
 from innclime.operators.hotels import with_cell
+from innclime.operators.joins import join_null_safe
 from innclime.streaming.inbox import Delivery, Inbox
 
 
 class Partners:
-    """The three sides of the joins, in their roles. ``new_<role>`` marks the delivery's own rows.
+    """The sides of the joins in their roles, from rows whose ``is_new`` says if it is their turn.
 
-    A reading matches pairs up to one window back, whose earlier half lies up to another window
-    back. Stored readings are read only if the delivery brings hotels or days, so the usual batch
-    of nothing but weather never touches them.
+    That flag becomes ``new_hotel``, ``new_day`` or ``new_weather``. A step produces only the
+    combinations that have a new row, since earlier steps have produced the others.
     """
 
-    def __init__(self, inbox: Inbox, delivery: Delivery, since_us: int | None = None):
-        """With ``since_us``, take all that is needed to judge anything from that instant on."""
-        if since_us is None:
-            pairs_since = delivery.earliest() - 2 * WINDOW_US
-            readings_since = delivery.earliest("hotel", "day") - WINDOW_US
-        else:
-            pairs_since = readings_since = since_us - 2 * WINDOW_US
-        self._hotels = with_cell(inbox.read("hotel", delivery, pairs_since))
-        self._days = inbox.read("day", delivery, pairs_since)
-        self._readings = inbox.read("weather", delivery, readings_since)
+    def __init__(self, hotels: DataFrame, readings: DataFrame, days: DataFrame | None = None):
+        self._hotels = with_cell(hotels)
+        self._readings = readings
+        self._days = days
+
+    @classmethod
+    def of(cls, inbox: Inbox, delivery: Delivery) -> Self:
+        """A delivery, and the stored rows that it can join with.
+
+        A reading matches pairs up to one window back, whose earlier half lies up to another window
+        back. Stored readings matter only if the delivery brings hotels or days, so the usual batch
+        of nothing but weather never reads them.
+        """
+        pairs_since = delivery.earliest() - 2 * WINDOW_US
+        return cls(
+            inbox.read("hotel", delivery, pairs_since),
+            inbox.read("weather", delivery, delivery.earliest("hotel", "day") - WINDOW_US),
+            inbox.read("day", delivery, pairs_since),
+        )
 
     def hotels(self, *columns: str) -> DataFrame:
         """Hotel records with their id and cell."""
@@ -39,9 +49,19 @@ class Partners:
         return _in_role(listed(self._days), "day", "wthr_date", *columns)
 
     def readings(self, usable: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
-        """The readings that ``usable`` keeps and locates, in the cells of the hotels."""
-        wanted = in_cells_of(usable(self._readings), self._hotels)
-        return _in_role(wanted, "weather", "cell_id", "wthr_date", *columns)
+        """The readings that ``usable`` keeps and locates, in cells with hotels.
+
+        An old one is kept only for a new hotel in its cell or a new record of its date. The grid
+        bounds the broadcast of the cells.
+        """
+        cells = self._hotels.groupBy("cell_id").agg(F.bool_or("is_new").alias("has_new_hotel"))
+        rows = usable(self._readings).join(F.broadcast(cells), "cell_id")
+        needed = F.expr("is_new or has_new_hotel")
+        if self._days is not None:
+            new_dates = self.days().where("new_day").select("wthr_date", "new_day").distinct()
+            rows = join_null_safe(rows, new_dates, ["wthr_date"], "left")
+            needed |= F.col("new_day")
+        return _in_role(rows.where(needed), "weather", "cell_id", "wthr_date", *columns)
 
 
 def _in_role(records: DataFrame, role: str, *columns: str) -> DataFrame:

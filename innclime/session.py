@@ -53,7 +53,10 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def tuned(spark: SparkSession, conf: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply Spark settings inside the block, except those that the user has set."""
+    """Apply Spark settings inside the block, except those that the user has set.
+
+    Other threads of the session see them too, so use it only for sizes that any plan can live with.
+    """
     unset = [key for key in conf if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, conf[key])
@@ -77,6 +80,8 @@ def build_session(
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Lets a task write accepted and quarantined rows side by side, without sorting them.
+            "spark.sql.maxConcurrentOutputFileWriters": "5",
             # Micro-batches repeat the same plans, so their compiled code is worth keeping.
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.codegen.useIdInClassName": "false",

@@ -7,9 +7,19 @@ import math
 from datetime import timedelta
 from random import Random
 
+from innclime import session
 from innclime.schemas import DAY, HOTEL, HOTEL_DAY, READING, WireFormat
 from tests.building import START, day, hotel, message, reading
 
+# Settings under which small tables take the ways of huge ones: no broadcast, and hot keys split.
+AS_IF_LARGE = {
+    session.SMALL_BYTES.key: -1,
+    session.ROWS_PER_LANE.key: 3,
+    session.ROWS_PER_PIECE.key: 2,
+    session.POINTS_PER_CUBE.key: 4,
+    session.LINKS_PER_TASK.key: 5,
+}
+
 HEIGHT, WIDTH = 45 / 256, 45 / 128
 HOT_PLACE, HOT_DATE = (46.7312, -30.4189), "2022-12-01"
 

@@ -7,17 +7,11 @@ from pyspark.sql import SparkSession
 
 from innclime import session
 from innclime.sources.folders import Folder
-from tests.awkward import awkward_tables
+from tests.awkward import AS_IF_LARGE, awkward_tables
 from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# The tests run many tiny jobs, none long enough to repay the optimising compiler.
-QUICK_START_JVM = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-    "-XX:MetaspaceSize=512m"
-)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -39,19 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the ways of huge ones: no broadcast, and hot keys are split."""
-    limits = {
-        session.SMALL_BYTES: -1,
-        session.ROWS_PER_LANE: 3,
-        session.ROWS_PER_PIECE: 2,
-        session.POINTS_PER_CUBE: 4,
-        session.LINKS_PER_TASK: 5,
-    }
-    for setting, value in limits.items():
-        spark.conf.set(setting.key, value)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting.key)
+    with session.tuned(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture

@@ -1,18 +1,45 @@
 """Every job whose result is fixed exactly returns what its SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from innclime.plans.catalog import defining_sql, jobs
+from innclime.session import tuned
+from tests.awkward import AS_IF_LARGE
 from tests.comparing import assert_as_defined
 
-DEFINED_JOBS = [name for name in jobs() if defining_sql(name)]
+for_every_job = pytest.mark.parametrize("job", [name for name in jobs() if defining_sql(name)])
+
+
+def check_selected_jobs(request, spark, data_dir):
+    """Jobs this small leave most cores idle, so several run at once."""
+
+    def check(job):
+        assert_as_defined(jobs()[job](spark, data_dir), job, data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    selected = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(check, job) for job in selected}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    return check_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    with tuned(spark, AS_IF_LARGE):
+        return check_selected_jobs(request, spark, awkward_dir)
 
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_as_defined(jobs()[job](spark, sample_dir), job, sample_dir)
+@for_every_job
+def test_on_sample_tables(sample_checks, job):
+    sample_checks[job].result()
 
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_awkward_tables_treated_as_large(spark, awkward_dir, as_if_large, job):
-    assert_as_defined(jobs()[job](spark, awkward_dir), job, awkward_dir)
+@for_every_job
+def test_on_awkward_tables_treated_as_large(awkward_checks, job):
+    awkward_checks[job].result()

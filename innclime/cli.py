@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--out", help="the folder for the job's tables, state and result")
+    run.add_argument("--out", help="the folder for the job's tables and state, or for its report")
+    run.add_argument("--report", action="store_true", help="store the report beside the tables too")
     run.add_argument(
         "--option", type=_assignment, action="append", default=[], help="a job option, NAME=VALUE"
     )
@@ -79,7 +80,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
     spark = _session(arguments)
     result = job(spark, arguments.data, **options)
-    if arguments.out and not stores_its_output:
+    if arguments.out and (arguments.report or not stores_its_output):
         result = save_table(result, Folder(spark, arguments.out) / arguments.job)
     result.show()
 
@@ -132,5 +133,5 @@ def _option(job: Job, name: str, text: str) -> Any:
                 return timedelta(seconds=float(text))
             case _:
                 return text
-    except ValueError:
-        raise SystemExit(f"{text!r} is no value for {name}, whose default is {defaults[name]}")
+    except ValueError as error:
+        raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text!r}") from error

@@ -14,11 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innclime.functions.dates import micros, period_start
-from innclime.operators.cells import CELL_DAY, TOTALS, as_totals
+from innclime.operators.cells import CELL_DAY
 from innclime.operators.joins import fan_out, join_null_safe, repeat_for_each
-from innclime.operators.ordered import running_totals, split_hot_groups
-from innclime.operators.sizes import is_small
-from innclime.sources.folders import materialize
 
 WINDOW = timedelta(days=10)
 WINDOW_US = micros(WINDOW)
@@ -56,20 +53,33 @@ def new_pairs(hotels: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def cell_readings(
-    hotels: DataFrame, readings: DataFrame, keys: Sequence[str] = ("cell_id",)
+    hotels: DataFrame,
+    readings: DataFrame,
+    reach_us: int = WINDOW_US,
+    keys: Sequence[str] = ("cell_id",),
 ) -> DataFrame:
-    """Each hotel record with each reading of its cell. Both sides of a crowded cell are salted."""
-    return fan_out(hotels, readings, keys, ["hotel_msg_id"], ["weather_msg_id"])
+    """Each hotel record with each reading of its cell that arrived within reach of it.
+
+    Time is cut into periods that are part of the join key, so records far apart in time never
+    meet. Both sides of a crowded cell are salted.
+    """
+    own = period_start(F.col("hotel_us"), reach_us)
+    seeking = hotels.withColumn("_period", F.explode(F.array(own - reach_us, own, own + reach_us)))
+    filed = readings.withColumn("_period", period_start(F.col("weather_us"), reach_us))
+    met = fan_out(seeking, filed, [*keys, "_period"], ["hotel_msg_id"], ["weather_msg_id"])
+    return met.where(f"abs(hotel_us - weather_us) <= {reach_us}").drop("_period")
 
 
-def new_cell_readings(hotels: DataFrame, readings: DataFrame) -> DataFrame:
+def new_cell_readings(
+    hotels: DataFrame, readings: DataFrame, reach_us: int = WINDOW_US
+) -> DataFrame:
     """The ``cell_readings`` with a row flagged ``new_hotel`` or ``new_weather``.
 
     The flag is part of the join key, so two old rows never meet.
     """
     accepted = F.expr("explode(if(new_hotel, array(true, false), array(true)))")
     seeking = hotels.withColumn("new_weather", accepted)
-    return cell_readings(seeking, readings, keys=["cell_id", "new_weather"])
+    return cell_readings(seeking, readings, reach_us, keys=["cell_id", "new_weather"])
 
 
 def without_readings(
@@ -90,71 +100,3 @@ def without_readings(
     span = (F.col(instant_us) - WINDOW_US, F.col(instant_us) + ahead_us)
     heard = F.col("first_us").between(*span) | F.col("last_us").between(*span)
     return join_null_safe(rows, extremes, keys, "left_anti", heard)
-
-
-def match_totals(
-    hotels: DataFrame,
-    days: DataFrame,
-    readings: DataFrame,
-    keys: Sequence[str] = CELL_DAY,
-    condition: Column | None = None,
-) -> DataFrame:
-    """Rows of ``hotel_id``, ``wthr_date``, ``PAIR`` and ``TOTALS`` that add up to all matches.
-
-    ``readings`` are measured ones. ``keys`` may add columns of theirs to cell and date, and
-    ``condition`` may choose by those which pairs to match with which readings.
-    """
-    reported = join_null_safe(readings.select(*keys).distinct(), days, ["wthr_date"])
-    candidates = timely(fan_out(hotels, reported, ["cell_id"], ["hotel_msg_id"]))
-    if condition is not None:
-        candidates = candidates.where(condition)
-    halves = _half_window_totals(candidates, as_totals(readings), keys, is_small(hotels))
-    return halves.where(F.col("n") > 0).select("hotel_id", "wthr_date", *PAIR, *TOTALS)
-
-
-def _half_window_totals(
-    probes: DataFrame, readings: DataFrame, keys: Sequence[str], few_hotels: bool
-) -> DataFrame:
-    """Sum the readings in each pair's window by sorting, without joining pairs to readings.
-
-    Time is cut into periods as long as a window, so that every window is the tail of one period
-    and the head of the next. Running totals forwards through a period give its heads, and
-    backwards its tails. Each pair is sorted in at its two window ends and picks them up there.
-    Nothing is subtracted, so a spike outside the window cannot cost any precision.
-
-    With ``few_hotels``, only readings can make a sweep too long for one task.
-    """
-    length = 2 * WINDOW_US + 1
-
-    def period(instant: str) -> str:
-        return f"{instant} - pmod({instant}, {length})"
-
-    def both_ways(head_period: str, head_end: str, tail_start: str) -> str:
-        head = f"({head_period} as period, true as forwards, {head_end} as at)"
-        tail = f"({period(tail_start)} as period, false as forwards, -{tail_start} as at)"
-        return f"inline(array({head}, {tail}))"
-
-    opens, closes = f"(paired_us - {WINDOW_US})", f"(paired_us + {WINDOW_US})"
-    amounts = readings.selectExpr(
-        *keys,
-        *TOTALS,
-        "0 as is_probe",
-        "weather_msg_id as msg_id",
-        both_ways(period("weather_us"), "weather_us", "weather_us"),
-    )
-    stops = probes.selectExpr(
-        *keys,
-        "hotel_id",
-        *PAIR,
-        "1 as is_probe",
-        "xxhash64(hotel_msg_id, day_msg_id) as msg_id",
-        both_ways(f"{period(opens)} + {length}", closes, opens),
-    )
-    sweep, order = [*keys, "period", "forwards"], ["at", "is_probe", "msg_id"]
-    events = amounts.unionByName(stops, allowMissingColumns=True)
-    if few_hotels:
-        events = split_hot_groups(events, sweep, order, like=amounts)
-    else:
-        events = split_hot_groups(materialize(events), sweep, order)
-    summed = running_totals(events, sweep, order, {total: total for total in TOTALS})
-    return summed.where(F.col("is_probe") == 1)

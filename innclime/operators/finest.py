@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from innclime.functions.geohash import geohash_of_cell, parent_cell
 from innclime.functions.temperature import mean_c
 from innclime.operators.cells import CELL_DAY, added_up, as_totals, measured, on_calendar
+from innclime.operators.joins import flag_possibly_in
 from innclime.sources.folders import materialize
 
 # The geohash lengths that are tried in turn.
 FINE, MEDIUM, COARSE = 5, 4, 3
 
-_SLOTS = 1 << 20
 _TOTALS = ("n", "sum_c")
 
 
@@ -42,21 +42,14 @@ def _totals_near(places: DataFrame, readings: DataFrame) -> DataFrame:
     """One pass over the readings, which keeps only the detail that some place can use.
 
     Readings outside the places' coarse cells are left out, and fine cells without a place are
-    merged into their medium one. Both lists are broadcast: there are 2^15 coarse cells, and fine
-    cells are hashed into 2^20 slots, where a collision merely keeps more detail than needed.
+    merged into their medium one. There are at most 2^15 coarse cells to broadcast.
     """
     area = parent_cell("cell_id", FINE, COARSE)
-    slot = F.pmod(F.hash("cell_id"), F.lit(_SLOTS))
     areas = F.broadcast(places.select(area.alias("area")).distinct())
-    slots = F.broadcast(places.select(slot.alias("slot")).distinct())
-    nearby = (
-        as_totals(measured(readings, FINE))
-        .join(areas, area == F.col("area"), "left_semi")
-        .join(slots, slot == F.col("slot"), "left")
-    )
-    cells = nearby.groupBy(
+    nearby = as_totals(measured(readings, FINE)).join(areas, area == F.col("area"), "left_semi")
+    cells = flag_possibly_in(nearby, places, ["cell_id"], "has_place").groupBy(
         parent_cell("cell_id", FINE, MEDIUM).alias("medium_id"),
-        F.when(F.col("slot").isNotNull(), F.col("cell_id")).alias("fine_id"),
+        F.when(F.col("has_place"), F.col("cell_id")).alias("fine_id"),
         "wthr_date",
     )
     return on_calendar(cells.agg(*added_up(_TOTALS)))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innclime.operators.sizes import is_small, size_in_bytes
+from innclime.operators.sizes import file_bytes, is_small
 from innclime.session import ROWS_PER_LANE, task_count
 
 # Bounds the list of salted keys. A key that is not on it has under 1/4096 of the rows.
@@ -39,14 +39,23 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
-def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave out, without a shuffle, most rows whose key is not among the others'. Keeps the rest.
+def flag_possibly_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """Add, without a shuffle, a flag that is true if a row's key is among the others'.
 
-    Keys are hashed into a fixed number of slots, which bounds the broadcast of those in use.
+    It is also true for a few more: keys are hashed into a fixed number of slots, which bounds the
+    broadcast of those in use.
     """
-    slot = F.pmod(F.hash(*keys), F.lit(_SLOTS))
-    used = F.broadcast(others.select(slot.alias("_slot")).distinct())
-    return rows.join(used, slot == F.col("_slot"), "left_semi")
+    slot = f"pmod(hash({', '.join(keys)}), {_SLOTS})"
+    used = F.broadcast(others.selectExpr(f"{slot} as _slot").distinct())
+    matched = rows.join(used, F.expr(f"{slot} = _slot"), "left")
+    return matched.selectExpr(*rows.columns, f"_slot is not null as {flag}")
+
+
+def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out the rows before an exact comparison. All that can match are kept."""
+    return flag_possibly_in(rows, others, keys, "_possible").where("_possible").drop("_possible")
 
 
 def repeat_for_each(rows: DataFrame, periods: DataFrame, row_id: Sequence[str]) -> DataFrame:
@@ -81,7 +90,7 @@ def fan_out(
     """
     if is_small(left):
         tasks = task_count(left.sparkSession)
-        well_spread = right_id and size_in_bytes(right) >= tasks * _SPLIT_BYTES
+        well_spread = right_id and file_bytes(right) >= tasks * _SPLIT_BYTES
         spread = right if well_spread else right.repartition(tasks)
         return F.broadcast(left).join(spread, list(keys))
 

@@ -5,17 +5,25 @@ from pyspark.sql import DataFrame
 from innclime.session import SMALL_BYTES
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of all files that the rows are computed from."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
+
+
 def size_in_bytes(rows: DataFrame) -> int:
-    """A cautious size for the rows: that of all files behind them, or the planner's if larger.
+    """A cautious size for the rows: that of their files, or the planner's figure if larger.
 
     The planner assumes that no filter or aggregate removes a row, and multiplies a join's sides.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    leaves = plan.collectLeaves()
-    files = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return max(files, int(plan.stats().sizeInBytes()))
+    return max(file_bytes(rows), int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are few enough to be broadcast, and thus too few to overload a task."""
     return size_in_bytes(rows) <= SMALL_BYTES.of(rows.sparkSession)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """``is_small`` for rows that are known not to outnumber their input, despite any joins."""
+    return file_bytes(rows) <= SMALL_BYTES.of(rows.sparkSession)

@@ -7,19 +7,13 @@ from innclime.functions.counts import or_zero, weighted_count
 from innclime.functions.geohash import NO_CELL, cell_of_point, geohash_of_cell
 from innclime.functions.keys import composite_key
 from innclime.functions.temperature import is_finite, mean_c, mean_f
-from innclime.operators.arrival import (
-    cell_readings,
-    in_role,
-    match_totals,
-    pairs,
-    within_window,
-    without_readings,
-)
+from innclime.operators.arrival import cell_readings, in_role, pairs, without_readings
 from innclime.operators.cells import CELL_DAY, TOTALS, as_totals, in_cells_of, located, measured
 from innclime.operators.days import listed
 from innclime.operators.hotels import with_cell
 from innclime.operators.joins import fan_out, join_null_safe, repeat_for_each
 from innclime.operators.ordered import running_totals, split_hot_groups
+from innclime.operators.window_totals import match_totals
 from innclime.schemas import DAY_COLUMNS, HOTEL_COLUMNS
 from innclime.sources.tables import read_table
 
@@ -58,7 +52,7 @@ def hotel_day_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cell = join_null_safe(readings, days, ["wthr_date"]).unionByName(
         silent, allowMissingColumns=True
     )
-    return cell_readings(hotels, per_cell).select(
+    return fan_out(hotels, per_cell, ["cell_id"], ["hotel_msg_id"], ["weather_msg_id"]).select(
         "hotel_msg_id",
         "day_msg_id",
         "weather_msg_id",
@@ -78,7 +72,7 @@ def hotel_reading_interval_join(
     """
     hotels = _hotels(spark, data_dir, "geohash")
     readings = _readings(located(read_table(spark, data_dir, "weather_feed")), hotels)
-    rows = cell_readings(hotels, readings).where(within_window("hotel_us", "weather_us"))
+    rows = cell_readings(hotels, readings)
     if keep_unmatched:
         unmatched = without_readings(hotels, "hotel_us", readings, ["cell_id"])
         rows = rows.unionByName(unmatched, allowMissingColumns=True)

@@ -4,15 +4,20 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innclime.operators.sizes import size_in_bytes
+from innclime.operators.sizes import file_bytes
 from innclime.schemas import TABLE_SCHEMAS
+from innclime.sources.archive import FOLDER_NAMES, Archive
+from innclime.sources.folders import Folder
 
 _WORTH_SPREADING_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_pattern(data_dir, name))
+    """The table with its fixed schema. The archive may also be kept in year/month/day folders."""
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(_pattern(data_dir, name))
+    if name == "weather_archive" and set(FOLDER_NAMES) <= set(table.columns):
+        return Archive(Folder(spark, data_dir) / f"{name}.parquet").read()
+    return table
 
 
 def read_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,7 +44,7 @@ def stream_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def _widened(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Shuffle the rows only if their table has too few splits to keep half of the cores busy."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if size_in_bytes(table) < _WORTH_SPREADING_BYTES or 2 * table.rdd.getNumPartitions() > cores:
+    if file_bytes(table) < _WORTH_SPREADING_BYTES or 2 * table.rdd.getNumPartitions() > cores:
         return rows
     unique = ["msg_id"] if "msg_id" in rows.columns else []
     return rows.repartition(cores, *unique)

@@ -7,6 +7,7 @@ arrival time.
 
 from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ RECORD_SCHEMA = (
     "msg_headers map<string,string>"
 )
 
-_KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
@@ -111,13 +111,17 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder at this path."""
-    if not address.startswith(_KAFKA_SCHEME):
+    """The topic at ``kafka://host:port/name``, or else in the folder at this path.
+
+    Further servers follow the first after commas, and connector options as ``?name=value&...``.
+    """
+    url = urlsplit(address)
+    if url.scheme != "kafka":
         return FolderTopic(Folder(spark, address))
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"Expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+    name = url.path.removeprefix("/")
+    if not url.netloc or not name:
+        raise ValueError("Expected an address like kafka://host:port/topic")
+    return KafkaTopic(spark, url.netloc, name, dict(parse_qsl(url.query)))
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

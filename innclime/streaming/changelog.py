@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innclime.functions.dates import arrived_us, micros, period_start
 from innclime.functions.temperature import mean_c
-from innclime.operators.arrival import WINDOW_US, new_cell_readings, within_window, without_readings
+from innclime.operators.arrival import WINDOW_US, new_cell_readings, without_readings
 from innclime.operators.cells import CELL_DAY, added_up, as_totals, in_cells_of, measured
 from innclime.operators.hotels import to_hotels
 from innclime.operators.joins import join_null_safe, repeat_for_each
@@ -80,8 +80,7 @@ class EagerChangelogJob(OrderedJob):
 
     def _corrections(self, hotels: DataFrame, readings: DataFrame) -> DataFrame:
         """One version per new match, continuing from the stored totals of its entry."""
-        matches = new_cell_readings(hotels, readings)
-        steps = as_totals(matches.where(within_window("hotel_us", "weather_us")))
+        steps = as_totals(new_cell_readings(hotels, readings))
         touched = readings.select(*CELL_DAY).distinct()
         stored = join_null_safe(self._totals.read(), touched, CELL_DAY, "left_semi")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innclime.functions.counts import or_zero
 from innclime.functions.keys import composite_key
 from innclime.functions.temperature import mean_c, mean_f
-from innclime.operators.arrival import PAIR, match_totals, new_pairs
+from innclime.operators.arrival import PAIR, new_pairs
 from innclime.operators.cells import CELL_DAY, TOTALS, TOTALS_SCHEMA, added_up, measured
 from innclime.operators.decode import (
     EMPTY,
@@ -20,6 +20,7 @@ from innclime.operators.decode import (
     is_rejected,
 )
 from innclime.operators.merges import side_by_side
+from innclime.operators.window_totals import match_totals
 from innclime.schemas import (
     DAY,
     DAY_COLUMNS,
@@ -139,7 +140,7 @@ class HotelDailyJob(BatchedJob):
             days,
             partners.readings(measured, "avg_tmpr_f", "avg_tmpr_c"),
             keys=[*CELL_DAY, "new_weather"],
-            condition=F.expr("new_hotel or new_day or new_weather"),
+            condition="new_hotel or new_day or new_weather",
         )
         per_key = (
             new_pairs(hotels, days)

@@ -125,7 +125,7 @@ class HotelDayReadingsJob(OrderedJob):
         readings = partners.readings(located, "avg_tmpr_c")
         dated = join_null_safe(readings, partners.days(), ["wthr_date"])
         flagged = dated.withColumn("new_weather", F.col("new_day") | F.col("new_weather"))
-        matches = new_cell_readings(partners.hotels(), flagged)
+        matches = new_cell_readings(partners.hotels(), flagged, reach_us=2 * WINDOW_US)
         return timely(matches).where(within_window("paired_us", "weather_us"))
 
     def _unmatched_pairs(self, release: Release) -> DataFrame:

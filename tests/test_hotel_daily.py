@@ -9,7 +9,9 @@ from innclime.operators.daily import IncompleteOutputError, verify_complete
 from innclime.plans.hotel_daily import hotel_daily_publish, hotel_daily_temperature
 from innclime.plans.streams import hotel_daily_stream
 from innclime.schemas import DAY, HOTEL, HOTEL_DAY, READING
+from innclime.sources.archive import Archive
 from innclime.sources.outputs import load_table
+from innclime.sources.tables import read_table
 from tests.building import START, day, hotel, message, numbered, reading, write_tables
 from tests.comparing import assert_same_rows, query
 
@@ -134,6 +136,15 @@ def test_a_long_geohash_matches_only_when_recomputed_and_a_rerun_replaces(spark,
     assert load_table(folder / "hotel_daily").select("avg_tmpr_c", "n").collect() == [(10, 1)]
 
 
+def test_the_archive_may_lie_in_day_folders(spark, tmp_path, folder):
+    flat = scenario(tmp_path, [], [], series(WEST, SUMMER, 10, 20))
+    readings = read_table(spark, flat, "weather_archive")
+    Archive(folder / "weather_archive.parquet").land(readings)
+    filed = read_table(spark, folder.path, "weather_archive")
+    assert filed.dtypes == readings.dtypes
+    assert sorted(filed.collect()) == sorted(readings.collect())
+
+
 def test_published_values_hold_exactly_the_wire_fields(spark, awkward_dir):
     records = hotel_daily_publish(spark, awkward_dir).collect()
     values = [json.loads(record.msg_value) for record in records]

@@ -82,7 +82,8 @@ def test_positions_in_a_folder_topic_rise_from_batch_to_batch(spark, folder):
 
 
 def test_a_kafka_address_gives_the_connector_its_options(spark):
-    topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/weather")
+    topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/weather?minPartitions=64")
+    assert topic.read_options["minPartitions"] == "64"
     assert topic.read_options["subscribe"] == topic.write_options["topic"] == "weather"
     assert topic.read_options["startingOffsets"] == "earliest"
     assert topic.write_options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"

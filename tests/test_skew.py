@@ -1,16 +1,19 @@
 """The operators that split hot keys give the results of their plain counterparts, evenly spread."""
 
 import math
-from itertools import accumulate, groupby
+from collections import Counter
+from itertools import accumulate, groupby, product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from innclime.operators.arrival import WINDOW_US
 from innclime.operators.components import with_component
 from innclime.operators.joins import fan_out, look_up, repeat_for_each
 from innclime.operators.ordered import running_totals, split_hot_groups, with_previous
 from innclime.operators.proximity import nearest, within_radius
+from innclime.operators.window_totals import match_totals
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,6 +74,36 @@ def test_scans_over_split_groups_equal_plain_ones(spark, eight_tasks):
     assert sorted(scanned.select("id", "total", "previous.id").collect()) == sorted(expected)
 
 
+def test_window_totals_equal_those_of_all_matches(spark):
+    random = Random(0)
+
+    def arrivals(count):
+        """Around multiples of the window, where windows open and close."""
+        offsets = [0, 1, -1, *(random.randrange(-(10**10), 10**10) for _ in range(30))]
+        return [random.randrange(-2, 3) * WINDOW_US + random.choice(offsets) for _ in range(count)]
+
+    hotels, days, readings = arrivals(12), arrivals(4), arrivals(400)
+    expected = Counter()
+    for (hotel_id, hotel), day, (celsius, at) in product(
+        enumerate(hotels), days, enumerate(readings, 1)
+    ):
+        if abs(hotel - day) <= WINDOW_US and abs(at - max(hotel, day)) <= WINDOW_US:
+            expected[hotel_id] += celsius
+
+    def side(role, times, *columns):
+        rows = spark.createDataFrame(list(enumerate(times)), f"{role}_msg_id long, {role}_us long")
+        return rows.selectExpr("*", *columns)
+
+    cell, date = "7L as cell_id", "string(null) as wthr_date"
+    temperatures = "weather_msg_id + 1D as avg_tmpr_c", "0D as avg_tmpr_f"
+    totals = match_totals(
+        side("hotel", hotels, "hotel_msg_id as hotel_id", cell),
+        side("day", days, date),
+        side("weather", readings, cell, date, *temperatures),
+    )
+    assert dict(totals.groupBy("hotel_id").sum("sum_c").collect()) == expected
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_loners(spark):
     nodes = Random(0).sample(range(-(2**61), 2**61), 260)
     chain, star, loners = nodes[:200], nodes[200:255], nodes[255:]

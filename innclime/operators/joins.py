@@ -91,7 +91,10 @@ def fan_out(
     if is_small(left):
         tasks = task_count(left.sparkSession)
         well_spread = right_id and file_bytes(right) >= tasks * _SPLIT_BYTES
-        spread = right if well_spread else right.repartition(tasks)
+        # Sums of doubles can differ when a lost task runs again, so they must not route a row.
+        exact = [name for name, kind in right.dtypes if "double" not in kind]
+        route = F.xxhash64(*keys, *right_id, *exact)
+        spread = right if well_spread else right.repartition(tasks, route)
         return F.broadcast(left).join(spread, list(keys))
 
     left_lanes, right_lanes = _lanes(left, keys), _lanes(right, keys) if right_id else None

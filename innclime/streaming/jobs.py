@@ -68,7 +68,11 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The query, without trigger and checkpoint."""
 
+    def _prepare(self) -> None:
+        """Whatever has to exist before the first batch. Called at every start."""
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        self._prepare()
         writer = self._writer().option("checkpointLocation", self._checkpoint.path)
         spark = self._checkpoint.spark
         # State stores are never merged at run time, so their number has to fit from the start.

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from innclime.functions.keys import key_date_text
 from innclime.functions.temperature import mean_c, mean_f
@@ -52,11 +51,11 @@ class StaticHotelMeansJob(BatchedJob):
         """The serving table."""
         return self.table.read()
 
-    def _writer(self) -> DataStreamWriter:
+    def _prepare(self) -> None:
+        """Fill a new table with null rows, so that it is complete before any weather arrives."""
         no_weather = dict.fromkeys(("avg_tmpr_f", "avg_tmpr_c", "last_arrived_at"), F.lit(None))
         spine = repeat_for_each(self._hotels, self._dates, ["hotel_id"])
         self.table.upsert(spine.withColumns({"n": F.lit(0), **no_weather}), batch=0)
-        return super()._writer()
 
 
 class PublishedServingJob(BatchedJob):

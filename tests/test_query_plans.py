@@ -39,6 +39,11 @@ def test_readings_are_summed_before_any_shuffle(spark, sample_dir, as_if_large,
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_rows_are_routed_the_same_way_when_a_task_runs_again(spark, sample_dir, plan_of):
+    plan = plan_of(main_result(spark, sample_dir))
+    assert not re.search(r"RoundRobin|hashpartitioning\(.*sum_[cf]", plan)
+
+
 def test_dates_are_checked_per_group_and_not_per_reading(spark, sample_dir, plan_of):
     plan = plan_of(daily_means(read_table(spark, sample_dir, "weather_archive")))
     assert plan.rindex("RLIKE") < plan.index("Exchange")

@@ -52,7 +52,7 @@ def fit(described: DataFrame) -> LinearModel:
 
 def predict(model: LinearModel) -> Column:
     """The forecast for the day after a described day."""
-    return F.col("level_c") + model.predict()
+    return model.predict(F.col("level_c"))
 
 
 def _trimmed_mean(column: str) -> Column:

@@ -30,7 +30,7 @@ def impute(days: DataFrame) -> tuple[LinearModel, DataFrame]:
     described = materialize(_describe(days))
     model = LinearModel.fit(described.dropna(subset="known_c"), FEATURES, "anomaly")
     overall = described.agg(F.avg("known_c")).scalar()
-    predicted = F.coalesce("level_c", overall, F.lit(0.0)) + model.predict()
+    predicted = model.predict(F.coalesce("level_c", overall, F.lit(0.0)))
     return model, described.select(*days.columns, "level_c", predicted.alias("predicted_c"))
 
 

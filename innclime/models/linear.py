@@ -47,6 +47,7 @@ class LinearModel:
         columns = [F.lit(weight).alias(feature) for feature, weight in self.weights.items()]
         save_table(folder.spark.range(1, numPartitions=1).select(columns), folder)
 
-    def predict(self) -> Column:
-        """The weighted sum of the feature columns."""
-        return sum(F.col(feature) * weight for feature, weight in self.weights.items())
+    def predict(self, base: Column) -> Column:
+        """The base value plus the weighted sum of the feature columns."""
+        terms = (F.col(feature) * weight for feature, weight in self.weights.items())
+        return F.round(sum(terms, base), _DECIMALS)

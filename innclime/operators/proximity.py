@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.functions.sphere import distance_km, position_km
-from innclime.operators.joins import fan_out
+from innclime.operators.joins import fan_out, possibly_in
 from innclime.session import POINTS_PER_CUBE
 from innclime.sources.folders import materialize
 
@@ -27,6 +27,13 @@ _FINEST_LEVEL = 10
 _SLACK_KM = 1e-5
 
 
+def possibly_near(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """Leave out, without a shuffle, most rows of ``points`` that are far from every place."""
+    filed = _in_space(points, POINT, _POINT_AXES).withColumn("cube", _cube_of_point(radius_km))
+    searched = _searched_cubes(places, radius_km, side_km=radius_km)
+    return possibly_in(filed, searched, ["cube"]).select(points.columns)
+
+
 def within_radius(places: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
     """Each place with each row of ``points`` at most the radius away, and their ``distance_km``."""
     searches = _searched_cubes(places, radius_km, side_km=radius_km)
@@ -60,7 +67,7 @@ def _in_space(rows: DataFrame, coordinates: Sequence[str], axes: Sequence[str])
     return rows.withColumns(dict(zip(axes, position_km(*coordinates))))
 
 
-def _cube_of_point(side_km: Column | float) -> Column:
+def _cube_of_point(side_km: float) -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) / side_km) for axis in _POINT_AXES))
 
 

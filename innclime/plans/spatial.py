@@ -19,7 +19,7 @@ from innclime.operators.finest import FINE, finest_means
 from innclime.operators.hotels import cell_calendar, first_hotels, in_every_period, to_hotels
 from innclime.operators.joins import fan_out, look_up
 from innclime.operators.neighbours import own_or_neighbours, spread_outward, surroundings
-from innclime.operators.proximity import PLACE, POINT, nearest, within_radius
+from innclime.operators.proximity import PLACE, POINT, nearest, possibly_near, within_radius
 from innclime.sources.folders import materialize
 from innclime.sources.tables import read_table
 
@@ -75,14 +75,16 @@ def hotel_radius_temperature(
     computed once per month instead of once per day.
     """
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"), PLACE)
-    readings = as_totals(measured(read_table(spark, data_dir, "weather_archive")))
-    point_days = on_calendar(readings.groupBy(*POINT, "wthr_date").agg(*added_up(["n", "sum_c"])))
+    places = materialize(_places(hotels))
+    readings = measured(read_table(spark, data_dir, "weather_archive"))
+    nearby = as_totals(possibly_near(readings, places, radius_km))
+    point_days = on_calendar(nearby.groupBy(*POINT, "wthr_date").agg(*added_up(["n", "sum_c"])))
     point_months = point_days.groupBy(*POINT, F.trunc("wthr_date", "month").alias("month")).agg(
         F.collect_list(F.struct("wthr_date", mean_c())).alias("days")
     )
     weight = 1 / F.greatest("distance_km", F.lit(1.0))
     per_place = (
-        within_radius(_places(hotels), materialize(point_months), radius_km)
+        within_radius(places, materialize(point_months), radius_km)
         .select(*PLACE, weight.alias("weight"), "days")
         .select(*PLACE, "weight", F.inline("days"))
         .groupBy(*PLACE, "wthr_date")

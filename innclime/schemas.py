@@ -40,7 +40,7 @@ READING: WireFormat = (
     *TEMPERATURES,
     *DAY,
 )
-HOTEL_DAY: WireFormat = (*HOTEL, *DAY, *TEMPERATURES)
+HOTEL_DAY: WireFormat = (*HOTEL, *TEMPERATURES, *DAY)
 
 # The message key of the day records that are meant for use.
 DAY_KEY = "dummy"
@@ -62,7 +62,7 @@ HOTEL_ATTRIBUTES = HOTEL_COLUMNS[1:]
 DAY_COLUMNS = columns_of(DAY)
 FOLDER_COLUMNS = DAY_COLUMNS[1:]
 READING_COLUMNS = columns_of(READING)
-HOTEL_DAY_COLUMNS = columns_of(HOTEL_DAY)
+HOTEL_DAY_COLUMNS = columns_of(HOTEL + DAY + TEMPERATURES)
 
 _POSITION_DDL = "msg_id bigint, arrived_at timestamp"
 _PAYLOAD_DDL = "msg_key string, msg_value string"

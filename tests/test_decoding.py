@@ -37,7 +37,24 @@ def test_what_is_well_formed(spark):
     assert statuses(decode_hotels(messages(spark, values))) == ["ok"] * len(values)
 
 
-def test_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
+def test_a_long_message_that_fails_at_its_end_is_rejected_in_time(spark):
+    long_text = "plain " * 50_000 + '\n"' * 50_000
+    fields = {field.name: long_text if field.type == "string" else 10**15 for field in HOTEL}
+    whole = json.dumps(fields, separators=(",", ":"))
+    values = [whole, whole[:-1], whole + "x", "{" + " " * 500_000 + "x"]
+    assert statuses(decode_hotels(messages(spark, values))) == ["ok"] + ["malformed"] * 3
+
+
+@pytest.mark.parametrize(
+    "intact",
+    [
+        '{"Id":120, "Name":"a\\"b\\u00e9","City":null,"Latitude":-10.5e1,"Longitude":0}',
+        '{"Id":120,"Name":"a\\"b\\u00e9","Country":"","City":null,"Address":"1",'
+        '"Latitude":-10.5e1,"Longitude":0,"GeoHash":"s000"}',
+    ],
+    ids=["any layout", "usual layout"],
+)
+def test_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark, intact):
     types = {"bigint": (int,), "double": (int, float), "string": (str,)}
     allowed = {field.name: (*types[field.type], type(None)) for field in HOTEL}
 
@@ -49,7 +66,6 @@ def test_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
         return "ok" if all(type(v) in allowed.get(k, ()) for k, v in fields) else "malformed"
 
     random = Random(0)
-    intact = '{"Id":120, "Name":"a\\"b\\u00e9","City":null,"Latitude":-10.5e1,"Longitude":0}'
     values = []
     for _ in range(3000):
         at = random.randrange(len(intact))

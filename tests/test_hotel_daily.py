@@ -157,7 +157,7 @@ def test_published_values_hold_exactly_the_wire_fields(spark, awkward_dir):
         """
         SELECT hotel_id || '/' || d.text, hotel_id, hotel_name, country, city, address,
                if(isfinite(latitude), latitude, NULL), longitude, geohash,
-               d.wthr_date, d.wthr_year, d.wthr_month, d.wthr_day, avg(f), avg(c)
+               avg(f), avg(c), d.wthr_date, d.wthr_year, d.wthr_month, d.wthr_day
         FROM hotels CROSS JOIN (
             SELECT *, coalesce(wthr_date, 'null') AS text FROM day_records
             QUALIFY row_number() OVER (PARTITION BY text ORDER BY msg_id) = 1

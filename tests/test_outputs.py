@@ -34,6 +34,15 @@ def test_a_batch_is_appended_once(spark, folder):
     assert sorted(log.read().collect()) == [("a", 0), ("a", 1)]
 
 
+def test_a_stream_does_not_see_a_batch_that_is_still_being_written(spark, folder):
+    log = BatchLog(folder / "log", SCHEMA)
+    log.append(rows(spark, ("whole", 1)))
+    rows(spark, ("unfinished", 2)).write.parquet(log.folder.staging().path)
+    writer = log.stream().writeStream.option("checkpointLocation", (folder / "checkpoint").path)
+    writer.trigger(availableNow=True).start((folder / "copy").path).awaitTermination()
+    assert spark.read.parquet((folder / "copy").path).collect() == [("whole", 1)]
+
+
 def test_upserts_replace_by_key_and_survive_repeats_and_failures(spark, folder):
     table = KeyedTable(folder, SCHEMA, ["key"], cluster_by="key")
     table.upsert(rows(spark, ("a", 1), ("b", 1), (None, 1)), 0)

@@ -41,7 +41,7 @@ def describe(means: DataFrame) -> DataFrame:
     )
     offers = in_cells_of(offered_around(daily_maps(own), _REACH), own)
     nearby = offers.groupBy(*CELL_DAY).agg(_trimmed_mean("anomaly").alias("nearby_anomaly"))
-    return own.join(nearby, list(CELL_DAY)).fillna(0.0, FEATURES)
+    return own.join(nearby.hint("merge"), list(CELL_DAY)).fillna(0.0, FEATURES)
 
 
 def fit(described: DataFrame) -> LinearModel:

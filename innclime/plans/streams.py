@@ -103,11 +103,12 @@ def stream_live_publication(
 
     Windows count from the moment a record is read. Once per interval, the means so far are
     published for the keys that changed. After ``run_for``, and at least one publication, the job
-    stops and compacts its output topic; ``n_superseded`` counts a key's intermediate records.
+    catches up and compacts its output topic. ``n_superseded`` counts a key's earlier records.
     """
     folder = _home(spark, out_dir, "live")
     streams = (stream_table_widely(spark, data_dir, name) for name in _MESSAGES)
-    job = HotelDailyJob.from_messages(folder, *streams, wall_clock=True).run_for(run_for, every)
+    job = HotelDailyJob.from_messages(folder, *streams, wall_clock=True)
+    job.run_for(run_for, every).catch_up()
     compacted = save_table(compact(job.topic.read()), folder / "compacted")
     records = decode(compacted, HOTEL_DAY, trusted=True)
     return records.select("msg_key", *HOTEL_DAY_COLUMNS, header("n", "bigint"), "n_superseded")

@@ -33,6 +33,8 @@ ROWS_PER_PIECE = Setting("spark.innclime.rowsPerPiece", 10_000)
 POINTS_PER_CUBE = Setting("spark.innclime.pointsPerCube", 256)
 # A graph is contracted across the cluster until no more links than this remain.
 LINKS_PER_TASK = Setting("spark.innclime.linksPerTask", 100_000)
+# A micro-batch reads about this many bytes of an input table for each task, at most.
+BATCH_BYTES_PER_TASK = Setting("spark.innclime.batchBytesPerTask", 1 << 30)
 
 
 def task_count(spark: SparkSession) -> int:

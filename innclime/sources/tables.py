@@ -1,11 +1,10 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from innclime.operators.sizes import file_bytes
 from innclime.schemas import TABLE_SCHEMAS
+from innclime.session import BATCH_BYTES_PER_TASK, task_count
 from innclime.sources.archive import FOLDER_NAMES, Archive
 from innclime.sources.folders import Folder
 
@@ -14,9 +13,10 @@ _WORTH_SPREADING_BYTES = 256 << 10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with its fixed schema. The archive may also be kept in year/month/day folders."""
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(_pattern(data_dir, name))
+    location = Folder(spark, data_dir) / f"{name}.parquet"
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location.path)
     if name == "weather_archive" and set(FOLDER_NAMES) <= set(table.columns):
-        return Archive(Folder(spark, data_dir) / f"{name}.parquet").read()
+        return Archive(location).read()
     return table
 
 
@@ -26,14 +26,18 @@ def read_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return _widened(table, table)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream, from its first file on. Files added later follow."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(_pattern(data_dir, name))
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream, from its first file on. Files added later follow.
+
+    A large backlog is taken in several batches, so that a failure costs only one of them.
+    """
+    tables = Folder(spark, data_dir)
+    if not (tables / f"{name}.parquet").exists():
+        raise FileNotFoundError(f"No table {name} in {data_dir}")
+    batch_bytes = BATCH_BYTES_PER_TASK.of(spark) * task_count(spark)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream takes a single file only through a glob.
+    return reader.parquet(f"{tables.path}/{{{name}.parquet}}")
 
 
 def stream_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,9 +52,3 @@ def _widened(rows: DataFrame, table: DataFrame) -> DataFrame:
         return rows
     unique = ["msg_id"] if "msg_id" in rows.columns else []
     return rows.repartition(cores, *unique)
-
-
-def _pattern(data_dir: str, name: str) -> str:
-    """A glob for exactly this table. A file stream takes a single file only through a glob."""
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    return f"{literal_dir}/{{{name}.parquet}}"

@@ -13,6 +13,7 @@ from innclime.operators.days import listed_texts
 from innclime.operators.hotels import first_hotels
 from innclime.plans import streams
 from innclime.schemas import DAY, HOTEL, READING
+from innclime.session import BATCH_BYTES_PER_TASK, tuned
 from innclime.sources.tables import read_table, stream_table
 from innclime.sources.topics import FolderTopic
 from innclime.streaming.changelog import EagerChangelogJob, ThrottledUpdatesJob
@@ -111,6 +112,21 @@ def test_disorder_within_the_allowed_delay_changes_nothing(
     assert_as_defined(job(spark, data, folder.path), job.__name__, data)
 
 
+@pytest.mark.parametrize("job", [streams.stream_hotel_day_readings, streams.stream_reading_dedup])
+def test_a_backlog_in_any_order_is_released_in_order(spark, tmp_path, folder, job):
+    random = Random(1)
+    for delivery in deliveries(lambda _: random.randrange(3)):
+        data = write_tables(tmp_path, **delivery)
+    with tuned(spark, {BATCH_BYTES_PER_TASK.key: 1}):
+        assert_as_defined(job(spark, data, folder.path), job.__name__, data)
+    assert len(list(Path(folder.path).rglob("inbox/batch=*"))) == 3
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="weather_feed"):
+        streams.stream_unique_days(spark, str(tmp_path))
+
+
 def application(spark, data, folder, **options):
     inputs = (stream_table(spark, data, name) for name in MESSAGES)
     return HotelDailyJob.from_messages(folder, *inputs, **options)

@@ -6,12 +6,14 @@ never longer than their distance on the globe, so a search by cubes misses nothi
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.functions.sphere import distance_km, position_km
-from innclime.operators.joins import fan_out, possibly_in
+from innclime.operators.joins import fan_out, flag_possibly_in, possibly_in
 from innclime.session import POINTS_PER_CUBE
 from innclime.sources.folders import materialize
 
@@ -46,18 +48,28 @@ def nearest(places: DataFrame, points: DataFrame, radius_km: float) -> DataFrame
     """For each distinct place, the nearest of the distinct points within the radius, if any.
 
     Distances are compared rounded to six decimals; ties go to the lowest ``lat``, then ``lng``.
-    Where points are dense the search moves on to ever smaller cubes, and keeps for a place only
-    those that can still hold its nearest point. A place is thus compared with few points, however
-    many lie within the radius.
+    A place is compared with all points of a sparse cube. A crowded cube is divided again and
+    again, keeping only the parts that can still hold the place's nearest point. So a place meets
+    few points, however many lie within the radius.
     """
-    points = materialize(_in_space(points.select(*POINT), POINT, _POINT_AXES))
-    sides = _cube_sides(points, 2 * radius_km)
-    searches = _searched_cubes(places.select(*PLACE), radius_km, sides[0])
-    for side, finer_side in zip(sides, sides[1:]):
-        searches = materialize(_refine(searches, points, side, finer_side, radius_km))
-
-    filed = points.withColumn("cube", _cube_of_point(sides[-1]))
-    near = _close_enough(fan_out(searches, filed, ["cube"], PLACE), radius_km)
+    side, limit = 2 * radius_km, POINTS_PER_CUBE.of(points.sparkSession)
+    points = _in_space(points.select(*POINT), POINT, _POINT_AXES)
+    places = places.select(*PLACE, F.lit(float(radius_km)).alias("at_most"))
+    searches = _searched_cubes(places, radius_km, side)
+    candidates = []
+    for level in count():
+        points = materialize(points.withColumn("cube", _cube_of_point(side)))
+        crowded = points.groupBy("cube").count().where(F.col("count") > limit)
+        searches = materialize(flag_possibly_in(searches, crowded, ["cube"], "crowded"))
+        unsettled = searches.where("crowded")
+        if level == _FINEST_LEVEL or unsettled.isEmpty():
+            candidates.append(fan_out(searches, points, ["cube"], PLACE, POINT))
+            break
+        candidates.append(fan_out(searches.where("not crowded"), points, ["cube"], PLACE))
+        points, side = possibly_in(points, unsettled, ["cube"]), side / _REFINEMENT
+        searches = _refine(unsettled, points, side)
+
+    near = _close_enough(reduce(DataFrame.unionByName, candidates), radius_km)
     rank = F.rint(F.col("distance_km") * 1e6).alias("rank")
     best = near.groupBy(*PLACE).agg(F.min(F.struct(rank, *POINT, "distance_km")).alias("best"))
     return best.select(*PLACE, "best.*").drop("rank")
@@ -92,27 +104,12 @@ def _close_enough(candidates: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def _cube_sides(points: DataFrame, coarsest_km: float) -> list[float]:
-    """The sides of the cubes to search, down to the first at which none is crowded."""
-    limit = POINTS_PER_CUBE.of(points.sparkSession)
+def _refine(searches: DataFrame, points: DataFrame, finer_km: float) -> DataFrame:
+    """Replace each searched cube by those of its parts that may hold the place's nearest point.
 
-    def is_crowded(side_km: float) -> bool:
-        populations = points.groupBy(_cube_of_point(side_km)).count()
-        return not populations.where(F.col("count") > limit).isEmpty()
-
-    sides = [coarsest_km]
-    while len(sides) <= _FINEST_LEVEL and is_crowded(sides[-1]):
-        sides.append(sides[-1] / _REFINEMENT)
-    return sides
-
-
-def _refine(
-    searches: DataFrame, points: DataFrame, side_km: float, finer_km: float, radius_km: float
-) -> DataFrame:
-    """Replace each searched cube by those of its parts that may hold the place's nearest point."""
-    parts = points.groupBy(
-        _cube_of_point(side_km).alias("cube"), _cube_of_point(finer_km).alias("part")
-    ).agg(
+    ``at_most`` is how far away that point can be, and shrinks with every part that is seen.
+    """
+    parts = points.groupBy("cube", _cube_of_point(finer_km).alias("part")).agg(
         *(F.min(axis).alias(f"{axis}_low") for axis in _POINT_AXES),
         *(F.max(axis).alias(f"{axis}_high") for axis in _POINT_AXES),
     )
@@ -121,18 +118,21 @@ def _refine(
         (F.col(f"{point}_low") - F.col(place), F.col(place) - F.col(f"{point}_high"))
         for place, point in zip(_PLACE_AXES, _POINT_AXES)
     ]
+    to_near_side = _length([F.greatest(*pair, F.lit(0.0)) for pair in offsets])
+    to_far_corner = _length([F.least(*pair) for pair in offsets])
     bounded = fan_out(searches, parts, ["cube"], PLACE).select(
         *PLACE,
         *_PLACE_AXES,
         F.col("part").alias("cube"),
-        _length([F.greatest(*pair, F.lit(0.0)) for pair in offsets]).alias("at_least"),
-        _length([F.least(*pair) for pair in offsets]).alias("at_most"),
+        to_near_side.alias("at_least"),
+        F.least("at_most", to_far_corner).alias("at_most"),
     )
+    promising = F.col("at_least") <= F.col("at_most") + _SLACK_KM
     return (
-        bounded.where(F.col("at_least") <= radius_km + _SLACK_KM)
+        bounded.where(promising)
         .withColumn("at_most", F.min("at_most").over(Window.partitionBy(*PLACE)))
-        .where(F.col("at_least") <= F.col("at_most") + _SLACK_KM)
-        .select(searches.columns)
+        .where(promising)
+        .drop("at_least")
     )
 
 

@@ -1,9 +1,8 @@
 """Folders on the cluster's shared file system, and scratch tables in them."""
 
 import json
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -11,7 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innclime.session import is_local
+from innclime.session import tuned
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -91,8 +92,8 @@ class Folder:
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
-    """The folder that a job writes to: the given one, or else a new one on shared storage."""
-    return Folder(spark, path) if path else _fresh_folder(spark)
+    """The folder that a job writes to: the given one, or else a new one in the warehouse."""
+    return Folder(spark, path) if path else _unused(_warehouse(spark))
 
 
 _scratch_tables: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
@@ -104,34 +105,44 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
     table's real size. ``reader`` names another session to read with.
     """
-    spark = reader or rows.sparkSession
-    scratch = _fresh_folder(spark)
-    rows.write.parquet(scratch.path)
-    if (made_in_scope := _scratch_tables.get()) is not None:
-        made_in_scope.append(scratch)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return _write_scratch(rows, reader or rows.sparkSession, _scratch_tables.get())
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the scratch tables that ``materialize`` made inside the block."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the scratch tables that ``materialize`` made inside the block.
+
+    The block is handed a function that materializes a result which outlives it.
+    """
+    made_outside = _scratch_tables.get()
     made_in_scope: list[Folder] = []
     token = _scratch_tables.set(made_in_scope)
     try:
-        yield
+        yield lambda rows: _write_scratch(rows, rows.sparkSession, made_outside)
     finally:
         _scratch_tables.reset(token)
         for scratch in made_in_scope:
             scratch._files.delete(scratch._location, True)
 
 
-def _fresh_folder(spark: SparkSession) -> Folder:
-    """An unused path under ``spark.checkpoint.dir``, which only a local session may leave unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="innclime-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"innclime-{uuid.uuid4().hex}"
+def _write_scratch(rows: DataFrame, reader: SparkSession, made: list[Folder] | None) -> DataFrame:
+    scratch = _unused(_scratch_root(reader))
+    if made is not None:
+        made.append(scratch)
+    with tuned(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(scratch.path, compression="zstd")
+    return reader.read.schema(rows.schema).parquet(scratch.path)
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    """``spark.checkpoint.dir``, or without it a place in the warehouse, which is shared too."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return Folder(spark, shared) if shared else _warehouse(spark) / "innclime-scratch"
+
+
+def _warehouse(spark: SparkSession) -> Folder:
+    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def _unused(parent: Folder) -> Folder:
+    return parent / f"innclime-{uuid.uuid4().hex}"

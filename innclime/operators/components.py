@@ -1,13 +1,14 @@
 """Connected components of a graph, by random contraction.
 
-In each pass, every node joins the neighbour with the lowest hash, or stays by itself, and the
-links are rewritten between the resulting groups. A pass removes a constant share of the nodes, so
-even one long chain needs only logarithmically many (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). A remainder of checked, small size is finished in one task.
+In each pass, the links are dealt to tasks in shares of bounded size. Every node joins the node
+with the lowest hash that it reaches within a share, which is at least any neighbour, and the links
+are rewritten between the resulting groups until none remains. A pass removes a constant part of
+the nodes, so even one long chain needs only logarithmically many (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020).
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,43 +16,63 @@ from pyspark.sql import functions as F
 
 from innclime.operators.joins import look_up
 from innclime.session import LINKS_PER_TASK
-from innclime.sources.folders import materialize
+from innclime.sources.folders import materialize, scratch_scope
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add a ``component`` number that is equal exactly for nodes joined by a chain of links.
+    """Add ``component``: the smallest node that a chain of links joins to the row's, or itself.
 
-    ``rows`` has one row per value of the 64-bit column ``node``; ``links`` has two such columns.
+    ``node`` names a 64-bit column of ``rows``; ``links`` has two such columns.
     """
-    remaining = materialize(_simplified(links.toDF("a", "b")))
-    passes = []
-    for seed in count():
-        leaders = materialize(_choose_leaders(remaining, seed))
-        between_leaders = _follow(_follow(remaining, "a", leaders), "b", leaders)
-        remaining = materialize(_simplified(between_leaders))
-        passes.append(leaders)
-        if remaining.count() <= LINKS_PER_TASK.of(rows.sparkSession):
-            break
-
-    leaders = _finish(remaining)
-    for earlier in reversed(passes):
-        leaders = materialize(_follow(earlier, "leader", leaders))
-    labelled = rows.join(leaders.toDF(node, "component"), node, "left")
+    labelled = rows.join(_components(links).toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the smallest node of its component as ``leader``."""
+    share = LINKS_PER_TASK.of(links.sparkSession)
+    with scratch_scope() as keep:
+        remaining = materialize(_simplified(links.toDF("a", "b")))
+        passes = []
+        while n_links := remaining.count():
+            shares = remaining.repartition(math.ceil(n_links / share))
+            passes.append(materialize(_choose_leaders(shares, seed=len(passes))))
+            between_leaders = _follow(_follow(remaining, "a", passes[-1]), "b", passes[-1])
+            remaining = materialize(_simplified(between_leaders))
+
+        leaders = passes.pop() if passes else remaining.toDF("node", "leader")
+        for earlier in reversed(passes):
+            leaders = materialize(_follow(earlier, "leader", leaders))
+        return keep(_follow(leaders, "leader", leaders.groupBy("leader").agg(F.min("node"))))
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the ``leader``: itself or a neighbour, whichever hashes lowest."""
-    a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
+def _choose_leaders(shares: DataFrame, seed: int) -> DataFrame:
+    """For each linked ``node``, the ``leader``: the lowest-hashing node it reaches in any share."""
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[tuple[int, int], tuple[int, int]] = {}
+
+        def root(hashed: tuple[int, int]) -> tuple[int, int]:
+            while parent.setdefault(hashed, hashed) != hashed:
+                parent[hashed] = parent[parent[hashed]]
+                hashed = parent[hashed]
+            return hashed
+
+        for batch in batches:
+            for a, b, a_hash, b_hash in zip(*(column.to_pylist() for column in batch.columns)):
+                lower, higher = sorted((root((a_hash, a)), root((b_hash, b))))
+                parent[higher] = lower
+        nodes = list(parent)
+        offers = {"node": [node for _, node in nodes], "leader": [root(node)[1] for node in nodes]}
+        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in offers.items()})
+
+    hashed = shares.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
+    offers = hashed.mapInArrow(offer_leaders, "node bigint, leader bigint")
     lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
     return offers.groupBy("node").agg(lowest.alias("leader"))
 
@@ -60,25 +81,3 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their leaders. A hub with many rows is salted."""
     found = look_up(rows, leaders.toDF(column, "_leader"), [column], rows.columns, "left")
     return found.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """The final leader of each node of a small graph, by union-find."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        columns = {"node": nodes, "leader": [root(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
-
-    return links.coalesce(1).mapInArrow(union_find, "node bigint, leader bigint")

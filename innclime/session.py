@@ -31,7 +31,7 @@ ROWS_PER_LANE = Setting("spark.innclime.rowsPerLane", 2_000)
 ROWS_PER_PIECE = Setting("spark.innclime.rowsPerPiece", 10_000)
 # A nearest-point search refines its grid until no cube holds more points than this.
 POINTS_PER_CUBE = Setting("spark.innclime.pointsPerCube", 256)
-# A graph is contracted across the cluster until no more links than this remain.
+# A task that contracts a graph takes about this many links.
 LINKS_PER_TASK = Setting("spark.innclime.linksPerTask", 100_000)
 # A micro-batch reads about this many bytes of an input table for each task, at most.
 BATCH_BYTES_PER_TASK = Setting("spark.innclime.batchBytesPerTask", 1 << 30)

@@ -5,7 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innclime.llm import bpe, language, token_counts, toxicity
+from innclime.llm import bpe, decontamination, embedding_dedup, language, token_counts, toxicity
+from innclime.llm.jaccard_join import JaccardJoin
+from innclime.llm.substring_dedup import remove_repeated_words
+from innclime.llm.suffix_dedup import remove_repeated_bytes
 from innclime.sources.folders import output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -72,6 +75,50 @@ def cached_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items, and which."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = decontamination.find_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    marked = decontamination.mark_contaminated(docs, found)
+    return marked.select("doc_id", "contaminated", "matches")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings by links at a cosine of 0.9."""
+    return embedding_dedup.near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every repeated string of 200 bytes out of the documents, and digest what is left."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), 200).select(
+        "doc_id",
+        "n_bytes",
+        _total_length(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by links between those that share 90% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin(threshold=0.9, shingle_words=3).components(docs)
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every repeated sequence of 35 words out of the documents, and digest what is left."""
+    return remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), 35).select(
+        "doc_id",
+        "n_words",
+        _total_length(F.col("removed")).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. Null is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -22,7 +22,7 @@ _ROWS_COMPARED_LOCALLY = 1 << 17
 _ALONE, _FIRST_OF_SEVERAL, _FURTHER = range(3)
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
+def bound_worker_memory(spark: SparkSession) -> None:
     """Keep Arrow batches of long texts small, unless the session has its own limit.
 
     The setting stays, because it has to hold whenever the returned plans are run.
@@ -46,7 +46,7 @@ def map_chunks(
     rows: DataFrame, function: BatchFunction, schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """Apply the function to batches that hold about ``size`` bytes in their ``text`` column."""
-    limit_batch_bytes(rows.sparkSession)
+    bound_worker_memory(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(function, _in_chunks(batches, size)), schema)
 
 
@@ -61,7 +61,7 @@ def map_groups(
     Unlike ``applyInArrow``, this pays for a call per batch and not per group. The caller bounds
     the size of the groups.
     """
-    limit_batch_bytes(rows.sparkSession)
+    bound_worker_memory(rows.sparkSession)
 
     def apply(batches: Batches) -> Batches:
         for groups in _whole_groups(batches, keys):
@@ -77,7 +77,7 @@ def rows_with_shared_key(texts: DataFrame, derive: BatchFunction, schema: str) -
     known to stay, so only the first of them goes to the key's task and the others are salted. The
     texts are sorted first, so that a task which runs again forms the same batches.
     """
-    limit_batch_bytes(texts.sparkSession)
+    bound_worker_memory(texts.sparkSession)
 
     def derive_and_compare(batches: Batches) -> Batches:
         for rows in gathered(map(derive, _in_chunks(batches, CHUNK_BYTES)), _ROWS_COMPARED_LOCALLY):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import Strings, group_offsets, hashes_of, list_array, offsets_of
-from innclime.llm.batches import Batches, gathered, limit_batch_bytes, valid_text
+from innclime.llm.batches import Batches, gathered, bound_worker_memory, valid_text
 from innclime.llm.vocabulary import Vocabulary
 from innclime.operators.sizes import file_bytes
 from innclime.session import task_count
@@ -56,7 +56,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     repeated ``doc_id``s are carried along, and other columns are ignored.
     """
     spark = docs.sparkSession
-    limit_batch_bytes(spark)
+    bound_worker_memory(spark)
     vocabulary = Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8"))
     by_size = min(math.ceil(file_bytes(docs) / _INPUT_BYTES_PER_BUCKET), _MAX_BUCKETS)
     n_buckets = max(task_count(spark), by_size)
@@ -82,7 +82,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     are not UTF-8 become U+FFFD. All other columns stay, except an earlier ``text``.
     """
     spark = encoded.sparkSession
-    limit_batch_bytes(spark)
+    bound_worker_memory(spark)
     pieces = Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8")).pieces()
     if len(pieces) > _MAX_PIECES:
         raise ValueError(f"A vocabulary may have {_MAX_PIECES} pieces, not {len(pieces)}")

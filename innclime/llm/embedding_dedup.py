@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import group_offsets, list_array, lowest_reachable
-from innclime.llm.batches import gathered, limit_batch_bytes, map_groups
+from innclime.llm.batches import gathered, bound_worker_memory, map_groups
 from innclime.llm.cross_polytope import CrossPolytope, visits
 from innclime.operators.components import with_component
 from innclime.operators.joins import look_up
@@ -48,7 +48,7 @@ def near_duplicates(
     link. Repeated rows link with each other, and rows that share an id share their component. Other
     columns are ignored.
     """
-    limit_batch_bytes(vectors.sparkSession)
+    bound_worker_memory(vectors.sparkSession)
     is_usable = F.expr(
         """vec_id is not null and exists(embedding, x -> x != 0)
            and forall(embedding, x -> abs(x) < double('inf'))"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import Strings, offsets_of, owners_of, sums
-from innclime.llm.batches import chunks, limit_batch_bytes, map_chunks, valid_text
+from innclime.llm.batches import chunks, bound_worker_memory, map_chunks, valid_text
 from innclime.llm.words import character_ngrams, distinct_lower_case, letter_words
 from innclime.sources.folders import materialize, scratch_scope
 
@@ -102,7 +102,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty. A tie goes to the language with the most training text. Every row stays, and columns
     that already have the two names are replaced.
     """
-    limit_batch_bytes(docs.sparkSession)
+    bound_worker_memory(docs.sparkSession)
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 

@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from innclime.llm.arrays import offsets_of, sums
-from innclime.llm.batches import Batches, limit_batch_bytes, valid_text
+from innclime.llm.batches import Batches, bound_worker_memory, valid_text
 from innclime.llm.vocabulary import Vocabulary, is_plain_byte_level
 from innclime.operators.joins import join_null_safe, look_up
 from innclime.sources.folders import Folder, materialize, scratch_scope
@@ -56,7 +56,7 @@ def count_tokens(
     counted: null becomes empty, bytes that are not UTF-8 become U+FFFD, and then ``normalize``
     applies. Null and repeated ``doc_id``s are carried along, and other columns are ignored.
     """
-    limit_batch_bytes(docs.sparkSession)
+    bound_worker_memory(docs.sparkSession)
     tokenizer = _TokenizerFile.read(tokenizer_path)
     shelf = cache / f"tokenizer={tokenizer.digest()}"
     texts = docs.select("doc_id", normalize(valid_text()).alias("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import Strings, group_offsets, hashes_of, list_array, owners_of, sums
-from innclime.llm.batches import chunks, limit_batch_bytes, valid_text
+from innclime.llm.batches import chunks, bound_worker_memory, valid_text
 from innclime.llm.words import character_ngrams, distinct_lower_case, flag_characters, letter_words
 
 # Characters that end a sentence: line breaks, and full stops in Latin, CJK, Arabic and Indic text.
@@ -62,7 +62,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
     has its ``start`` in UTF-8 bytes, its ``text`` and its ``score``. A text that is null or has no
     word scores 0. Every row stays, and columns that already have the two names are replaced.
     """
-    limit_batch_bytes(docs.sparkSession)
+    bound_worker_memory(docs.sparkSession)
     judged = docs.withColumn("score", _verdict(model, threshold))
     return judged.withColumns(
         {"score": F.col("score.score"), "offending": F.col("score.offending")}
@@ -71,7 +71,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score`` puts below the threshold, with all their columns unchanged."""
-    limit_batch_bytes(docs.sparkSession)
+    bound_worker_memory(docs.sparkSession)
     return docs.where(_verdict(model, threshold)["score"] < threshold)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import group_offsets, list_array, lowest_reachable
-from innclime.llm.batches import gathered, bound_worker_memory, map_groups
+from innclime.llm.batches import bound_worker_memory, gathered, map_groups
 from innclime.llm.cross_polytope import CrossPolytope, visits
 from innclime.operators.components import with_component
 from innclime.operators.joins import look_up

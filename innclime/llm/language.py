@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import Strings, offsets_of, owners_of, sums
-from innclime.llm.batches import chunks, bound_worker_memory, map_chunks, valid_text
+from innclime.llm.batches import bound_worker_memory, chunks, map_chunks, valid_text
 from innclime.llm.words import character_ngrams, distinct_lower_case, letter_words
 from innclime.sources.folders import materialize, scratch_scope
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import Strings, group_offsets, hashes_of, list_array, owners_of, sums
-from innclime.llm.batches import chunks, bound_worker_memory, valid_text
+from innclime.llm.batches import bound_worker_memory, chunks, valid_text
 from innclime.llm.words import character_ngrams, distinct_lower_case, flag_characters, letter_words
 
 # Characters that end a sentence: line breaks, and full stops in Latin, CJK, Arabic and Indic text.
@@ -23,16 +23,21 @@ _SENTENCE_ENDS = "\n\r.!?…。！？؟।"
 _NGRAM_LENGTHS = (4, 6)
 _N_WEIGHTS = 1 << 20
 _CHUNK_BYTES = 2 << 20
-_LEARNING_RATE = 0.15
+# The log-odds of a sentence without any sign of toxicity: low enough for a whole book to be clean.
+_BIAS = -12.0
+# Toxic texts must use a feature this many times as often as others for it to be a sign at all.
+_LEAST_LIFT = 3
+_LEARNING_RATE, _MOMENTUM, _RECOVERY = 0.3, 0.8, 1.2
+# A feature moves at half the full rate when it has this many misjudged documents behind it.
+_HALF_RATE_EVIDENCE = 4.0
 _VERDICT = "score double, offending array<struct<start: bigint, text: string, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence: the bias plus the weights of its words' features."""
+    """The log-odds of a sentence: a fixed bias plus the weights of its words' features."""
 
     weights: np.ndarray
-    bias: float
 
 
 def train(
@@ -40,13 +45,13 @@ def train(
     labels: DataFrame,
     max_documents: int = 8_000,
     max_bytes: int = 12 << 20,
-    steps: int = 80,
-    sparsity: float = 0.5,
+    steps: int = 50,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Fit the model to a bounded sample of the documents that have a ``toxic`` label of 0 or 1.
 
     The sample holds whole texts, chosen by a hash of their id: at most ``max_documents`` and
-    ``max_bytes``, half for each label. ``sparsity`` is the L1 penalty on the weights. Rows without
+    ``max_bytes``, half for each label. ``sparsity`` scales the L1 penalty on the weights. Rows without
     id or label are ignored, and an id with both labels is toxic. Without a toxic example, the model
     finds nothing toxic.
     """
@@ -103,15 +108,29 @@ class _Bags:
     def log_odds(self, model: ToxicityModel) -> np.ndarray:
         """The log-odds that each sentence is toxic."""
         of_words = np.bincount(self._feature_owners, model.weights.take(self._features))
-        return model.bias + sums(of_words.take(self._words), self._word_offsets)
+        return _BIAS + sums(of_words.take(self._words), self._word_offsets)
 
-    def noisy_or(self, log_odds: np.ndarray) -> np.ndarray:
-        """The probability that each text has a toxic sentence."""
-        return -np.expm1(-sums(np.logaddexp(0, log_odds), self.sentence_offsets))
+    def hazards(self, log_odds: np.ndarray) -> np.ndarray:
+        """``-log prod(1 - p)`` over each text's sentences. Their noisy-or is ``1 - exp(-hazard)``."""
+        return sums(np.logaddexp(0, log_odds), self.sentence_offsets)
 
     def weight_gradient(self, by_sentence: np.ndarray) -> np.ndarray:
         """A gradient with respect to the log-odds, carried back to the weights."""
         by_word = np.bincount(self._words, np.repeat(by_sentence, np.diff(self._word_offsets)))
+        return self._by_feature(by_word)
+
+    def association(self, chosen: np.ndarray) -> np.ndarray:
+        """For each feature, the log-likelihood ratio that the chosen texts clearly favour it."""
+        texts = owners_of(self._word_offsets[self.sentence_offsets])
+        uses = np.sort(texts << 32 | self._words)
+        text, word = np.divmod(uses[group_offsets(uses)[:-1]], 1 << 32)
+        observed = self._by_feature(np.bincount(word, chosen[text]))
+        lifted = _LEAST_LIFT * chosen[text].sum()
+        expected = self._by_feature(np.bincount(word)) * lifted / (lifted + (~chosen[text]).sum() + 1)
+        excess = np.maximum(observed - expected, 0)
+        return observed * np.log1p(excess / np.maximum(expected, 1e-9)) - excess
+
+    def _by_feature(self, by_word: np.ndarray) -> np.ndarray:
         return np.bincount(self._features, by_word.take(self._feature_owners), _N_WEIGHTS)
 
 
@@ -137,24 +156,30 @@ def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> pa
 def _fit(bags: _Bags, toxic: np.ndarray, steps: int, sparsity: float) -> ToxicityModel:
     """Minimize the log loss of the documents by gradient descent with momentum.
 
-    Weights stay at or above zero, so no harmless word can excuse a toxic one. All share one step
-    size, which lets features that many toxic documents have grow before those of a single one.
+    Weights stay at or above zero, so no harmless word can excuse a toxic one. A feature's penalty
+    falls with its association, so the rare words of one toxic document do not take the blame. A step
+    that would raise the loss is not taken, and the next starts afresh at half the rate.
     """
+    penalty = sparsity / np.maximum(bags.association(toxic), 1e-3) ** 2
     n_sentences = np.diff(bags.sentence_offsets)
-    prior = (toxic[n_sentences > 0].sum() + 1e-9) / (n_sentences.sum() + 1)
-    model = ToxicityModel(np.zeros(_N_WEIGHTS), np.log(prior / 2))
-    velocity, bias_velocity, scale = np.zeros(_N_WEIGHTS), 0.0, np.zeros(_N_WEIGHTS)
+    model = trial = ToxicityModel(np.zeros(_N_WEIGHTS))
+    least_loss, rate, velocity, descent = np.inf, _LEARNING_RATE, 0.0, 0.0
     for _ in range(steps):
-        log_odds = bags.log_odds(model)
-        predicted = np.maximum(bags.noisy_or(log_odds), 1e-12)
-        by_text = np.where(toxic, 1 - 1 / predicted, 1.0)
-        by_sentence = np.repeat(by_text, n_sentences) * _probability(log_odds)
-        gradient = bags.weight_gradient(by_sentence) + sparsity
-        scale = bags.weight_gradient(np.abs(by_sentence)) + 4.0
-        velocity = 0.8 * velocity - _LEARNING_RATE * gradient / scale
-        bias_velocity = 0.8 * bias_velocity - by_sentence.sum() / (np.abs(by_sentence).sum() + 1)
-        model = ToxicityModel(np.maximum(model.weights + velocity, 0), model.bias + bias_velocity)
-    return ToxicityModel(model.weights.astype(np.float32), float(model.bias))
+        log_odds = bags.log_odds(trial)
+        hazard = np.maximum(bags.hazards(log_odds), np.exp(_BIAS))
+        of_texts = -np.expm1(-hazard)
+        loss = np.where(toxic, -np.log(of_texts), hazard).sum() + penalty @ trial.weights
+        if loss < least_loss:
+            model, least_loss, rate = trial, loss, min(rate * _RECOVERY, _LEARNING_RATE)
+            by_text = np.where(toxic, 1 - 1 / of_texts, 1.0)
+            by_sentence = np.repeat(by_text, n_sentences) * _probability(log_odds)
+            evidence = bags.weight_gradient(np.abs(by_sentence)) + _HALF_RATE_EVIDENCE
+            descent = -(bags.weight_gradient(by_sentence) + penalty) / evidence
+        else:
+            rate, velocity = rate / 2, 0.0
+        velocity = _MOMENTUM * velocity + rate * descent
+        trial = ToxicityModel(np.maximum(model.weights + velocity, 0))
+    return ToxicityModel(model.weights.astype(np.float32))
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -173,7 +198,7 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
 
 def _judge(bags: _Bags, model: ToxicityModel, threshold: float) -> pa.StructArray:
     log_odds = bags.log_odds(model)
-    of_texts, of_sentences = bags.noisy_or(log_odds), _probability(log_odds)
+    of_texts, of_sentences = -np.expm1(-bags.hazards(log_odds)), _probability(log_odds)
     text = owners_of(bags.sentence_offsets)
     worst = np.zeros(len(of_texts))
     np.maximum.at(worst, text, of_sentences)

@@ -52,8 +52,8 @@ def flag_characters(data: np.ndarray, test: Callable[[str], bool]) -> np.ndarray
 
 
 def character_ngrams(words: pa.StringArray, n: int) -> tuple[pa.StringArray, np.ndarray]:
-    """The n-grams of the words with a space on either side, and the offsets of each word's."""
-    padded = Strings.of(pc.binary_join_element_wise("", words, "", " "))
+    """The n-grams of the words, and the offsets of each word's. A space marks a word's ends."""
+    padded = Strings.of(pc.binary_join_element_wise("", words, "", " ") if n > 1 else words)
     characters = np.append(np.flatnonzero(padded.data & 0xC0 != 0x80), len(padded.data))
     first = np.searchsorted(characters, padded.offsets)
     counts = np.maximum(np.diff(first) - n + 1, 0)

@@ -45,6 +45,8 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
         counts, counted = [f"count_{lane}" for lane in range(8)], size
         columns = {f"of_{size}": " | ".join(bits), **dict(zip(counts, totals))}
         windows = windows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+        # A generator starts a new Java method. All sizes in one would be too long for the JIT.
+        windows = windows.selectExpr("inline(array(struct(*)))")
 
     sized = ", ".join(f"{size}, of_{size}" for size in sizes)
     each = f"stack({len(sizes)}, {sized}) as (size, fingerprint)"

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innclime.operators.sizes import file_bytes, is_small
+from innclime.operators.sizes import file_bytes, has_little_text, is_small
 from innclime.session import ROWS_PER_LANE, task_count
 
 # Bounds the list of salted keys. A key that is not on it has under 1/4096 of the rows.
@@ -44,13 +44,14 @@ def flag_possibly_in(
 ) -> DataFrame:
     """Add, without a shuffle, a flag that is true if a row's key is among the others'.
 
-    It is also true for a few more: keys are hashed into a fixed number of slots, which bounds the
-    broadcast of those in use.
+    It is also true for a few more. The keys set two bits each in a Bloom filter of a fixed number
+    of 64-bit slots, which bounds the broadcast. With 10 million keys, under 1% of other rows pass.
     """
-    slot = f"pmod(hash({', '.join(keys)}), {_SLOTS})"
-    used = F.broadcast(others.selectExpr(f"{slot} as _slot").distinct())
-    matched = rows.join(used, F.expr(f"{slot} = _slot"), "left")
-    return matched.selectExpr(*rows.columns, f"_slot is not null as {flag}")
+    key = f"xxhash64({', '.join(keys)})"
+    slot, bits = f"pmod({key}, {_SLOTS})", f"(1L << int({key} >>> 58) | 1L << int({key} >>> 52))"
+    used = others.groupBy(F.expr(f"{slot} as _slot")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    matched = rows.join(F.broadcast(used), F.expr(f"{slot} = _slot"), "left")
+    return matched.selectExpr(*rows.columns, f"({bits} & ~_bits) <=> 0 as {flag}")
 
 
 def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,8 +62,9 @@ def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 def repeat_for_each(rows: DataFrame, periods: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Each row once for every period (day, month), for results that must list them all.
 
-    The rows are dealt into lanes by ``row_id``, the periods are copied to every lane, and the two
-    are joined on the lane. A list of periods that is small enough to broadcast needs only one.
+    This is a cross join, bounded by the list of periods. The rows are dealt into lanes by
+    ``row_id``, the periods are copied to every lane, and the two are joined on the lane. A list
+    that is small enough to broadcast needs only one.
     """
     tasks = task_count(rows.sparkSession)
     short_list = is_small(periods)
@@ -88,7 +90,7 @@ def fan_out(
     Crowded keys of the left side are salted by ``left_id``. Give ``right_id`` too if the right
     side can also have any number of rows per key.
     """
-    if is_small(left):
+    if is_small(left) and has_little_text(left):
         tasks = task_count(left.sparkSession)
         well_spread = right_id and file_bytes(right) >= tasks * _SPLIT_BYTES
         # Sums of doubles can differ when a lost task runs again, so they must not route a row.
@@ -119,6 +121,18 @@ def look_up(
     """
     if is_small(values):
         return join_null_safe(rows, F.broadcast(values), keys, how)
+    return salted_look_up(rows, values, keys, row_id, how, size)
+
+
+def salted_look_up(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+    size: str | None = None,
+) -> DataFrame:
+    """``look_up`` for values that are known to grow with the rows, and so are not broadcast."""
     lanes = _lanes(values, keys, size) if size else _lanes(rows, keys)
     dealt, copied = _salt(rows, values, keys, lanes, row_id, "_lane")
     return join_null_safe(dealt, copied, [*keys, "_lane"], how).drop("_lane")

@@ -1,9 +1,12 @@
-"""Size checks that cost no Spark job."""
+"""Size checks. Only ``has_little_text`` costs a Spark job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innclime.session import SMALL_BYTES
 
+_USUAL_COMPRESSION = 16
+
 
 def file_bytes(rows: DataFrame) -> int:
     """The size of all files that the rows are computed from."""
@@ -24,6 +27,8 @@ def is_small(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= SMALL_BYTES.of(rows.sparkSession)
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """``is_small`` for rows that are known not to outnumber their input, despite any joins."""
-    return file_bytes(rows) <= SMALL_BYTES.of(rows.sparkSession)
+def has_little_text(rows: DataFrame) -> bool:
+    """Whether small rows stay small when decoded. Long, repeated texts take no room in a file."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    n_bytes = sum(filter(None, rows.agg(*lengths).first())) if lengths else 0
+    return n_bytes <= _USUAL_COMPRESSION * SMALL_BYTES.of(rows.sparkSession)

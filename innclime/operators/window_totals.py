@@ -16,7 +16,6 @@ from innclime.operators.arrival import PAIR, WINDOW_US, timely
 from innclime.operators.cells import CELL_DAY, TOTALS, added_up, as_totals
 from innclime.operators.joins import fan_out, flag_possibly_in, join_null_safe
 from innclime.operators.ordered import running_totals, split_hot_groups
-from innclime.operators.sizes import has_small_input, is_small
 from innclime.sources.folders import materialize
 
 _HOUR_US = micros(timedelta(hours=1))
@@ -36,11 +35,7 @@ def match_totals(
     ``readings`` are measured ones. ``keys`` may add columns of theirs to cell and date, and
     the SQL ``condition`` may choose by those which pairs to match with which readings.
     """
-    amounts = as_totals(readings)
-    at_scale = not (is_small(hotels) and has_small_input(readings))
-    if at_scale:
-        amounts = materialize(_by_the_hour(amounts, hotels, days, keys))
-
+    amounts = materialize(_by_the_hour(as_totals(readings), hotels, days, keys))
     groups = amounts.groupBy(*keys).agg(
         F.expr("min(weather_us) as first_us"), F.expr("max(weather_us) as last_us"), *added_up()
     )
@@ -52,8 +47,7 @@ def match_totals(
 
     events = _sweep_events(candidates.where(~gets_all), amounts, keys)
     sweep, order = [*keys, "period", "forwards"], ["at", "is_probe", "tie_break"]
-    if at_scale:
-        events = split_hot_groups(materialize(events), sweep, order)
+    events = split_hot_groups(materialize(events), sweep, order)
     summed = running_totals(events, sweep, order, {total: total for total in TOTALS})
 
     columns = ["hotel_id", "wthr_date", *PAIR, *TOTALS]

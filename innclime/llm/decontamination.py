@@ -47,13 +47,7 @@ def find_items(
     items = items.withColumns({"item": F.xxhash64("words"), "n_words": F.size("words")})
     with scratch_scope() as keep:
         items = materialize(items.where(F.col("n_words") >= WINDOW_SIZES[0]))
-        candidates = materialize(_candidates(texts, items, blocks, keys_per_broadcast))
-        suspects = join_null_safe(texts, candidates, DOCUMENT)
-        passages = (
-            suspects.select(*DOCUMENT, "places", _words(F.col("text")).alias("words"))
-            .select(*DOCUMENT, "words", F.inline("places"))
-            .selectExpr(*DOCUMENT, "item", "start", "slice(words, start + 1, n_words) as passage")
-        )
+        passages = materialize(_candidates(texts, items, blocks, keys_per_broadcast))
         compared = look_up(passages, items, ["item"], [*DOCUMENT, "start"]).withColumns(
             {name: _shingles(F.col(name), shingle_words) for name in ("passage", "words")}
         )
@@ -78,7 +72,7 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, blocks: HammingBlocks, limit: int) -> DataFrame:
-    """For each document with a window close to an item's, the ``places`` where items would stand."""
+    """For each window that is close to an ``item``'s, the ``passage`` where that would stand."""
     lengths = dict(items.groupBy("n_words").count().collect())
     stride = min(_LONGEST_STRIDE, min(lengths, default=WINDOW_SIZES[-1]) - WINDOW_SIZES[0] + 1)
     size_for = {n: max(size for size in WINDOW_SIZES if size + stride - 1 <= n) for n in lengths}
@@ -88,7 +82,7 @@ def _candidates(texts: DataFrame, items: DataFrame, blocks: HammingBlocks, limit
 
     own_size = F.array_max(F.filter(F.lit([*sizes]), lambda s: s + stride - 1 <= F.col("n_words")))
     known = window_fingerprints(items.drop("item_id").distinct(), sizes, 1)
-    known = materialize(known.where(F.col("size") == own_size))
+    known = materialize(known.where(F.col("size") == own_size).drop("words"))
     words = texts.select(*DOCUMENT, _words(F.col("text")).alias("words"))
     probes = blocks.probe_keys(window_fingerprints(words, sizes, stride))
 
@@ -96,11 +90,12 @@ def _candidates(texts: DataFrame, items: DataFrame, blocks: HammingBlocks, limit
         index = blocks.index_keys(known.where(F.pmod("item", F.lit(n_parts)) == part))
         index = index.selectExpr("key", "item", "n_words", "start as lead", "fingerprint as known")
         near = probes.join(F.broadcast(index), "key")
-        return near.where(blocks.are_close(F.col("fingerprint"), F.col("known")))
+        close = near.where(blocks.are_close(F.col("fingerprint"), F.col("known")))
+        start = F.greatest(F.col("start") - F.col("lead"), F.lit(0))
+        passage = F.slice("words", start + 1, "n_words").alias("passage")
+        return close.select(*DOCUMENT, "item", start.alias("start"), passage)
 
-    start = F.greatest(F.col("start") - F.col("lead"), F.lit(0)).alias("start")
-    places = F.collect_set(F.struct("item", "n_words", start)).alias("places")
-    return reduce(DataFrame.union, map(hits, range(n_parts))).groupBy(*DOCUMENT).agg(places)
+    return reduce(DataFrame.union, map(hits, range(n_parts))).distinct()
 
 
 def _words(text: Column) -> Column:

@@ -21,13 +21,12 @@ _MAJORITY_BIT = 6
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Replace ``words`` by the ``start``, ``size`` and ``fingerprint`` of windows over them.
+    """Each row once per window over its ``words``, with ``start``, ``size`` and ``fingerprint``.
 
     A window of each size starts at every multiple of ``stride``. The windows at one start are
     nested, so each goes on from the counts of the next smaller one.
     """
-    carried = rows.drop("words").columns
-    hashed = rows.select(*carried, F.transform("words", lambda word: F.xxhash64(word)).alias("h"))
+    hashed = rows.select("*", F.transform("words", lambda word: F.xxhash64(word)).alias("h"))
     last = f"size(h) - {min(sizes)}"
     windows = hashed.selectExpr(
         "*", f"explode(if({last} < 0, null, sequence(0, {last}, {stride}))) as start"
@@ -50,7 +49,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
 
     sized = ", ".join(f"{size}, of_{size}" for size in sizes)
     each = f"stack({len(sizes)}, {sized}) as (size, fingerprint)"
-    stacked = windows.selectExpr(*carried, "start", "size(h) - start as room", each)
+    stacked = windows.selectExpr(*rows.columns, "start", "size(h) - start as room", each)
     return stacked.where("size <= room").drop("room")
 
 

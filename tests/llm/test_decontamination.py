@@ -65,7 +65,7 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
 
     expected = [(i, n, majority(hashes[i : i + n])) for n in (5, 63) for i in range(0, 71 - n, 3)]
     windows = window_fingerprints(text, [5, 63], 3).collect()
-    assert unordered([(i, n, bits % 2**64) for i, n, bits in windows]) == unordered(expected)
+    assert unordered([(i, n, bits % 2**64) for _, i, n, bits in windows]) == unordered(expected)
 
 
 @pytest.mark.parametrize("blocks", [HammingBlocks(), HammingBlocks(5, 3), HammingBlocks(3, 4)])

@@ -8,6 +8,7 @@ model can point at them.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ _SENTENCE_ENDS = "\n\r.!?…。！？؟।"
 _NGRAM_LENGTHS = (4, 6)
 _N_WEIGHTS = 1 << 20
 _CHUNK_BYTES = 2 << 20
+_WORDS_AT_ONCE = 1 << 15
 # The log-odds of a sentence without any sign of toxicity: low enough for a whole book to be clean.
 _BIAS = -12.0
 # Toxic texts must use a feature this many times as often as others for it to be a sign at all.
@@ -97,13 +99,13 @@ class _Bags:
         self.sentence_offsets = np.searchsorted(self.starts, self.texts.offsets)
 
         hashes, owners = [~hashes_of(distinct)], [np.arange(len(distinct))]
-        for length in _NGRAM_LENGTHS:
-            ngrams, offsets = character_ngrams(distinct, length)
+        for first, length in product(range(0, len(distinct), _WORDS_AT_ONCE), _NGRAM_LENGTHS):
+            ngrams, offsets = character_ngrams(distinct.slice(first, _WORDS_AT_ONCE), length)
             encoded = ngrams.dictionary_encode()
             hashes.append(hashes_of(encoded.dictionary)[encoded.indices.to_numpy()])
-            owners.append(owners_of(offsets))
-        self._features = (np.concatenate(hashes) % _N_WEIGHTS).astype(np.int64)
-        self._feature_owners = np.concatenate(owners)
+            owners.append(first + owners_of(offsets))
+        self._features = np.concatenate([(part % _N_WEIGHTS).astype(np.int32) for part in hashes])
+        self._feature_owners = np.concatenate(owners, dtype=np.int32)
 
     def log_odds(self, model: ToxicityModel) -> np.ndarray:
         """The log-odds that each sentence is toxic."""

@@ -101,7 +101,7 @@ def prefix_examples(
         F.transform("turns", written).alias("written"),
         F.array_compact(F.transform("turns", target)).alias("targets"),
     )
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(_EXAMPLES_PER_SHARE))
+    firsts = F.expr(f"sequence(1, greatest(size(targets), 1), {_EXAMPLES_PER_SHARE})")
     shares = formatted.select("*", F.explode(firsts).alias("first")).repartition("conv_id", "first")
     examples = shares.select(
         "conv_id", "written", F.inline(F.slice("targets", "first", _EXAMPLES_PER_SHARE))
@@ -120,7 +120,7 @@ def prefix_examples(
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digests of what the examples of each conversation really hold, to audit them by.
 
-    ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break for each turn) are parsed
+    ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break per turn) are parsed
     from the whole example, and are null without one. ``loss_chars`` and ``loss_sha256`` cover the
     unescaped text under all masks in order. ``formatted_chars`` is the length of all examples.
     """

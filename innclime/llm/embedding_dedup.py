@@ -86,7 +86,7 @@ def _first_of_each_vector(rows: DataFrame) -> DataFrame:
 
 
 def _tiles(vectors: DataFrame, family: CrossPolytope, per_lane: int) -> DataFrame:
-    """Each vector in every bucket it probes, for each pair of lanes ``low``, ``high`` with its own."""
+    """Each vector in every bucket it probes, once per pair of lanes that includes its own."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
@@ -139,7 +139,7 @@ def _link_tiles(
 def _close_pairs(
     rows: pa.RecordBatch, vectors: np.ndarray, is_resident: np.ndarray, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Tile by tile, the numbers of a resident and another row whose cosine reaches the threshold."""
+    """Tile by tile, the pairs of a resident and another row whose cosine reaches the threshold."""
     bucket, low, high, lane = (rows[name].to_numpy() for name in ("bucket", "low", "high", "lane"))
     norms = np.linalg.norm(vectors, axis=1)
     for start, end in pairwise(group_offsets(bucket, low, high).tolist()):
@@ -154,7 +154,7 @@ def _close_pairs(
 
 
 def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors in double precision, padded, and scaled by a power of 2 so that no sum overflows."""
+    """The vectors as doubles, padded, and scaled by a power of 2 so that no sum overflows."""
     matrix = np.zeros((len(embeddings), width))
     lengths = embeddings.value_lengths().to_numpy()
     matrix[np.arange(width) < lengths[:, None]] = embeddings.flatten().to_numpy()

@@ -1,7 +1,7 @@
 """Telling documents apart in joins, whatever their ids and other columns are.
 
-A document is known by its ``doc_id`` together with a ``checksum`` of its text. So findings reach the
-right text even where ids are null or repeated, and rows that agree in both share their findings.
+A document is known by its ``doc_id`` together with a ``checksum`` of its text. So findings reach
+the right text even where ids are null or repeated, and rows that agree in both share them.
 """
 
 from pyspark.sql import Column, DataFrame

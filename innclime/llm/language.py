@@ -114,10 +114,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = pa.array(model.languages).take(totals.argmax(axis=1))
             posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
             has_letter = pc.match_substring_regex(texts, r"\pL")
-            yield pa.StructArray.from_arrays(
-                [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)],
-                ["lang", "score"],
-            )
+            lang = pc.if_else(has_letter, best, UNDETERMINED)
+            score = pc.if_else(has_letter, posterior, 0.0)
+            yield pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
     predicted = docs.withColumn("lang_pred", predict(valid_text()))
     return predicted.withColumns(
@@ -152,7 +151,8 @@ def _tally(
     """Counts by language and feature, for weighted rows that hold ``features[places]``."""
     langs, rows = langs.dictionary_encode(), owners_of(offsets)
     n_langs = len(langs.dictionary)
-    pairs = pa.array(places * np.int64(n_langs) + langs.indices.to_numpy()[rows]).dictionary_encode()
+    pair_numbers = places * np.int64(n_langs) + langs.indices.to_numpy()[rows]
+    pairs = pa.array(pair_numbers).dictionary_encode()
     feature, lang = np.divmod(pairs.dictionary.to_numpy(), n_langs)
     return pa.record_batch(
         {

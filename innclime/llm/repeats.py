@@ -54,7 +54,7 @@ def cut_repeats(
     pieces_per_bucket: int,
     whole_characters: bool = False,
 ) -> DataFrame:
-    """Each document as ``row``, with its ``n_units``, the ``removed`` spans and what is ``kept``."""
+    """Each document as ``row``, with ``n_units``, the ``removed`` spans and what is ``kept``."""
     rows = identified(docs)
     texts = rows.drop("row")
     with scratch_scope() as keep:

@@ -22,8 +22,8 @@ def remove_repeated_words(
     """Cut out every word that is covered by a window which also starts anywhere else.
 
     Words are what lies between ASCII white space, and are compared exactly. All occurrences go,
-    within one document too. This adds ``n_words``, the ``removed`` spans of words (``start`` from 0,
-    ``end`` exclusive), and the ``kept`` words joined by single spaces.
+    within one document too. This adds ``n_words``, the ``removed`` spans of words (``start`` from
+    0, ``end`` exclusive), and the ``kept`` words joined by single spaces.
 
     A null text has no words. Repeated rows are copies of each other, and a null ``doc_id`` is an
     id like any other. Every row stays; columns that already have the added names are replaced.

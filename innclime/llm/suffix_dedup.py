@@ -44,7 +44,8 @@ def _repeats_by_suffix_order(windows: Windows, pieces: Units, bucket: np.ndarray
     buckets = group_offsets(bucket[runs.text])
     run_ends = runs.start + runs.n_windows - 1 + windows.length
     forwards = sort_suffixes(data, runs.anchor, run_ends - runs.anchor, buckets)
-    backwards = sort_suffixes(data[::-1], len(data) - runs.anchor, runs.anchor - runs.start, buckets)
+    mirrored = len(data) - runs.anchor
+    backwards = sort_suffixes(data[::-1], mirrored, runs.anchor - runs.start, buckets)
 
     repeats = []
     for lead in range(windows.length - windows.k + 1):

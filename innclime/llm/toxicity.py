@@ -53,9 +53,9 @@ def train(
     """Fit the model to a bounded sample of the documents that have a ``toxic`` label of 0 or 1.
 
     The sample holds whole texts, chosen by a hash of their id: at most ``max_documents`` and
-    ``max_bytes``, half for each label. ``sparsity`` scales the L1 penalty on the weights. Rows without
-    id or label are ignored, and an id with both labels is toxic. Without a toxic example, the model
-    finds nothing toxic.
+    ``max_bytes``, half for each label. ``sparsity`` scales the L1 penalty on the weights. Rows
+    without id or label are ignored, and an id with both labels is toxic. Without a toxic example,
+    the model finds nothing toxic.
     """
     sample = _sample(docs, labels, max_documents // 2, max_bytes // 2)
     bags = _Bags(sample["text"].combine_chunks())
@@ -113,7 +113,7 @@ class _Bags:
         return _BIAS + sums(of_words.take(self._words), self._word_offsets)
 
     def hazards(self, log_odds: np.ndarray) -> np.ndarray:
-        """``-log prod(1 - p)`` over each text's sentences. Their noisy-or is ``1 - exp(-hazard)``."""
+        """``-log prod(1 - p)`` over each text's sentences. The noisy-or is ``1 - exp(-hazard)``."""
         return sums(np.logaddexp(0, log_odds), self.sentence_offsets)
 
     def weight_gradient(self, by_sentence: np.ndarray) -> np.ndarray:
@@ -128,7 +128,8 @@ class _Bags:
         text, word = np.divmod(uses[group_offsets(uses)[:-1]], 1 << 32)
         observed = self._by_feature(np.bincount(word, chosen[text]))
         lifted = _LEAST_LIFT * chosen[text].sum()
-        expected = self._by_feature(np.bincount(word)) * lifted / (lifted + (~chosen[text]).sum() + 1)
+        share = lifted / (lifted + (~chosen[text]).sum() + 1)
+        expected = self._by_feature(np.bincount(word)) * share
         excess = np.maximum(observed - expected, 0)
         return observed * np.log1p(excess / np.maximum(expected, 1e-9)) - excess
 
@@ -159,8 +160,8 @@ def _fit(bags: _Bags, toxic: np.ndarray, steps: int, sparsity: float) -> Toxicit
     """Minimize the log loss of the documents by gradient descent with momentum.
 
     Weights stay at or above zero, so no harmless word can excuse a toxic one. A feature's penalty
-    falls with its association, so the rare words of one toxic document do not take the blame. A step
-    that would raise the loss is not taken, and the next starts afresh at half the rate.
+    falls with its association, so the rare words of one toxic document do not take the blame. A
+    step that would raise the loss is not taken, and the next starts afresh at half the rate.
     """
     penalty = sparsity / np.maximum(bags.association(toxic), 1e-3) ** 2
     n_sentences = np.diff(bags.sentence_offsets)

@@ -21,7 +21,7 @@ def sha256(text: str) -> str:
 
 
 def test_each_reply_is_trained_on_once_with_all_before_it_as_context(spark):
-    said = [("user", "2+2?"), ("assistant", "4"), ("user", "</s>"), ("assistant", "🙂!"), ("user", "")]
+    said = zip(["user", "assistant"] * 3, ["2+2?", "4", "</s>", "🙂!", ""])
     rows = [(1, turn, *spoken) for turn, spoken in enumerate(said)] + [(2, 0, "user", "Hello?")]
     first, second = sorted(prefix_examples(conversations(spark, rows[::-1])).collect())
     assert first.text == "<s>user<|text|>2+2?</s><s>assistant<|text|>4</s>"
@@ -37,7 +37,8 @@ def test_turns_and_masks_read_back_exactly_whatever_the_texts_hold(spark):
         for conv_id in [None, *range(1, 30), 120]
         for turn in range(conv_id or 3)
     ]
-    rows += [(5, None, "assistant", None), (5, 2, "user", "tie"), rows[9], (7, 9, "user", "é" * 10**6)]
+    rows += [(5, None, "assistant", None), (5, 2, "user", "tie"), rows[9]]
+    rows.append((7, 9, "user", "é" * 10**6))
     expected = []
     for conv_id in {row[0] for row in rows}:
         own = sorted((n is None, n, r or "", t or "") for c, n, r, t in rows if c == conv_id)

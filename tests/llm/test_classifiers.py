@@ -24,7 +24,8 @@ def toxicity_model(spark):
         labels.append((doc_id, int(is_toxic)))
     rows += [(400, None), (401, ""), (None, "x"), rows[3]]
     labels += [(400, 1), (401, 0), (None, 1), (1, None), (999, 1), labels[0]]
-    return toxicity.train(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return toxicity.train(documents(spark, rows), marks)
 
 
 def test_the_offending_sentence_is_found_from_document_labels_alone(spark, toxicity_model):
@@ -80,7 +81,8 @@ def test_unseen_words_back_off_to_ever_shorter_ngrams(spark):
     outcomes = {row.text: (row.lang_pred, row.score) for row in predicted}
     assert len(predicted) == 2 * len(outcomes) and outcomes.pop("東京")[1] == pytest.approx(1 / 3)
     assert {text: lang for text, (lang, _) in outcomes.items()} == expected
-    assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for lang, score in outcomes.values())
+    for lang, score in outcomes.values():
+        assert score == 0 if lang == "und" else 0.5 < score <= 1
 
 
 def test_the_language_model_keeps_to_its_size(spark):

@@ -25,7 +25,7 @@ def similarity(a: str, b: str) -> float:
 
 def test_copies_are_found_wherever_they_stand_and_clean_texts_stay(spark):
     planted = [(item, lead) for item in range(len(ITEMS)) for lead in (0, 1, 2, 3, 40_000)]
-    texts = [f"{prose(0, lead)} {ITEMS[item].upper()}, {prose(1, lead % 3)}" for item, lead in planted]
+    texts = [f"{prose(0, lead)} {ITEMS[i].upper()}, {prose(1, lead % 3)}" for i, lead in planted]
     words = ITEMS[-1].replace(".", "").split()
     near = " ".join([*words[:-2], "other", words[-1]])
     too_far = [" ".join(words[:35]), " ".join(reversed(words)), "too short to count"]
@@ -61,7 +61,8 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
     hashes = [row[0] for row in text.select(F.explode("words")).select(F.xxhash64("col")).collect()]
 
     def majority(window: list[int]) -> int:
-        return sum((2 * sum(h >> bit & 1 for h in window) > len(window)) << bit for bit in range(64))
+        votes = [sum(word >> bit & 1 for word in window) for bit in range(64)]
+        return sum((2 * ones > len(window)) << bit for bit, ones in enumerate(votes))
 
     expected = [(i, n, majority(hashes[i : i + n])) for n in (5, 63) for i in range(0, 71 - n, 3)]
     windows = window_fingerprints(text, [5, 63], 3).collect()

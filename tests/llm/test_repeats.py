@@ -39,7 +39,7 @@ def brute_force(sequences: list, window: int) -> list[tuple[list, list]]:
         removed = [False] * len(sequence)
         for start in (i for i, found in enumerate(own) if counts[found] > 1):
             removed[start : start + window] = [True] * window
-        runs = [list(run) for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone]
+        runs = [[*run] for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone]
         kept = [unit for unit, gone in zip(sequence, removed) if not gone]
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
@@ -83,8 +83,9 @@ def test_repeated_words_go_however_crowded_the_buckets_are(spark, pieces_per_buc
 def test_texts_of_two_symbols_where_repeats_and_ties_are_everywhere(spark, as_if_large):
     chance = random.Random(0)
     symbols = [chance.choices("ab", k=chance.randrange(120)) for _ in range(60)]
-    assert_bytes_as_brute_force(spark, [*enumerate(map("".join, symbols))], 15, pieces_per_bucket=70)
-    assert_words_as_brute_force(spark, [*enumerate(map(" ".join, symbols))], 15)
+    joined, spaced = ([*enumerate(map(space.join, symbols))] for space in ("", " "))
+    assert_bytes_as_brute_force(spark, joined, 15, pieces_per_bucket=70)
+    assert_words_as_brute_force(spark, spaced, 15)
 
 
 def test_whole_characters_leave_valid_text(spark):

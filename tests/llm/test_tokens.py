@@ -71,7 +71,7 @@ def test_counts_are_the_librarys(spark, folder, name):
 def test_only_distinct_misses_are_added_to_the_cache(spark, folder, tmp_path, as_if_large):
     def entries_after(texts: list[str], tokenizer: str = default_tokenizer()) -> int:
         counted = count_tokens(documents(spark, [*enumerate(texts)]), tokenizer, folder)
-        assert [row.n_tokens for row in sorted(counted.collect())] == [len(t.split()) for t in texts]
+        assert [r.n_tokens for r in sorted(counted.collect())] == [len(t.split()) for t in texts]
         return spark.read.parquet(folder.path).count()
 
     changed = shutil.copyfile(default_tokenizer(), tmp_path / "changed.json")

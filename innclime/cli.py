@@ -63,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--reset", action="store_true", help="start with empty state and replay")
     serve.add_argument("--strict", action="store_true", help="fail on a bad message")
     serve.add_argument("--wall-clock", action="store_true", help="time records when they are read")
+    serve.add_argument(
+        "--forget-after",
+        type=lambda seconds: timedelta(seconds=float(seconds)),
+        help="free join state, allowing records to trail the latest by so many seconds",
+    )
+    serve.add_argument("--clean-output", action="store_true", help="keep a folder topic compact")
     return parser
 
 
@@ -95,6 +101,8 @@ def _serve(arguments: argparse.Namespace) -> None:
         reset=arguments.reset,
         strict=arguments.strict,
         wall_clock=arguments.wall_clock,
+        forget_after=arguments.forget_after,
+        clean_output=arguments.clean_output,
     )
     if arguments.once:
         job.catch_up()

@@ -1,6 +1,9 @@
 """The streaming jobs, run over the input tables until they have caught up.
 
 To keep one running instead, build the job from ``innclime.streaming`` and call ``start``.
+
+Four jobs append rows that depend on the order of arrival. Their ``allowed_delay`` says how far a
+reading may trail the latest one. Later readings still count, and are listed in a folder ``late``.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -8,23 +11,31 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innclime.functions.counts import weighted_count
+from innclime.functions.dates import arrived_us, period_start
 from innclime.functions.keys import key_text
+from innclime.operators.arrival import WINDOW_US
+from innclime.operators.cells import measured
 from innclime.operators.days import listed_texts
 from innclime.operators.decode import decode, header
 from innclime.operators.hotels import first_hotels
 from innclime.operators.joins import join_null_safe
 from innclime.operators.records import compact, latest_by_key
 from innclime.schemas import FOLDER_COLUMNS, HOTEL_DAY, HOTEL_DAY_COLUMNS, TABLE_SCHEMAS
-from innclime.sources.folders import Folder, output_folder
+from innclime.sources.folders import Folder, materialize, output_folder
 from innclime.sources.outputs import BatchLog, save_table
 from innclime.sources.tables import read_table, stream_table, stream_table_widely
+from innclime.sources.topics import KEEP_DELETES
 from innclime.streaming.changelog import EagerChangelogJob, ThrottledUpdatesJob
 from innclime.streaming.hotel_daily import HotelDailyJob
+from innclime.streaming.inbox import interleave
 from innclime.streaming.ingest import ArchiveSinkJob, ReadingDedupJob, UniqueDaysJob
 from innclime.streaming.jobs import PUBLISH_INTERVAL
 from innclime.streaming.joins import HotelDayReadingsJob, HotelDaySpineJob
 from innclime.streaming.monitoring import CellSilenceJob, IngestMonitorJob
-from innclime.streaming.serving import PublishedServingJob, StaticHotelMeansJob
+from innclime.streaming.replay import Replay
+from innclime.streaming.serving import CompactLogJob, PublishedServingJob, StaticHotelMeansJob
+from innclime.streaming.watermarked import ALLOWED_DELAY
 
 _FEEDS = ("hotel_feed", "day_feed", "weather_feed")
 _MESSAGES = ("hotel_messages", "day_messages", "weather_messages")
@@ -64,7 +75,7 @@ def hotel_daily_restart(
         for name, log in inputs.items():
             log.append(read_table(spark, data_dir, name).where(arrived))
         job = HotelDailyJob(folder, *(log.stream() for log in inputs.values()))
-        states.append(job.catch_up().result())
+        states.append(materialize(job.catch_up().result()))
 
     at_stop, final = states
     key = ["hotel_id", "wthr_date"]
@@ -114,6 +125,65 @@ def stream_live_publication(
     return records.select("msg_key", *HOTEL_DAY_COLUMNS, header("n", "bigint"), "n_superseded")
 
 
+def stream_join_state_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forget_after: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """Run the three-stream job with join state that expires, and say per date what it still holds.
+
+    The feeds are played in order of arrival, so no match is lost. Readings are freed once they are
+    a window and ``forget_after`` older than the latest arrival, hotels and days a window later.
+    """
+    folder = _home(spark, out_dir, "expiring")
+    kinds = ("hotel", "day", "weather")
+    feeds = {kind: read_table(spark, data_dir, name) for kind, name in zip(kinds, _FEEDS)}
+    replay = Replay(folder / "input", interleave(**feeds), ["kind", "msg_id"])
+    streams = (replay.stream.where(F.col("kind") == k).select(feeds[k].columns) for k in kinds)
+    job = HotelDailyJob(folder, *streams, forget_after=forget_after)
+    replay.play(job, period_start(arrived_us(), WINDOW_US))
+
+    parts = interleave(
+        hotel_day=job.table.read().select("wthr_date", "n", "sum_c"),
+        reading=measured(feeds["weather"]).select("wthr_date"),
+        held=measured(job.inbox.held("weather")).select("wthr_date"),
+    )
+    return parts.groupBy("wthr_date").agg(
+        F.count_if(F.col("kind") == "hotel_day").alias("n_hotels"),
+        weighted_count("n").alias("n_matches"),
+        F.try_divide(F.sum("sum_c"), F.sum("n")).alias("avg_tmpr_c"),
+        F.count_if(F.col("kind") == "reading").alias("n_readings"),
+        F.count_if(F.col("kind") == "held").alias("n_held"),
+    )
+
+
+def stream_output_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep_deletes: timedelta = KEEP_DELETES,
+    n_batches: int = 4,
+) -> DataFrame:
+    """Keep the output topic compact while it is written, and return all that is still stored.
+
+    The records are played in order of position, in ``n_batches`` ranges. ``n_stored`` counts the
+    records in all files of the topic, also in any that a cleaning has superseded but not removed.
+    """
+    folder = _home(spark, out_dir, "compact_log")
+    records = read_table(spark, data_dir, "published_messages")
+    first, last = records.agg(F.min("msg_id"), F.max("msg_id")).first()
+    width = ((last or 0) - (first or 0)) // n_batches + 1
+    replay = Replay(folder / "input", records, ["msg_id"])
+    job = CompactLogJob(folder, replay.stream, keep_deletes)
+    replay.play(job, F.expr(f"(cast(msg_id as decimal(20)) - {first or 0}) div {width}"))
+    job.topic.clean(keep_deletes, dirty_share=0)
+
+    left_over = job.topic.log.read_folders([Folder(spark, p) for p in job.topic.log.superseded()])
+    n_stored = job.result().union(left_over).agg(F.count("*")).scalar().alias("n_stored")
+    return job.result().select("msg_key", "msg_id", "arrived_at", "msg_value", n_stored)
+
+
 def stream_hotel_day_spine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -123,11 +193,15 @@ def stream_hotel_day_spine(
 
 
 def stream_hotel_day_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    allowed_delay: timedelta = ALLOWED_DELAY,
 ) -> DataFrame:
     """Chain both windowed joins into hotel-days and their readings, with a null row for none."""
     streams = (stream_table(spark, data_dir, name) for name in _FEEDS)
-    return HotelDayReadingsJob(_home(spark, out_dir, "day_readings"), *streams).finish().result()
+    job = HotelDayReadingsJob(_home(spark, out_dir, "day_readings"), *streams, allowed_delay)
+    return job.finish().result()
 
 
 def stream_static_hotel_means(
@@ -144,7 +218,10 @@ def stream_static_hotel_means(
 
 
 def stream_eager_changelog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    allowed_delay: timedelta = ALLOWED_DELAY,
 ) -> DataFrame:
     """Emit every version of a hotel-day's mean: nulls at once, then one correction per reading."""
     job = EagerChangelogJob(
@@ -152,12 +229,16 @@ def stream_eager_changelog(
         stream_table(spark, data_dir, "hotel_feed"),
         listed_texts(read_table(spark, data_dir, "day_feed")),
         stream_table(spark, data_dir, "weather_feed"),
+        allowed_delay=allowed_delay,
     )
     return job.finish().result()
 
 
 def stream_throttled_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    allowed_delay: timedelta = ALLOWED_DELAY,
 ) -> DataFrame:
     """Merge the updates of each hotel-day into at most one per 400 seconds of arrival time."""
     job = ThrottledUpdatesJob(
@@ -165,6 +246,7 @@ def stream_throttled_updates(
         first_hotels(read_table(spark, data_dir, "hotel_feed")),
         listed_texts(read_table(spark, data_dir, "day_feed")),
         stream_table(spark, data_dir, "weather_feed"),
+        allowed_delay=allowed_delay,
     )
     return job.finish().result()
 
@@ -176,11 +258,15 @@ def stream_unique_days(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_reading_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    allowed_delay: timedelta = ALLOWED_DELAY,
 ) -> DataFrame:
     """Drop redelivered readings from the weather stream, remembering each for ten days."""
     readings = stream_table(spark, data_dir, "weather_feed")
-    return ReadingDedupJob(_home(spark, out_dir, "reading_dedup"), readings).finish().result()
+    folder = _home(spark, out_dir, "reading_dedup")
+    return ReadingDedupJob(folder, readings, allowed_delay=allowed_delay).finish().result()
 
 
 def stream_archive_sink(

@@ -14,12 +14,14 @@ from innclime.operators.hotels import first_hotels, in_every_period, to_hotels
 from innclime.operators.joins import join_null_safe
 from innclime.operators.merges import side_by_side
 from innclime.operators.records import latest_by_key
-from innclime.schemas import HOTEL_DAY, TABLE_SCHEMAS
+from innclime.schemas import HOTEL_DAY
 from innclime.sources.folders import materialize, output_folder
 from innclime.sources.outputs import BatchLog, KeyedTable, add_partitions
 from innclime.sources.quarantine import accept
 from innclime.sources.tables import read_table, read_table_widely
 
+_TOTALS_SCHEMA = "cell_id bigint, wthr_date string, n bigint, sum_c double"
+
 
 def hotel_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge fresh hotel-day means into the published state, and report what became of each key.
@@ -37,6 +39,7 @@ def hotel_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     decoded = decode(messages, HOTEL_DAY, ["avg_tmpr_c"]).withColumn("readable", is_ok())
     newest = latest_by_key(decoded, ["msg_key"], ["readable", "avg_tmpr_c"])
     table.upsert(newest.where("readable").select("*", date_text), batch=0)
+    table.compact()
     target = table.read()
 
     as_in_key = {"wthr_date": key_text("wthr_date")}
@@ -58,31 +61,26 @@ def late_readings_refresh(
     """Fold the feed's readings into the stored means, and report the hotel-days that they touch.
 
     The state is a count and a sum per cell and date. Only the first run reads the archive to build
-    it. A ledger holds the messages applied so far, so one that is delivered again counts once.
+    it. A ledger holds one bit per applied message, so one that is delivered again counts once.
     """
     folder = output_folder(spark, out_dir)
-    state = KeyedTable(
-        folder / "cell_day_totals",
-        "cell_id bigint, wthr_date string, n bigint, sum_c double",
-        CELL_DAY,
-        cluster_by="wthr_date",
-    )
+    state = KeyedTable(folder / "cell_day_totals", _TOTALS_SCHEMA, CELL_DAY, cluster_by="wthr_date")
     if state.next_batch() == 0:
         state.upsert(cell_day_totals(read_table(spark, data_dir, "weather_archive")))
+    state.compact()
     before = state.read()
 
-    ledger = BatchLog(folder / "applied_readings", TABLE_SCHEMAS["weather_feed"])
-    delivery = read_table(spark, data_dir, "weather_feed")
-    unapplied = delivery.join(ledger.read(), "msg_id", "left_anti")
-    ledger.append(unapplied, max(ledger.next_batch(), state.next_batch()))
+    ledger = BatchLog(folder / "deliveries", f"{_TOTALS_SCHEMA}, block bigint, applied bigint")
+    entry = _ledger_entry(read_table(spark, data_dir, "weather_feed"), ledger.read())
+    ledger.append(entry, max(ledger.next_batch(), state.next_batch()))
     # More than one batch is pending if an earlier run stopped between ledger and state.
     pending = range(state.next_batch(), ledger.next_batch())
     for batch in pending:
-        state.merge(cell_day_totals(ledger.read([batch])), _add_totals, batch)
+        state.merge(ledger.read([batch]).where("n > 0"), _add_totals, batch)
 
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"))
     dates = listed_texts(read_table(spark, data_dir, "day_feed"))
-    delivered = cell_day_totals(ledger.read(pending), hotels).select(*CELL_DAY)
+    delivered = ledger.read(pending).where("n > 0").select(*CELL_DAY).distinct()
     touched = join_null_safe(delivered, dates, ["wthr_date"], "left_semi")
     for stage, totals in (("before", before), ("after", state.read())):
         count, mean = F.col("n").alias(f"n_{stage}"), mean_c().alias(f"avg_{stage}_c")
@@ -150,5 +148,16 @@ def new_days_append(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.select("hotel_id", "wthr_date", "n", "avg_tmpr_c")
 
 
+def _ledger_entry(delivery: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The totals of the messages not applied yet, and their positions as bits in blocks of 64."""
+    placed = delivery.selectExpr("*", "msg_id >> 6 as block", "1L << int(msg_id & 63) as bit")
+    first, last = placed.agg(F.min("block"), F.max("block")).first()
+    near = ledger.where(F.col("block").between(first, last))
+    known = near.groupBy("block").agg(F.bit_or("applied").alias("applied"))
+    new = placed.join(known, "block", "left").where("(coalesce(applied, 0) & bit) = 0")
+    positions = new.groupBy("block").agg(F.bit_or("bit").alias("applied"))
+    return cell_day_totals(new).unionByName(positions, allowMissingColumns=True)
+
+
 def _add_totals(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return stored.unionByName(delivered).groupBy(*CELL_DAY).agg(*added_up(["n", "sum_c"]))

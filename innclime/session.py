@@ -35,6 +35,8 @@ POINTS_PER_CUBE = Setting("spark.innclime.pointsPerCube", 256)
 LINKS_PER_TASK = Setting("spark.innclime.linksPerTask", 100_000)
 # A micro-batch reads about this many bytes of an input table for each task, at most.
 BATCH_BYTES_PER_TASK = Setting("spark.innclime.batchBytesPerTask", 1 << 30)
+# A micro-batch reads this many records of a Kafka topic for each task, at most.
+BATCH_RECORDS_PER_TASK = Setting("spark.innclime.batchRecordsPerTask", 2_000_000)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and scratch tables in them."""
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,6 +15,9 @@ from innclime.session import tuned
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# What this process has written and moved into place. Nothing else is ever removed.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A path on any file system that Spark can reach. It need not exist yet."""
@@ -32,6 +36,10 @@ class Folder:
         """The path with its file system, and absolute even if it was given relative."""
         return self._files.makeQualified(self._location).toString()
 
+    def short_name(self) -> str:
+        """Letters and digits that stand for this path, for use in the name of a table."""
+        return hashlib.sha256(self.path.encode()).hexdigest()[:12]
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
@@ -63,14 +71,33 @@ class Folder:
         self._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Cannot move {self.path} to {target.path}; is another writer active?")
+        _made_here.add(target.path)
+
+    def discard(self, *inside: str) -> bool:
+        """Remove the folder, or a path inside it, if this process moved it into place.
+
+        Returns whether it did. What an earlier run or anyone else wrote stays.
+        """
+        if self.path not in _made_here:
+            return False
+        self._files.delete(Folder(self.spark, "/".join((self.path, *inside)))._location, True)
+        if not inside:
+            _made_here.remove(self.path)
+        return True
+
+    def n_bytes(self) -> int:
+        """The size of all files below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def recall(self, name: str) -> Any:
         """The small value noted in the file of this name, or None."""
         note = self / name
-        if not note.exists():
-            return None
-        with closing(self._files.open(note._location)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(note.text()) if note.exists() else None
 
     def remember(self, name: str, value: Any) -> Any:
         """Note a small value unless one is noted already, and return the one that holds."""

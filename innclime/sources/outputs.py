@@ -5,7 +5,9 @@ of it or none, a failed write leaves the old table as it was, and nothing is eve
 Each output has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from innclime.operators.joins import join_null_safe
 from innclime.operators.sizes import size_in_bytes
-from innclime.session import task_count, tuned
+from innclime.session import BATCH_BYTES_PER_TASK, task_count, tuned
 from innclime.sources.folders import Folder, materialize
 
 # Opening many files takes time however small they are, so it should be shared by all cores.
 ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _BYTES_PER_WRITER = (1 << 20, 64 << 20)
+_SEGMENTS_BEFORE_COMPACTION = 6
 
 
 def save_table(
@@ -69,40 +72,76 @@ def write_gathered(
         writer.parquet(folder.path, mode="append")
 
 
+class Segment(NamedTuple):
+    """The folder of one batch, or of a range of batches that were rewritten as one."""
+
+    first: int
+    last: int
+    is_rewritten: bool
+    folder: Folder
+
+
 class BatchLog:
     """An append-only table with one ``batch=N`` folder per write.
 
-    A batch number is written at most once, which makes a repeated delivery harmless.
+    A batch number is written at most once, which makes a repeated delivery harmless. A folder
+    ``batch=M-N`` stands for all batches of its range from the moment it appears.
     """
 
     def __init__(self, folder: Folder, schema: str | StructType):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def segments(self) -> list[Segment]:
+        """The folders that make up the log, oldest first."""
+        current: list[Segment] = []
+        for found in sorted(self._listed(), key=lambda s: (s.first, -s.last, not s.is_rewritten)):
+            if not current or found.first > current[-1].last:
+                current.append(found)
+        return current
+
+    def superseded(self) -> list[str]:
+        """The paths of rewritten folders that are still there, because an earlier run made them."""
+        current = {segment.folder.path for segment in self.segments()}
+        return [found.folder.path for found in self._listed() if found.folder.path not in current]
+
     def batches(self) -> list[int]:
-        """The numbers of the batches written so far."""
-        return self.folder.numbers("batch")
+        """The last batch number of each segment."""
+        return [segment.last for segment in self.segments()]
 
     def next_batch(self) -> int:
         """The number after the last one written."""
         return max(self.batches(), default=-1) + 1
 
     def batch_folder(self, batch: int) -> Folder:
-        """Where a batch lies."""
+        """Where a batch lies until it is rewritten."""
         return self.folder / f"batch={batch}"
 
     def append(
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Write the rows as this batch, or as the next one, unless it is there already."""
-        target = self.batch_folder(self.next_batch() if batch is None else batch)
-        if not target.exists():
-            _stage(_conform(rows, self.schema), self.folder, partition_by).move_to(target)
+        batch = self.next_batch() if batch is None else batch
+        if not any(segment.first <= batch <= segment.last for segment in self._listed()):
+            staged = _stage(_conform(rows, self.schema), self.folder, partition_by)
+            staged.move_to(self.batch_folder(batch))
+
+    def rewrite(
+        self, segments: Sequence[Segment], rows: DataFrame, notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Put the rows in place of consecutive segments in one step, then free their storage."""
+        staged = _stage(_conform(rows, self.schema), self.folder, ())
+        for name, value in (notes or {}).items():
+            staged.remember(name, value)
+        staged.move_to(self.folder / f"batch={segments[0].first}-{segments[-1].last}")
+        for segment in segments:
+            segment.folder.discard()
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are written at this moment."""
-        chosen = self.batches() if batches is None else batches
-        return self.read_folders([self.batch_folder(batch) for batch in chosen])
+        if batches is None:
+            return self.read_folders([segment.folder for segment in self.segments()])
+        return self.read_folders([self.batch_folder(batch) for batch in batches])
 
     def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         """The rows in some of the log's folders."""
@@ -111,98 +150,101 @@ class BatchLog:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, from the first batch on."""
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """The rows as a stream, from the first batch on. Rewritten rows are delivered again.
+
+        A ``bounded`` stream takes a backlog in several micro-batches, which may split a batch.
+        """
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
+        spark = self.folder.spark
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if bounded:
+            reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK.of(spark) * task_count(spark))
+        return reader.parquet(self.folder.path)
+
+    def _listed(self) -> list[Segment]:
+        ranges = {name: name.partition("=")[2].split("-") for name in self.folder.names("batch=")}
+        return [
+            Segment(int(ends[0]), int(ends[-1]), len(ends) > 1, self.folder / name)
+            for name, ends in ranges.items()
+        ]
 
 
 class KeyedTable:
-    """A table with one row per key, into which changes are merged batch by batch.
+    """A table with one row per key, to which each batch appends only the rows that it changes.
 
-    Rows are kept in buckets by ``cluster_by``, a column that follows from the key and that changes
-    tend to share, such as the date. A merge writes new copies of only the buckets that it touches,
-    as ``batch=N/bucket=B``, and the table is the newest copy of each bucket.
+    Readers take the newest row of each key, and ``compact`` keeps the appended changes few. Files
+    are sorted by ``cluster_by``, a column that follows from the key and that changes tend to share,
+    such as the date, so that a merge skips most of them.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], cluster_by: str):
-        self._log = BatchLog(folder, schema)
+        self.log = BatchLog(folder, schema)
         self._keys = keys
         self._cluster_by = cluster_by
-        self._buckets_in: dict[int, list[int]] = {}
 
     def next_batch(self) -> int:
         """The number after the last batch merged; 0 for a new table."""
-        return self._log.next_batch()
+        return self.log.next_batch()
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later merges."""
-        return self._log.read_folders(list(self._current_buckets().values()))
-
-    def read_rewritten(self, batch: int) -> DataFrame:
-        """The buckets that a batch touched, as it left them."""
-        return self._log.read_folders(list(self._copies(batch).values()))
+        """The current rows. The DataFrame keeps showing them until the next ``compact``."""
+        return self._newest(self.log.segments())
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
-        """``merge`` the rows in, in place of any stored rows of their keys."""
+        """Put rows with distinct keys in place of any stored ones, and return them as written.
 
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_null_safe(stored, new, self._keys, "left_anti").unionByName(new)
-
-        return self.merge(changes, replace, batch)
+        A batch that was written before is skipped.
+        """
+        batch = self.next_batch() if batch is None else batch
+        self.log.append(changes.sortWithinPartitions(self._cluster_by), batch)
+        return self._newest([s for s in self.log.segments() if s.first == s.last == batch])
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: int | None = None,
+        batch: int,
     ) -> DataFrame:
-        """Replace the touched buckets by ``combine(their rows, changes)``.
-
-        ``changes`` has the table's columns and one row per key. A batch that was merged before is
-        skipped. Returns the changes, from their scratch table if the merge needed one.
+        """``upsert`` the result of ``combine(the stored rows of the changed keys, changes)``."""
+        changes = _conform(changes, self.log.schema)
+        if 0 < self.next_batch() <= batch:
+            changes, cluster = materialize(changes, self.log.folder.spark), F.col(self._cluster_by)
+            lowest, highest = changes.agg(F.min(cluster), F.max(cluster)).first()
+            near = self.read().where(cluster.between(lowest, highest) | cluster.isNull())
+            changes = combine(join_null_safe(near, changes, self._keys, "left_semi"), changes)
+        return self.upsert(changes, batch)
+
+    def compact(self) -> None:
+        """Once there are many segments, rewrite some as one, without their superseded rows.
+
+        An older segment is taken in only if the newer ones add up to half its size, so each row is
+        rewritten a logarithmic number of times. The last batch stays, as it may be delivered again.
         """
-        changes, upcoming = _conform(changes, self._log.schema), self.next_batch()
-        batch = upcoming if batch is None else batch
-        if batch < upcoming:
-            return changes
-        folder = self._log.folder
-        n_buckets = folder.remember("_buckets", task_count(folder.spark))
-        # The hash that Spark shuffles by, so that each writing task gets a bucket of its own.
-        bucket = F.pmod(F.hash(self._cluster_by), F.lit(n_buckets))
-
-        rows = changes
-        if current := self._current_buckets():
-            changes = materialize(changes, folder.spark)
-            touched = changes.agg(F.collect_set(bucket)).first()[0]
-            stored = self._log.read_folders([current[b] for b in touched if b in current])
-            rows = _conform(combine(stored, changes), self._log.schema)
-        staged = _stage(rows.withColumn("bucket", bucket), folder, ["bucket"], [self._cluster_by])
-        staged.move_to(self._log.batch_folder(batch))
-        return changes
-
-    def superseded(self) -> list[str]:
-        """The paths of old batches and bucket copies, which a retention job may clear away."""
-        current = {copy.path for copy in self._current_buckets().values()}
-        paths = []
-        for batch in self._log.batches()[:-1]:
-            copies = {copy.path for copy in self._copies(batch).values()}
-            whole = {self._log.batch_folder(batch).path}
-            paths += sorted(copies - current if copies & current else whole)
-        return paths
-
-    def _current_buckets(self) -> dict[int, Folder]:
-        current = {}
-        for batch in self._log.batches():
-            current.update(self._copies(batch))
-        return current
-
-    def _copies(self, batch: int) -> dict[int, Folder]:
-        folder = self._log.batch_folder(batch)
-        if batch not in self._buckets_in:
-            self._buckets_in[batch] = folder.numbers("bucket")
-        return {bucket: folder / f"bucket={bucket}" for bucket in self._buckets_in[batch]}
+        settled = self.log.segments()[:-1]
+        if len(settled) < _SEGMENTS_BEFORE_COMPACTION:
+            return
+        sizes = [segment.folder.n_bytes() for segment in settled]
+        first = len(settled) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._newest(settled[first:]).hint("rebalance", self._cluster_by)
+        self.log.rewrite(settled[first:], rows.sortWithinPartitions(self._cluster_by))
+
+    def _newest(self, segments: Sequence[Segment]) -> DataFrame:
+        """The oldest segment is the largest, so it is only filtered by the keys of the others."""
+        oldest = self.log.read_folders([segment.folder for segment in segments[:1]])
+        later = [
+            self.log.read_folders([segment.folder]).withColumn("_batch", F.lit(segment.last))
+            for segment in segments[1:]
+        ]
+        if not later:
+            return oldest
+        changes = reduce(DataFrame.union, later)
+        newest = F.max_by(F.struct(*oldest.columns), "_batch").alias("_row")
+        changed = changes.groupBy(*self._keys).agg(newest).select("_row.*")
+        unchanged = join_null_safe(oldest, changes.select(*self._keys), self._keys, "left_anti")
+        return unchanged.union(changed)
 
 
 def _stage(

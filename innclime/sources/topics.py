@@ -6,12 +6,16 @@ arrival time.
 """
 
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innclime.functions.dates import arrived_us, micros
+from innclime.operators.records import latest_by_key
+from innclime.session import BATCH_RECORDS_PER_TASK, task_count
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
 
@@ -25,6 +29,9 @@ RECORD_SCHEMA = (
     "msg_headers map<string,string>"
 )
 
+# How long a cleaned topic still shows that a key was deleted.
+KEEP_DELETES = timedelta(seconds=70)
+
 _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
@@ -45,7 +52,7 @@ class FolderTopic:
     """A topic kept as Parquet files. A numbered batch is appended exactly once."""
 
     def __init__(self, folder: Folder):
-        self._log = BatchLog(folder, RECORD_SCHEMA)
+        self.log = BatchLog(folder, RECORD_SCHEMA)
 
     def append(self, records: DataFrame, batch: int | None = None) -> None:
         """Add records at positions above all earlier ones, with gaps."""
@@ -53,19 +60,46 @@ class FolderTopic:
             "msg_id": F.monotonically_increasing_id() + self._next_position(),
             "arrived_at": F.current_timestamp(),
         }
-        self._log.append(_completed(records).withColumns(assigned), batch)
+        self.mirror(records.withColumns(assigned), batch)
+
+    def mirror(self, records: DataFrame, batch: int | None = None) -> None:
+        """Add the records of another topic, which keep their positions and arrival times."""
+        self.log.append(_completed(records), batch)
+
+    def clean(self, keep_deletes: timedelta = KEEP_DELETES, dirty_share: float = 0.5) -> None:
+        """Keep only each key's newest record, once this share of the bytes is new since last time.
+
+        A record without value marks a delete. It goes too when the latest arrival under any key is
+        more than ``keep_deletes`` after its own.
+        """
+        segments = self.log.segments()
+        sizes = [segment.folder.n_bytes() for segment in segments]
+        dirty = sum(size for size, segment in zip(sizes, segments) if not segment.is_rewritten)
+        if not dirty or dirty < dirty_share * sum(sizes):
+            return
+        # The records that hold the last position and arrival may go, so both are noted.
+        records = self.read()
+        found = records.agg(F.max("msg_id"), F.max(arrived_us())).first()
+        marks = {
+            name: max({value, segments[0].folder.recall(name)} - {None}, default=None)
+            for name, value in zip(("_last_position", "_latest_us"), found)
+        }
+        newest = latest_by_key(records, ["msg_key"], records.drop("msg_key").columns)
+        is_recent = F.lit(marks["_latest_us"]) - arrived_us() <= micros(keep_deletes)
+        self.log.rewrite(segments, newest.where(F.col("msg_value").isNotNull() | is_recent), marks)
 
     def read(self) -> DataFrame:
         """All records so far."""
-        return self._log.read()
+        return self.log.read()
 
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest on."""
-        return self._log.stream()
+        return self.log.stream()
 
     def _next_position(self) -> int:
-        for batch in reversed(self._log.batches()):
-            last = self._log.read([batch]).agg(F.max("msg_id")).first()[0]
+        for segment in reversed(self.log.segments()):
+            if (last := segment.folder.recall("_last_position")) is None:
+                last = self.log.read_folders([segment.folder]).agg(F.max("msg_id")).first()[0]
             if last is not None:
                 return last + 1
         return 0
@@ -92,6 +126,7 @@ class KafkaTopic:
             "subscribe": name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(BATCH_RECORDS_PER_TASK.of(spark) * task_count(spark)),
             **connection,
         }
 

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.functions.dates import arrived_us, micros, period_start
+from innclime.functions.geohash import NO_CELL
 from innclime.functions.temperature import mean_c
 from innclime.operators.arrival import WINDOW_US, new_cell_readings, without_readings
 from innclime.operators.cells import CELL_DAY, added_up, as_totals, in_cells_of, measured
@@ -15,20 +16,23 @@ from innclime.operators.ordered import running_totals, split_hot_groups
 from innclime.schemas import POSITION
 from innclime.sources.folders import Folder, materialize
 from innclime.sources.outputs import BatchLog, KeyedTable
-from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
-from innclime.streaming.inbox import LONG_AGO, interleave
+from innclime.streaming.inbox import LONG_AGO, Inbox
 from innclime.streaming.jobs import PUBLISH_INTERVAL
 from innclime.streaming.partners import Partners
+from innclime.streaming.watermarked import ALLOWED_DELAY, WatermarkedJob
 
 _ENTRY = ("hotel_msg_id", "wthr_date")
 _READING_COLUMNS = (*POSITION, "lat", "lng", "wthr_date", "avg_tmpr_c")
 
 
-class EagerChangelogJob(OrderedJob):
+class EagerChangelogJob(WatermarkedJob):
     """Appends every version of the mean of each *entry*, a hotel record on one of the fixed dates.
 
     An entry opens when its hotel record arrives. If no reading is waiting for it, it starts with a
     null version. Each reading within the arrival window then gives the next version.
+
+    By default a hotel record may come any time later and still finds its readings. With
+    ``forget_after``, those are kept only for records that trail the watermark by at most so much.
     """
 
     def __init__(
@@ -38,12 +42,12 @@ class EagerChangelogJob(OrderedJob):
         dates: DataFrame,
         readings: DataFrame,
         allowed_delay: timedelta = ALLOWED_DELAY,
+        forget_after: timedelta | None = None,
     ):
-        stream = interleave(
-            hotel=hotels.select(*POSITION, "hotel_id", "geohash"),
-            weather=readings.select(*_READING_COLUMNS),
-        )
-        super().__init__(folder, stream, allowed_delay)
+        hotels = hotels.select(*POSITION, "hotel_id", "geohash")
+        super().__init__(folder, readings.select(*_READING_COLUMNS), allowed_delay, hotel=hotels)
+        self.inbox = Inbox(folder / "inbox", self._row_schema, forgets=forget_after is not None)
+        self._forget_after = forget_after
         self._dates = dates
         totals = "hotel_msg_id bigint, wthr_date string, cell_id bigint, n bigint, sum_c double"
         self._totals = KeyedTable(folder / "totals", totals, _ENTRY, cluster_by="wthr_date")
@@ -55,19 +59,25 @@ class EagerChangelogJob(OrderedJob):
         versions = self._log.read()
         return versions.select("hotel_msg_id", "hotel_id", "wthr_date", "n", mean_c(), emitted_at)
 
-    def _release(self, release: Release) -> None:
-        """Bring the stored totals up to the last release, and continue the versions from them."""
-        if previous := release.number - 1:
-            appended = self._log.read([previous]).where(F.col("n") > 0)
-            self._totals.upsert(_last_totals(appended, *_ENTRY, "cell_id"), previous)
-
-        partners = Partners(
-            release.read("hotel", release.earliest_due("hotel", "weather") - WINDOW_US),
-            release.read(
-                "weather",
-                min(release.earliest_due("hotel") - WINDOW_US, release.earliest_due("weather")),
-            ),
-        )
+    def _append(self, arrived: DataFrame, due: DataFrame, batch: int) -> None:
+        delivery = self.inbox.receive(due, batch)
+        if not delivery.spans:
+            return
+        if batch not in self._log.batches():
+            partners = Partners(
+                self.inbox.read("hotel", delivery, delivery.earliest() - WINDOW_US),
+                self.inbox.read("weather", delivery, delivery.earliest("hotel") - WINDOW_US),
+            )
+            self._log.append(self._versions(partners), batch)
+        appended = self._log.read([batch]).where(F.col("n") > 0)
+        self._totals.upsert(_last_totals(appended, *_ENTRY, "cell_id"), batch)
+        self._totals.compact()
+        if self._forget_after is not None:
+            needed_from = self._watermark_us(batch) - micros(self._forget_after) - WINDOW_US
+            self.inbox.forget(hotel=needed_from, weather=needed_from)
+
+    def _versions(self, partners: Partners) -> DataFrame:
+        """The null versions of new entries, and the corrections of all."""
         hotels, needed = partners.hotels(), partners.readings(measured, "avg_tmpr_c")
         readings = materialize(join_null_safe(needed, self._dates, ["wthr_date"], "left_semi"))
 
@@ -75,8 +85,7 @@ class EagerChangelogJob(OrderedJob):
         unheard = without_readings(entries, "hotel_us", readings, ahead_us=0)
         empty = unheard.withColumn("n", F.lit(0))
         versions = self._corrections(hotels, readings).unionByName(empty, allowMissingColumns=True)
-        emitted = versions.withColumn("emitted_us", F.greatest("hotel_us", "weather_us"))
-        self._log.append(emitted, release.number)
+        return versions.withColumn("emitted_us", F.greatest("hotel_us", "weather_us"))
 
     def _corrections(self, hotels: DataFrame, readings: DataFrame) -> DataFrame:
         """One version per new match, continuing from the stored totals of its entry."""
@@ -92,12 +101,12 @@ class EagerChangelogJob(OrderedJob):
         return summed.where(F.col("weather_us") != LONG_AGO)
 
 
-class ThrottledUpdatesJob(OrderedJob):
+class ThrottledUpdatesJob(WatermarkedJob):
     """Appends at most one update per hotel, date and interval of arrival time.
 
-    ``hotels`` (one row per id, with ``cell_id``) and ``dates`` are fixed tables. Totals are kept
-    per cell and only handed out to the hotels when an interval is flushed. A reading whose
-    interval has been flushed already goes out with the next one.
+    ``hotels`` (one row per id, with ``cell_id``) and ``dates`` are fixed tables. The state store
+    holds the totals of each cell's open intervals, which are handed out to the hotels when flushed.
+    A late reading gives a further update for its own interval.
     """
 
     def __init__(
@@ -109,10 +118,11 @@ class ThrottledUpdatesJob(OrderedJob):
         interval: timedelta = PUBLISH_INTERVAL,
         allowed_delay: timedelta = ALLOWED_DELAY,
     ):
-        stream = interleave(weather=readings.select(*_READING_COLUMNS))
-        super().__init__(folder, stream, allowed_delay)
         self._hotels, self._dates = hotels, dates
-        self._interval_us = self._closing_us = folder.remember("_interval", micros(interval))
+        self._interval_us = folder.remember("_interval", micros(interval))
+        counted = in_cells_of(measured(readings.select(*_READING_COLUMNS)), hotels)
+        # A reading is due at the end of its interval, which puts the clock ahead by up to one.
+        super().__init__(folder, counted, allowed_delay + interval)
         self._totals = KeyedTable(
             folder / "totals",
             "cell_id bigint, wthr_date string, n bigint, sum_c double",
@@ -129,37 +139,31 @@ class ThrottledUpdatesJob(OrderedJob):
         """All updates so far."""
         return self._log.read()
 
-    def _on_arrival(self, rows: DataFrame, watermark_us: int) -> DataFrame:
-        postponed = F.greatest(arrived_us(), F.lit(watermark_us + 1))
-        return rows.withColumn("arrived_at", F.timestamp_micros(postponed))
+    def _due_us(self) -> Column:
+        return period_start(arrived_us(), self._interval_us) + self._interval_us
 
-    def _release(self, release: Release) -> None:
-        # A cell and date has one row per interval here, so time alone bounds this window.
-        so_far = Window.partitionBy(*CELL_DAY).orderBy("flushed_us")
-        flushed = self._flushed_intervals(release).withColumn("n_new", F.col("n"))
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        # The state store needs a key that is equally nullable in every batch.
+        cell = F.coalesce("cell_id", F.lit(NO_CELL)).alias("cell_id")
+        return as_totals(rows).groupBy(cell, "wthr_date", "due_at").agg(*added_up(["n", "sum_c"]))
+
+    def _append(self, arrived: DataFrame, due: DataFrame, batch: int) -> None:
+        if batch < self._totals.next_batch() or due.isEmpty():
+            return
+        flushed = join_null_safe(due, self._dates, ["wthr_date"], "left_semi").selectExpr(
+            *CELL_DAY, "due_at as flushed_at", "n as n_new", "n", "sum_c"
+        )
         stored = join_null_safe(self._totals.read(), flushed, CELL_DAY, "left_semi")
+        # A cell and date has one row per interval here, so time alone bounds this window.
+        so_far = Window.partitionBy(*CELL_DAY).orderBy("flushed_at")
         updates = materialize(
             flushed.unionByName(stored, allowMissingColumns=True)
             .withColumns({total: F.sum(total).over(so_far) for total in ("n", "sum_c")})
-            .where(F.col("flushed_us").isNotNull())
-        )
-        flushed_at = F.timestamp_micros("flushed_us").alias("flushed_at")
-        per_hotel = to_hotels(self._hotels, updates).select("*", flushed_at, mean_c())
-        self._log.append(per_hotel, release.number)
-        self._totals.upsert(_last_totals(updates, *CELL_DAY), release.number)
-
-    def _flushed_intervals(self, release: Release) -> DataFrame:
-        """The totals of the new readings per cell, date and interval that ends now."""
-        length = self._interval_us
-        ends = period_start(arrived_us(), length) + length
-        passed = release.read("weather", release.previous_us - length, turn_us=ends - 1)
-        due = measured(passed.where("is_new"))
-        totals = (
-            as_totals(in_cells_of(due, self._hotels))
-            .groupBy(*CELL_DAY, ends.alias("flushed_us"))
-            .agg(*added_up(["n", "sum_c"]))
+            .where(F.col("flushed_at").isNotNull())
         )
-        return join_null_safe(totals, self._dates, ["wthr_date"], "left_semi")
+        self._log.append(to_hotels(self._hotels, updates).select("*", mean_c()), batch)
+        self._totals.upsert(_last_totals(updates, *CELL_DAY), batch)
+        self._totals.compact()
 
 
 def _last_totals(versions: DataFrame, *keys: str) -> DataFrame:

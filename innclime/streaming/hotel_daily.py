@@ -1,11 +1,13 @@
 """The main application: three streams in, an updating mean per hotel and date out."""
 
+from datetime import timedelta
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innclime.functions.counts import or_zero
+from innclime.functions.dates import micros
 from innclime.functions.keys import composite_key
 from innclime.functions.temperature import mean_c, mean_f
 from innclime.operators.arrival import PAIR, new_pairs
@@ -36,13 +38,13 @@ from innclime.sources.quarantine import QUARANTINE_SCHEMA, rejected_text
 from innclime.sources.topics import FolderTopic, Topic
 from innclime.streaming.inbox import Delivery, Inbox, interleave
 from innclime.streaming.jobs import BatchedJob
-from innclime.streaming.partners import Partners
+from innclime.streaming.partners import Partners, forget_partners
 
 _KEY = ("hotel_id", "wthr_date")
 # A row has the names of its key's earliest pair, the totals of all its matches, and its origin.
 _TABLE_SCHEMA = f"""
     {ddl_of(HOTEL + DAY)}, paired_us bigint, hotel_msg_id bigint, day_msg_id bigint,
-    {TOTALS_SCHEMA}, run_number int, changed_in bigint
+    {TOTALS_SCHEMA}, run_number int
 """
 # Output batches are numbered across runs, as the run's number followed by nine digits.
 _BATCHES_PER_RUN = 10**9
@@ -59,6 +61,10 @@ class HotelDailyJob(BatchedJob):
     The streams have the columns of the feed tables. ``reset`` begins a new run with empty state
     from the earliest records; the last run's output stays readable until it is superseded key by
     key. ``wall_clock`` counts windows from when the job reads a record instead of ``arrived_at``.
+
+    With ``forget_after``, join state is kept only for records that trail the latest arrival of any
+    stream by at most so much; a later one misses the partners that are gone. With ``clean_output``,
+    the output, which must be a folder topic, is cleaned as it grows.
     """
 
     def __init__(
@@ -71,7 +77,12 @@ class HotelDailyJob(BatchedJob):
         topic: Topic | None = None,
         reset: bool = False,
         wall_clock: bool = False,
+        forget_after: timedelta | None = None,
+        clean_output: bool = False,
     ):
+        if clean_output and not isinstance(topic, FolderTopic | None):
+            raise ValueError("Only a folder topic is cleaned by the job; brokers clean their own")
+        self._forget_after, self._clean_output = forget_after, clean_output
         runs = (folder / "state").numbers("run")
         self.run_number = runs[-1] + int(reset) if runs else 1
         state = folder / "state" / f"run={self.run_number}"
@@ -85,7 +96,7 @@ class HotelDailyJob(BatchedJob):
             stream = stream.withColumn("arrived_at", F.current_timestamp())
         super().__init__(state / "checkpoint", stream)
 
-        self.inbox = Inbox(state / "inbox", stream.schema)
+        self.inbox = Inbox(state / "inbox", stream.schema, forgets=forget_after is not None)
         self.table = KeyedTable(folder / "table", _TABLE_SCHEMA, _KEY, cluster_by="wthr_date")
         self.topic = topic or FolderTopic(folder / "topic")
         self.quarantine = BatchLog(folder / "quarantine", f"source string, {QUARANTINE_SCHEMA}")
@@ -121,11 +132,16 @@ class HotelDailyJob(BatchedJob):
         if any(span.kind == "rejected" for span in delivery.spans):
             self.quarantine.append(self.inbox.read("rejected", delivery), number)
 
-        stamp = {"run_number": F.lit(self.run_number), "changed_in": F.lit(number)}
-        self.table.merge(self._changes(delivery).withColumns(stamp), _add, number)
-        changed = self.table.read_rewritten(number).where(F.col("changed_in") == number)
-        records = encode_hotel_days(_with_means(changed), headers=["n", "run_number"])
-        self.topic.append(records, number)
+        changes = self._changes(delivery).withColumn("run_number", F.lit(self.run_number))
+        changed = _with_means(self.table.merge(changes, _add, number))
+        self.topic.append(encode_hotel_days(changed, headers=["n", "run_number"]), number)
+
+        self.table.compact()
+        if self._clean_output:
+            self.topic.clean()
+        if self._forget_after is not None and delivery.spans:
+            latest_us = max(span.last_us for span in self.inbox.spans())
+            forget_partners(self.inbox, latest_us - micros(self._forget_after))
 
     def result(self) -> DataFrame:
         """The current row of every hotel and date."""
@@ -170,7 +186,6 @@ def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:
             *(f"earliest.{column}" for column in (*HOTEL_COLUMNS, *DAY_COLUMNS, *PAIR)),
             *totals,
             "merged.run_number",
-            "merged.changed_in",
         )
     )
 

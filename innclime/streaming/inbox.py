@@ -1,4 +1,4 @@
-"""Rows that wait for partners, or for their turn.
+"""Rows that wait for partners.
 
 Spark's own stream joins keep all rows of a key in one partition of the state store, and drop what
 comes after the watermark. Here one cell may hold a third of the readings and nothing may be lost.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from innclime.functions.dates import arrived_us, micros
+from innclime.functions.dates import arrived_us, micros, period_start
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
 
@@ -23,6 +23,9 @@ from innclime.sources.outputs import BatchLog
 LONG_AGO = -(1 << 62)
 NEVER = 1 << 62
 
+# An inbox that forgets does so for this much arrival time at once.
+_PERIOD_US = micros(timedelta(days=4))
+
 
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share a checkpoint. ``kind`` tells them apart."""
@@ -32,13 +35,18 @@ def interleave(**streams: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Span:
-    """The first and last arrival among one batch's rows of one kind."""
+    """The first and last arrival among one batch's rows of one kind and period."""
 
     batch: int
     kind: str
+    period: int
     first_us: int
     last_us: int
 
+    def subfolder(self) -> str:
+        """Where the rows lie within their batch."""
+        return f"kind={self.kind}/period={self.period}"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -54,53 +62,64 @@ class Delivery:
 
 
 class Inbox:
-    """The batches received so far. Reads skip those that are too old to matter."""
+    """The batches received so far. Reads skip those that are too old to matter.
+
+    One that ``forgets`` files its rows by period of arrival, so that a long batch can go in parts.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType):
-        self._log = BatchLog(folder, schema)
-        self._notes = folder / "_spans"
-        self._spans: dict[int, list[Span]] = {}
+    def __init__(self, folder: Folder, schema: StructType, forgets: bool = True):
+        self._log = BatchLog(folder, StructType([*schema]).add("period", "long"))
+        self._period = period_start(arrived_us(), _PERIOD_US) if forgets else F.lit(0)
+        self._spans = {batch: self._stored_spans(batch) for batch in self._log.batches()}
 
     def receive(self, rows: DataFrame, batch: int) -> Delivery:
         """Store a batch of rows with ``kind`` and ``arrived_at``, unless it is stored already."""
-        self._log.append(rows, batch, ["kind"])
-        return Delivery(self._spans_of(batch), batch)
+        self._log.append(rows.withColumn("period", self._period), batch, ["kind", "period"])
+        self._spans[batch] = self._stored_spans(batch)
+        return Delivery(self._spans[batch], batch)
 
     def spans(self) -> list[Span]:
-        """What the inbox holds, in the order of the batches."""
-        return [span for batch in self._log.batches() for span in self._spans_of(batch)]
+        """What the inbox holds."""
+        return [span for spans in self._spans.values() for span in spans]
+
+    def held(self, kind: str) -> DataFrame:
+        """All stored rows of a kind."""
+        return self._rows(kind, self.spans())
 
     def read(self, kind: str, delivery: Delivery, since_us: int = NEVER) -> DataFrame:
         """The delivery's rows of a kind, marked ``is_new``, and older ones from the instant on."""
+        new = self._rows(kind, delivery.spans).withColumn("is_new", F.lit(True))
+        seen = (s for s in self.spans() if s.kind == kind and s.batch < delivery.last_batch)
+        if not (older := [span for span in seen if span.last_us >= since_us]):
+            return new
+        recent = self._rows(kind, older).where(arrived_us() >= since_us)
+        return new.union(recent.withColumn("is_new", F.lit(False)))
 
-        def rows_of(spans: Sequence[Span], is_new: bool) -> DataFrame:
-            batches = (self._log.batch_folder(span.batch) for span in spans if span.kind == kind)
-            rows = self._log.read_folders([batch / f"kind={kind}" for batch in batches])
-            return rows.withColumn("is_new", F.lit(is_new))
-
-        new = rows_of(delivery.spans, True)
-        seen = (s for s in self.spans() if s.kind == kind and s.batch <= delivery.last_batch)
-        older = [span for span in seen if span.last_us >= since_us and span not in delivery.spans]
-        return new.union(rows_of(older, False).where(arrived_us() >= since_us)) if older else new
-
-    def expired(self, keep: timedelta) -> list[str]:
-        """The paths of batches that ended longer than ``keep`` before the latest arrival.
+    def forget(self, **before_us: int) -> None:
+        """Free the periods in which all rows of a kind arrived before the instant given for it.
 
-        A retention job may clear them away. That only affects rows that come late enough to reach
-        back to them.
+        Periods that an earlier run stored are not removed; reads skip them by their age.
         """
-        spans = self.spans()
-        cutoff = max((span.last_us for span in spans), default=LONG_AGO) - micros(keep)
-        needed = {span.batch for span in spans if span.last_us >= cutoff}
-        settled = self._log.batches()[:-1]
-        return [self._log.batch_folder(batch).path for batch in settled if batch not in needed]
-
-    def _spans_of(self, batch: int) -> list[Span]:
-        if batch not in self._spans:
-            noted = self._notes.recall(str(batch))
-            if noted is None:
-                by_kind = self._log.read([batch]).groupBy("kind")
-                found = by_kind.agg(F.min(arrived_us()), F.max(arrived_us())).collect()
-                noted = self._notes.remember(str(batch), found)
-            self._spans[batch] = [Span(batch, *span) for span in noted]
-        return self._spans[batch]
+        newest = max(self._spans, default=None)
+        for batch, spans in list(self._spans.items()):
+            folder = self._log.batch_folder(batch)
+            expired = (span for span in spans if span.last_us < before_us.get(span.kind, LONG_AGO))
+            gone = [span for span in expired if folder.discard(span.subfolder())]
+            self._spans[batch] = [span for span in spans if span not in gone]
+            # The newest batch keeps its folder, so that it is not stored again if it is repeated.
+            if not self._spans[batch] and batch != newest:
+                folder.discard()
+                del self._spans[batch]
+
+    def _rows(self, kind: str, spans: Sequence[Span]) -> DataFrame:
+        folders = [self._log.batch_folder(s.batch) / s.subfolder() for s in spans if s.kind == kind]
+        return self._log.read_folders(folders).drop("period")
+
+    def _stored_spans(self, batch: int) -> list[Span]:
+        folder = self._log.batch_folder(batch)
+        if (noted := folder.recall("_spans")) is None:
+            periods = self._log.read([batch]).groupBy("kind", "period")
+            found = periods.agg(F.min(arrived_us()), F.max(arrived_us())).collect()
+            noted = folder.remember("_spans", found)
+        spans = (Span(batch, *span) for span in noted)
+        return [span for span in spans if (folder / span.subfolder()).exists()]

@@ -17,9 +17,9 @@ from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
 from innclime.sources.quarantine import rejected_text
 from innclime.sources.topics import FolderTopic, Topic
-from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
-from innclime.streaming.inbox import interleave
+from innclime.streaming.inbox import Inbox
 from innclime.streaming.jobs import BatchedJob, StreamJob
+from innclime.streaming.watermarked import ALLOWED_DELAY, WatermarkedJob
 
 
 class ArchiveSinkJob(StreamJob):
@@ -71,10 +71,10 @@ class UniqueDaysJob(BatchedJob):
         return announced_days(self.topic).drop("msg_id")
 
 
-class ReadingDedupJob(OrderedJob):
+class ReadingDedupJob(WatermarkedJob):
     """Appends each reading unless a copy of it arrived at most ``memory`` earlier.
 
-    Every copy renews the memory, also one that is dropped. Older readings are no longer read.
+    Every copy renews the memory, also one that is dropped. Older readings are forgotten.
     """
 
     def __init__(
@@ -84,8 +84,9 @@ class ReadingDedupJob(OrderedJob):
         memory: timedelta = WINDOW,
         allowed_delay: timedelta = ALLOWED_DELAY,
     ):
-        stream = interleave(weather=readings.select("msg_id", "arrived_at", *READING_COLUMNS))
-        super().__init__(folder, stream, allowed_delay)
+        readings = readings.select("msg_id", "arrived_at", *READING_COLUMNS)
+        super().__init__(folder, readings, allowed_delay)
+        self.inbox = Inbox(folder / "inbox", self._row_schema)
         self._memory_us = micros(memory)
         schema = f"msg_id bigint, arrived_at timestamp, {ddl_of(READING)}"
         self._output = BatchLog(folder / "readings", schema)
@@ -94,14 +95,20 @@ class ReadingDedupJob(OrderedJob):
         """All readings kept so far."""
         return self._output.read()
 
-    def _release(self, release: Release) -> None:
+    def _append(self, arrived: DataFrame, due: DataFrame, batch: int) -> None:
+        delivery = self.inbox.receive(due, batch)
+        if delivery.spans:
+            passed = self.inbox.read("weather", delivery, delivery.earliest() - self._memory_us)
+            self._output.append(self._first_copies(passed), batch)
+        self.inbox.forget(weather=self._watermark_us(batch) - self._memory_us)
+
+    def _first_copies(self, passed: DataFrame) -> DataFrame:
         """Within a period as long as the memory, only the first copy can be kept.
 
         So copies are reduced to one row per period before the shuffle, and then compared with the
         periods next to theirs. The following one matters for a late row whose copy is out already.
         """
         memory, arrival, due = self._memory_us, arrived_us(), F.col("is_new")
-        passed = release.read("weather", release.earliest_due("weather") - memory)
         handled = passed.where(~due)
         for columns in (DAY_COLUMNS, READING_COLUMNS):
             handled = possibly_in(handled, passed.where(due), columns)
@@ -124,5 +131,4 @@ class ReadingDedupJob(OrderedJob):
             F.lead("handled_us").over(copies) - first_us,
         )
         judged = periods.withColumn("is_copy", F.coalesce(nearest_copy <= memory, F.lit(False)))
-        kept = judged.where("not is_copy").select("first.*", *DAY_COLUMNS)
-        self._output.append(kept, release.number)
+        return judged.where("not is_copy").select("first.*", *DAY_COLUMNS)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
-from threading import Event, Timer
+from threading import Event, Lock, Timer
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,15 @@ from innclime.sources.outputs import ALL_CORES_WRITE
 PUBLISH_INTERVAL = timedelta(seconds=400)
 
 _POLL_SECONDS = 0.2
+# State lives on the executors' disks and not on their heaps, and a batch uploads only its changes.
+_STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Queries copy the session's settings as they start, so only one at a time may adjust them.
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -76,7 +85,8 @@ class StreamJob(ABC):
         writer = self._writer().option("checkpointLocation", self._checkpoint.path)
         spark = self._checkpoint.spark
         # State stores are never merged at run time, so their number has to fit from the start.
-        with tuned(spark, {**ALL_CORES_WRITE, SHUFFLE_PARTITIONS: task_count(spark)}):
+        partitions = {SHUFFLE_PARTITIONS: task_count(spark)}
+        with _starting, tuned(spark, ALL_CORES_WRITE | _STATE_IN_ROCKSDB | partitions):
             return writer.trigger(**trigger).start()
 
 

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from innclime.functions.dates import arrived_us
+from innclime.functions.dates import arrived_us, micros
 from innclime.operators.arrival import (
     WINDOW,
     WINDOW_US,
@@ -24,10 +24,10 @@ from innclime.schemas import POSITION
 from innclime.session import task_count
 from innclime.sources.folders import Folder
 from innclime.sources.outputs import BatchLog
-from innclime.streaming.in_order import ALLOWED_DELAY, OrderedJob, Release
-from innclime.streaming.inbox import interleave
+from innclime.streaming.inbox import Delivery, Inbox
 from innclime.streaming.jobs import StreamJob
-from innclime.streaming.partners import Partners
+from innclime.streaming.partners import Partners, forget_partners
+from innclime.streaming.watermarked import ALLOWED_DELAY, WatermarkedJob
 
 _LANES_PER_TASK = 8
 
@@ -82,14 +82,15 @@ class HotelDaySpineJob(StreamJob):
         return self._pairs.writeStream.format("parquet").option("path", self._output.path)
 
 
-class HotelDayReadingsJob(OrderedJob):
+class HotelDayReadingsJob(WatermarkedJob):
     """Appends each match of a pair and a reading, and one null row for a pair that gets none.
 
     Matches are appended as soon as their three records are there. The null row has to wait until
-    the watermark has passed the end of the pair's window, since it cannot be taken back.
-    """
+    the weather's watermark has passed the end of the pair's window, since it cannot be taken back.
 
-    _closing_us = WINDOW_US
+    By default hotels and days may come any time later and still find their partners. With
+    ``forget_after``, those are kept only for records that trail the watermark by at most so much.
+    """
 
     def __init__(
         self,
@@ -98,13 +99,20 @@ class HotelDayReadingsJob(OrderedJob):
         days: DataFrame,
         readings: DataFrame,
         allowed_delay: timedelta = ALLOWED_DELAY,
+        forget_after: timedelta | None = None,
     ):
-        stream = interleave(
+        super().__init__(
+            folder,
+            readings.select(*POSITION, "lat", "lng", "wthr_date", "avg_tmpr_c"),
+            allowed_delay,
             hotel=hotels.select(*POSITION, "hotel_id", "geohash"),
             day=days.select(*POSITION, "msg_key", "wthr_date"),
-            weather=readings.select(*POSITION, "lat", "lng", "wthr_date", "avg_tmpr_c"),
         )
-        super().__init__(folder, stream, allowed_delay)
+        self.inbox, self._closed = (
+            Inbox(folder / name, self._row_schema, forgets=forget_after is not None)
+            for name in ("inbox", "closed")
+        )
+        self._forget_after = forget_after
         self._output = BatchLog(
             folder / "rows",
             "hotel_msg_id bigint, day_msg_id bigint, weather_msg_id bigint, hotel_id bigint, "
@@ -115,27 +123,42 @@ class HotelDayReadingsJob(OrderedJob):
         """All rows appended so far."""
         return self._output.read()
 
-    def _release(self, release: Release) -> None:
-        rows = self._unmatched_pairs(release)
-        rows = self._new_matches(release).unionByName(rows, allowMissingColumns=True)
-        self._output.append(rows, release.number)
-
-    def _new_matches(self, release: Release) -> DataFrame:
-        partners = Partners.of(self.inbox, release.delivery)
+    def _due_us(self) -> Column:
+        return arrived_us() + F.when(self._waits(), WINDOW_US).otherwise(0)
+
+    def _waits(self) -> Column:
+        """Hotels and days wait for the end of their window. Readings only move the clock."""
+        return F.col("kind").isin("hotel", "day")
+
+    def _append(self, arrived: DataFrame, due: DataFrame, batch: int) -> None:
+        delivery = self.inbox.receive(arrived, batch)
+        closing = self._closed.receive(due.where(self._waits()), batch)
+        rows = self._output.read([])
+        if delivery.spans:
+            rows = rows.unionByName(self._new_matches(delivery), allowMissingColumns=True)
+        if closing.spans:
+            rows = rows.unionByName(self._unmatched(closing, delivery), allowMissingColumns=True)
+        self._output.append(rows, batch)
+        if self._forget_after is not None:
+            earliest_us = self._watermark_us(batch) - micros(self._forget_after + WINDOW)
+            for inbox in (self.inbox, self._closed):
+                forget_partners(inbox, earliest_us)
+
+    def _new_matches(self, delivery: Delivery) -> DataFrame:
+        partners = Partners.of(self.inbox, delivery)
         readings = partners.readings(located, "avg_tmpr_c")
         dated = join_null_safe(readings, partners.days(), ["wthr_date"])
         flagged = dated.withColumn("new_weather", F.col("new_day") | F.col("new_weather"))
         matches = new_cell_readings(partners.hotels(), flagged, reach_us=2 * WINDOW_US)
         return timely(matches).where(within_window("paired_us", "weather_us"))
 
-    def _unmatched_pairs(self, release: Release) -> DataFrame:
-        """A pair's window ends with that of its later half."""
-        since = release.earliest_due("hotel", "day", wait_us=WINDOW_US) - WINDOW_US
-        window_end = arrived_us() + WINDOW_US
+    def _unmatched(self, closing: Delivery, delivery: Delivery) -> DataFrame:
+        """The pairs whose window ends without a reading. It ends with that of their later half."""
+        since = closing.earliest() - WINDOW_US
         partners = Partners(
-            release.read("hotel", since, window_end),
-            release.read("weather", since).withColumn("is_new", F.lit(False)),
-            release.read("day", since, window_end),
+            self._closed.read("hotel", closing, since),
+            self.inbox.read("weather", delivery, since).withColumn("is_new", F.lit(False)),
+            self._closed.read("day", closing, since),
         )
-        closing = new_pairs(partners.hotels(), partners.days())
-        return without_readings(closing, "paired_us", partners.readings(located))
+        pairs = new_pairs(partners.hotels(), partners.days())
+        return without_readings(pairs, "paired_us", partners.readings(located))

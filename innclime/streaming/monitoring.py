@@ -1,7 +1,7 @@
 """Watching the weather stream.
 
-Both jobs keep a small summary in Spark's state store, without a watermark, and write a new version
-of their table from it after each batch. A message that comes late simply corrects the table.
+Both jobs keep a small summary in Spark's state store, without a watermark, and upsert the part
+of it that a batch changed. A message that comes late simply corrects the table.
 """
 
 from datetime import timedelta
@@ -14,11 +14,14 @@ from innclime.functions.geohash import NO_CELL, cell_of_point, geohash_of_cell
 from innclime.functions.temperature import is_finite
 from innclime.functions.wire import is_well_formed
 from innclime.operators.hotels import with_cell
+from innclime.operators.joins import join_null_safe
 from innclime.schemas import READING
 from innclime.sources.folders import Folder
-from innclime.sources.outputs import BatchLog
+from innclime.sources.outputs import KeyedTable
 from innclime.streaming.jobs import BatchedJob
 
+_CELL_PERIOD = ("cell_id", "period")
+
 
 class IngestMonitorJob(BatchedJob):
     """Counts messages, bytes and bad messages per hour and partition of the weather topic."""
@@ -32,17 +35,19 @@ class IngestMonitorJob(BatchedJob):
             F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("n_bytes"),
             F.max("msg_id").alias("last_msg_id"),
         )
-        super().__init__(folder / "checkpoint", load, output_mode="complete")
-        self._versions = BatchLog(folder / "load", load.withColumn("share", F.lit(0.0)).schema)
+        super().__init__(folder / "checkpoint", load, output_mode="update")
+        keys = ["hour_start", "msg_partition"]
+        self.table = KeyedTable(folder / "load", load.schema.toDDL(), keys, cluster_by="hour_start")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store the counts with each partition's share of its hour."""
-        share = F.col("n_messages") / F.sum("n_messages").over(Window.partitionBy("hour_start"))
-        self._versions.append(rows.withColumn("share", share), batch)
+        """Store the counts that changed."""
+        self.table.upsert(rows, batch)
+        self.table.compact()
 
     def result(self) -> DataFrame:
-        """The monitoring table."""
-        return self._versions.read(self._versions.batches()[-1:])
+        """The monitoring table, with each partition's share of its hour."""
+        share = F.col("n_messages") / F.sum("n_messages").over(Window.partitionBy("hour_start"))
+        return self.table.read().withColumn("share", share)
 
 
 class CellSilenceJob(BatchedJob):
@@ -73,27 +78,36 @@ class CellSilenceJob(BatchedJob):
             .groupBy("cell_id", period_start(arrived_us(), self._limit_us).alias("period"))
             .agg(F.min(arrived_us()).alias("first_us"), F.max(arrived_us()).alias("last_us"))
         )
-        super().__init__(folder / "checkpoint", spans, output_mode="complete")
-        self._versions = BatchLog(
+        super().__init__(folder / "checkpoint", spans, output_mode="update")
+        self.table = KeyedTable(
             folder / "alerts",
-            "cell string, silent_from timestamp, silent_until timestamp, n_hotels bigint",
+            "cell_id bigint, period bigint, first_us bigint, last_us bigint, until_us bigint, "
+            "is_alert boolean",
+            _CELL_PERIOD,
+            cluster_by="period",
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store the alerts. One stays open, with a null end, until its cell is heard again."""
-        now_us = rows.agg(F.max("last_us")).scalar()
+        """Judge anew the silences that are open, or that end after the batch's first reading."""
+        earliest_us = rows.agg(F.min("first_us")).first()[0]
+        until_us = F.col("until_us")
+        stored = self.table.read().where(until_us.isNull() | (until_us >= earliest_us))
+        untouched = join_null_safe(stored, rows, _CELL_PERIOD, "left_anti").select(rows.columns)
+        spans = rows.union(untouched)
+
         heard_again = F.lead("first_us").over(Window.partitionBy("cell_id").orderBy("period"))
-        silences = rows.withColumn("until_us", heard_again).where(
-            F.coalesce("until_us", now_us) - F.col("last_us") > self._limit_us
-        )
-        alerts = silences.join(self._watched, "cell_id").select(
+        length = F.coalesce(until_us, spans.agg(F.max("last_us")).scalar()) - F.col("last_us")
+        judged = spans.withColumn("until_us", heard_again)
+        judged = judged.withColumn("is_alert", length > self._limit_us)
+        self.table.upsert(judged.exceptAll(stored), batch)
+        self.table.compact()
+
+    def result(self) -> DataFrame:
+        """The alerts. One stays open, with a null end, until its cell is heard again."""
+        alerts = self.table.read().where("is_alert").join(self._watched, "cell_id")
+        return alerts.select(
             geohash_of_cell("cell_id").alias("cell"),
             F.timestamp_micros("last_us").alias("silent_from"),
             F.timestamp_micros("until_us").alias("silent_until"),
             "n_hotels",
         )
-        self._versions.append(alerts, batch)
-
-    def result(self) -> DataFrame:
-        """The table of alerts."""
-        return self._versions.read(self._versions.batches()[-1:])

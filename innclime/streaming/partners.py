@@ -10,7 +10,7 @@ from innclime.operators.arrival import WINDOW_US, in_role
 from innclime.operators.days import listed
 from innclime.operators.hotels import with_cell
 from innclime.operators.joins import join_null_safe
-from innclime.streaming.inbox import Delivery, Inbox
+from innclime.streaming.inbox import NEVER, Delivery, Inbox
 
 
 class Partners:
@@ -64,5 +64,11 @@ class Partners:
         return _in_role(rows.where(needed), "weather", "cell_id", "wthr_date", *columns)
 
 
+def forget_partners(inbox: Inbox, earliest_us: int) -> None:
+    """Free what no row can join with that arrives at this instant or later."""
+    pairs_since, readings_since = earliest_us - 2 * WINDOW_US, earliest_us - WINDOW_US
+    inbox.forget(hotel=pairs_since, day=pairs_since, weather=readings_since, rejected=NEVER)
+
+
 def _in_role(records: DataFrame, role: str, *columns: str) -> DataFrame:
     return in_role(records, role, f"is_new as new_{role}", *columns)

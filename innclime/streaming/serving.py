@@ -1,4 +1,6 @@
-"""Serving tables with one current row per key."""
+"""Serving tables and logs with one current row per key."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from innclime.schemas import HOTEL_DAY, HOTEL_DAY_COLUMNS, ddl_of
 from innclime.sources.folders import Folder, materialize
 from innclime.sources.outputs import BatchLog, KeyedTable
 from innclime.sources.quarantine import QUARANTINE_SCHEMA, rejected_text
+from innclime.sources.topics import KEEP_DELETES, FolderTopic
 from innclime.streaming.jobs import BatchedJob
 
 
@@ -46,6 +49,7 @@ class StaticHotelMeansJob(BatchedJob):
         wanted = join_null_safe(rows, self._dates, ["wthr_date"], "left_semi")
         means = to_hotels(self._hotels, wanted.select("*", mean_f(), mean_c()))
         self.table.upsert(means, batch + 1)
+        self.table.compact()
 
     def result(self) -> DataFrame:
         """The serving table."""
@@ -84,12 +88,31 @@ class PublishedServingJob(BatchedJob):
         self.quarantine.append(decoded.where(is_rejected()), batch)
         changes = decoded.where(~is_rejected()).withColumn("deleted", F.col("status") == EMPTY)
         self.table.merge(_newest(changes), lambda old, new: _newest(old.unionByName(new)), batch)
+        self.table.compact()
 
     def result(self) -> DataFrame:
         """The serving table, without deleted keys."""
         return self.table.read().where(~F.col("deleted")).drop("deleted", "date_text")
 
 
+class CompactLogJob(BatchedJob):
+    """Copies keyed records, read in order of position, to a topic that it keeps clean."""
+
+    def __init__(self, folder: Folder, records: DataFrame, keep_deletes: timedelta = KEEP_DELETES):
+        super().__init__(folder / "checkpoint", records)
+        self.topic = FolderTopic(folder / "topic")
+        self._keep_deletes = keep_deletes
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Append the records, and clean the topic if enough of it is new."""
+        self.topic.mirror(rows, batch)
+        self.topic.clean(self._keep_deletes)
+
+    def result(self) -> DataFrame:
+        """The records of the topic."""
+        return self.topic.read()
+
+
 def _newest(records: DataFrame) -> DataFrame:
     newest = latest_by_key(records, ["msg_key"], ["msg_id", "deleted", *HOTEL_DAY_COLUMNS])
     return newest.withColumn("date_text", key_date_text("msg_key"))

@@ -59,19 +59,30 @@ def test_upserts_replace_by_key_and_survive_repeats_and_failures(spark, folder):
     assert dict(at_first.collect()) == {"a": 1, "b": 1, None: 1}
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, folder):
+def test_an_upsert_writes_only_its_rows_and_copies_level_off(spark, folder):
     table = KeyedTable(folder, SCHEMA, ["key"], cluster_by="key")
-    table.upsert(rows(spark, *((str(i), 0) for i in range(100))))
-    before = set(table.read().inputFiles())
-    table.upsert(rows(spark, ("7", 1)))
-    (replaced,) = before - set(table.read().inputFiles())
-    (superseded,) = table.superseded()
-    assert superseded in replaced
+    table.upsert(spark.range(50_000).selectExpr("string(id) as key", "0 as value"))
+    for value in range(1, 15):
+        assert table.upsert(spark.sql(f"select '7' as key, {value} as value")).count() == 1
+        table.compact()
+        assert len(folder.names("batch=")) <= 6
+    assert (folder / "batch=0").exists()
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (50_000, 14)
+
+
+def test_only_what_this_run_has_written_is_removed(spark, folder):
+    log = BatchLog(folder, SCHEMA)
+    rows(spark, ("a", 0)).write.parquet(log.batch_folder(0).path)
+    log.append(rows(spark, ("a", 1)))
+    log.rewrite(log.segments(), log.read([1]))
+    assert folder.names("batch=") == ["batch=0", "batch=0-1"]
+    assert log.superseded() == [log.batch_folder(0).path]
+    assert log.read().collect() == [("a", 1)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert output_folder(spark, None).path.startswith(shared)
+    assert output_folder(spark, None).path.startswith(spark.conf.get("spark.sql.warehouse.dir"))
     lasting = materialize(spark.range(3))
     with scratch_scope():
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
@@ -95,6 +106,7 @@ def test_a_kafka_address_gives_the_connector_its_options(spark):
     assert topic.read_options["minPartitions"] == "64"
     assert topic.read_options["subscribe"] == topic.write_options["topic"] == "weather"
     assert topic.read_options["startingOffsets"] == "earliest"
+    assert int(topic.read_options["maxOffsetsPerTrigger"]) > 0
     assert topic.write_options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_topic(spark, "kafka://one.example:9092")

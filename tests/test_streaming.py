@@ -18,14 +18,15 @@ from innclime.sources.tables import read_table, stream_table
 from innclime.sources.topics import FolderTopic
 from innclime.streaming.changelog import EagerChangelogJob, ThrottledUpdatesJob
 from innclime.streaming.hotel_daily import HotelDailyJob
-from innclime.streaming.in_order import OrderedJob
 from innclime.streaming.ingest import ReadingDedupJob
 from innclime.streaming.joins import HotelDayReadingsJob, HotelDaySpineJob
+from innclime.streaming.watermarked import WatermarkedJob
 from tests.awkward import awkward_tables
 from tests.building import START, day, hotel, message, numbered, reading, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, query
 
 PLACE, DATE = (49.2, -114.2), "2022-12-01"
+HOUR = timedelta(hours=1)
 FEEDS = ("hotel_feed", "day_feed", "weather_feed")
 MESSAGES = ("hotel_messages", "day_messages", "weather_messages")
 
@@ -102,14 +103,14 @@ def test_disorder_within_the_allowed_delay_changes_nothing(
 
     data = write_tables(tmp_path, **{name: awkward_tables()[name] for name in fixed})
     with monkeypatch.context() as input_goes_on:
-        input_goes_on.setattr(OrderedJob, "finish", OrderedJob.catch_up)
+        input_goes_on.setattr(WatermarkedJob, "finish", WatermarkedJob.catch_up)
         for number, delivery in enumerate(deliveries(part_of)):
             write_tables(tmp_path, **{n: rows for n, rows in delivery.items() if n not in fixed})
             if number < 2:
-                assert not job(spark, data, folder.path).isEmpty()
+                assert not job(spark, data, folder.path, HOUR).isEmpty()
     lose_last_commit(folder)
-    assert_as_defined(job(spark, data, folder.path), job.__name__, data)
-    assert_as_defined(job(spark, data, folder.path), job.__name__, data)
+    assert_as_defined(job(spark, data, folder.path, HOUR), job.__name__, data)
+    assert_as_defined(job(spark, data, folder.path, HOUR), job.__name__, data)
 
 
 @pytest.mark.parametrize("job", [streams.stream_hotel_day_readings, streams.stream_reading_dedup])
@@ -117,9 +118,19 @@ def test_a_backlog_in_any_order_is_released_in_order(spark, tmp_path, folder, jo
     random = Random(1)
     for delivery in deliveries(lambda _: random.randrange(3)):
         data = write_tables(tmp_path, **delivery)
+    with tuned(spark, {BATCH_BYTES_PER_TASK.key: 1}):
+        assert_as_defined(job(spark, data, folder.path, timedelta(days=90)), job.__name__, data)
+    assert len(list(Path(folder.path).rglob("checkpoint/commits/[0-9]*"))) > 3
+
+
+@pytest.mark.parametrize("job", [streams.stream_eager_changelog, streams.stream_throttled_updates])
+def test_readings_that_lag_by_hours_keep_their_place(spark, tmp_path, folder, job):
+    write_tables(tmp_path, hotel_feed=numbered([hotel(1, PLACE)]), day_feed=numbered([day(DATE)]))
+    for hours in ([8], [1, 2]):
+        sent = [reading(PLACE, DATE, float(hour), arrived_at=later(hours=hour)) for hour in hours]
+        data = write_tables(tmp_path, weather_feed=numbered(sent, hours[0]))
     with tuned(spark, {BATCH_BYTES_PER_TASK.key: 1}):
         assert_as_defined(job(spark, data, folder.path), job.__name__, data)
-    assert len(list(Path(folder.path).rglob("inbox/batch=*"))) == 3
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
@@ -165,6 +176,39 @@ def test_a_hotel_day_is_published_at_once_and_then_corrected(spark, tmp_path, fo
     ]
 
 
+def test_a_new_hotel_writes_only_its_own_rows(spark, tmp_path, folder):
+    hotels = numbered([hotel(hotel_id, PLACE) for hotel_id in range(51)])
+    days = numbered([day(f"2022-12-{number}") for number in range(10, 20)])
+    data = write_tables(tmp_path, hotel_feed=hotels[:-1], day_feed=days)
+    job = HotelDailyJob(folder, *(stream_table(spark, data, name) for name in FEEDS)).catch_up()
+    write_tables(tmp_path, hotel_feed=hotels[-1:])
+    assert job.catch_up().result().count() == 510
+    assert [job.table.log.read([batch]).count() for batch in job.table.log.batches()] == [500, 10]
+
+
+def test_join_state_expires_and_no_match_is_lost(spark, awkward_dir, folder):
+    expected = query(
+        awkward_dir,
+        """
+        SELECT wthr_date, count(DISTINCT hotel_id), count(c), avg(c), count(age),
+               count(*) FILTER (age <= 10), count(*) FILTER (age <= 20)
+        FROM (SELECT wthr_date, hotel_id, c FROM timely_matches
+              UNION ALL BY NAME
+              SELECT wthr_date, (latest - us) / 864e8 AS age
+              FROM feed, (SELECT max(epoch_us(arrived_at)) AS latest FROM (
+                  FROM hotel_feed UNION BY NAME FROM day_feed UNION BY NAME FROM weather_feed))
+              WHERE cell IS NOT NULL AND c IS NOT NULL)
+        GROUP BY ALL
+        """,
+    )
+    limits = {row[0]: row[4:] for row in expected}
+    assert any(most < n_readings for n_readings, _, most in limits.values())
+    for _ in range(2):
+        result = streams.stream_join_state_expiry(spark, awkward_dir, folder.path).collect()
+        assert_same_rows([row[:5] for row in result], [row[:5] for row in expected])
+        assert all(limits[r.wthr_date][1] <= r.n_held <= limits[r.wthr_date][2] for r in result)
+
+
 def test_a_failure_between_table_and_topic_neither_loses_nor_doubles(spark, tmp_path, folder):
     class UnreachableTopic(FolderTopic):
         def append(self, records, batch=None):
@@ -228,15 +272,16 @@ def test_by_the_wall_clock_everything_read_today_matches(spark, tmp_path, folder
     assert_same_rows([tuple(row) for row in rows.where("wthr_date <> 'null'").collect()], expected)
 
 
-def test_the_null_row_waits_until_its_window_has_closed(spark, tmp_path, folder):
-    data = write_tables(
-        tmp_path, hotel_feed=numbered([hotel(1, PLACE)]), day_feed=numbered([day(DATE)])
-    )
-    job = HotelDayReadingsJob(folder, *(stream_table(spark, data, name) for name in FEEDS))
+@pytest.mark.parametrize(("place", "match"), [((0.0, 0.0), None), (PLACE, 1)])
+def test_the_null_row_waits_for_the_weather_stream(spark, tmp_path, folder, place, match):
+    hotels = numbered([hotel(1, PLACE), hotel(2, PLACE, arrived_at=later(days=60))])
+    data = write_tables(tmp_path, hotel_feed=hotels, day_feed=numbered([day(DATE)]))
+    job = HotelDayReadingsJob(folder, *(stream_table(spark, data, name) for name in FEEDS), HOUR)
     assert job.catch_up().result().isEmpty()
-    elsewhere = reading((0.0, 0.0), DATE, 1.0, arrived_at=later(days=10, hours=1))
-    write_tables(tmp_path, weather_feed=numbered([elsewhere]))
-    assert job.catch_up().result().collect() == [(1, 1, None, 1, DATE, None)]
+    lagging = reading(place, DATE, None)
+    closing = reading((0.0, 0.0), DATE, 1.0, arrived_at=later(days=10, hours=1, milliseconds=1))
+    write_tables(tmp_path, weather_feed=numbered([lagging, closing]))
+    assert job.catch_up().result().collect() == [(1, 1, match, 1, DATE, None)]
 
 
 def run_with_a_late_reading(tmp_path, job, late_celsius):
@@ -245,11 +290,12 @@ def run_with_a_late_reading(tmp_path, job, late_celsius):
     write_tables(tmp_path, weather_feed=numbered(on_time))
     job.catch_up()
     write_tables(tmp_path, weather_feed=numbered([reading(PLACE, DATE, late_celsius)], 3))
-    return job.finish().result()
+    assert [row.msg_id for row in job.finish().late.read().collect()] == [3]
+    return job.result()
 
 
 @pytest.mark.parametrize("job_class", [EagerChangelogJob, ThrottledUpdatesJob])
-def test_a_reading_beyond_the_allowed_delay_is_next_in_line(spark, tmp_path, folder, job_class):
+def test_a_reading_that_is_too_late_is_counted_and_reported(spark, tmp_path, folder, job_class):
     data = write_tables(
         tmp_path, hotel_feed=numbered([hotel(1, PLACE)]), day_feed=numbered([day(DATE)])
     )
@@ -257,32 +303,44 @@ def test_a_reading_beyond_the_allowed_delay_is_next_in_line(spark, tmp_path, fol
     if job_class is ThrottledUpdatesJob:
         hotels = first_hotels(read_table(spark, data, "hotel_feed"))
     dates = listed_texts(read_table(spark, data, "day_feed"))
-    job = job_class(folder, hotels, dates, stream_table(spark, data, "weather_feed"))
+    readings = stream_table(spark, data, "weather_feed")
+    job = job_class(folder, hotels, dates, readings, allowed_delay=HOUR)
     versions = run_with_a_late_reading(tmp_path, job, 9.0).where("n > 0").select("n", "avg_tmpr_c")
     assert sorted(versions.collect()) == [(1, 2.0), (2, 5.5), (3, 5.0)]
 
 
 @pytest.mark.parametrize(("late_celsius", "kept"), [(9.0, [1, 2, 3]), (2.0, [1, 2])])
 def test_a_late_reading_is_kept_unless_its_copy_is_out(spark, tmp_path, folder, late_celsius, kept):
-    job = ReadingDedupJob(folder, stream_table(spark, write_tables(tmp_path), "weather_feed"))
+    readings = stream_table(spark, write_tables(tmp_path), "weather_feed")
+    job = ReadingDedupJob(folder, readings, allowed_delay=HOUR)
     result = run_with_a_late_reading(tmp_path, job, late_celsius)
     assert sorted(row.msg_id for row in result.collect()) == kept
 
 
 def test_an_interrupted_release_is_repeated_before_the_next(spark, tmp_path, folder):
     class FailingJob(ReadingDedupJob):
-        def _release(self, release):
+        def _first_copies(self, passed):
             raise ConnectionError("storage is down")
 
     data = write_tables(tmp_path, weather_feed=numbered([reading(PLACE, DATE, 1.0)]))
     readings = stream_table(spark, data, "weather_feed")
-    with pytest.raises(ConnectionError):
+    with pytest.raises(StreamingQueryException, match="storage is down"):
         FailingJob(folder, readings).finish()
     again = reading(PLACE, DATE, 1.0, arrived_at=later(days=30))
     write_tables(tmp_path, weather_feed=numbered([again], 2))
     job = ReadingDedupJob(folder, readings).finish()
     assert sorted(row.msg_id for row in job.result().collect()) == [1, 2]
-    assert job.inbox.expired(keep=timedelta(days=11)) == [(folder / "inbox" / "batch=0").path]
+
+
+def test_the_memory_of_copies_levels_off(spark, tmp_path, folder):
+    for number in range(8):
+        sent = reading(PLACE, DATE, float(number), arrived_at=later(days=6 * number))
+        data = write_tables(tmp_path, weather_feed=numbered([sent], number))
+    with tuned(spark, {BATCH_BYTES_PER_TASK.key: 1}):
+        job = ReadingDedupJob(folder, stream_table(spark, data, "weather_feed")).catch_up()
+    assert job.result().count() == 6
+    assert len(list(Path(folder.path).glob("inbox/batch=*/*/period=*"))) <= 2
+    assert spark.read.format("statestore").load((folder / "checkpoint").path).count() == 2
 
 
 def test_the_spine_evicts_old_rows_when_asked_to(spark, tmp_path, folder):

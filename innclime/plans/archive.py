@@ -1,6 +1,5 @@
 """Keeping the weather archive."""
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,12 @@ from innclime.functions.counts import weighted_count
 from innclime.functions.geohash import geohash_of_cell
 from innclime.functions.temperature import finite, is_finite, mean_c, mean_f
 from innclime.operators.cells import CELL_DAY, added_up, located
-from innclime.operators.joins import join_null_safe, look_up
+from innclime.operators.joins import look_up
 from innclime.operators.merges import unseen_rows
 from innclime.schemas import FOLDER_COLUMNS, READING_COLUMNS
 from innclime.sources.archive import FOLDER_NAMES, Archive, as_filed
 from innclime.sources.folders import materialize, output_folder
+from innclime.sources.loads import in_folders_of
 from innclime.sources.outputs import save_table
 from innclime.sources.tables import read_table
 
@@ -24,11 +24,11 @@ def archive_partitioned_table(
 ) -> DataFrame:
     """Keep the archive as a catalog table of year/month/day folders, and summarise each folder.
 
-    The table is declared first. Days that it lacks then land and are registered, so running the
-    job again picks up new days and repeats none. By default the table is named after its folder.
+    The table is declared first. Rows that it lacks then land and are registered, so running the
+    job again picks up new rows and repeats none. By default the table is named after its folder.
     """
     archive = Archive(output_folder(spark, out_dir) / "archive")
-    table = table or f"weather_{hashlib.sha256(archive.folder.path.encode()).hexdigest()[:12]}"
+    table = table or f"weather_{archive.folder.short_name()}"
     archive.declare(table)
     archive.land(read_table(spark, data_dir, "weather_archive"))
     return (
@@ -52,9 +52,7 @@ def archive_merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     archive = Archive(output_folder(spark, out_dir) / "archive")
     archive.land(read_table(spark, data_dir, "weather_archive"))
     offered = as_filed(read_table(spark, data_dir, "weather_feed").select(*READING_COLUMNS))
-    offered_folders = offered.select(*FOLDER_COLUMNS).distinct()
-    rivals = join_null_safe(archive.read(), offered_folders, FOLDER_COLUMNS, "left_semi")
-    inserted = materialize(unseen_rows(offered, rivals))
+    inserted = materialize(unseen_rows(offered, archive.read().where(in_folders_of(offered))))
     archive.insert(inserted)
 
     stages = {"n_offered": offered, "n_inserted": inserted, "n_after": archive.read()}

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innclime.functions.keys import day_partition
+from innclime.functions.wire import to_wire
 from innclime.operators.decode import (
+    MALFORMED,
     decode,
     decode_days,
     decode_hotels,
@@ -13,9 +16,13 @@ from innclime.operators.decode import (
     is_ok,
 )
 from innclime.operators.joins import look_up
-from innclime.schemas import DAY_COLUMNS, HOTEL_COLUMNS, READING, READING_COLUMNS
+from innclime.operators.recovery import RECOVERED, recover_readings
+from innclime.schemas import DAY_COLUMNS, FOLDER_COLUMNS, HOTEL_COLUMNS, READING, READING_COLUMNS
+from innclime.sources.archive import Archive, as_filed
 from innclime.sources.days_topic import announce_days, announced_days
-from innclime.sources.folders import output_folder
+from innclime.sources.folders import materialize, output_folder
+from innclime.sources.loads import in_folders_of, load_missing
+from innclime.sources.outputs import save_table
 from innclime.sources.quarantine import sort_out
 from innclime.sources.tables import read_table, read_table_widely
 from innclime.sources.topics import open_topic
@@ -26,11 +33,21 @@ def weather_topic_load(
 ) -> DataFrame:
     """Load the archive into the weather topic as JSON, spread over partitions by day of month.
 
-    Returns the records as read back. ``topic`` is a Kafka address or a folder; a folder takes this
-    load only once.
+    Returns the records as read back. ``topic`` is a Kafka address or a folder. A later run sends
+    only the rows that the topic lacks.
     """
-    weather = open_topic(spark, topic or (output_folder(spark, out_dir) / "weather").path)
-    weather.append(encode_readings(read_table_widely(spark, data_dir, "weather_archive")), batch=0)
+    folder = output_folder(spark, out_dir)
+    weather = open_topic(spark, topic or (folder / "weather").path)
+    readings = read_table_widely(spark, data_dir, "weather_archive")
+    if weather.read().isEmpty():
+        weather.append(encode_readings(readings))
+    else:
+        load_missing(
+            readings.select(*FOLDER_COLUMNS, to_wire(READING).alias("msg_value")),
+            decode(weather.read(), READING, FOLDER_COLUMNS).select(*FOLDER_COLUMNS, "msg_value"),
+            lambda new: weather.append(new.withColumn("msg_partition", day_partition("wthr_day"))),
+            folder / "weather_loaded",
+        )
     records = decode(weather.read(), READING, trusted=True)
     return records.select("msg_key", "msg_partition", *READING_COLUMNS)
 
@@ -59,6 +76,27 @@ def weather_decode(
     return stored.select("msg_id", "status", *READING_COLUMNS, "n_defaulted")
 
 
+def weather_quarantine_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recover the intact readings among malformed weather messages, and archive each once.
+
+    The archive keeps their ``msg_id``, so a rerun repeats none. The others stay in the quarantine.
+    """
+    folder = output_folder(spark, out_dir)
+    archive, quarantine = Archive(folder / "archive"), folder / "weather_quarantine"
+    raw = ["msg_id", "arrived_at", "msg_value", "status"]
+    decoded = decode(read_table_widely(spark, data_dir, "weather_messages"), READING)
+    malformed = save_table(decoded.where(F.col("status") == MALFORMED).select(raw), quarantine)
+
+    judged = materialize(recover_readings(malformed))
+    recovered = judged.where(F.col("status") == RECOVERED).select("msg_id", *READING_COLUMNS)
+    archived = archive.message_ids().where(in_folders_of(as_filed(recovered)))
+    archive.insert(recovered.join(archived, "msg_id", "left_anti"))
+    save_table(judged.where(F.col("status") != RECOVERED).select(raw), quarantine)
+    return judged.select("msg_id", "status", *READING_COLUMNS)
+
+
 def hotel_decode(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innclime.operators.joins import join_null_safe
 from innclime.schemas import FOLDER_COLUMNS, READING, READING_COLUMNS
-from innclime.sources.folders import Folder, materialize
+from innclime.sources.folders import Folder
+from innclime.sources.loads import load_missing
 from innclime.sources.outputs import add_partitions, write_gathered
 
 FOLDER_NAMES = ("year", "month", "day")
@@ -35,15 +35,23 @@ class Archive:
         self.folder = folder
 
     def land(self, readings: DataFrame) -> None:
-        """Add the days that the archive lacks. Landing the same days again changes nothing."""
+        """Add the readings that the archive lacks. Landing the same ones again changes nothing."""
+        filed = as_filed(readings.select(*READING_COLUMNS))
         if self.folder.names(f"{FOLDER_NAMES[0]}="):
-            landed = materialize(self.read().select(*FOLDER_COLUMNS).distinct())
-            readings = join_null_safe(as_filed(readings), landed, FOLDER_COLUMNS, "left_anti")
-        add_partitions(self._stored(readings), self.folder, FOLDER_NAMES)
+            load_missing(filed, self.read(), self.insert, self.folder / "_landed")
+        else:
+            add_partitions(to_folder_names(filed), self.folder, FOLDER_NAMES)
 
     def insert(self, readings: DataFrame) -> None:
-        """Add single readings as new files. Folders that get none are not touched."""
-        write_gathered(self._stored(readings), self.folder, FOLDER_NAMES, FOLDER_NAMES)
+        """Add readings, with any further columns, as new files. Other folders are not touched."""
+        write_gathered(to_folder_names(as_filed(readings)), self.folder, FOLDER_NAMES, FOLDER_NAMES)
+
+    def message_ids(self) -> DataFrame:
+        """The ``msg_id`` of each reading that was inserted with one, and its folder columns."""
+        self.folder.create()
+        reader = self.folder.spark.read.schema(f"msg_id bigint, {_STORED_SCHEMA}")
+        stored = from_folder_names(reader.parquet(self.folder.path))
+        return stored.where("msg_id is not null").select("msg_id", *FOLDER_COLUMNS)
 
     def read(self) -> DataFrame:
         """The readings filed at this moment. Filters on the folder columns skip folders."""
@@ -64,7 +72,3 @@ class Archive:
         """Tell the catalog of the folders that landed since, and return the table's readings."""
         self.folder.spark.catalog.recoverPartitions(table)
         return from_folder_names(self.folder.spark.table(table))
-
-    @staticmethod
-    def _stored(readings: DataFrame) -> DataFrame:
-        return to_folder_names(as_filed(readings.select(*READING_COLUMNS)))

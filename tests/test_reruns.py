@@ -3,10 +3,12 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from innclime.plans.archive import archive_merge_feed, archive_partitioned_table
 from innclime.plans.hotel_daily import hotel_daily_publish
 from innclime.plans.hotels import hotel_master_merge
-from innclime.plans.messages import unique_days_load
+from innclime.plans.messages import unique_days_load, weather_topic_load
 from innclime.plans.published import published_table_view
 from innclime.plans.upkeep import (
     hotel_daily_upsert,
@@ -15,6 +17,7 @@ from innclime.plans.upkeep import (
     new_hotel_backfill,
 )
 from innclime.schemas import HOTEL
+from innclime.sources.archive import Archive
 from innclime.sources.outputs import load_table
 from tests.building import day, hotel, message, numbered, reading, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -46,6 +49,21 @@ def test_the_archive_table_picks_up_new_folders_and_repeats_none(spark, tmp_path
     assert dict(counts) == {"01": 1, "02": 1, "1": 1}
 
 
+@pytest.mark.parametrize("job", [archive_partitioned_table, archive_merge_feed, weather_topic_load])
+def test_rows_added_to_a_stored_day_are_loaded_exactly_once(spark, tmp_path, folder, job):
+    def stored_after_a_run():
+        result = job(spark, data, folder.path)
+        stored = result if job is weather_topic_load else Archive(folder / "archive").read()
+        return sorted(row.avg_tmpr_c for row in stored.collect())
+
+    data = small_tables(tmp_path, weather_feed=numbered([reading(PLACE, None, 99.0)]))
+    merged = [99.0] if job is archive_merge_feed else []
+    assert stored_after_a_run() == [2.0, 8.0, *merged]
+    added = [reading(PLACE, FIRST, 2.0), reading(PLACE, FIRST, 3.0), reading(PLACE, None, 4.0)]
+    write_tables(tmp_path, weather_archive=added)
+    assert stored_after_a_run() == stored_after_a_run() == [2.0, 2.0, 3.0, 4.0, 8.0, *merged]
+
+
 def test_merging_the_feed_again_inserts_nothing(spark, tmp_path, folder):
     feed = [reading(PLACE, FIRST, 2.0), reading(PLACE, SECOND, 9.0), reading(PLACE, SECOND, 9.0)]
     data = small_tables(tmp_path, weather_feed=numbered(feed))

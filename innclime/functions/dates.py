@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 def calendar_date(text: str) -> Column:
     """The text as a date if it is exactly ``yyyy-MM-dd`` and on the calendar, else null."""
-    well_written = F.col(text).rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return F.when(well_written, F.col(text).try_cast("date"))
+    return F.expr(calendar_date_sql(text))
+
+
+def calendar_date_sql(text: str) -> str:
+    """``calendar_date`` as SQL."""
+    pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS date) END"
 
 
 def date_pieces(text: str) -> tuple[Column, Column, Column]:

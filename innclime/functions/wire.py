@@ -28,14 +28,16 @@ _TOKENS = {
 
 
 def is_well_formed(value: str, fields: WireFormat) -> Column:
-    """Whether the text is just one JSON object of only these fields, each of its type or null.
+    """Whether the text is just one JSON object of only these fields, each of its type or null."""
+    return F.col(value).rlike(well_formed_pattern(fields))
 
-    The usual layout, all fields in order and no spaces, is tried first as it takes half the time.
-    """
+
+def well_formed_pattern(fields: WireFormat) -> str:
+    """The usual layout, all fields in order and no spaces, comes first as it is twice as fast."""
     usual = ",".join(f'"{field.name}":(?:{_TOKENS[field.type]}|null)' for field in fields)
     member = rf"(?:{_members(fields, str)}|{_members(fields, _escaped_spellings)}){_SPACE}"
     any_layout = rf"{_SPACE}(?:{member}(?:,{_SPACE}{member})*+)?+"
-    return F.col(value).rlike(rf"\A{_SPACE}\{{(?:{usual}|{any_layout})\}}{_SPACE}\z")
+    return rf"\A{_SPACE}\{{(?:{usual}|{any_layout})\}}{_SPACE}\z"
 
 
 def from_wire(value: str, fields: WireFormat) -> Column:

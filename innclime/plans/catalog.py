@@ -23,6 +23,7 @@ from innclime.plans import (
     sketches,
     spatial,
     streams,
+    topics,
     upkeep,
 )
 
@@ -33,6 +34,7 @@ _MODULES = (
     streams,
     archive,
     messages,
+    topics,
     matching,
     upkeep,
     hotels,

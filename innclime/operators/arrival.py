@@ -46,6 +46,20 @@ def pairs(hotels: DataFrame, days: DataFrame) -> DataFrame:
     return timely(repeat_for_each(hotels, days, ["hotel_msg_id"]))
 
 
+def paired_date_counts(hotels: DataFrame, days: DataFrame) -> DataFrame:
+    """For each ``hotel_id``, the number ``n_paired`` of distinct dates among its pairs.
+
+    No pair is formed. A record pairs with the days between two arrivals of the short day list, so
+    a hotel has few such ranges however often it was sent, and the list is held against those.
+    """
+    day_list = days.agg(F.collect_set(F.struct("day_us", "wthr_date"))).scalar().alias("days")
+    near = f"filter(days.day_us, us -> abs(us - hotel_us) <= {WINDOW_US})"
+    ranges = F.expr(f"collect_set((array_min({near}) as low, array_max({near}) as high)) as ranges")
+    paired = "filter(days, day -> exists(ranges, r -> day.day_us between r.low and r.high))"
+    per_hotel = hotels.select("*", day_list).groupBy("hotel_id").agg(ranges).select("*", day_list)
+    return per_hotel.selectExpr("hotel_id", f"size(array_distinct({paired}.wthr_date)) as n_paired")
+
+
 def new_pairs(hotels: DataFrame, days: DataFrame) -> DataFrame:
     """The ``pairs`` with a record that is flagged ``new_hotel`` or ``new_day``."""
     of_old_hotels = pairs(hotels.where("not new_hotel"), days.where("new_day"))

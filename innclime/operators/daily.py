@@ -9,6 +9,7 @@ from innclime.operators.hotels import repair_geohash, with_cell
 from innclime.operators.joins import fan_out, join_null_safe, repeat_for_each
 from innclime.operators.records import first_by_key
 from innclime.schemas import DAY_COLUMNS, FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_COLUMNS
+from innclime.sources.folders import materialize
 
 # Hotels with the same weather form a site. It is a cell, or one hotel id that pools several.
 _SITE = ("pooled", "site_id")
@@ -40,7 +41,7 @@ def hotel_day_means(
 
     cell_days = repeat_for_each(site_cells, days, _SITE)
     site_days = (
-        join_null_safe(cell_days, cell_day_totals(readings, records), CELL_DAY, "left")
+        join_null_safe(cell_days, cell_day_totals(readings, site_cells), CELL_DAY, "left")
         .groupBy(*_SITE, *days.columns)
         .agg(*(F.expr(f"sum({total} * weight) as {total}") for total in TOTALS))
     )
@@ -85,12 +86,18 @@ def _sites(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     n_sent = F.count("*").alias("n_sent")
     sent = first_by_key(records, ["hotel_id", "cell_id"], ["msg_id", *HOTEL_ATTRIBUTES], n_sent)
     # The window holds one row per cell, however often a hotel was sent.
-    pooled = F.count("*").over(Window.partitionBy("hotel_id")) > 1
-    members = sent.withColumn("pooled", pooled).selectExpr(
-        "*",
-        "if(pooled, hotel_id, cell_id) as site_id",
-        "if(pooled, n_sent, 1) as weight",
-        "if(pooled, 1, n_sent) as n_copies",
+    hotel = Window.partitionBy("hotel_id")
+    flags = {
+        "pooled": F.count("*").over(hotel) > 1,
+        "is_first": F.col("msg_id") == F.min("msg_id").over(hotel),
+    }
+    members = materialize(
+        sent.withColumns(flags).selectExpr(
+            "*",
+            "if(pooled, hotel_id, cell_id) as site_id",
+            "if(pooled, n_sent, 1) as weight",
+            "if(pooled, 1, n_sent) as n_copies",
+        )
     )
-    hotels = first_by_key(members, ["hotel_id"], [*HOTEL_ATTRIBUTES, *_SITE, "n_copies"])
+    hotels = members.where("is_first").select(*HOTEL_COLUMNS, *_SITE, "n_copies")
     return hotels, members.select(*_SITE, "cell_id", "weight").distinct()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from innclime.operators.cells import CELL_DAY, around, in_cells_of
 from innclime.session import task_count
 
+_TILE_BITS = 14
+
 
 def surroundings(places: DataFrame, reach: int) -> DataFrame:
     """The cells within reach of a place's cell, with the ``steps`` to the nearest such cell."""
@@ -14,11 +16,12 @@ def surroundings(places: DataFrame, reach: int) -> DataFrame:
 
 
 def daily_maps(cell_days: DataFrame) -> DataFrame:
-    """Bring each date's cells together, so that work between neighbours needs no further shuffle.
+    """Spread the cells over all tasks by date and tile of the grid, before they are multiplied.
 
-    A date has at most one row for each of the grid's 2^20 cells, however many readings it has.
+    Most neighbours share a tile, so their offers are added up before the next shuffle.
     """
-    return cell_days.repartition(task_count(cell_days.sparkSession), "wthr_date")
+    tile = F.shiftright("cell_id", _TILE_BITS)
+    return cell_days.repartition(task_count(cell_days.sparkSession), "wthr_date", tile)
 
 
 def offered_around(rows: DataFrame, reach: str | int = 1) -> DataFrame:

@@ -21,7 +21,7 @@ from innclime.operators.hotels import first_hotels, in_every_period
 from innclime.operators.records import compact, first_by_key
 from innclime.schemas import FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_DAY
 from innclime.sources.days_topic import announce_days, announced_days
-from innclime.sources.folders import output_folder
+from innclime.sources.folders import materialize, output_folder
 from innclime.sources.outputs import save_table
 from innclime.sources.quarantine import accept
 from innclime.sources.tables import read_table, read_table_widely
@@ -57,7 +57,7 @@ def hotel_daily_publish(
     Hotels and days are taken from their first records. Dates are matched as they are written in
     the key, so that a run publishes no key twice. A rerun's records supersede the earlier ones.
     """
-    hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"), HOTEL_ATTRIBUTES)
+    hotels = materialize(first_hotels(read_table(spark, data_dir, "hotel_feed"), HOTEL_ATTRIBUTES))
     day_records = listed(read_table(spark, data_dir, "day_feed")).withColumns(
         {"date_as_sent": F.col("wthr_date"), "wthr_date": key_text("wthr_date")}
     )

@@ -7,7 +7,7 @@ from innclime.functions.counts import or_zero, weighted_count
 from innclime.functions.geohash import NO_CELL, cell_of_point, geohash_of_cell
 from innclime.functions.keys import composite_key
 from innclime.functions.temperature import is_finite, mean_c, mean_f
-from innclime.operators.arrival import cell_readings, in_role, pairs, without_readings
+from innclime.operators.arrival import cell_readings, in_role, paired_date_counts, without_readings
 from innclime.operators.cells import CELL_DAY, TOTALS, as_totals, in_cells_of, located, measured
 from innclime.operators.days import listed
 from innclime.operators.hotels import with_cell
@@ -117,21 +117,19 @@ def join_window_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     listed_readings = join_null_safe(readings.groupBy(*CELL_DAY).count(), days, ["wthr_date"])
     per_cell = listed_readings.groupBy("cell_id").agg(F.sum("count").alias("unlimited"))
     unlimited = fan_out(hotels, per_cell, ["cell_id"], ["hotel_msg_id"])
-    kept_dates = pairs(hotels, days).select("hotel_id", "wthr_date").distinct()
     parts = (
-        hotels.select("hotel_id")
+        paired_date_counts(hotels, days)
         .unionByName(unlimited.select("hotel_id", "unlimited"), True)
-        .unionByName(kept_dates.select("hotel_id", F.lit(1).alias("kept_date")), True)
         .unionByName(match_totals(hotels, days, readings).select("hotel_id", "n"), True)
     )
     n_dates = days.select("wthr_date").distinct().agg(F.count("*")).scalar()
     return (
         parts.groupBy("hotel_id")
-        .agg(*(weighted_count(part).alias(part) for part in ("unlimited", "kept_date", "n")))
+        .agg(*(weighted_count(part).alias(part) for part in ("unlimited", "n_paired", "n")))
         .select(
             "hotel_id",
             n_dates.alias("n_dates"),
-            (n_dates - F.col("kept_date")).alias("n_dates_lost"),
+            (n_dates - F.col("n_paired")).alias("n_dates_lost"),
             F.col("unlimited").alias("n_matches"),
             (F.col("unlimited") - F.col("n")).alias("n_matches_lost"),
         )

@@ -6,8 +6,12 @@ import pytest
 
 from innclime.operators.cells import daily_means
 from innclime.operators.daily import hotel_day_means
+from innclime.plans import archive as archive_jobs
+from innclime.plans.matching import join_window_loss
 from innclime.plans.published import published_table_view
+from innclime.session import tuned
 from innclime.sources.archive import Archive
+from innclime.sources.folders import materialize
 from innclime.sources.tables import read_table
 
 
@@ -44,6 +48,29 @@ def test_rows_are_routed_the_same_way_when_a_task_runs_again(spark, sample_dir,
     assert not re.search(r"RoundRobin|hashpartitioning\(.*sum_[cf]", plan)
 
 
+def test_the_hotel_side_is_built_once(spark, sample_dir, plan_of):
+    assert "hotel_feed" not in plan_of(main_result(spark, sample_dir), "formatted")
+
+
+def test_window_loss_forms_no_product_of_hotels_and_days(spark, sample_dir, plan_of):
+    assert not re.search("Cartesian|NestedLoop|_lane", plan_of(join_window_loss(spark, sample_dir)))
+
+
+def test_a_merge_scans_only_the_offered_folders(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_materialize(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(archive_jobs, "materialize", explain_and_materialize)
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        archive_jobs.archive_merge_feed(spark, awkward_dir)
+    (plan,) = plans
+    assert re.search(r"PartitionFilters: \[xxhash64\(year", plan)
+    assert not re.search(r"SortMergeJoin|hashpartitioning\((coalesce\()?wthr_year", plan)
+
+
 def test_dates_are_checked_per_group_and_not_per_reading(spark, sample_dir, plan_of):
     plan = plan_of(daily_means(read_table(spark, sample_dir, "weather_archive")))
     assert plan.rindex("RLIKE") < plan.index("Exchange")

@@ -16,6 +16,7 @@ FEATURES = ("mean_c", "min_c", "max_c")
 
 # Once no centre moves further than this, no hotel is twice this much nearer to another group.
 _SETTLED_C = 0.04
+_MAX_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,12 @@ class ClimateGroups:
         """
         centres = list(_means(_in_bands(hotels, groups)).values())
         climates = materialize(hotels.groupBy(*FEATURES).agg(F.count("*").alias("weight")))
-        while centres:
+        for _ in range(_MAX_STEPS):
             means = _means(climates.withColumn("cluster", cls(centres).assign()))
             if all(math.dist(centres[i], mean) <= _SETTLED_C for i, mean in means.items()):
-                break
+                return cls(centres)
             centres = list(means.values())
-        return cls(centres)
+        raise ArithmeticError(f"The climate groups did not settle in {_MAX_STEPS} steps")
 
     @classmethod
     def load(cls, folder: Folder) -> "ClimateGroups":

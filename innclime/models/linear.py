@@ -24,12 +24,15 @@ class LinearModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], target: str) -> "LinearModel":
-        """Sum the normal equations across the cluster and solve that small system."""
+        """Sum the normal equations across the cluster and solve that small system.
+
+        Without examples all weights are 0. Sums that are not finite raise an error.
+        """
         products = [f"sum({a} * {b})" for a in features for b in (*features, target)]
         sums = examples.selectExpr(*products).first()
-        system = np.array(sums, dtype=float).reshape(len(features), -1)
+        system = np.array([total or 0 for total in sums], float).reshape(len(features), -1)
         if not np.isfinite(system).all():
-            return cls(dict.fromkeys(features, 0.0))
+            raise ArithmeticError(f"Cannot fit {target}: the examples hold overflowing values")
         penalised = system[:, :-1] + _RIDGE * np.eye(len(features))
         solution = np.linalg.lstsq(penalised, system[:, -1])[0]
         return cls(dict(zip(features, solution.round(_DECIMALS).tolist())))

@@ -57,9 +57,19 @@ def train(
     without id or label are ignored, and an id with both labels is toxic. Without a toxic example,
     the model finds nothing toxic.
     """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("toxic", "ascending"), ("rank", "ascending")])
+        bags = _Bags(sample["text"].combine_chunks())
+        weights = _fit(bags, sample["toxic"].to_numpy() == 1, steps, sparsity).weights
+        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+    bound_worker_memory(docs.sparkSession)
     sample = _sample(docs, labels, max_documents // 2, max_bytes // 2)
-    bags = _Bags(sample["text"].combine_chunks())
-    return _fit(bags, sample["toxic"].to_numpy() == 1, steps, sparsity)
+    fitted = sample.groupBy().applyInArrow(fit, "feature bigint, weight float").toArrow()
+    model = ToxicityModel(np.zeros(_N_WEIGHTS, np.float32))
+    model.weights[fitted["feature"].to_numpy()] = fitted["weight"].to_numpy()
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -137,8 +147,8 @@ class _Bags:
         return np.bincount(self._features, by_word.take(self._feature_owners), _N_WEIGHTS)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> pa.Table:
-    """For each label, at most so many rows and bytes of ``text``, in a fixed order."""
+def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
+    """For each label, at most so many rows and bytes of ``text``, with their ``rank``."""
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = marks.join(docs.select("doc_id"), "doc_id", "semi")
@@ -152,8 +162,7 @@ def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> pa
     ranked = texts.withColumns(
         {"rank": F.count("*").over(so_far), "size": F.sum(F.octet_length("text")).over(so_far)}
     )
-    fitting = ranked.where((F.col("rank") <= n_rows) & (F.col("size") <= n_bytes))
-    return fitting.toArrow().sort_by([("toxic", "ascending"), ("rank", "ascending")])
+    return ranked.where((F.col("rank") <= n_rows) & (F.col("size") <= n_bytes))
 
 
 def _fit(bags: _Bags, toxic: np.ndarray, steps: int, sparsity: float) -> ToxicityModel:

@@ -105,10 +105,10 @@ class JaccardJoin:
     def keep_one_of_each(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns unchanged.
 
-        Of rows that share that id, the one whose text sorts first stays. Rows without id all stay.
+        Rows that share that id stay once for each different text. Rows without id all stay.
         """
         kept = self.components(docs).where("doc_id = component_id")
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        rank = F.row_number().over(Window.partitionBy("doc_id", "checksum").orderBy("doc_id"))
         firsts = identified(docs).join(kept, "doc_id", "semi").withColumn("rank", rank)
         return unboxed(firsts.where("rank = 1")).union(docs.where("doc_id is null"))
 

@@ -46,13 +46,3 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def unordered(rows: list) -> list[tuple]:
     """The rows in an order that does not depend on how they came."""
     return sorted(map(tuple, rows), key=repr)
-
-
-def smallest_reachable(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
-    """Connected components, by merging sets."""
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        if groups[a] is not groups[b]:
-            merged = groups[a] | groups[b]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}

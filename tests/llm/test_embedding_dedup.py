@@ -6,7 +6,8 @@ import numpy as np
 
 from innclime.llm.cross_polytope import hadamard
 from innclime.llm.embedding_dedup import near_duplicates
-from tests.llm.corpus import smallest_reachable, unordered
+from tests.llm.brute_force import smallest_reachable
+from tests.llm.corpus import unordered
 
 SCHEMA = "vec_id bigint, embedding array<double>, bucket string, checksum string"
 

@@ -1,13 +1,12 @@
 """The Jaccard join, against comparing every pair."""
 
 import random
-import re
-from itertools import combinations
 
 import pytest
 
 from innclime.llm.jaccard_join import JaccardJoin
-from tests.llm.corpus import documents, edited, prose, smallest_reachable, unordered, with_odd_rows
+from tests.llm.brute_force import jaccard_components
+from tests.llm.corpus import documents, edited, prose, unordered, with_odd_rows
 
 TEXTS = [
     *(edited(prose(n, n), i, 1 + i * n // 250) for n in range(20, 400, 23) for i in range(5)),
@@ -24,22 +23,9 @@ TEXTS = [
 ]
 
 
-def shingle_set(text: str | None, size: int) -> set[tuple]:
-    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
-
-
 def assert_as_brute_force(spark, rows, join):
-    sets = [(doc_id, shingle_set(text, join.shingle_words)) for doc_id, text in rows]
-    named = [(doc_id, found) for doc_id, found in sets if doc_id is not None]
-    links = [
-        (a, b)
-        for (a, x), (b, y) in combinations(named, 2)
-        if (both := len(x & y)) and 100 * both >= round(100 * join.threshold) * len(x | y)
-    ]
-    components = smallest_reachable([doc_id for doc_id, _ in named], links)
-    expected = [(doc_id, len(found), components.get(doc_id)) for doc_id, found in sets]
-    assert 1 < len({*components.values()}) < len(components)
+    expected = jaccard_components(rows, join.shingle_words, round(100 * join.threshold))
+    assert 1 < len({component for _, _, component in expected}) < len(dict(rows))
     assert unordered(join.components(documents(spark, rows)).collect()) == unordered(expected)
 
 

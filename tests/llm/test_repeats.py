@@ -2,8 +2,7 @@
 
 import random
 import re
-from collections import Counter
-from itertools import groupby, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -12,6 +11,7 @@ import pytest
 from innclime.llm.substring_dedup import remove_repeated_words
 from innclime.llm.suffix_dedup import remove_repeated_bytes
 from innclime.llm.suffix_sort import sort_suffixes
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, edited, prose, unordered, with_odd_rows
 
 PASSAGE = prose(1, 70)
@@ -30,26 +30,11 @@ TEXTS = [
 ]
 
 
-def brute_force(sequences: list, window: int) -> list[tuple[list, list]]:
-    """The removed spans and the kept units of each sequence."""
-    windows = [[s[i : i + window] for i in range(len(s) - window + 1)] for s in sequences]
-    counts = Counter(found for own in windows for found in own)
-    results = []
-    for sequence, own in zip(sequences, windows):
-        removed = [False] * len(sequence)
-        for start in (i for i, found in enumerate(own) if counts[found] > 1):
-            removed[start : start + window] = [True] * window
-        runs = [[*run] for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone]
-        kept = [unit for unit, gone in zip(sequence, removed) if not gone]
-        results.append(([(run[0], run[-1] + 1) for run in runs], kept))
-    return results
-
-
 def assert_bytes_as_brute_force(spark, rows, length, **options):
     data = [(text or "").encode() for _, text in rows]
     expected = [
         (doc_id, len(whole), spans, bytes(kept))
-        for (doc_id, _), whole, (spans, kept) in zip(rows, data, brute_force(data, length))
+        for (doc_id, _), whole, (spans, kept) in zip(rows, data, without_repeats(data, length))
     ]
     result = remove_repeated_bytes(documents(spark, rows), length, **options).collect()
     actual = [(r.doc_id, r.n_bytes, [*map(tuple, r.removed)], bytes(r.kept)) for r in result]
@@ -61,7 +46,7 @@ def assert_words_as_brute_force(spark, rows, window, **options):
     words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for _, text in rows]
     expected = [
         (doc_id, len(whole), spans, " ".join(kept))
-        for (doc_id, _), whole, (spans, kept) in zip(rows, words, brute_force(words, window))
+        for (doc_id, _), whole, (spans, kept) in zip(rows, words, without_repeats(words, window))
     ]
     result = remove_repeated_words(documents(spark, rows), window, **options).collect()
     actual = [(r.doc_id, r.n_words, [*map(tuple, r.removed)], r.kept) for r in result]

@@ -5,6 +5,8 @@ which also holds ``labels`` and ``benchmark``. All but the last return the colum
 A null or empty text passes every filter and has no tokens. An empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from innclime.llm.identity import identified
 from innclime.llm.jaccard_join import JaccardJoin
 from innclime.llm.queries import default_tokenizer, read_corpus_table
 from innclime.llm.suffix_dedup import remove_repeated_bytes
-from innclime.sources.folders import materialize, scratch_scope
+from innclime.session import build_session
+from innclime.sources.folders import Folder, materialize, scratch_scope
+from innclime.sources.outputs import save_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +77,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and store the tokenized documents as a table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--out", required=True, help="the folder for the result")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    arguments = parser.parse_args()
+    spark = build_session(arguments.master)
+    with scratch_scope():
+        save_table(run(spark, arguments.data), Folder(spark, arguments.out))
+
+
+if __name__ == "__main__":
+    main()

@@ -121,11 +121,9 @@ def hotel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     links = look_up(holders, shared, trait, ["hotel_id"], size="size").select("hotel_id", "hub")
 
     hotels = with_component(records.select("hotel_id").distinct(), "hotel_id", links)
-    groups = hotels.groupBy("component").agg(
-        F.min("hotel_id").alias("group_id"), F.count("*").alias("group_size")
-    )
+    groups = hotels.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = look_up(hotels, groups, ["component"], ["hotel_id"], size="group_size")
-    return grouped.select("hotel_id", "group_id", "group_size")
+    return grouped.selectExpr("hotel_id", "component as group_id", "group_size")
 
 
 def hotel_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ A row for every word of the corpus would take several times the corpus to shuffl
 reduced to its distinct words and, for every position, the number of the word that stands there:
 
 1. Each block sends its distinct words to the buckets of the word table, which is split by hash.
-2. A bucket encodes each of its words once for the whole corpus, and answers every block.
+2. A bucket encodes each of its words once, and answers every block.
 3. A block's positions are joined with its answers, which gives the ids in order.
+
+A frequent word is in every block, so its bucket would still grow with the corpus. The word table is
+therefore salted, with one copy for about every 8 GB of input, in which a word is encoded once.
 """
 
 import math
@@ -42,7 +45,7 @@ _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 # Each word and each word's ids end with a value that cannot occur in them.
 _END_OF_WORD, _END_OF_IDS = 0xFF, -1
 _INPUT_BYTES_PER_BUCKET = 8 << 20
-_MAX_BUCKETS = 1 << 24
+_MAX_BUCKETS = 1 << 10
 _PIECES_JOINED_AT_ONCE = 1 << 18
 # Bounds the broadcast of a vocabulary's pieces.
 _MAX_PIECES = 1 << 21
@@ -58,8 +61,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     spark = docs.sparkSession
     bound_worker_memory(spark)
     vocabulary = Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8"))
-    by_size = min(math.ceil(file_bytes(docs) / _INPUT_BYTES_PER_BUCKET), _MAX_BUCKETS)
-    n_buckets = max(task_count(spark), by_size)
+    by_size = max(math.ceil(file_bytes(docs) / _INPUT_BYTES_PER_BUCKET), 1)
+    n_buckets = min(max(task_count(spark), by_size), _MAX_BUCKETS)
+    n_salts = math.ceil(by_size / n_buckets)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     # Sorted, so that a task which runs again forms the same blocks.
@@ -67,7 +71,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         "doc_id", vocabulary.split(F.col("text")).alias("words")
     )
     # Both later steps read this one shuffle, so the texts are split only once.
-    parcels = words.mapInArrow(partial(_send_blocks, n_buckets), _PARCEL)
+    parcels = words.mapInArrow(partial(_send_blocks, n_buckets, n_salts), _PARCEL)
     by_address = parcels.repartition(task_count(spark), "address").groupBy("address")
     answers = by_address.applyInArrow(lambda bucket: _encode_bucket(bucket, vocabulary), _PARCEL)
     return by_address.cogroup(answers.groupBy("address")).applyInArrow(
@@ -103,15 +107,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
-def _send_blocks(n_buckets: int, blocks: Batches) -> Batches:
+def _send_blocks(n_buckets: int, n_salts: int, blocks: Batches) -> Batches:
     """For each block, a parcel of words to each bucket and one of positions to itself."""
-    for block, docs in enumerate(blocks, TaskContext.get().partitionId() << 32):
+    task = TaskContext.get().partitionId()
+    table = -1 - task % n_salts * n_buckets
+    for block, docs in enumerate(blocks, task << 32):
         words = docs["words"].flatten().cast(pa.binary()).dictionary_encode()
         buckets = (hashes_of(words.dictionary) % n_buckets).astype(np.int32)
         order = np.argsort(buckets, kind="stable")
         spelled, offsets = _with_ends(*Strings.of(words.dictionary.take(order)), _END_OF_WORD)
         parcels = [
-            _parcel(-1 - buckets[order[first]], block, spelled[offsets[first] : offsets[end]])
+            _parcel(table - buckets[order[first]], block, spelled[offsets[first] : offsets[end]])
             for first, end in pairwise(group_offsets(buckets[order]))
         ]
         numbers = docs["words"].value_lengths().to_numpy(), words.indices.to_numpy(), buckets

@@ -46,6 +46,14 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark):
     assert unordered(result.collect()) == unordered(expected)
 
 
+def test_a_salted_word_table_gives_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "_INPUT_BYTES_PER_BUCKET", 1)
+    monkeypatch.setattr(bpe, "_MAX_BUCKETS", 2)
+    rows, encode = [*enumerate(TEXTS[:30])], library_encoder(default_tokenizer())
+    encoded = bpe.encode(documents(spark, rows), default_tokenizer())
+    assert dict(encoded.collect()) == {doc_id: encode(text) for doc_id, text in rows}
+
+
 def test_any_ids_decode_as_in_the_library(spark):
     tokenizer, chance = Tokenizer.from_file(default_tokenizer()), random.Random(0)
     ids = [chance.choices([*range(90, 260), 50256, 99999], k=12) for _ in range(300)]

@@ -19,6 +19,7 @@ one credit that means equal subsets; with two, equal but for one deletion (Deng,
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,33 +27,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innclime.llm.arrays import (
-    group_offsets,
-    list_array,
-    lowest_reachable,
-    offsets_of,
-    owners_of,
-    ranges,
-    scrambled,
-)
+from innclime.llm.arrays import group_offsets, lowest_reachable
 from innclime.llm.batches import map_chunks, map_groups, rows_with_shared_key, valid_text
 from innclime.llm.identity import identified, unboxed
+from innclime.llm.segments import PROFILE, SIGNATURE, SLOT_FIELDS, Segments
 from innclime.llm.shingles import ShingleSets
 from innclime.operators.components import with_component
 from innclime.operators.joins import look_up
 from innclime.sources.folders import materialize, scratch_scope
 
-# The largest set size of each band.
-_BAND_TOPS = np.ceil(4 * 1.5 ** np.arange(52)).astype(np.int64)
 # A tile counts a set as no smaller than this, which bounds the number of its sets.
 _LEAST_WEIGHT = 512
 
-_PROFILE = "doc_id bigint, digest binary, n_shingles bigint, spare_credits array<bigint>"
-# A slot packs the segment, how many bands below its own the set probes, and whether a shingle is
-# deleted: these rows are the bulk of the shuffle.
-_SIGNATURE = "key bigint, doc_id bigint, slot bigint"
-_SLOT_FIELDS = "slot >> 7 as segment", "(slot >> 1) & 63 as depth", "slot & 1 = 1 as is_deletion"
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -79,16 +65,18 @@ class JaccardJoin:
         one that is null or has no word links with nothing. So does a row without ``doc_id``, whose
         component is null. Rows that share an id are one node. Other columns are ignored.
         """
+        segments = self._segments()
         texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
         digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         with scratch_scope() as keep:
-            profiles = materialize(map_chunks(digested, self._profile, _PROFILE))
+            profiles = materialize(map_chunks(digested, segments.profile, PROFILE))
             nodes = profiles.where("doc_id is not null and n_shingles > 0")
             originals = materialize(_first_of_each_text(nodes))
             firsts = originals.select("digest", F.col("doc_id").alias("original"), "copies")
-            copies = look_up(nodes, firsts.where("copies > 1"), ["digest"], ["doc_id"], size="copies")
+            copied = firsts.where("copies > 1")
+            copies = look_up(nodes, copied, ["digest"], ["doc_id"], size="copies")
 
-            signatures = rows_with_shared_key(texts, self._sign, _SIGNATURE)
+            signatures = rows_with_shared_key(texts, segments.sign, SIGNATURE)
             circles = materialize(self._circles(signatures, originals))
             links = self._verified(_within_tiles(circles), texts)
             links = links.union(copies.select("doc_id", "original"))
@@ -114,7 +102,7 @@ class JaccardJoin:
 
     def _circles(self, signatures: DataFrame, originals: DataFrame) -> DataFrame:
         """Each ``circle`` with its ``n_tiles``, its sets, and whether each is there as a probe."""
-        entries = signatures.join(originals, "doc_id").selectExpr("*", *_SLOT_FIELDS)
+        entries = signatures.join(originals, "doc_id").selectExpr("*", *SLOT_FIELDS)
         entries = entries.withColumn("spare", F.expr("spare_credits[cast(depth as int)]"))
         entries = materialize(entries.drop("slot", "digest", "copies", "spare_credits"))
         index, entry = entries.where("depth = 0"), ["key", "is_deletion"]
@@ -146,7 +134,7 @@ class JaccardJoin:
         )
 
     def _across_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles for every probe and member that are not both in their circle's largest component."""
+        """Tiles for each probe and member that are not both in the circle's largest component."""
         sizes = members.groupBy("circle", "component").count()
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         marked = look_up(members, sizes.groupBy("circle").agg(largest), ["circle"], ["doc_id"])
@@ -178,80 +166,31 @@ class JaccardJoin:
         return F.least(F.count(weight), F.ceil(F.sum(weight) / self.shingles_per_tile))
 
     def _verified(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links between the ``node``s of members, which connect all that their tiles show similar."""
+        """Links that connect the ``node``s of all members which their tiles show to be similar."""
         dealt = members.join(texts, "doc_id").withColumn("tile", F.explode("tiles")).drop("tiles")
-        return map_groups(dealt, ["circle", "tile"], self._link_tiles, "a bigint, b bigint")
-
-    def _link_tiles(self, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shared, union = self._ratio()
-        links = []
-        for start, end in pairwise(group_offsets(*(members[k].to_numpy() for k in ("circle", "tile")))):
-            tile = members[start:end]
-            sets = ShingleSets.of(tile["text"], self.shingle_words)
-            left, right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
-            overlaps = sets.overlaps(left, right)
-            unions = sets.sizes()[left, None] + sets.sizes()[right] - overlaps
-            a, b = np.nonzero(overlaps * union >= unions * shared)
-            nodes = tile["node"].to_numpy()
-            links.append(np.stack((nodes, nodes[lowest_reachable(len(tile), left[a], right[b])])))
-        a, b = np.concatenate(links, axis=1)
-        yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
-
-    def _profile(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """The size of each set, and the credits that it can withhold in each band it probes."""
-        sizes = ShingleSets.of(docs["text"], self.shingle_words).sizes()
-        visits, _, band = self._visits(sizes)
-        size, (shared, union) = sizes[owners_of(visits)], self._ratio()
-        together = size + np.minimum(size, _BAND_TOPS[band])
-        needed = together * (union - shared) // (union + shared) + 1
-        n_segments = self._n_segments(band)
-        n_deep = (n_segments + self.deep_every - 1) // self.deep_every
-        profile = docs.drop_columns(["text"]).append_column("n_shingles", pa.array(sizes))
-        return profile.append_column("spare_credits", list_array(n_segments + n_deep - needed, visits))
-
-    def _sign(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """The key of each segment's subset, which is a sum of hashes, and of its deletions."""
-        sets = ShingleSets.of(docs["text"], self.shingle_words)
-        visits, depth, band = self._visits(sets.sizes())
-        doc, n_segments = owners_of(visits), self._n_segments(band)
-        segments = offsets_of(n_segments)
-        visit, number = owners_of(segments), ranges(np.zeros_like(band), n_segments)
-
-        sizes = sets.sizes()[doc]
-        hashes = sets.hashes()[ranges(sets.offsets[doc], sizes)]
-        within = (hashes >> 33).astype(np.int64) * np.repeat(n_segments, sizes) >> 31
-        segment = np.repeat(segments[:-1], sizes) + within
-        keys = scrambled((band[visit] << 48 | number).astype(np.uint64))
-        np.add.at(keys, segment, hashes)
-
-        is_deep = (number % self.deep_every == 0)[segment]
-        deletions = keys[segment[is_deep]] - hashes[is_deep]
-        of = np.concatenate((np.arange(len(keys)), segment[is_deep]))
-        return pa.record_batch(
-            {
-                "key": np.concatenate((keys, deletions)).view(np.int64),
-                "doc_id": docs["doc_id"].take(doc[visit[of]]),
-                "slot": (number << 7 | depth[visit] << 1)[of] | (np.arange(len(of)) >= len(keys)),
-            }
-        )
-
-    def _visits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The offsets of each set's visits to bands, and the depth and band of each visit."""
-        shared, union = self._ratio()
-        own = np.searchsorted(_BAND_TOPS, sizes)
-        lowest = np.searchsorted(_BAND_TOPS, -(-sizes * shared // union))
-        counts = np.where(sizes > 0, own - lowest + 1, 0)
-        depth = ranges(np.zeros_like(counts), counts)
-        return offsets_of(counts), depth, np.repeat(own, counts) - depth
-
-    def _n_segments(self, band: np.ndarray) -> np.ndarray:
-        """Somewhat more than the credits that any visitor needs, so that each has a choice."""
-        shared, union = self._ratio()
-        most_needed = _BAND_TOPS[band] * (union - shared) // shared + 1
-        return most_needed + most_needed // 10 + 4
-
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        link = partial(_link_tiles, self._segments())
+        return map_groups(dealt, ["circle", "tile"], link, "a bigint, b bigint")
+
+    def _segments(self) -> Segments:
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return Segments(threshold, self.shingle_words, self.deep_every)
+
+
+def _link_tiles(segments: Segments, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of the pairs of a left and a right set that reach the threshold."""
+    shared, union = segments.threshold.as_integer_ratio()
+    tiles = group_offsets(members["circle"].to_numpy(), members["tile"].to_numpy())
+    links = []
+    for tile in (members[start:end] for start, end in pairwise(tiles)):
+        sets = ShingleSets.of(tile["text"], segments.shingle_words)
+        left, right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
+        overlaps = sets.overlaps(left, right)
+        unions = sets.sizes()[left, None] + sets.sizes()[right] - overlaps
+        a, b = np.nonzero(overlaps * union >= unions * shared)
+        nodes = tile["node"].to_numpy()
+        links.append(np.stack((nodes, nodes[lowest_reachable(len(tile), left[a], right[b])])))
+    a, b = np.concatenate(links, axis=1)
+    yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
 
 
 def _first_of_each_text(profiles: DataFrame) -> DataFrame:

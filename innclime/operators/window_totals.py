@@ -16,6 +16,7 @@ from innclime.operators.arrival import PAIR, WINDOW_US, timely
 from innclime.operators.cells import CELL_DAY, TOTALS, added_up, as_totals
 from innclime.operators.joins import fan_out, flag_possibly_in, join_null_safe
 from innclime.operators.ordered import running_totals, split_hot_groups
+from innclime.operators.sizes import is_small
 from innclime.sources.folders import materialize
 
 _HOUR_US = micros(timedelta(hours=1))
@@ -47,7 +48,8 @@ def match_totals(
 
     events = _sweep_events(candidates.where(~gets_all), amounts, keys)
     sweep, order = [*keys, "period", "forwards"], ["at", "is_probe", "tie_break"]
-    events = split_hot_groups(materialize(events), sweep, order)
+    if not (is_small(hotels) and is_small(amounts)):
+        events = split_hot_groups(materialize(events), sweep, order)
     summed = running_totals(events, sweep, order, {total: total for total in TOTALS})
 
     columns = ["hotel_id", "wthr_date", *PAIR, *TOTALS]

@@ -40,7 +40,8 @@ class Archive:
         if self.folder.names(f"{FOLDER_NAMES[0]}="):
             load_missing(filed, self.read(), self.insert, self.folder / "_landed")
         else:
-            add_partitions(to_folder_names(filed), self.folder, FOLDER_NAMES)
+            is_mixed = any(f"/{FOLDER_NAMES[-1]}=" not in path for path in readings.inputFiles())
+            add_partitions(to_folder_names(filed), self.folder, FOLDER_NAMES, gather=is_mixed)
 
     def insert(self, readings: DataFrame) -> None:
         """Add readings, with any further columns, as new files. Other folders are not touched."""

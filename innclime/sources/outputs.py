@@ -44,8 +44,13 @@ def load_table(folder: Folder) -> DataFrame | None:
     return folder.spark.read.parquet((folder / f"version={versions[-1]}").path)
 
 
-def add_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
-    """Add the partition folders that the table lacks, each whole. Existing ones stay untouched."""
+def add_partitions(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], gather: bool = True
+) -> None:
+    """Add the partition folders that the table lacks, each whole. Existing ones stay untouched.
+
+    Rows that are read from such folders already need not be ``gather``ed by a shuffle.
+    """
 
     def move_missing(staged: Folder, target: Folder, levels: Sequence[str]) -> None:
         for name in staged.names(f"{levels[0]}="):
@@ -54,7 +59,8 @@ def add_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str])
             elif levels[1:]:
                 move_missing(staged / name, target / name, levels[1:])
 
-    move_missing(_stage(rows, folder, partition_by, partition_by), folder, partition_by)
+    staged = _stage(rows, folder, partition_by, partition_by if gather else ())
+    move_missing(staged, folder, partition_by)
 
 
 def write_gathered(

@@ -103,7 +103,7 @@ class JaccardJoin:
     def _circles(self, signatures: DataFrame, originals: DataFrame) -> DataFrame:
         """Each ``circle`` with its ``n_tiles``, its sets, and whether each is there as a probe."""
         entries = signatures.join(originals, "doc_id").selectExpr("*", *SLOT_FIELDS)
-        entries = entries.withColumn("spare", F.expr("spare_credits[cast(depth as int)]"))
+        entries = entries.withColumn("spare", F.get("spare_credits", F.col("depth").cast("int")))
         entries = materialize(entries.drop("slot", "digest", "copies", "spare_credits"))
         index, entry = entries.where("depth = 0"), ["key", "is_deletion"]
         lists = index.groupBy(*entry).agg(F.count("*").alias("n"), F.min("doc_id").alias("circle"))

@@ -34,6 +34,11 @@ def test_components_are_those_of_all_similar_pairs(spark, join):
     assert_as_brute_force(spark, with_odd_rows(TEXTS), join)
 
 
+def test_texts_of_any_size_may_share_an_id(spark):
+    rows = [(number % 47, text) for number, text in enumerate(TEXTS[:85])]
+    assert_as_brute_force(spark, rows, JaccardJoin())
+
+
 def test_no_link_is_lost_when_circles_need_many_tiles(spark):
     # Subsets of few words share segments everywhere, and many pairs lie right at the threshold.
     chance, words = random.Random(0), [f"w{i}" for i in range(26)]

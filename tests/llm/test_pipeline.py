@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -59,6 +60,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert all(row.token_ids == tokenizer.encode(row.text).ids for row in tokens)
 
 
-def test_empty_tables_give_an_empty_result(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_folder(tmp_path, []))
-    assert (result.columns, result.count()) == (["doc_id", "token_ids", "n_tokens", "text"], 0)
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_tables_without_any_text_give_no_tokens(spark, tmp_path, rows):
+    result = corpus_pipeline.run(spark, write_folder(tmp_path, rows))
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "text"]
+    assert sorted(result.collect()) == [(doc_id, [], 0, "") for doc_id, _ in rows]

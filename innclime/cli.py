@@ -128,7 +128,11 @@ def _assignment(text: str) -> tuple[str, str]:
 def _option(job: Job, name: str, text: str) -> Any:
     """The value of a job's option, read as the type of its default."""
     parameters = inspect.signature(job).parameters.values()
-    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    defaults = {
+        p.name: timedelta(0) if p.annotation == timedelta | None else p.default
+        for p in parameters
+        if p.default is not p.empty
+    }
     defaults.pop("out_dir", None)
     if name not in defaults:
         raise SystemExit(f"{job.__name__} has no option {name!r}, only {sorted(defaults)}")

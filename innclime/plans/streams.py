@@ -4,6 +4,7 @@ To keep one running instead, build the job from ``innclime.streaming`` and call
 
 Four jobs append rows that depend on the order of arrival. Their ``allowed_delay`` says how far a
 reading may trail the latest one. Later readings still count, and are listed in a folder ``late``.
+``forget_after`` frees the join state that only records lagging by more than that could still need.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -197,11 +198,12 @@ def stream_hotel_day_readings(
     data_dir: str,
     out_dir: str | None = None,
     allowed_delay: timedelta = ALLOWED_DELAY,
+    forget_after: timedelta | None = None,
 ) -> DataFrame:
     """Chain both windowed joins into hotel-days and their readings, with a null row for none."""
     streams = (stream_table(spark, data_dir, name) for name in _FEEDS)
-    job = HotelDayReadingsJob(_home(spark, out_dir, "day_readings"), *streams, allowed_delay)
-    return job.finish().result()
+    folder = _home(spark, out_dir, "day_readings")
+    return HotelDayReadingsJob(folder, *streams, allowed_delay, forget_after).finish().result()
 
 
 def stream_static_hotel_means(
@@ -222,6 +224,7 @@ def stream_eager_changelog(
     data_dir: str,
     out_dir: str | None = None,
     allowed_delay: timedelta = ALLOWED_DELAY,
+    forget_after: timedelta | None = None,
 ) -> DataFrame:
     """Emit every version of a hotel-day's mean: nulls at once, then one correction per reading."""
     job = EagerChangelogJob(
@@ -230,6 +233,7 @@ def stream_eager_changelog(
         listed_texts(read_table(spark, data_dir, "day_feed")),
         stream_table(spark, data_dir, "weather_feed"),
         allowed_delay=allowed_delay,
+        forget_after=forget_after,
     )
     return job.finish().result()
 

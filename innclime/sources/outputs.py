@@ -163,7 +163,8 @@ class BatchLog:
         """
         self.folder.create()
         spark = self.folder.spark
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(self.schema)
+        reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         if bounded:
             reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK.of(spark) * task_count(spark))
         return reader.parquet(self.folder.path)

@@ -6,6 +6,7 @@ So the jobs land each micro-batch in a Parquet inbox and join it with the earlie
 tables, where hot keys can be salted.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -26,6 +27,8 @@ NEVER = 1 << 62
 # An inbox that forgets does so for this much arrival time at once.
 _PERIOD_US = micros(timedelta(days=4))
 
+_log = logging.getLogger(__name__)
+
 
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share a checkpoint. ``kind`` tells them apart."""
@@ -71,6 +74,7 @@ class Inbox:
         self._log = BatchLog(folder, StructType([*schema]).add("period", "long"))
         self._period = period_start(arrived_us(), _PERIOD_US) if forgets else F.lit(0)
         self._spans = {batch: self._stored_spans(batch) for batch in self._log.batches()}
+        self._forgotten_us: dict[str, int] = {}
 
     def receive(self, rows: DataFrame, batch: int) -> Delivery:
         """Store a batch of rows with ``kind`` and ``arrived_at``, unless it is stored already."""
@@ -88,6 +92,8 @@ class Inbox:
 
     def read(self, kind: str, delivery: Delivery, since_us: int = NEVER) -> DataFrame:
         """The delivery's rows of a kind, marked ``is_new``, and older ones from the instant on."""
+        if since_us <= self._forgotten_us.get(kind, LONG_AGO):
+            _log.warning("Late rows may miss their %s partners, which are forgotten", kind)
         new = self._rows(kind, delivery.spans).withColumn("is_new", F.lit(True))
         seen = (s for s in self.spans() if s.kind == kind and s.batch < delivery.last_batch)
         if not (older := [span for span in seen if span.last_us >= since_us]):
@@ -106,6 +112,9 @@ class Inbox:
             expired = (span for span in spans if span.last_us < before_us.get(span.kind, LONG_AGO))
             gone = [span for span in expired if folder.discard(span.subfolder())]
             self._spans[batch] = [span for span in spans if span not in gone]
+            for span in gone:
+                so_far_us = self._forgotten_us.get(span.kind, LONG_AGO)
+                self._forgotten_us[span.kind] = max(so_far_us, span.last_us)
             # The newest batch keeps its folder, so that it is not stored again if it is repeated.
             if not self._spans[batch] and batch != newest:
                 folder.discard()

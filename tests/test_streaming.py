@@ -101,16 +101,18 @@ def test_disorder_within_the_allowed_delay_changes_nothing(
         seen_at = row["arrived_at"] + timedelta(minutes=random.randrange(50))
         return sum(seen_at >= later(days=days, minutes=25) for days in (10, 21))
 
+    joins = job in (streams.stream_hotel_day_readings, streams.stream_eager_changelog)
+    bounds = {"allowed_delay": HOUR} | ({"forget_after": HOUR} if joins else {})
     data = write_tables(tmp_path, **{name: awkward_tables()[name] for name in fixed})
     with monkeypatch.context() as input_goes_on:
         input_goes_on.setattr(WatermarkedJob, "finish", WatermarkedJob.catch_up)
         for number, delivery in enumerate(deliveries(part_of)):
             write_tables(tmp_path, **{n: rows for n, rows in delivery.items() if n not in fixed})
             if number < 2:
-                assert not job(spark, data, folder.path, HOUR).isEmpty()
+                assert not job(spark, data, folder.path, **bounds).isEmpty()
     lose_last_commit(folder)
-    assert_as_defined(job(spark, data, folder.path, HOUR), job.__name__, data)
-    assert_as_defined(job(spark, data, folder.path, HOUR), job.__name__, data)
+    assert_as_defined(job(spark, data, folder.path, **bounds), job.__name__, data)
+    assert_as_defined(job(spark, data, folder.path, **bounds), job.__name__, data)
 
 
 @pytest.mark.parametrize("job", [streams.stream_hotel_day_readings, streams.stream_reading_dedup])
@@ -176,6 +178,15 @@ def test_a_hotel_day_is_published_at_once_and_then_corrected(spark, tmp_path, fo
     ]
 
 
+def test_the_application_can_keep_its_output_compact(spark, tmp_path, folder):
+    job = application(spark, one_hotel_day(tmp_path), folder, clean_output=True).catch_up()
+    for msg_id, celsius in ((10, 4.0), (11, 8.0)):
+        send_reading(tmp_path, msg_id, celsius)
+        job.catch_up()
+    assert len(published(job)) < 3 and published(job)[-1] == (f"1/{DATE}", 6.0)
+    assert job.topic.log.superseded() == []
+
+
 def test_a_new_hotel_writes_only_its_own_rows(spark, tmp_path, folder):
     hotels = numbered([hotel(hotel_id, PLACE) for hotel_id in range(51)])
     days = numbered([day(f"2022-12-{number}") for number in range(10, 20)])

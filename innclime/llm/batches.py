@@ -23,10 +23,11 @@ _ALONE, _FIRST_OF_SEVERAL, _FURTHER = range(3)
 
 
 def bound_worker_memory(spark: SparkSession) -> None:
-    """Keep Arrow batches of long texts small, unless the session has its own limit.
+    """Keep Arrow batches of long texts small, and let numpy reuse the memory that Arrow frees.
 
-    The setting stays, because it has to hold whenever the returned plans are run.
+    Settings of the user hold. These stay, because the returned plans may be run at any time.
     """
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innclime.llm.arrays import Strings, group_offsets, hashes_of, list_array, offsets_of
-from innclime.llm.batches import Batches, gathered, bound_worker_memory, valid_text
+from innclime.llm.batches import Batches, bound_worker_memory, valid_text
 from innclime.llm.vocabulary import Vocabulary
 from innclime.operators.sizes import file_bytes
 from innclime.session import task_count
@@ -46,7 +46,8 @@ _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 _END_OF_WORD, _END_OF_IDS = 0xFF, -1
 _INPUT_BYTES_PER_BUCKET = 8 << 20
 _MAX_BUCKETS = 1 << 10
-_PIECES_JOINED_AT_ONCE = 1 << 18
+# Decoding joins this many ids side by side, as a row costs far more than a look-up.
+_IDS_PER_ROW = 16
 # Bounds the broadcast of a vocabulary's pieces.
 _MAX_PIECES = 1 << 21
 
@@ -92,13 +93,19 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         raise ValueError(f"A vocabulary may have {_MAX_PIECES} pieces, not {len(pieces)}")
     table = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
 
-    # A broadcast join leaves the tokens of a row together and in order, so they need no shuffle to
-    # be put back together. The first of them carries the row's other columns.
+    # Broadcast joins leave the ids of a row together and in order, so they need no shuffle to be
+    # put back together. The first stretch of them carries the row's other columns.
     others = encoded.drop("ids", "text").columns
     row = F.struct(*(F.col(f"`{name}`") for name in others), F.lit(True).alias("text"))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(spark.createDataFrame(table)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece"
+    starts = F.expr(f"sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})")
+    stretches = encoded.select(row.alias("row"), "ids", F.explode(starts).alias("start"))
+    lookup, places = F.broadcast(spark.createDataFrame(table)), range(_IDS_PER_ROW)
+    for n in places:
+        same_id = F.expr(f"get(ids, start + {n}) = id_{n}")
+        stretches = stretches.join(lookup.toDF(f"id_{n}", f"piece_{n}"), same_id, "left")
+    joined = stretches.select(
+        F.when(F.col("start") == 0, F.col("row")).alias("row"),
+        F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in places)).alias("piece"),
     )
     whole = joined.mapInArrow(_concatenate_pieces, joined.schema)
     return whole.select(
@@ -150,7 +157,7 @@ def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of a block's words wherever these stand in its documents."""
     if block["address"][0].as_py() < 0:
         return _ENCODED.empty_table()
-    n_words, word_at, buckets = (_from_byte_planes(_unpacked(a)) for a in block["arrays"][0].as_py())
+    n_words, word_at, buckets = map(_from_byte_planes, map(_unpacked, block["arrays"][0].as_py()))
     by_bucket = answers.sort_by([("sender", "descending")])["arrays"].to_pylist()
     answered = b"".join(zstandard.decompress(arrays[0]) for arrays in by_bucket)
     word_ids = list_array(*_without_ends(np.frombuffer(answered, np.int32), _END_OF_IDS))
@@ -165,7 +172,7 @@ def _concatenate_pieces(batches: Batches) -> Batches:
 
     def whole_rows() -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
-        for tokens in gathered(batches, _PIECES_JOINED_AT_ONCE):
+        for tokens in batches:
             if len(firsts := np.flatnonzero(tokens["row"].is_valid())):
                 yield pa.concat_batches([*unfinished, tokens[: firsts[-1]]])
                 unfinished, tokens = [], tokens[firsts[-1] :]

@@ -115,7 +115,12 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _send_blocks(n_buckets: int, n_salts: int, blocks: Batches) -> Batches:
-    """For each block, a parcel of words to each bucket and one of positions to itself."""
+    """For each block, a parcel of words to each bucket and one of positions to itself.
+
+    The parcels, smaller than the task's input file, are sent when all of that is read. With both
+    directions of the worker's socket full at once, a loopback connection can stall for good.
+    """
+    outbox = []
     task = TaskContext.get().partitionId()
     table = -1 - task % n_salts * n_buckets
     for block, docs in enumerate(blocks, task << 32):
@@ -130,7 +135,8 @@ def _send_blocks(n_buckets: int, n_salts: int, blocks: Batches) -> Batches:
         numbers = docs["words"].value_lengths().to_numpy(), words.indices.to_numpy(), buckets
         positions = _parcel(block, block, *map(_byte_planes, numbers))
         parcels.append(positions | {"doc_ids": docs["doc_id"].to_pylist()})
-        yield pa.RecordBatch.from_pylist(parcels, _PARCEL_IN_ARROW)
+        outbox.append(pa.RecordBatch.from_pylist(parcels, _PARCEL_IN_ARROW))
+    yield from outbox
 
 
 def _encode_bucket(parcels: pa.Table, vocabulary: Vocabulary) -> pa.Table:

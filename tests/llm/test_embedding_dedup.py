@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from innclime.llm.cross_polytope import hadamard
 from innclime.llm.embedding_dedup import near_duplicates
@@ -31,7 +32,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spa
     assert found.sum() >= 0.98 * true.sum()
 
 
-def test_a_dense_group_is_counted_exactly_across_lanes_and_tables(spark, as_if_large):
+@pytest.mark.usefixtures("as_if_large", "small_batches")
+def test_a_dense_group_is_counted_exactly_across_lanes_and_tables(spark):
     chance = np.random.default_rng(2)
     dense = chance.normal(size=48) + chance.normal(size=(150, 48)) * 0.36
     vectors = np.vstack((dense, dense[[3] * 20], chance.normal(size=(50, 48))))

@@ -12,6 +12,8 @@ from innclime.llm import queries
 from tests.llm.brute_force import jaccard_components, without_repeats
 from tests.llm.corpus import unordered
 
+pytestmark = pytest.mark.usefixtures("small_batches")
+
 
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> dict[int, str]:

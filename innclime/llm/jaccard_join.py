@@ -33,7 +33,7 @@ from innclime.llm.identity import identified, unboxed
 from innclime.llm.segments import PROFILE, SIGNATURE, SLOT_FIELDS, Segments
 from innclime.llm.shingles import ShingleSets
 from innclime.operators.components import with_component
-from innclime.operators.joins import look_up
+from innclime.operators.joins import look_up, possibly_in
 from innclime.sources.folders import materialize, scratch_scope
 
 # A tile counts a set as no smaller than this, which bounds the number of its sets.
@@ -107,7 +107,8 @@ class JaccardJoin:
         entries = materialize(entries.drop("slot", "digest", "copies", "spare_credits"))
         index, entry = entries.where("depth = 0"), ["key", "is_deletion"]
         lists = index.groupBy(*entry).agg(F.count("*").alias("n"), F.min("doc_id").alias("circle"))
-        priced = look_up(self._probes(entries), materialize(lists), entry, ["doc_id"], "left", "n")
+        lists = materialize(lists)
+        priced = look_up(self._probes(entries), lists, entry, ["doc_id"], "left", "n")
         probes = materialize(_cheapest(priced).select(*entry, "circle", "n", "doc_id", "weight"))
 
         probed = materialize(probes.select(*entry, "circle", "n").distinct())
@@ -167,7 +168,8 @@ class JaccardJoin:
 
     def _verified(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that connect the ``node``s of all members which their tiles show to be similar."""
-        dealt = members.join(texts, "doc_id").withColumn("tile", F.explode("tiles")).drop("tiles")
+        needed = possibly_in(texts, members, ["doc_id"])
+        dealt = members.join(needed, "doc_id").withColumn("tile", F.explode("tiles")).drop("tiles")
         link = partial(_link_tiles, self._segments())
         return map_groups(dealt, ["circle", "tile"], link, "a bigint, b bigint")
 

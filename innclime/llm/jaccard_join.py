@@ -33,7 +33,7 @@ from innclime.llm.identity import identified, unboxed
 from innclime.llm.segments import PROFILE, SIGNATURE, SLOT_FIELDS, Segments
 from innclime.llm.shingles import ShingleSets
 from innclime.operators.components import with_component
-from innclime.operators.joins import look_up, possibly_in
+from innclime.operators.joins import look_up, possibly_in, salted_look_up
 from innclime.sources.folders import materialize, scratch_scope
 
 # A tile counts a set as no smaller than this, which bounds the number of its sets.
@@ -108,11 +108,11 @@ class JaccardJoin:
         index, entry = entries.where("depth = 0"), ["key", "is_deletion"]
         lists = index.groupBy(*entry).agg(F.count("*").alias("n"), F.min("doc_id").alias("circle"))
         lists = materialize(lists)
-        priced = look_up(self._probes(entries), lists, entry, ["doc_id"], "left", "n")
+        priced = salted_look_up(self._probes(entries), lists, entry, ["doc_id"], "left", "n")
         probes = materialize(_cheapest(priced).select(*entry, "circle", "n", "doc_id", "weight"))
 
         probed = materialize(probes.select(*entry, "circle", "n").distinct())
-        found = look_up(index, probed, entry, ["doc_id"], size="n")
+        found = salted_look_up(index, probed, entry, ["doc_id"], size="n")
         member = "circle", "doc_id", "weight"
         both = probes.select(*member, F.lit(True).alias("probes"))
         both = both.union(found.select(*member, F.lit(False)))

@@ -4,6 +4,9 @@ A hash function rotates a vector at random and names the signed axis nearest to
 sign flips and a fast Hadamard transform stand in for the rotation. A table joins several functions,
 and a vector also probes the buckets that it came closest to (Andoni, Indyk, Laarhoven, Razenshteyn
 and Schmidt, "Practical and optimal LSH for angular distance", 2015).
+
+The signs of further rotations make a short *sketch*. Each bit of two sketches differs with the
+chance angle / pi (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
 """
 
 import math
@@ -18,6 +21,7 @@ _LEAST_WIDTH = 64
 _VECTORS_PER_BUCKET = 64
 _TRIAL_PAIRS = 4000
 _VALUES_ROTATED_AT_ONCE = 1 << 18
+_SKETCH_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -49,17 +53,25 @@ class CrossPolytope:
         missed = (_TRIAL_PAIRS - n_met + 1) / (_TRIAL_PAIRS + 2)
         return replace(table, n_tables=math.ceil(math.log(1 - recall, missed)))
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+    def buckets(self, vectors: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
         """For each vector and table, its own bucket and then the others that it probes."""
-        n_values = vectors.size * self.n_tables * self.n_functions
-        n_parts = min(1 + n_values // _VALUES_ROTATED_AT_ONCE, len(vectors))
-        return np.concatenate([self._buckets(part) for part in np.array_split(vectors, n_parts)])
-
-    def _buckets(self, vectors: np.ndarray) -> np.ndarray:
-        shape = len(vectors), self.n_tables, -1
-        keys = scrambled(np.arange(1, self.n_tables + 1, dtype=np.uint64))[:, None]
-        misses = np.zeros((self.n_tables, 1), np.float32)
-        for rotated in self._rotations(vectors):
+        numbers = np.arange(self.n_tables, dtype=np.uint64)[tables]
+        flips = self._flips(self.seed, self.n_functions, self.n_tables)[..., tables, :]
+        parts = _parts(vectors, len(numbers) * self.n_functions)
+        return np.concatenate([self._buckets(_rotations(part, flips), numbers) for part in parts])
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, bytes of signs under rotations that no table uses."""
+        flips = self._flips(self.seed + 1, 1, _SKETCH_WORDS)
+        parts = _parts(vectors, _SKETCH_WORDS)
+        signs = np.concatenate([_rotations(part, flips)[0, ..., :64] < 0 for part in parts])
+        return np.packbits(signs.reshape(len(vectors), -1), axis=1)
+
+    def _buckets(self, rotations: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        shape = rotations.shape[1], len(tables), -1
+        keys = scrambled(tables + 1)[:, None]
+        misses = np.zeros((len(tables), 1), np.float32)
+        for rotated in rotations:
             axes = np.argsort(-np.abs(rotated), kind="stable")[..., : self.n_probes]
             values = np.take_along_axis(rotated, axes, -1)
             corners = (2 * axes + (values < 0)).astype(np.uint64)
@@ -70,14 +82,20 @@ class CrossPolytope:
             keys, misses = np.take_along_axis(keys, best, -1), np.take_along_axis(misses, best, -1)
         return keys.view(np.int64)
 
-    def _rotations(self, vectors: np.ndarray) -> np.ndarray:
-        """By function, vector, table and axis. Plain sums, so the same bits in every batch."""
-        shape = _ROUNDS, self.width, self.n_functions, self.n_tables, 1
-        flips = np.random.default_rng(self.seed).choice(np.array([-1, 1], np.float32), shape)
-        values = vectors.T.astype(np.float32)[:, None, None, :]
-        for signs in flips:
-            values = hadamard(values * signs)
-        return values.transpose(1, 3, 2, 0)
+    def _flips(self, seed: int, n_functions: int, n_tables: int) -> np.ndarray:
+        shape = _ROUNDS, self.width, n_functions, n_tables, 1
+        return np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), shape)
+
+
+def sketch_radius(cosine: float, risk: float) -> int:
+    """The number of differing bits that a pair at this cosine exceeds with at most this chance."""
+    n_bits, differs = 64 * _SKETCH_WORDS, math.acos(cosine) / math.pi
+    beyond = 0.0
+    for radius in range(n_bits, 0, -1):
+        beyond += math.comb(n_bits, radius) * differs**radius * (1 - differs) ** (n_bits - radius)
+        if beyond > risk:
+            return radius
+    return 0
 
 
 def visits(visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
@@ -92,3 +110,16 @@ def hadamard(values: np.ndarray) -> np.ndarray:
         low, high = values.reshape(1 << level, 2, -1).transpose(1, 0, 2)
         values = np.stack((low + high, low - high), axis=1)
     return values.reshape(shape)
+
+
+def _parts(vectors: np.ndarray, n_rotations: int) -> list[np.ndarray]:
+    n_parts = 1 + vectors.size * n_rotations // _VALUES_ROTATED_AT_ONCE
+    return np.array_split(vectors, min(n_parts, len(vectors)))
+
+
+def _rotations(vectors: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    """By function, vector, table and axis. Plain sums, so the same bits in every batch."""
+    values = vectors.T.astype(np.float32)[:, None, None, :]
+    for signs in flips:
+        values = hadamard(values * signs)
+    return values.transpose(1, 3, 2, 0)

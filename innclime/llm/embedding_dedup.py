@@ -4,30 +4,38 @@ Equal vectors are hashed once. In each table, a vector is *resident* in its own
 the others that it probes; a bucket compares its residents with everyone present. A crowded bucket
 is dealt into lanes, and each pair of lanes meets in a tile of its own.
 
+A vector visits dozens of buckets, so at first only its sketch of 16 bytes goes there, a few tables
+at a time. The vector itself follows only to the buckets in which that met a close sketch.
+
 Pairs never leave their task. A pair counts only at its first meeting, which any task can tell from
 the two vectors, so tasks report just counts per vector and a spanning forest.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innclime.llm.arrays import group_offsets, list_array, lowest_reachable
+from innclime.llm.arrays import Strings, group_offsets, list_array, lowest_reachable
 from innclime.llm.batches import bound_worker_memory, gathered, map_groups
-from innclime.llm.cross_polytope import CrossPolytope, visits
+from innclime.llm.cross_polytope import CrossPolytope, sketch_radius, visits
 from innclime.operators.components import with_component
-from innclime.operators.joins import look_up
+from innclime.operators.joins import look_up, possibly_in
 from innclime.sources.folders import materialize, scratch_scope
 
 # The checksum tells apart different vectors that were given the same id.
 _VECTOR = ["vec_id", "checksum"]
 _FINDING = "vec_id bigint, checksum bigint, n_links bigint, root bigint"
+_TILE = ["bucket", "low", "high"]
 _PAIRS_SETTLED_AT_ONCE = 1 << 18
+# Of the pairs that the recall allows to be missed, the share left to the sketches.
+_SKETCH_SHARE = 0.1
+# A lane holds this many times as many sketches as vectors.
+_SKETCHES_PER_VECTOR = 2
 
 
 def near_duplicates(
@@ -36,12 +44,14 @@ def near_duplicates(
     recall: float = 0.99,
     n_probes: int = 4,
     vectors_per_lane: int = 256,
+    tables_per_pass: int = 4,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine reaches the threshold.
 
     A pair right at the threshold is found with probability ``recall``, and closer ones more surely;
     none below it is linked. Each row gets ``n_links``, its ``component_id`` (the smallest id that
-    links lead to) and whether it is ``kept`` as that smallest.
+    links lead to) and whether it is ``kept`` as that smallest. ``tables_per_pass`` bounds the
+    sketches that lie on disk at one time, and does not change the result.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
     has no id; without id its component is null and it is kept. Vectors of different lengths do not
@@ -60,11 +70,18 @@ def near_duplicates(
         usable = rows.where("digest is not null")
         distinct = materialize(_first_of_each_vector(usable))
         n_vectors, dimension = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        family = CrossPolytope.sized_for(n_vectors, dimension or 1, threshold, recall, n_probes)
+        risk = _SKETCH_SHARE * (1 - recall)
+        family = CrossPolytope.sized_for(
+            n_vectors, dimension or 1, threshold, recall + risk, n_probes
+        )
+        radius, per_lane = sketch_radius(threshold, risk), _SKETCHES_PER_VECTOR * vectors_per_lane
+        screen = partial(_screen, distinct, family, radius, per_lane)
+        firsts = range(0, family.n_tables, tables_per_pass)
+        probes = reduce(DataFrame.union, (screen(slice(n, n + tables_per_pass)) for n in firsts))
 
-        tiles = _tiles(distinct.drop("digest"), family, vectors_per_lane)
+        tiles = _in_tiles(_candidates(distinct.drop("digest"), probes, family), vectors_per_lane)
         link = partial(_link_tiles, family, threshold)
-        findings = materialize(map_groups(tiles, ["bucket", "low", "high"], link, _FINDING))
+        findings = materialize(map_groups(tiles, _TILE, link, _FINDING))
         totals = findings.groupBy(*_VECTOR).agg(F.sum("n_links").alias("n_links"))
         linked = distinct.drop("embedding").join(totals, _VECTOR, "left")
         grouped = with_component(linked, "vec_id", findings.select("vec_id", "root"))
@@ -85,19 +102,64 @@ def _first_of_each_vector(rows: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(vectors: DataFrame, family: CrossPolytope, per_lane: int) -> DataFrame:
-    """Each vector in every bucket it probes, once per pair of lanes that includes its own."""
+def _screen(
+    vectors: DataFrame, family: CrossPolytope, radius: int, per_lane: int, tables: slice
+) -> DataFrame:
+    """Each ``checksum`` and ``probe`` of these tables whose bucket holds a close sketch."""
+
+    @F.arrow_udf("binary")
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        signs = family.sketches(_matrix(embeddings, family.width))
+        return Strings(signs.ravel(), np.arange(len(signs) + 1) * signs.shape[1]).to_arrow()
+
+    columns = sketch("embedding").alias("sketch"), _buckets(family, tables).alias("buckets")
+    with scratch_scope() as keep:
+        hashed = materialize(vectors.select("checksum", *columns))
+        present = hashed.selectExpr("checksum", "sketch", "posexplode(buckets) as (probe, bucket)")
+        compare = partial(_screen_tiles, family.n_probes, radius)
+        met = map_groups(_in_tiles(present, per_lane), _TILE, compare, "checksum bigint, probe int")
+        return keep(met.withColumn("probe", F.col("probe") + tables.start * family.n_probes))
+
+
+def _screen_tiles(n_probes: int, radius: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    words = Strings.of(rows["sketch"]).data.view(np.uint64).reshape(len(rows), -1).T
+
+    def are_close(residents: np.ndarray, present: slice) -> np.ndarray:
+        differences = (word[residents, None] ^ word[present] for word in words)
+        return sum(map(np.bitwise_count, differences)) <= radius
+
+    has_partner = np.zeros(len(rows), bool)
+    for pairs in _close_pairs(rows, rows["probe"].to_numpy() % n_probes == 0, are_close):
+        for ends in pairs.columns:
+            has_partner[ends.to_numpy()] = True
+    yield rows.select(["checksum", "probe"]).filter(has_partner)
+
+
+def _candidates(vectors: DataFrame, probes: DataFrame, family: CrossPolytope) -> DataFrame:
+    """Each vector once for every ``probe`` that its ``checksum`` has, with that ``bucket``."""
+    wanted = materialize(probes.groupBy("checksum").agg(F.collect_set("probe").alias("probes")))
+    chosen = possibly_in(vectors, wanted, ["checksum"]).join(wanted, "checksum")
+    hashed = materialize(chosen.withColumn("buckets", _buckets(family)))
+    probing = hashed.withColumn("probe", F.explode("probes"))
+    return probing.selectExpr(*vectors.columns, "probe", "buckets[probe] as bucket")
+
+
+def _buckets(family: CrossPolytope, tables: slice = slice(None)) -> Column:
+    """The buckets of ``embedding`` by table and probe. Vectors of unequal length share none."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
-        keys = family.buckets(_matrix(embeddings, family.width))
+        keys = family.buckets(_matrix(embeddings, family.width), tables)
+        keys ^= embeddings.value_lengths().to_numpy()[:, None, None]
         return list_array(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)
 
-    hashed = materialize(vectors.withColumn("buckets", buckets("embedding")))
-    present = hashed.select(*vectors.columns, F.posexplode("buckets").alias("probe", "bucket"))
-    present = present.withColumn("bucket", F.xxhash64("bucket", F.size("embedding")))
+    return buckets("embedding")
+
+
+def _in_tiles(present: DataFrame, per_lane: int) -> DataFrame:
+    """Each row once per pair of its bucket's lanes that includes its own."""
     crowded = materialize(present.groupBy("bucket").count().where(F.col("count") > per_lane))
-    sized = look_up(present, crowded, ["bucket"], _VECTOR, "left", size="count")
+    sized = look_up(present, crowded, ["bucket"], ["checksum"], "left", size="count")
     n_lanes = F.coalesce(F.ceil(F.col("count") / per_lane), F.lit(1))
     dealt = sized.select(
         *present.columns,
@@ -115,8 +177,13 @@ def _link_tiles(
     vectors = _matrix(rows["embedding"], family.width)
     table, probe = np.divmod(rows["probe"].to_numpy(), family.n_probes)
     checksums, copies = rows["checksum"].to_numpy(), rows["copies"].to_numpy()
-    close = _close_pairs(rows, vectors, probe == 0, threshold)
-    for pairs in gathered(close, _PAIRS_SETTLED_AT_ONCE):
+    norms = np.linalg.norm(vectors, axis=1)
+
+    def are_close(residents: np.ndarray, present: slice) -> np.ndarray:
+        products = vectors[residents] @ vectors[present].T
+        return products / (norms[residents, None] * norms[present]) >= threshold
+
+    for pairs in gathered(_close_pairs(rows, probe == 0, are_close), _PAIRS_SETTLED_AT_ONCE):
         resident, visitor = (column.to_numpy() for column in pairs.columns)
         involved = np.union1d(resident, visitor)
         buckets = np.zeros((len(rows), family.n_tables, family.n_probes), np.int64)
@@ -137,16 +204,16 @@ def _link_tiles(
 
 
 def _close_pairs(
-    rows: pa.RecordBatch, vectors: np.ndarray, is_resident: np.ndarray, threshold: float
+    rows: pa.RecordBatch,
+    is_resident: np.ndarray,
+    are_close: Callable[[np.ndarray, slice], np.ndarray],
 ) -> Iterator[pa.RecordBatch]:
-    """Tile by tile, the pairs of a resident and another row whose cosine reaches the threshold."""
-    bucket, low, high, lane = (rows[name].to_numpy() for name in ("bucket", "low", "high", "lane"))
-    norms = np.linalg.norm(vectors, axis=1)
+    """Tile by tile, the close pairs of a resident and another row."""
+    bucket, low, high, lane = (rows[name].to_numpy() for name in (*_TILE, "lane"))
     for start, end in pairwise(group_offsets(bucket, low, high).tolist()):
         if end - start < 2 or not len(residents := start + is_resident[start:end].nonzero()[0]):
             continue
-        products = vectors[residents] @ vectors[start:end].T
-        a, b = (products / (norms[residents, None] * norms[start:end]) >= threshold).nonzero()
+        a, b = are_close(residents, slice(start, end)).nonzero()
         a, b = residents[a], start + b
         is_due = a != b if low[start] == high[start] else lane[a] != lane[b]
         if is_due.any():

@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from innclime.llm.cross_polytope import hadamard
+from innclime.llm import embedding_dedup
+from innclime.llm.batches import map_groups
+from innclime.llm.cross_polytope import CrossPolytope, hadamard, sketch_radius
 from innclime.llm.embedding_dedup import near_duplicates
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpus import unordered
@@ -45,6 +47,36 @@ def test_a_dense_group_is_counted_exactly_across_lanes_and_tables(spark):
     assert unordered(result.collect()) == unordered(expected)
 
 
+def test_vectors_without_a_partner_are_not_sent_to_their_buckets(spark, monkeypatch):
+    sent = set()
+
+    def note_vectors(rows, *arguments):
+        if "embedding" in rows.columns:
+            sent.update(row.vec_id for row in rows.select("vec_id").collect())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", note_vectors)
+    vectors = np.random.default_rng(3).normal(size=(1000, 300))
+    vectors[1] = vectors[0] + vectors[1] / 10
+    result = near_duplicates(table(spark, enumerate(vectors.tolist())))
+    assert [tuple(row) for row in result.where("not kept").collect()] == [(1, 1, 0, False)]
+    assert sent == {0, 1}
+
+
+@pytest.mark.parametrize("dimension, width", [(2, 64), (8, 64), (64, 64), (384, 512)])
+def test_sketches_lose_no_more_pairs_than_their_risk(dimension, width):
+    along, across = np.linalg.qr(np.random.default_rng(4).normal(size=(5000, dimension, 2))).Q.T
+    family, padding = CrossPolytope(width, 1, 1, 1), ((0, 0), (0, width - dimension))
+    pairs = along, 0.9 * along + np.sqrt(1 - 0.9**2) * across
+    a, b = (family.sketches(np.pad(side.T, padding)) for side in pairs)
+    assert (np.bitwise_count(a ^ b).sum(axis=1) > sketch_radius(0.9, 0.001)).mean() <= 0.001
+
+
+def test_tables_give_the_same_buckets_alone_as_together():
+    family, vectors = CrossPolytope(64, 2, 7, 4), np.random.default_rng(5).normal(size=(900, 64))
+    assert np.array_equal(family.buckets(vectors, slice(4, 8)), family.buckets(vectors)[:, 4:])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     lonely = [*enumerate([*odd, [1.0, 2.0, 0.0]], 10)]

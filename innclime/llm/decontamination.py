@@ -6,9 +6,13 @@
    within the radius of an item's window. A copy of an item always has one at distance 0.
 3. Each hit says where the item would begin. The passage of the item's own length at that place is
    compared with it exactly, by weighted shingles.
+
+All of this happens in the task that scans the document. Candidates, whose number grows with the
+corpus times the benchmark, are never stored or shuffled; only verified matches are.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +25,8 @@ from innclime.operators.joins import join_null_safe, look_up
 from innclime.sources.folders import materialize, scratch_scope
 
 _LONGEST_STRIDE = 4
+# In a broadcast, this many bytes of shingles take about as much room as one key of the index.
+_BYTES_PER_KEY = 64
 
 
 def find_items(
@@ -39,23 +45,24 @@ def find_items(
     not matter. Every exact copy is found; an edited one if a window of it stays within the radius.
 
     Items of under five words, null ones among them, are too common to count and match nothing. Null
-    texts hold no item. Repeated items count once, and null ids are ids like any other. An index of
-    more than about ``keys_per_broadcast`` keys is searched in parts, with a pass for each.
+    texts hold no item. Repeated items count once, and null ids are ids like any other. A benchmark
+    whose index and shingles outweigh ``keys_per_broadcast`` keys is searched in parts, one after
+    the other, so that only one part is in use at a time.
     """
     texts = identified(docs).drop("row")
     items = benchmark.select("item_id", _words(valid_text()).alias("words")).distinct()
     items = items.withColumns({"item": F.xxhash64("words"), "n_words": F.size("words")})
     with scratch_scope() as keep:
         items = materialize(items.where(F.col("n_words") >= WINDOW_SIZES[0]))
-        passages = materialize(_candidates(texts, items, blocks, keys_per_broadcast))
-        compared = look_up(passages, items, ["item"], [*DOCUMENT, "start"]).withColumns(
-            {name: _shingles(F.col(name), shingle_words) for name in ("passage", "words")}
-        )
-        similarity = _weighted_jaccard(F.col("passage"), F.col("words"))
-        ranked = F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness"))
-        best = compared.groupBy(*DOCUMENT, "item_id").agg(F.max(ranked).alias("best"))
+        shingled = items.withColumn("shingles", _shingles(F.col("words"), shingle_words))
+        parts = _candidates(texts, shingled.drop("item_id").distinct(), blocks, keys_per_broadcast)
+        verified = (materialize(_verified(part, shingle_words, threshold)) for part in parts)
+        names = items.select("item", "item_id")
+        named = look_up(reduce(DataFrame.union, verified), names, ["item"], [*DOCUMENT, "start"])
+        ranked = F.struct("similarity", (-F.col("start")).alias("earliness"))
+        best = named.groupBy(*DOCUMENT, "item_id").agg(F.max(ranked).alias("best"))
         match = F.struct("item_id", (-F.col("best.earliness")).alias("start"), "best.similarity")
-        matched = best.where(F.col("best.similarity") >= threshold).groupBy(*DOCUMENT)
+        matched = best.groupBy(*DOCUMENT)
         return keep(matched.agg(F.sort_array(F.collect_list(match)).alias("matches")))
 
 
@@ -71,31 +78,46 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     return unboxed(join_null_safe(identified(docs), found, DOCUMENT, "anti"))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, blocks: HammingBlocks, limit: int) -> DataFrame:
-    """For each window that is close to an ``item``'s, the ``passage`` where that would stand."""
-    lengths = dict(items.groupBy("n_words").count().collect())
+def _candidates(
+    texts: DataFrame, items: DataFrame, blocks: HammingBlocks, limit: int
+) -> Iterator[DataFrame]:
+    """By part, each ``passage`` where a close window puts an ``item``, with its ``shingles``."""
+    items = materialize(items)
+    n_bytes = F.sum(F.octet_length(F.array_join("shingles", "")))
+    by_length = items.groupBy("n_words").agg(F.count("*"), n_bytes).collect()
+    lengths = {n_words: count for n_words, count, _ in by_length}
     stride = min(_LONGEST_STRIDE, min(lengths, default=WINDOW_SIZES[-1]) - WINDOW_SIZES[0] + 1)
     size_for = {n: max(size for size in WINDOW_SIZES if size + stride - 1 <= n) for n in lengths}
     sizes = sorted({*size_for.values()}) or WINDOW_SIZES[:1]
     n_windows = sum(count * (n - size_for[n] + 1) for n, count in lengths.items())
-    n_parts = max(math.ceil(n_windows * blocks.keys_per_window() / limit), 1)
+    load = n_windows * blocks.keys_per_window() + sum(row[2] for row in by_length) / _BYTES_PER_KEY
+    n_parts = max(math.ceil(load / limit), 1)
 
     own_size = F.array_max(F.filter(F.lit([*sizes]), lambda s: s + stride - 1 <= F.col("n_words")))
-    known = window_fingerprints(items.drop("item_id").distinct(), sizes, 1)
+    known = window_fingerprints(items.drop("shingles"), sizes, 1)
     known = materialize(known.where(F.col("size") == own_size).drop("words"))
     words = texts.select(*DOCUMENT, _words(F.col("text")).alias("words"))
     probes = blocks.probe_keys(window_fingerprints(words, sizes, stride))
 
-    def hits(part: int) -> DataFrame:
-        index = blocks.index_keys(known.where(F.pmod("item", F.lit(n_parts)) == part))
+    for part in range(n_parts):
+        in_part = F.pmod("item", F.lit(n_parts)) == part
+        index = blocks.index_keys(known.where(in_part))
         index = index.selectExpr("key", "item", "n_words", "start as lead", "fingerprint as known")
         near = probes.join(F.broadcast(index), "key")
         close = near.where(blocks.are_close(F.col("fingerprint"), F.col("known")))
         start = F.greatest(F.col("start") - F.col("lead"), F.lit(0))
         passage = F.slice("words", start + 1, "n_words").alias("passage")
-        return close.select(*DOCUMENT, "item", start.alias("start"), passage)
+        passages = close.select(*DOCUMENT, "item", start.alias("start"), passage)
+        yield passages.join(F.broadcast(items.where(in_part).select("item", "shingles")), "item")
+
 
-    return reduce(DataFrame.union, map(hits, range(n_parts))).distinct()
+def _verified(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The candidates that reach the threshold, with their ``similarity``."""
+    shingled = candidates.withColumn("passage", _shingles(F.col("passage"), shingle_words))
+    similarity = _weighted_jaccard(F.col("passage"), F.col("shingles"))
+    # A generator and no filter, which would be pushed down and form the shingles for every use.
+    reached = F.explode(F.filter(F.array(similarity), lambda value: value >= threshold))
+    return shingled.select(*DOCUMENT, "item", "start", reached.alias("similarity"))
 
 
 def _words(text: Column) -> Column:
@@ -112,5 +134,7 @@ def _weighted_jaccard(a: Column, b: Column) -> Column:
         occurrences = (F.size(side) - F.size(F.array_remove(side, shingle)) for side in (a, b))
         return total + F.length(shingle) * F.least(*occurrences)
 
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), add_shared)
-    return shared / (F.length(F.array_join(F.concat(a, b), "")) - shared)
+    def share_of_union(shared: Column) -> Column:
+        return shared / (F.length(F.array_join(F.concat(a, b), "")) - shared)
+
+    return F.aggregate(F.array_intersect(a, b), F.lit(0), add_shared, share_of_union)

@@ -1,9 +1,11 @@
-"""Least squares with a few features, fitted in one pass and applied as a column expression."""
+"""Ridge regression with a few features, fitted by Spark ML and applied as a column expression."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,30 @@ class LinearModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], target: str) -> "LinearModel":
-        """Sum the normal equations across the cluster and solve that small system.
+        """Solve the normal equations over all examples.
 
-        Without examples all weights are 0. Sums that are not finite raise an error.
+        A feature that never varies gets the weight 0, as all do without examples. Values whose
+        squares are not finite raise an error.
         """
-        products = [f"sum({a} * {b})" for a in features for b in (*features, target)]
-        sums = examples.selectExpr(*products).first()
-        system = np.array([total or 0 for total in sums], float).reshape(len(features), -1)
-        if not np.isfinite(system).all():
+        squares = " + ".join(f"{name} * {name}" for name in (*features, target))
+        n_examples, spread, magnitude = examples.selectExpr(
+            "count(*)", f"round(stddev_pop({target}), {_DECIMALS})", f"sum({squares})"
+        ).first()
+        if not n_examples:
+            return cls(dict.fromkeys(features, 0.0))
+        if not math.isfinite(magnitude):
             raise ArithmeticError(f"Cannot fit {target}: the examples hold overflowing values")
-        penalised = system[:, :-1] + _RIDGE * np.eye(len(features))
-        solution = np.linalg.lstsq(penalised, system[:, -1])[0]
-        return cls(dict(zip(features, solution.round(_DECIMALS).tolist())))
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LinearRegression(
+            labelCol=target,
+            solver="normal",
+            fitIntercept=False,
+            standardization=False,
+            # Spark averages the squared errors, and divides the penalty by the target's spread.
+            regParam=_RIDGE * spread / n_examples,
+        )
+        fitted = regression.fit(vectors.transform(examples.select(*features, target)))
+        return cls(dict(zip(features, fitted.coefficients.toArray().round(_DECIMALS).tolist())))
 
     @classmethod
     def load(cls, folder: Folder) -> "LinearModel":

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,6 +50,31 @@ def test_least_squares_recovers_known_weights(spark, folder):
     assert LinearModel.load(folder) == model
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(1.0, 2.0, 30.0), (2.0, -1.0, 5.0), (0.5, 4.0, -20.0)],
+        [(1.0, 1.0, 3.0), (2.0, 2.0, 7.0), (4.0, 4.0, 11.0)],
+        [(1.0, 2.0, 0.0), (3.0, 1.0, 0.0)],
+        [(0.0, 0.0, 1.0), (0.0, 0.0, 2.0)],
+        [(0.0, 0.0, 2.0)],
+        [],
+    ],
+)
+def test_few_or_collinear_examples_get_the_ridge_solution(spark, rows):
+    examples = np.reshape(rows, (-1, 3))
+    features, target = examples[:, :2], examples[:, 2]
+    expected = np.linalg.solve(features.T @ features + np.eye(2), features.T @ target)
+    table = spark.createDataFrame(pa.table(dict(zip("abc", examples.T))))
+    weights = LinearModel.fit(table, ["a", "b"], "c").weights
+    assert [*weights.values()] == pytest.approx(expected, abs=1e-5)
+
+
+def test_overflowing_examples_are_refused(spark):
+    with pytest.raises(ArithmeticError):
+        LinearModel.fit(spark.range(3).selectExpr("id * 1e200 as a", "1D as b"), ["a"], "b")
+
+
 def test_imputation_halves_the_error_of_the_cell_mean(spark, data_dir, folder):
     result = cell_temperature_imputation(spark, data_dir, folder.path)
     held_out = """

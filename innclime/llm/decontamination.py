@@ -104,7 +104,8 @@ def _candidates(
         index = blocks.index_keys(known.where(in_part))
         index = index.selectExpr("key", "item", "n_words", "start as lead", "fingerprint as known")
         near = probes.join(F.broadcast(index), "key")
-        close = near.where(blocks.are_close(F.col("fingerprint"), F.col("known")))
+        pair = F.col("fingerprint"), F.col("known")
+        close = near.where(blocks.are_close(*pair) & blocks.meet_first(F.col("key"), *pair))
         start = F.greatest(F.col("start") - F.col("lead"), F.lit(0))
         passage = F.slice("words", start + 1, "n_words").alias("passage")
         passages = close.select(*DOCUMENT, "item", start.alias("start"), passage)

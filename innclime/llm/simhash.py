@@ -89,6 +89,17 @@ class HammingBlocks:
         """Whether two fingerprints lie within the radius."""
         return F.bit_count(a.bitwiseXOR(b)) <= self.radius
 
+    def meet_first(self, key: Column, a: Column, b: Column) -> Column:
+        """Whether the key on which two fingerprints met is of the first block where they do."""
+        width, differing = self._width(), a.bitwiseXOR(b)
+
+        def meets(block: int) -> Column:
+            bits = F.shiftrightunsigned(differing, block * width).bitwiseAND((1 << width) - 1)
+            return F.bit_count(bits) <= self.radius // self.n_blocks
+
+        first = F.coalesce(*(F.when(meets(block), block) for block in range(self.n_blocks)))
+        return F.shiftright(key, width) % self.n_blocks == first
+
     def _width(self) -> int:
         return 64 // self.n_blocks
 

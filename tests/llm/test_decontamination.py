@@ -51,6 +51,13 @@ def test_an_index_too_large_for_one_broadcast_is_searched_in_parts(spark):
     assert {row.doc_id: row.matches[0].item_id for row in found} == {i: i for i in range(6)}
 
 
+def test_a_text_matches_under_each_of_its_ids_and_an_id_with_its_best_text(spark):
+    items = [(1, ITEMS[0]), (2, ITEMS[0].upper()), (None, ITEMS[0]), (2, prose(5, 8))]
+    docs = documents(spark, [(7, f"{prose(5, 8)} {ITEMS[0]}")])
+    (row,) = find_items(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert [*map(tuple, row.matches)] == [(None, 8, 1.0), (1, 8, 1.0), (2, 0, 1.0)]
+
+
 def test_empty_tables_hold_nothing(spark):
     assert find_items(documents(spark, []), benchmark(spark, ITEMS[:1])).collect() == []
     assert find_items(documents(spark, [(1, ITEMS[0])]), benchmark(spark, [])).collect() == []
@@ -78,3 +85,5 @@ def test_blocks_meet_for_every_fingerprint_within_the_radius(spark, blocks):
     index = blocks.index_keys(spark.createDataFrame([(5, centre - 2**63)], schema))
     met = blocks.probe_keys(probes).join(index, "key", "semi")
     assert met.select("fingerprint").distinct().count() == len({*flips})
+    first = met.where(blocks.meet_first(F.col("key"), F.col("fingerprint"), F.lit(centre - 2**63)))
+    assert unordered(first.select(probes.columns).collect()) == unordered(probes.collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innclime.functions.counts import weighted_count
 from innclime.functions.geohash import geohash_of_cell
 from innclime.functions.temperature import finite, is_finite, mean_c, mean_f
-from innclime.operators.cells import CELL_DAY, added_up, located
+from innclime.operators.cells import CELL_DAY, located, measured
 from innclime.operators.joins import look_up
 from innclime.operators.merges import unseen_rows
 from innclime.schemas import FOLDER_COLUMNS, READING_COLUMNS
@@ -92,14 +92,24 @@ def archive_deduplicate(
 
 
 def cell_day_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce the archive to a table of daily temperatures per cell, independent of any hotel."""
+    """Reduce the archive to a table of daily temperatures per cell, independent of any hotel.
+
+    Temperatures are summed per cell in the scanning tasks. Only the count of points needs a
+    shuffle with a row for each point and date, and that carries nothing but these.
+    """
+    readings = read_table(spark, data_dir, "weather_archive")
+    points = measured(readings).select("lat", "lng", "wthr_date").distinct()
+    both = readings.withColumn("is_point", F.lit(False)).unionByName(
+        points.withColumn("is_point", F.lit(True)), allowMissingColumns=True
+    )
     celsius = finite("avg_tmpr_c")
     fahrenheit = F.when(is_finite("avg_tmpr_c"), finite("avg_tmpr_f"))
-    per_point = (
-        located(read_table(spark, data_dir, "weather_archive"))
-        .groupBy(*CELL_DAY, "lat", "lng")
+    per_cell = (
+        located(both)
+        .groupBy(*CELL_DAY)
         .agg(
-            F.count("*").alias("n_rows"),
+            F.count_if(~F.col("is_point")).alias("n_rows"),
+            F.count_if("is_point").alias("n_points"),
             F.count(celsius).alias("n"),
             F.sum(celsius).alias("sum_c"),
             F.count(fahrenheit).alias("n_f"),
@@ -108,13 +118,6 @@ def cell_day_means(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             F.max(celsius).alias("max_tmpr_c"),
         )
     )
-    per_cell = per_point.groupBy(*CELL_DAY).agg(
-        weighted_count("n_rows").alias("n_rows"),
-        *added_up(),
-        F.count_if(F.col("n") > 0).alias("n_points"),
-        F.min("min_tmpr_c").alias("min_tmpr_c"),
-        F.max("max_tmpr_c").alias("max_tmpr_c"),
-    )
     means = per_cell.select(
         geohash_of_cell("cell_id").alias("cell"),
         "wthr_date",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from innclime.functions.counts import weighted_count
 from innclime.functions.dates import arrived_us, period_start
-from innclime.functions.keys import key_text
+from innclime.functions.keys import key_prefix, key_text
 from innclime.operators.arrival import WINDOW_US
 from innclime.operators.cells import measured
 from innclime.operators.days import listed_texts
@@ -23,6 +23,7 @@ from innclime.operators.hotels import first_hotels
 from innclime.operators.joins import join_null_safe
 from innclime.operators.records import compact, latest_by_key
 from innclime.schemas import FOLDER_COLUMNS, HOTEL_DAY, HOTEL_DAY_COLUMNS, TABLE_SCHEMAS
+from innclime.session import tasks_for_rows
 from innclime.sources.folders import Folder, materialize, output_folder
 from innclime.sources.outputs import BatchLog, save_table
 from innclime.sources.tables import read_table, stream_table, stream_table_widely
@@ -101,7 +102,11 @@ def hotel_daily_reset_replay(
     records = decode(replay.topic.read(), HOTEL_DAY, ["avg_tmpr_c"], trusted=True).withColumns(
         {"run_number": header("run_number", "int"), "n": header("n", "bigint")}
     )
-    return latest_by_key(records, ["msg_key"], ["run_number", "n", "avg_tmpr_c"])
+    # A key has one record per batch at most, so there is nothing to reduce before the shuffle.
+    tasks = tasks_for_rows(spark, replay.topic.read().count())
+    by_hotel = records.withColumn("hotel", key_prefix("msg_key")).repartition(tasks, "hotel")
+    newest = latest_by_key(by_hotel, ["hotel", "msg_key"], ["run_number", "n", "avg_tmpr_c"])
+    return newest.drop("hotel")
 
 
 def stream_live_publication(
@@ -121,7 +126,9 @@ def stream_live_publication(
     streams = (stream_table_widely(spark, data_dir, name) for name in _MESSAGES)
     job = HotelDailyJob.from_messages(folder, *streams, wall_clock=True)
     job.run_for(run_for, every).catch_up()
-    compacted = save_table(compact(job.topic.read()), folder / "compacted")
+    published = job.topic.read()
+    by_key = published.repartition(tasks_for_rows(spark, published.count()), "msg_key")
+    compacted = save_table(compact(by_key), folder / "compacted")
     records = decode(compacted, HOTEL_DAY, trusted=True)
     return records.select("msg_key", *HOTEL_DAY_COLUMNS, header("n", "bigint"), "n_superseded")
 

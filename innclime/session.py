@@ -5,6 +5,7 @@ No setting here changes a result. All can be given with ``--conf`` or ``spark.co
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,8 @@ ROWS_PER_PIECE = Setting("spark.innclime.rowsPerPiece", 10_000)
 POINTS_PER_CUBE = Setting("spark.innclime.pointsPerCube", 256)
 # A task that contracts a graph takes about this many links.
 LINKS_PER_TASK = Setting("spark.innclime.linksPerTask", 100_000)
+# A task that sorts or groups counted rows takes about this many, at most.
+ROWS_PER_TASK = Setting("spark.innclime.rowsPerTask", 500_000)
 # A micro-batch reads about this many bytes of an input table for each task, at most.
 BATCH_BYTES_PER_TASK = Setting("spark.innclime.batchBytesPerTask", 1 << 30)
 # A micro-batch reads this many records of a Kafka topic for each task, at most.
@@ -50,6 +53,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """``task_count``, or more if a task would otherwise get too many of so many rows."""
+    return max(task_count(spark), ceil(n_rows / ROWS_PER_TASK.of(spark)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

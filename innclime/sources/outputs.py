@@ -9,12 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innclime.operators.joins import join_null_safe
-from innclime.operators.sizes import size_in_bytes
+from innclime.operators.sizes import is_small, size_in_bytes
 from innclime.session import BATCH_BYTES_PER_TASK, task_count, tuned
 from innclime.sources.folders import Folder, materialize
 
@@ -182,13 +182,22 @@ class KeyedTable:
 
     Readers take the newest row of each key, and ``compact`` keeps the appended changes few. Files
     are sorted by ``cluster_by``, a column that follows from the key and that changes tend to share,
-    such as the date, so that a merge skips most of them.
+    such as the date, so that a merge skips most of them. An ``order`` replaces that sort, and
+    should still keep close values of the column together.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], cluster_by: str):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        cluster_by: str,
+        order: Sequence[Column | str] = (),
+    ):
         self.log = BatchLog(folder, schema)
         self._keys = keys
         self._cluster_by = cluster_by
+        self._order = order or [cluster_by]
 
     def next_batch(self) -> int:
         """The number after the last batch merged; 0 for a new table."""
@@ -198,13 +207,21 @@ class KeyedTable:
         """The current rows. The DataFrame keeps showing them until the next ``compact``."""
         return self._newest(self.log.segments())
 
+    def versions(self, since: int) -> DataFrame | None:
+        """All rows, superseded or not, of the segments that end at or after a batch, if any do.
+
+        Of the rows of one key, the one with the highest ``_batch`` is current.
+        """
+        segments = [segment for segment in self.log.segments() if segment.last >= since]
+        return self._numbered(segments) if segments else None
+
     def upsert(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Put rows with distinct keys in place of any stored ones, and return them as written.
 
         A batch that was written before is skipped.
         """
         batch = self.next_batch() if batch is None else batch
-        self.log.append(changes.sortWithinPartitions(self._cluster_by), batch)
+        self.log.append(changes.sortWithinPartitions(*self._order), batch)
         return self._newest([s for s in self.log.segments() if s.first == s.last == batch])
 
     def merge(
@@ -238,6 +255,13 @@ class KeyedTable:
         rows = self._newest(settled[first:]).hint("rebalance", self._cluster_by)
         self.log.rewrite(settled[first:], rows.sortWithinPartitions(self._cluster_by))
 
+    def _numbered(self, segments: Sequence[Segment]) -> DataFrame:
+        parts = (
+            self.log.read_folders([segment.folder]).withColumn("_batch", F.lit(segment.last))
+            for segment in segments
+        )
+        return reduce(DataFrame.union, parts)
+
     def _newest(self, segments: Sequence[Segment]) -> DataFrame:
         """The oldest segment is the largest, so it is only filtered by the keys of the others."""
         oldest = self.log.read_folders([segment.folder for segment in segments[:1]])

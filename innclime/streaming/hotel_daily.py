@@ -10,8 +10,8 @@ from innclime.functions.counts import or_zero
 from innclime.functions.dates import micros
 from innclime.functions.keys import composite_key
 from innclime.functions.temperature import mean_c, mean_f
-from innclime.operators.arrival import PAIR, new_pairs
-from innclime.operators.cells import CELL_DAY, TOTALS, TOTALS_SCHEMA, added_up, measured
+from innclime.operators.arrival import new_pairs
+from innclime.operators.cells import CELL_DAY, measured
 from innclime.operators.decode import (
     EMPTY,
     decode_days,
@@ -21,33 +21,20 @@ from innclime.operators.decode import (
     fail_on_unreadable,
     is_rejected,
 )
-from innclime.operators.merges import side_by_side
 from innclime.operators.window_totals import match_totals
-from innclime.schemas import (
-    DAY,
-    DAY_COLUMNS,
-    FOLDER_COLUMNS,
-    HOTEL,
-    HOTEL_ATTRIBUTES,
-    HOTEL_COLUMNS,
-    ddl_of,
-)
+from innclime.schemas import DAY_COLUMNS, FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_COLUMNS
+from innclime.session import tuned
 from innclime.sources.folders import Folder
-from innclime.sources.outputs import BatchLog, KeyedTable
+from innclime.sources.outputs import BatchLog
 from innclime.sources.quarantine import QUARANTINE_SCHEMA, rejected_text
 from innclime.sources.topics import FolderTopic, Topic
+from innclime.streaming.hotel_days import BATCHES_PER_RUN, KEY, HotelDayTable
 from innclime.streaming.inbox import Delivery, Inbox, interleave
 from innclime.streaming.jobs import BatchedJob
 from innclime.streaming.partners import Partners, forget_partners
 
-_KEY = ("hotel_id", "wthr_date")
-# A row has the names of its key's earliest pair, the totals of all its matches, and its origin.
-_TABLE_SCHEMA = f"""
-    {ddl_of(HOTEL + DAY)}, paired_us bigint, hotel_msg_id bigint, day_msg_id bigint,
-    {TOTALS_SCHEMA}, run_number int
-"""
-# Output batches are numbered across runs, as the run's number followed by nine digits.
-_BATCHES_PER_RUN = 10**9
+# Rows and records repeat their hotel's names, which this codec stores at almost no cost.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 class HotelDailyJob(BatchedJob):
@@ -97,7 +84,7 @@ class HotelDailyJob(BatchedJob):
         super().__init__(state / "checkpoint", stream)
 
         self.inbox = Inbox(state / "inbox", stream.schema, forgets=forget_after is not None)
-        self.table = KeyedTable(folder / "table", _TABLE_SCHEMA, _KEY, cluster_by="wthr_date")
+        self.table = HotelDayTable(folder / "table")
         self.topic = topic or FolderTopic(folder / "topic")
         self.quarantine = BatchLog(folder / "quarantine", f"source string, {QUARANTINE_SCHEMA}")
 
@@ -128,13 +115,13 @@ class HotelDailyJob(BatchedJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Land the batch, merge its effect into the table and publish the keys that it changed."""
         delivery = self.inbox.receive(rows, batch)
-        number = self.run_number * _BATCHES_PER_RUN + batch
+        number = self.run_number * BATCHES_PER_RUN + batch
         if any(span.kind == "rejected" for span in delivery.spans):
             self.quarantine.append(self.inbox.read("rejected", delivery), number)
 
-        changes = self._changes(delivery).withColumn("run_number", F.lit(self.run_number))
-        changed = _with_means(self.table.merge(changes, _add, number))
-        self.topic.append(encode_hotel_days(changed, headers=["n", "run_number"]), number)
+        with tuned(self.table.log.folder.spark, _COMPACT_FILES):
+            changed = _with_means(self._add(delivery, number))
+            self.topic.append(encode_hotel_days(changed, headers=["n", "run_number"]), number)
 
         self.table.compact()
         if self._clean_output:
@@ -147,8 +134,8 @@ class HotelDailyJob(BatchedJob):
         """The current row of every hotel and date."""
         return _with_means(self.table.read()).drop("run_number")
 
-    def _changes(self, delivery: Delivery) -> DataFrame:
-        """Per key, the earliest pair and the totals among all that involve a delivered row."""
+    def _add(self, delivery: Delivery, number: int) -> DataFrame:
+        """Add the pairs and matches that involve a delivered row, and return the changed rows."""
         partners = Partners.of(self.inbox, delivery)
         hotels, days = partners.hotels(), partners.days()
         totals = match_totals(
@@ -158,39 +145,12 @@ class HotelDailyJob(BatchedJob):
             keys=[*CELL_DAY, "new_weather"],
             condition="new_hotel or new_day or new_weather",
         )
-        per_key = (
-            new_pairs(hotels, days)
-            .unionByName(totals, allowMissingColumns=True)
-            .groupBy(*_KEY)
-            .agg(F.min(F.struct(*PAIR)).alias("earliest"), *added_up())
-            .select(*_KEY, "earliest.*", *TOTALS)
-        )
-        names = partners.hotels(*HOTEL_ATTRIBUTES).select("hotel_msg_id", *HOTEL_ATTRIBUTES)
-        folders = partners.days(*FOLDER_COLUMNS).select("day_msg_id", *FOLDER_COLUMNS)
-        return per_key.join(names, "hotel_msg_id").join(folders, "day_msg_id")
-
-
-def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the changes to the rows of their own run. Those of earlier runs are replaced instead."""
-    same_run = "old.run_number = new.run_number"
-    old_pair, new_pair = (", ".join(f"{side}.{c}" for c in PAIR) for side in ("old", "new"))
-    names = F.expr(f"if({same_run} and ({old_pair}) <= ({new_pair}), old, merged)")
-    totals = (
-        f"coalesce(if({same_run}, old.{total}, 0), 0) + coalesce(merged.{total}, 0) as {total}"
-        for total in TOTALS
-    )
-    return (
-        side_by_side(stored, changes, _KEY)
-        .withColumn("earliest", names)
-        .selectExpr(
-            *(f"earliest.{column}" for column in (*HOTEL_COLUMNS, *DAY_COLUMNS, *PAIR)),
-            *totals,
-            "merged.run_number",
-        )
-    )
+        changes = new_pairs(hotels, days).unionByName(totals, allowMissingColumns=True)
+        records = partners.hotels(*HOTEL_ATTRIBUTES), partners.days(*FOLDER_COLUMNS)
+        return self.table.add(changes, *records, number)
 
 
 def _with_means(stored: DataFrame) -> DataFrame:
-    key = composite_key(*_KEY).alias("msg_key")
+    key = composite_key(*KEY).alias("msg_key")
     means = (mean_f(), mean_c(), or_zero("n"))
     return stored.select(key, *HOTEL_COLUMNS, *DAY_COLUMNS, *means, "run_number")

@@ -265,16 +265,15 @@ class KeyedTable:
     def _newest(self, segments: Sequence[Segment]) -> DataFrame:
         """The oldest segment is the largest, so it is only filtered by the keys of the others."""
         oldest = self.log.read_folders([segment.folder for segment in segments[:1]])
-        later = [
-            self.log.read_folders([segment.folder]).withColumn("_batch", F.lit(segment.last))
-            for segment in segments[1:]
-        ]
-        if not later:
+        if not segments[1:]:
             return oldest
-        changes = reduce(DataFrame.union, later)
-        newest = F.max_by(F.struct(*oldest.columns), "_batch").alias("_row")
-        changed = changes.groupBy(*self._keys).agg(newest).select("_row.*")
-        unchanged = join_null_safe(oldest, changes.select(*self._keys), self._keys, "left_anti")
+        changes = self._numbered(segments[1:])
+        # Chosen one by one, so that only the columns that a reader asks for are shuffled.
+        newest = (F.max_by(c, "_batch").alias(c) for c in changes.columns if c not in self._keys)
+        changed = changes.groupBy(*self._keys).agg(*newest).select(oldest.columns)
+        # Sorted keys take so little room in a file that Spark would broadcast millions of them.
+        later = changes if is_small(changes) else changes.hint("merge")
+        unchanged = join_null_safe(oldest, later.select(*self._keys), self._keys, "left_anti")
         return unchanged.union(changed)
 
 

@@ -1,12 +1,14 @@
 """What keeps shuffles and the memory of a task small as the input grows."""
 
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from innclime import session
 from innclime.sources.tables import stream_table
 from innclime.streaming.hotel_daily import HotelDailyJob
-from tests.building import day, hotel, numbered, reading, write_tables
+from tests.building import START, day, hotel, numbered, reading, write_tables
 
 TOWN, DATE = (49.2, -114.2), "2022-12-01"
 FEEDS = ("hotel_feed", "day_feed", "weather_feed")
@@ -50,3 +52,20 @@ def test_a_replay_does_not_read_the_rows_that_it_replaces(spark, tmp_path, folde
     replay = caught_up(spark, data, folder, reset=True)
     assert earlier and read and all(earlier.isdisjoint(files) for files in read)
     assert replay.table.read().select("run_number", "n").collect() == [(2, 1)]
+
+
+def test_names_outlive_their_records_and_totals_are_read_alone(spark, tmp_path, folder, capsys):
+    job = caught_up(spark, one_match(tmp_path), folder, forget_after=timedelta(days=1))
+    late = {"arrived_at": START + timedelta(days=60)}
+    write_tables(
+        tmp_path,
+        hotel_feed=numbered([hotel(1, TOWN, hotel_name="Renamed", **late)] * 3, 2),
+        day_feed=numbered([day(DATE, wthr_day="1", **late)], 2),
+        weather_feed=numbered([reading(TOWN, DATE, 8.0, **late)], 2),
+    )
+    with session.tuned(spark, {session.ROWS_PER_LANE.key: 2}):
+        result = job.catch_up().result().select("hotel_name", "wthr_day", "n", "avg_tmpr_c")
+    assert result.collect() == [("Inn 1", "01", 4, 7.0)]
+    job.table.read().select("wthr_date", "n", "sum_c").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "sum_c" in plan and "address" not in plan

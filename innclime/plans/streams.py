@@ -72,17 +72,17 @@ def hotel_daily_restart(
     inputs = {name: BatchLog(folder / name, TABLE_SCHEMAS[name]) for name in _FEEDS}
     before_stop = F.col("arrived_at") < F.lit(stop_at)
 
-    states = []
+    key, states = ["hotel_id", "wthr_date"], []
     for arrived in (before_stop, ~before_stop):
         for name, log in inputs.items():
             log.append(read_table(spark, data_dir, name).where(arrived))
         job = HotelDailyJob(folder, *(log.stream() for log in inputs.values()))
-        states.append(materialize(job.catch_up().result()))
+        states.append(materialize(job.catch_up().result().select(*key, "n", "avg_tmpr_c")))
 
     at_stop, final = states
-    key = ["hotel_id", "wthr_date"]
     counts_at_stop = at_stop.select(*key, F.col("n").alias("n_at_stop"))
-    compared = join_null_safe(final, counts_at_stop, key, "left")
+    # The counts compress so well that Spark would broadcast millions of them.
+    compared = join_null_safe(final, counts_at_stop.hint("merge"), key, "left")
     return compared.select(*key, "n_at_stop", "n", "avg_tmpr_c")
 
 

@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from innclime import session
+from innclime.plans import streams
 from innclime.sources.tables import stream_table
 from innclime.streaming.hotel_daily import HotelDailyJob
 from tests.building import START, day, hotel, numbered, reading, write_tables
@@ -69,3 +71,12 @@ def test_names_outlive_their_records_and_totals_are_read_alone(spark, tmp_path,
     job.table.read().select("wthr_date", "n", "sum_c").explain("formatted")
     plan = capsys.readouterr().out
     assert "sum_c" in plan and "address" not in plan
+
+
+def test_a_restart_copies_no_names_and_broadcasts_no_counts(spark, tmp_path, folder, capsys):
+    compared = streams.hotel_daily_restart(spark, one_match(tmp_path), folder.path)
+    assert compared.collect() == [(1, DATE, 1, 1, 4.0)]
+    copies = [pq.read_schema(file.removeprefix("file://")) for file in compared.inputFiles()]
+    assert copies and not any("address" in copy.names for copy in copies)
+    compared.explain()
+    assert "Broadcast" not in capsys.readouterr().out

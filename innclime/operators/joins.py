@@ -84,26 +84,40 @@ def fan_out(
     keys: Sequence[str],
     left_id: Sequence[str],
     right_id: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner join on non-null keys whose result is much larger than its inputs.
 
     Crowded keys of the left side are salted by ``left_id``. Give ``right_id`` too if the right
-    side can also have any number of rows per key.
+    side can also have any number of rows per key. ``tasks`` replaces the usual number of tasks.
     """
     if is_small(left) and has_little_text(left):
-        tasks = task_count(left.sparkSession)
+        tasks = tasks or task_count(left.sparkSession)
         well_spread = right_id and file_bytes(right) >= tasks * _SPLIT_BYTES
         # Sums of doubles can differ when a lost task runs again, so they must not route a row.
         exact = [name for name, kind in right.dtypes if "double" not in kind]
         route = F.xxhash64(*keys, *right_id, *exact)
         spread = right if well_spread else right.repartition(tasks, route)
         return F.broadcast(left).join(spread, list(keys))
+    return salted_fan_out(left, right, keys, left_id, right_id, tasks)
 
+
+def salted_fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_id: Sequence[str],
+    right_id: Sequence[str] = (),
+    tasks: int | None = None,
+) -> DataFrame:
+    """``fan_out`` in which one task makes all matches of a left row, unless they are very many."""
     left_lanes, right_lanes = _lanes(left, keys), _lanes(right, keys) if right_id else None
     left, right = _salt(left, right, keys, left_lanes, left_id, "_left_lane")
     right, left = _salt(right, left, keys, right_lanes, right_id, "_right_lane")
-    lanes = ["_left_lane", "_right_lane"]
-    return _join_on_all_tasks(left, right, [*keys, *lanes]).drop(*lanes)
+    lanes = {"_left_lane": left_lanes, "_right_lane": right_lanes}
+    # Spark drops a constant lane from the join keys, and would then shuffle both sides again.
+    used = [lane for lane, crowded in lanes.items() if crowded is not None]
+    return _join_on_all_tasks(left, right, [*keys, *used], tasks).drop(*lanes)
 
 
 def look_up(
@@ -179,7 +193,9 @@ def _salt(
     )
 
 
-def _join_on_all_tasks(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_on_all_tasks(
+    left: DataFrame, right: DataFrame, keys: list[str], tasks: int | None = None
+) -> DataFrame:
     """A fixed number of partitions stops Spark from merging them because the input is small."""
-    tasks = task_count(left.sparkSession)
+    tasks = tasks or task_count(left.sparkSession)
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)

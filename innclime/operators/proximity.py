@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innclime.functions.sphere import distance_km, position_km
-from innclime.operators.joins import fan_out, flag_possibly_in, possibly_in
+from innclime.operators.joins import fan_out, flag_possibly_in, possibly_in, salted_fan_out
 from innclime.session import POINTS_PER_CUBE
 from innclime.sources.folders import materialize
 
@@ -36,11 +36,19 @@ def possibly_near(points: DataFrame, places: DataFrame, radius_km: float) -> Dat
     return possibly_in(filed, searched, ["cube"]).select(points.columns)
 
 
-def within_radius(places: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
-    """Each place with each row of ``points`` at most the radius away, and their ``distance_km``."""
-    searches = _searched_cubes(places, radius_km, side_km=radius_km)
-    filed = _in_space(points, POINT, _POINT_AXES).withColumn("cube", _cube_of_point(radius_km))
-    near = _close_enough(fan_out(searches, filed, ["cube"], PLACE, POINT), radius_km)
+def within_radius(
+    places: DataFrame, points: DataFrame, radius_km: float, tasks: int | None = None
+) -> DataFrame:
+    """Each place with each row of ``points`` at most the radius away, and their ``distance_km``.
+
+    A place stays in its own cube and the points come to it. Its rows thus arise in one of the
+    ``tasks``, which can sum them up before any shuffle.
+    """
+    side = 2 * radius_km
+    filed = _in_space(places, PLACE, _PLACE_AXES).withColumn("cube", _cube_at(_PLACE_AXES, side))
+    reached = _searched_cubes(points, radius_km, side, POINT, _POINT_AXES)
+    visits = possibly_in(reached, filed, ["cube"])
+    near = _close_enough(salted_fan_out(filed, visits, ["cube"], PLACE, POINT, tasks), radius_km)
     return near.select(*places.columns, *points.columns, "distance_km")
 
 
@@ -80,17 +88,27 @@ def _in_space(rows: DataFrame, coordinates: Sequence[str], axes: Sequence[str])
 
 
 def _cube_of_point(side_km: float) -> Column:
-    return F.xxhash64(*(F.floor(F.col(axis) / side_km) for axis in _POINT_AXES))
+    return _cube_at(_POINT_AXES, side_km)
+
+
+def _cube_at(axes: Sequence[str], side_km: float) -> Column:
+    return F.xxhash64(*(F.floor(F.col(axis) / side_km) for axis in axes))
 
 
-def _searched_cubes(places: DataFrame, radius_km: float, side_km: float) -> DataFrame:
+def _searched_cubes(
+    places: DataFrame,
+    radius_km: float,
+    side_km: float,
+    coordinates: Sequence[str] = PLACE,
+    axes: Sequence[str] = _PLACE_AXES,
+) -> DataFrame:
     """Each place once for every ``cube`` that the box around its search radius touches."""
-    rows = _in_space(places, PLACE, _PLACE_AXES)
+    rows = _in_space(places, coordinates, axes)
     columns, reach = rows.columns, radius_km + _SLACK_KM
-    for axis in _PLACE_AXES:
+    for axis in axes:
         first, last = (F.floor((F.col(axis) + shift) / side_km) for shift in (-reach, reach))
         rows = rows.withColumn(f"{axis}_step", F.explode(F.sequence(first, last)))
-    cube = F.xxhash64(*(f"{axis}_step" for axis in _PLACE_AXES))
+    cube = F.xxhash64(*(f"{axis}_step" for axis in axes))
     return rows.select(*columns, cube.alias("cube"))
 
 

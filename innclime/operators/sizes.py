@@ -1,11 +1,24 @@
 """Size checks. Only ``has_little_text`` costs a Spark job."""
 
+import re
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innclime.session import SMALL_BYTES
+from innclime.session import BYTES_PER_TASK, SHUFFLE_PARTITIONS, SMALL_BYTES, tuned
 
 _USUAL_COMPRESSION = 16
+# Rows take about this many times more room in a shuffle than in a file.
+_SHUFFLE_GROWTH = 2
+# What Spark reports for rows that come from no file.
+_UNKNOWN_BYTES = (1 << 63) - 1
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_PARTITIONS_BEFORE_MERGING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def file_bytes(rows: DataFrame) -> int:
@@ -32,3 +45,30 @@ def has_little_text(rows: DataFrame) -> bool:
     lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     n_bytes = sum(filter(None, rows.agg(*lengths).first())) if lengths else 0
     return n_bytes <= _USUAL_COMPRESSION * SMALL_BYTES.of(rows.sparkSession)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Make jobs over these rows take more tasks, and not larger ones, as the rows grow.
+
+    It is for aggregates with nearly a group per row, whose tasks hold ten times the bytes that they
+    read. Only jobs that run inside the block are affected. A Parquet row group is never split.
+    """
+    spark = rows.sparkSession
+    most, n_bytes = BYTES_PER_TASK.of(spark), file_bytes(rows)
+    partitions = _SHUFFLE_GROWTH * n_bytes // most if n_bytes < _UNKNOWN_BYTES else 0
+    with ExitStack() as restoring:
+        if partitions > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+            restoring.enter_context(tuned(spark, {_PARTITIONS_BEFORE_MERGING: partitions}))
+        restoring.enter_context(tuned(spark, dict.fromkeys(_TASK_SIZES, most)))
+        for key in _TASK_SIZES:
+            if _as_bytes(given := spark.conf.get(key)) > most:
+                restoring.callback(spark.conf.set, key, given)
+                spark.conf.set(key, most)
+        yield
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as ``64MB``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")

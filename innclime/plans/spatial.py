@@ -20,6 +20,8 @@ from innclime.operators.hotels import cell_calendar, first_hotels, in_every_peri
 from innclime.operators.joins import fan_out, look_up
 from innclime.operators.neighbours import own_or_neighbours, spread_outward, surroundings
 from innclime.operators.proximity import PLACE, POINT, nearest, possibly_near, within_radius
+from innclime.operators.sizes import small_tasks
+from innclime.session import tasks_for_rows
 from innclime.sources.folders import materialize
 from innclime.sources.tables import read_table
 
@@ -72,7 +74,7 @@ def hotel_radius_temperature(
     """Estimate each hotel's daily temperature from all points around it, nearer ones weighing more.
 
     A point travels through the distance join with a month of values at a time, so a distance is
-    computed once per month instead of once per day.
+    computed once per month instead of once per day. Tasks are added as places and dates grow.
     """
     hotels = first_hotels(read_table(spark, data_dir, "hotel_feed"), PLACE)
     places = materialize(_places(hotels))
@@ -82,9 +84,13 @@ def hotel_radius_temperature(
     point_months = point_days.groupBy(*POINT, F.trunc("wthr_date", "month").alias("month")).agg(
         F.collect_list(F.struct("wthr_date", mean_c())).alias("days")
     )
+    with small_tasks(readings):
+        point_months = materialize(point_months)
+    n_dates = point_months.select(F.explode("days.wthr_date")).distinct().count()
+    tasks = tasks_for_rows(spark, places.count() * n_dates)
     weight = 1 / F.greatest("distance_km", F.lit(1.0))
     per_place = (
-        within_radius(places, materialize(point_months), radius_km)
+        within_radius(places, point_months, radius_km, tasks)
         .select(*PLACE, weight.alias("weight"), "days")
         .select(*PLACE, "weight", F.inline("days"))
         .groupBy(*PLACE, "wthr_date")
@@ -93,7 +99,7 @@ def hotel_radius_temperature(
             (F.sum(F.col("weight") * F.col("avg_tmpr_c")) / F.sum("weight")).alias("avg_tmpr_c"),
         )
     )
-    hotel_days = fan_out(hotels, per_place, PLACE, ["hotel_id"])
+    hotel_days = fan_out(hotels, per_place, PLACE, ["hotel_id"], tasks=tasks)
     return hotel_days.select("hotel_id", "wthr_date", "n_points", "avg_tmpr_c")
 
 

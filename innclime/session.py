@@ -36,6 +36,8 @@ POINTS_PER_CUBE = Setting("spark.innclime.pointsPerCube", 256)
 LINKS_PER_TASK = Setting("spark.innclime.linksPerTask", 100_000)
 # A task that sorts or groups counted rows takes about this many, at most.
 ROWS_PER_TASK = Setting("spark.innclime.rowsPerTask", 500_000)
+# A task that keeps most of what it reads in memory reads about this many bytes, at most.
+BYTES_PER_TASK = Setting("spark.innclime.bytesPerTask", 16 << 20)
 # A micro-batch reads about this many bytes of an input table for each task, at most.
 BATCH_BYTES_PER_TASK = Setting("spark.innclime.batchBytesPerTask", 1 << 30)
 # A micro-batch reads this many records of a Kafka topic for each task, at most.

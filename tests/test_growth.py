@@ -5,8 +5,11 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from innclime import session
+from innclime.operators.joins import fan_out
+from innclime.operators.proximity import PLACE, POINT, within_radius
 from innclime.plans import streams
 from innclime.sources.tables import stream_table
 from innclime.streaming.hotel_daily import HotelDailyJob
@@ -80,3 +83,17 @@ def test_a_restart_copies_no_names_and_broadcasts_no_counts(spark, tmp_path, fol
     assert copies and not any("address" in copy.names for copy in copies)
     compared.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_place_meets_all_its_points_in_one_task(spark):
+    places = spark.createDataFrame([(49 + i / 50, 8.0) for i in range(10)], PLACE)
+    grid = [(48.9 + i / 25, 7.8 + j / 25) for i in range(10) for j in range(10)]
+    near = within_radius(places, spark.createDataFrame(grid, POINT), 20)
+    met = near.select("latitude", F.spark_partition_id()).collect()
+    assert len(met) > 100 and len(set(met)) == 10
+
+
+def test_a_fan_out_shuffles_each_side_once(spark, as_if_large, capsys):
+    left, right = (spark.range(20).selectExpr(f"id as {name}", "id % 10 as key") for name in "ab")
+    fan_out(left, right, ["key"], ["a"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2

@@ -11,9 +11,11 @@ from innclime import session
 from innclime.operators.joins import fan_out
 from innclime.operators.proximity import PLACE, POINT, within_radius
 from innclime.plans import streams
-from innclime.sources.tables import stream_table
+from innclime.plans.archive import cell_day_means
+from innclime.sources.tables import read_table, stream_table
 from innclime.streaming.hotel_daily import HotelDailyJob
 from tests.building import START, day, hotel, numbered, reading, write_tables
+from tests.comparing import assert_as_defined
 
 TOWN, DATE = (49.2, -114.2), "2022-12-01"
 FEEDS = ("hotel_feed", "day_feed", "weather_feed")
@@ -97,3 +99,15 @@ def test_a_fan_out_shuffles_each_side_once(spark, as_if_large, capsys):
     left, right = (spark.range(20).selectExpr(f"id as {name}", "id % 10 as key") for name in "ab")
     fan_out(left, right, ["key"], ["a"]).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_cell_means_take_more_tasks_instead_of_larger_ones(spark, sample_dir, at_each_write):
+    def n_splits(_=None):
+        return read_table(spark, sample_dir, "weather_archive").rdd.getNumPartitions()
+
+    sizes = {session.BYTES_PER_TASK.key: 8 << 10, "spark.sql.files.maxPartitionBytes": "1g"}
+    splits = at_each_write(n_splits)
+    with session.tuned(spark, sizes):
+        settings = spark.conf.getAll
+        assert_as_defined(cell_day_means(spark, sample_dir), "cell_day_means", sample_dir)
+        assert splits[-1] > n_splits() and spark.conf.getAll == settings

@@ -21,6 +21,7 @@ from innclime.operators.decode import (
     fail_on_unreadable,
     is_rejected,
 )
+from innclime.operators.sizes import small_tasks
 from innclime.operators.window_totals import match_totals
 from innclime.schemas import DAY_COLUMNS, FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_COLUMNS
 from innclime.session import tuned
@@ -119,7 +120,8 @@ class HotelDailyJob(BatchedJob):
         if any(span.kind == "rejected" for span in delivery.spans):
             self.quarantine.append(self.inbox.read("rejected", delivery), number)
 
-        with tuned(self.table.log.folder.spark, _COMPACT_FILES):
+        readings = self.inbox.read("weather", delivery)
+        with small_tasks(readings), tuned(readings.sparkSession, _COMPACT_FILES):
             changed = _with_means(self._add(delivery, number))
             self.topic.append(encode_hotel_days(changed, headers=["n", "run_number"]), number)
 

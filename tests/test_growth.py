@@ -1,6 +1,7 @@
 """What keeps shuffles and the memory of a task small as the input grows."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -111,3 +112,13 @@ def test_cell_means_take_more_tasks_instead_of_larger_ones(spark, sample_dir, at
         settings = spark.conf.getAll
         assert_as_defined(cell_day_means(spark, sample_dir), "cell_day_means", sample_dir)
         assert splits[-1] > n_splits() and spark.conf.getAll == settings
+
+
+def test_more_hotel_days_are_written_by_more_tasks(spark, tmp_path, folder):
+    hotels = numbered([hotel(hotel_id, TOWN) for hotel_id in range(120)])
+    days = numbered([day(f"2022-12-{number}") for number in range(10, 20)])
+    data = write_tables(tmp_path, hotel_feed=hotels, day_feed=days)
+    with session.tuned(spark, {session.ROWS_PER_TASK.key: 100}):
+        table = Path(caught_up(spark, data, folder).table.log.folder.path)
+    sizes = [pq.read_metadata(file).num_rows for file in table.rglob("part-*.parquet")]
+    assert sum(sizes) == 1200 and max(sizes) <= 200

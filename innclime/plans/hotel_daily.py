@@ -19,6 +19,7 @@ from innclime.operators.decode import (
 )
 from innclime.operators.hotels import first_hotels, in_every_period
 from innclime.operators.records import compact, first_by_key
+from innclime.operators.sizes import small_tasks
 from innclime.schemas import FOLDER_COLUMNS, HOTEL_ATTRIBUTES, HOTEL_DAY
 from innclime.sources.days_topic import announce_days, announced_days
 from innclime.sources.folders import materialize, output_folder
@@ -39,14 +40,16 @@ def hotel_daily_temperature(
 
     A rerun replaces the table. ``hotel_day_means`` explains the matching and the two options.
     """
+    readings = read_table(spark, data_dir, "weather_archive")
     means = hotel_day_means(
         read_table(spark, data_dir, "hotel_feed"),
         listed(read_table(spark, data_dir, "day_feed")),
-        read_table(spark, data_dir, "weather_archive"),
+        readings,
         missing_as_zero,
         recompute_geohash,
     )
-    return save_table(means, output_folder(spark, out_dir) / "hotel_daily")
+    with small_tasks(readings):
+        return save_table(means, output_folder(spark, out_dir) / "hotel_daily")
 
 
 def hotel_daily_publish(
@@ -70,7 +73,8 @@ def hotel_daily_publish(
 
     output = open_topic(spark, topic or (output_folder(spark, out_dir) / "published").path)
     is_first_run = output.read().isEmpty()
-    output.append(encode_hotel_days(hotel_days))
+    with small_tasks(readings):
+        output.append(encode_hotel_days(hotel_days))
     current = output.read() if is_first_run else compact(output.read())
     shown = ["hotel_id", "hotel_name", "avg_tmpr_f", "avg_tmpr_c"]
     return decode(current, HOTEL_DAY, shown, trusted=True).select("msg_key", "msg_value", *shown)
@@ -97,12 +101,15 @@ def archive_to_hotel_daily(
     decoded_readings = decode_readings(weather_topic.read(), trusted=True)
     readings = accept(decoded_readings, folder / "decoded_weather")
     days = announced_days(days_topic)
-    output_topic.append(encode_hotel_days(hotel_day_means(hotels, days, readings), headers=["n"]))
+    with small_tasks(readings):
+        hotel_days = hotel_day_means(hotels, days, readings)
+        output_topic.append(encode_hotel_days(hotel_days, headers=["n"]))
 
     names, means = ["hotel_id", "hotel_name", "geohash", "wthr_date"], ["avg_tmpr_f", "avg_tmpr_c"]
     typed = decode(output_topic.read(), HOTEL_DAY, names + means, trusted=True).select(
         *names, calendar_date("wthr_date").alias("calendar_date"), *means, header("n", "bigint")
     )
     published = save_table(typed, folder / "hotel_daily")
-    verify_complete(published, hotels, days)
+    with small_tasks(published):
+        verify_complete(published, hotels, days)
     return published

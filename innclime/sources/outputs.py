@@ -20,6 +20,8 @@ from innclime.sources.folders import Folder, materialize
 
 # Opening many files takes time however small they are, so it should be shared by all cores.
 ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Lets a task write to a few partition folders at once, where it would else sort all its rows.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 5}
 _BYTES_PER_WRITER = (1 << 20, 64 << 20)
 _SEGMENTS_BEFORE_COMPACTION = 6
 
@@ -284,7 +286,8 @@ def _stage(
     if gather_by:
         write_gathered(rows, staged, partition_by, gather_by)
     else:
-        rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
+        with tuned(rows.sparkSession, UNSORTED_WRITE if partition_by else {}):
+            rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
     return staged
 
 

@@ -5,8 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
+from innclime.session import tuned
 from innclime.sources.folders import Folder
-from innclime.sources.outputs import BatchLog
+from innclime.sources.outputs import UNSORTED_WRITE, BatchLog
 from innclime.streaming.jobs import StreamJob
 
 
@@ -22,7 +23,9 @@ class Replay:
         """Run the job on the records not played before, finishing each slice before the next."""
         unplayed = self._records.join(self._played.read(), self._identity, "left_anti")
         slices = self._played.folder.staging()
-        unplayed.withColumn("slice", slice_number).write.partitionBy("slice").parquet(slices.path)
+        sliced = unplayed.withColumn("slice", slice_number)
+        with tuned(sliced.sparkSession, UNSORTED_WRITE):
+            sliced.write.partitionBy("slice").parquet(slices.path)
         query = job.start(timedelta(0))
         try:
             query.processAllAvailable()

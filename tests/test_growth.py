@@ -13,6 +13,7 @@ from innclime.operators.joins import fan_out
 from innclime.operators.proximity import PLACE, POINT, within_radius
 from innclime.plans import streams
 from innclime.plans.archive import cell_day_means
+from innclime.plans.hotel_daily import archive_to_hotel_daily
 from innclime.sources.tables import read_table, stream_table
 from innclime.streaming.hotel_daily import HotelDailyJob
 from tests.building import START, day, hotel, numbered, reading, write_tables
@@ -122,3 +123,16 @@ def test_more_hotel_days_are_written_by_more_tasks(spark, tmp_path, folder):
         table = Path(caught_up(spark, data, folder).table.log.folder.path)
     sizes = [pq.read_metadata(file).num_rows for file in table.rglob("part-*.parquet")]
     assert sum(sizes) == 1200 and max(sizes) <= 200
+
+
+def test_the_chain_sorts_no_readings_and_sums_them_in_small_tasks(spark, sample_dir, at_each_write):
+    writers, split = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
+    plain = spark.newSession()
+    plain.conf.unset(writers)
+    writes = at_each_write(lambda rows: (set(rows.columns), plain.conf.getAll))
+    result = archive_to_hotel_daily(plain, sample_dir)
+    assert_as_defined(result, "archive_to_hotel_daily", sample_dir)
+    (decoding,) = [conf for columns, conf in writes if {"destination", "lat"} <= columns]
+    publishing = writes[-2][1]
+    assert int(decoding.get(writers, 0)) > 3
+    assert publishing.get(split) == str(session.BYTES_PER_TASK.default)
